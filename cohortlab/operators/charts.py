@@ -8,6 +8,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.functions.labels import age_group_name, age_group_order
 from cohortlab.operators import distribution as stats
 from cohortlab.operators.combining import stack
 from cohortlab.operators.distribution import Distribution
@@ -99,6 +100,11 @@ def density(values: Distribution, points: int, margin: float = 0.0) -> DataFrame
     )
 
 
+def violin(values: Distribution) -> DataFrame:
+    """The outline of each group's violin: 100 points, reaching two bandwidths past the extremes."""
+    return density(values, points=100, margin=2)
+
+
 def box(values: Distribution) -> DataFrame:
     """Each group's quartiles, its whiskers within 1.5 interquartile ranges, and its outliers."""
     quartiles = values.summarise(
@@ -117,3 +123,10 @@ def box(values: Distribution) -> DataFrame:
             F.sum(F.when(above, F.col("n")).otherwise(0)).alias("n_above"),
         )
     )
+
+
+def box_by_age_group(rows: DataFrame, value: str, age: str) -> DataFrame:
+    """Box statistics per age group, with the `group_order` in which to draw them."""
+    grouped = rows.withColumn("group_order", age_group_order(F.col(age))).dropna(subset="group_order")
+    boxes = box(Distribution.of(grouped, value, ["group_order"]))
+    return boxes.select(age_group_name(F.col("group_order")).alias("age_group"), "*")

@@ -4,7 +4,6 @@ The order matters: parse numbers, drop rows without a worth, fill ages, trim tex
 Cleaning reads three columns once to learn the median ages, and then shuffles the list once.
 """
 
-import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,9 +17,7 @@ from cohortlab.operators.combining import attach, side_by_side
 from cohortlab.operators.distribution import Distribution
 from cohortlab.roles import PEOPLE, Roles
 from cohortlab.sources.tables import require_columns
-from cohortlab.workspace import Sized, materialise, measure
-
-log = logging.getLogger(__name__)
+from cohortlab.workspace import Sized, measure
 
 
 def coerce_numbers(raw: DataFrame, roles: Roles = PEOPLE) -> DataFrame:
@@ -39,6 +36,20 @@ def parsed_ages(raw: DataFrame, roles: Roles = PEOPLE) -> DataFrame:
     )
 
 
+def median_age_estimates(raw: DataFrame, roles: Roles = PEOPLE) -> DataFrame:
+    """Each category's known and missing ages, and their median from a mergeable sketch."""
+    return (
+        parsed_ages(raw, roles)
+        .where("has_worth and category is not null")
+        .groupBy("category")
+        .agg(
+            F.count("age").alias("n_known"),
+            F.count_if(F.col("age").isNull()).alias("n_missing"),
+            stats.sketched_quantiles("age", [0.5])[0].alias("median_age"),
+        )
+    )
+
+
 @dataclass(frozen=True)
 class AgeMedians:
     """What fills a missing age: the `median_age` of its `category`, else the overall median."""
@@ -167,8 +178,8 @@ class Cleaning:
         stages = {
             "rows_loaded": F.lit(True),
             "rows_without_worth": ~F.col("has_worth"),
-            "ages_from_category": F.col("filled_from") == "category",
-            "ages_from_overall": F.col("filled_from") == "overall",
+            "ages_from_category": F.col("has_worth") & (F.col("filled_from") == "category"),
+            "ages_from_overall": F.col("has_worth") & (F.col("filled_from") == "overall"),
         }
         before = census.agg(
             *[
@@ -182,12 +193,6 @@ class Cleaning:
             *stages, repeats.alias("repeats_removed"), "rows_kept"
         )
 
-    def report(self, clean: DataFrame) -> DataFrame:
-        """Log the audit of the stored `clean` rows, and return it."""
-        audit = materialise(self.audit(clean))
-        log.info("Cleaned the list: %s", audit.first().asDict())
-        return audit
-
     def _content(self) -> list[str]:
         return [name for name in self.raw.columns if name != self.roles.id]
 

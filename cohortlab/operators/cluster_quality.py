@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.text import is_finite
@@ -39,6 +39,12 @@ def usable_points(rows: DataFrame, id_column: str, point: str, label: str) -> Da
     return materialise(whole.where(F.size("point") == commonest.scalar()))
 
 
+def squared_distance(a: Column, b: Column) -> Column:
+    """The squared Euclidean distance between two arrays."""
+    squares = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
+    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+
+
 def _distances(own: pd.DataFrame, others: pd.DataFrame) -> Iterator[tuple[slice, np.ndarray]]:
     """The distances from a few of `own` points at a time to all `others`."""
     a, b = np.stack(own["point"]), np.stack(others["point"])
@@ -135,9 +141,7 @@ def davies_bouldin(points: DataFrame) -> DataFrame:
             F.array(*[F.avg(F.col("point")[axis]) for axis in axes]).alias("centre")
         )
     )
-    distance = F.expr(
-        "sqrt(aggregate(zip_with(point, centre, (x, c) -> (x - c) * (x - c)), 0D, (a, b) -> a + b))"
-    )
+    distance = F.sqrt(squared_distance(F.col("point"), F.col("centre")))
     scatters = (
         attach(points, centres, ["label"], "id")
         .groupBy("label")

@@ -16,6 +16,9 @@ from cohortlab.operators.combining import attach
 from cohortlab.operators.ordering import running_totals
 from cohortlab.workspace import Sized, measure
 
+# A quantile sketch of this accuracy misplaces a value by at most 1/10,000 of the rows.
+SKETCH_ACCURACY = 10_000
+
 
 @dataclass(frozen=True)
 class Distribution:
@@ -38,6 +41,11 @@ class Distribution:
         )
         return cls(measure(counted), tuple(by))
 
+    @classmethod
+    def of_columns(cls, rows: DataFrame, columns: Sequence[str], name: str) -> "Distribution":
+        """Count several columns in one pass, as groups that are told apart by `name`."""
+        return cls.of(melt(rows, columns, name), "value", [name])
+
     def magnitudes(self) -> "Distribution":
         """The distribution of the absolute values."""
         folded = self.counts.rows.groupBy(*self.by, F.abs("value").alias("value")).agg(
@@ -69,6 +77,12 @@ def melt(rows: DataFrame, columns: Sequence[str], name: str, by: Sequence[str] =
     return doubles.unpivot(list(by), list(columns), name, "value")
 
 
+def sketched_quantiles(column: str, fractions: Sequence[float]) -> Column:
+    """The cheap alternative, as an aggregate over plain rows: one pass, no sort, bounded memory."""
+    wanted = F.expr(f"array({', '.join(f'{fraction}D' for fraction in fractions)})")
+    return F.percentile_approx(column, wanted, SKETCH_ACCURACY)
+
+
 def count() -> Column:
     """The number of values."""
     return F.coalesce(F.sum("n"), F.lit(0))

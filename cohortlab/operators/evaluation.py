@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cohortlab.functions.labels import ORIGINS
 from cohortlab.functions.text import is_finite
 from cohortlab.operators.combining import attach
+from cohortlab.operators.distribution import sketched_quantiles
 from cohortlab.operators.ordering import running_totals
-from cohortlab.operators.profiling import SKETCH_ACCURACY
 from cohortlab.workspace import materialise, measure
 
 THRESHOLD = 0.5
@@ -19,6 +19,7 @@ CLUSTER_METRICS = ("silhouette", "davies_bouldin", "n_clusters")
 
 # The confusion counts by true class and then by predicted class.
 CONFUSION = (("tn", "fp"), ("fn", "tp"))
+COUNTS = (*CONFUSION[0], *CONFUSION[1])
 
 # Keeps the percentage error finite where the true worth is 0.
 _MAPE_GUARD = 1e-8
@@ -120,7 +121,7 @@ def _with_auc(per_score: DataFrame, by: Sequence[str], *others: Column) -> DataF
 def classifier_metrics(
     rows: DataFrame, label: str, score: Column, by: Sequence[str], predicted: Column | None = None
 ) -> DataFrame:
-    """Each group's ROC-AUC, and the accuracy, precision, recall and F1 of class 1.
+    """Each group's ROC-AUC, accuracy, the precision, recall and F1 of class 1, and confusion counts.
 
     `predicted` says where class 1 is predicted; by default where `score` exceeds 0.5.
     """
@@ -130,9 +131,9 @@ def classifier_metrics(
         .agg(*_confusion(label, predicted))
         .withColumns({"positives": F.expr("tp + fn"), "negatives": F.expr("tn + fp")})
     )
-    counts = _with_auc(per_score, by, *[F.sum(x).alias(x) for row in CONFUSION for x in row])
+    counts = _with_auc(per_score, by, *[F.sum(x).alias(x) for x in COUNTS])
     figures = {"n_rows": _n_rows(), "accuracy": _accuracy()} | _class_figures(1)
-    return counts.withColumns(figures).select(*by, "n_rows", *CLASSIFIER_METRICS)
+    return counts.withColumns(figures).select(*by, "n_rows", *CLASSIFIER_METRICS, *COUNTS)
 
 
 def roc_auc_estimates(rows: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
@@ -140,7 +141,7 @@ def roc_auc_estimates(rows: DataFrame, label: str, score: str, by: Sequence[str]
     middles = [(step + 0.5) / _AUC_QUANTILES for step in range(_AUC_QUANTILES)]
     sketches = rows.groupBy(*by, label).agg(
         F.count("*").alias("size"),
-        F.percentile_approx(score, F.expr(f"array{tuple(middles)}"), SKETCH_ACCURACY).alias("scores"),
+        sketched_quantiles(score, middles).alias("scores"),
     )
     is_positive = F.col(label) == 1
     per_score = (

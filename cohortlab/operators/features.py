@@ -26,6 +26,7 @@ class ModelInputs:
     features: tuple[str, ...]
     target: str | None = None
     leaks: tuple[str, ...] = ()
+    is_binary: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -37,7 +38,11 @@ class ModelInputs:
 
 
 CLASSIFIER = ModelInputs(
-    "clf", ("age", "log_worth", "wealth_per_decade", *CODES), "self_made", leaks=("self_made",)
+    "clf",
+    ("age", "log_worth", "wealth_per_decade", *CODES),
+    "self_made",
+    leaks=("self_made",),
+    is_binary=True,
 )
 REGRESSOR = ModelInputs(
     "reg",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.tails import chi_squared_tail, f_tail, t_two_sided
 from cohortlab.operators import distribution as stats
 from cohortlab.operators.distribution import Distribution
+from cohortlab.workspace import materialise
 
 ALPHA = 0.05
 
@@ -43,7 +44,7 @@ def two_samples(values: Distribution) -> DataFrame:
             for group in (0, 1)
         ]
     )
-    return wide.fillna({"n0": 0, "n1": 0})
+    return materialise(wide.fillna({"n0": 0, "n1": 0}))
 
 
 def _with_levene(samples: DataFrame) -> DataFrame:

@@ -12,8 +12,6 @@ from cohortlab.operators.distribution import Distribution, melt
 
 PERCENTILES = (5, 25, 50, 75, 90, 95, 99)
 
-# A quantile sketch of this accuracy misplaces a value by at most 1/10,000 of the rows.
-SKETCH_ACCURACY = 10_000
 # 2^14 registers give distinct counts a standard error below 1%.
 _HLL_BITS = 14
 
@@ -74,20 +72,19 @@ def distinct_estimates(rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
-def _per_column(rows: DataFrame, columns: Sequence[str], name: str, **figures: Column) -> DataFrame:
+def _per_column(values: Distribution, columns: Sequence[str], **figures: Column) -> DataFrame:
     """Summarise each column's values; a column without any keeps its row."""
-    values = Distribution.of(melt(rows, columns, name), "value", [name])
-    every_column = rows.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias(name))
+    (name,) = values.by
     summary = values.summarise(n_values=stats.count(), **figures)
+    every_column = summary.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias(name))
     return every_column.join(summary, name, "left").fillna({"n_values": 0})
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, standard deviation, extremes and exact percentiles of each column."""
     return _per_column(
-        rows,
+        Distribution.of_columns(rows, columns, "column_name"),
         columns,
-        "column_name",
         mean_value=stats.mean(),
         std_dev=stats.std_dev(),
         min_value=F.min("value"),
@@ -105,7 +102,7 @@ def describe_approx(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("column_name")
         .agg(
             F.count("*").alias("n_values"),
-            F.percentile_approx("value", fractions, SKETCH_ACCURACY).alias("estimate"),
+            stats.sketched_quantiles("value", fractions).alias("estimate"),
         )
         .withColumn("pct", F.lit(list(PERCENTILES)))
     )
@@ -113,12 +110,11 @@ def describe_approx(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return long.select("column_name", "pct", "n_values", "estimate")
 
 
-def skewness(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each column's skewness, with the mean and median that a chart marks."""
+def skewness(values: Distribution, columns: Sequence[str]) -> DataFrame:
+    """The skewness of each of the distribution's columns, with the mean and median as markers."""
     return _per_column(
-        rows,
+        values,
         columns,
-        "measure",
         mean_value=stats.mean(),
         median_value=stats.median(),
         skewness=stats.skewness(),

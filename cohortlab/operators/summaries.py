@@ -104,13 +104,13 @@ def origin_hierarchy(rows: DataFrame, group: str, outcome: str) -> DataFrame:
     )
 
 
-def leaderboard(rows: DataFrame, per_billion: float, k: int = 10, roles: Roles = PEOPLE) -> DataFrame:
-    """The `k` richest people for display. `per_billion` says how many units of worth make one."""
+def leaderboard(rows: DataFrame, k: int = 10, roles: Roles = PEOPLE) -> DataFrame:
+    """The `k` richest people for display, from worths in billions; ties go to the lower id."""
     return top(rows, k, F.desc(roles.worth), roles.id).select(
         "place",
         roles.id,
         roles.name,
-        as_billions(F.col(roles.worth) / per_billion).alias("net_worth"),
+        as_billions(F.col(roles.worth)).alias("net_worth"),
         roles.category,
         roles.country,
         F.when(F.col(roles.outcome) == 1, "Yes").otherwise("No").alias(roles.outcome),

@@ -1,6 +1,7 @@
 """Reading tables with their declared schema, and writing results."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 from cohortlab.errors import MissingColumnsError, MissingInputError
 from cohortlab.sources import files, schemas
 from cohortlab.sources.schemas import Table
+from cohortlab.workspace import concurrently
 
 _RFC_4180 = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
 
@@ -73,6 +75,18 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_tables(
+    spark: SparkSession, folder: str, **tables: Callable[[], DataFrame]
+) -> dict[str, DataFrame]:
+    """Build and write independent result tables side by side."""
+
+    def write(name: str) -> DataFrame:
+        return write_table(tables[name](), folder, name)
+
+    stored = concurrently(spark, *[partial(write, name) for name in tables])
+    return dict(zip(tables, stored, strict=True))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """Turn a handful of tuples, such as fitted parameters, into a table."""
     schema = StructType.fromDDL(columns)
