@@ -15,6 +15,7 @@ ALL_MODELS = "/predict"
 SELF_MADE = "/predict/self-made"
 WORTH = "/predict/worth"
 SEGMENT = "/predict/cluster"
+SINGLE_MODELS = (SELF_MADE, WORTH, SEGMENT)
 
 _ORIGIN_REPLY = ("probability", "prediction", "label")
 _WORTH_REPLY = ("log_worth_predicted", "worth_billion_usd")
@@ -60,40 +61,43 @@ def prepare(
 
 
 def run(
-    spark: SparkSession, release: str, requests: str, output: str, countries: str | None = None
-) -> DataFrame:
-    """Answer every request with all three models. Writes `replies` as nested JSON lines."""
-    loaded, coded = prepare(spark, release, requests, output, countries)
-    columns = ["request_id", *_ORIGIN_REPLY, *_WORTH_REPLY, *_SEGMENT_REPLY]
-    replies = materialise(rounded(loaded.with_replies(coded)).select(*columns))
-    nested = replies.select(
-        "request_id",
-        F.struct(*_ORIGIN_REPLY).alias("self_made"),
-        F.struct(*_WORTH_REPLY, F.col("prediction").alias("selfMade_used")).alias("worth"),
-        F.struct(F.col("segment").alias("cluster"), "n_clusters", "silhouette").alias("cluster"),
-    )
-    nested.write.mode("overwrite").json(f"{output}/replies")
-    return replies
-
-
-def run_endpoint(
     spark: SparkSession,
     release: str,
     requests: str,
     output: str,
-    countries: str | None,
-    endpoint: str,
+    countries: str | None = None,
+    endpoint: str | None = None,
 ) -> DataFrame:
-    """Answer only the requests sent to one model's endpoint. Writes `replies` as a flat table."""
-    if endpoint not in (SELF_MADE, WORTH, SEGMENT):
-        raise ValueError(f"{endpoint} is not the endpoint of a single model")
+    """Answer every valid request with all three models, and write `replies` as nested JSON lines.
+
+    With the `endpoint` of a single model, answer only the requests sent there, in flat JSON lines.
+    """
+    if endpoint and endpoint not in SINGLE_MODELS:
+        raise ValueError(f"The endpoint must be one of {', '.join(SINGLE_MODELS)}")
     loaded, coded = prepare(spark, release, requests, output, countries, endpoint)
-    scored = loaded.with_origin(coded)
+    replies = materialise(_replies(loaded, coded, endpoint))
+    (replies if endpoint else _nested(replies)).write.mode("overwrite").json(f"{output}/replies")
+    return replies
+
+
+def _replies(release: Release, coded: DataFrame, endpoint: str | None) -> DataFrame:
     if endpoint == SELF_MADE:
+        scored = release.with_origin(coded)
         columns = [*_ORIGIN_REPLY, probability_band(F.col("probability")).alias("band")]
     elif endpoint == WORTH:
-        scored = loaded.with_worth(scored)
+        scored = release.with_worth(release.with_origin(coded))
         columns = [*_WORTH_REPLY, F.col("prediction").alias("self_made_used")]
+    elif endpoint == SEGMENT:
+        scored, columns = release.with_segment(release.with_origin(coded)), _SEGMENT_REPLY
     else:
-        scored, columns = loaded.with_segment(scored), _SEGMENT_REPLY
-    return write_table(rounded(scored).select("request_id", *columns), output, "replies")
+        scored, columns = release.with_replies(coded), _ORIGIN_REPLY + _WORTH_REPLY + _SEGMENT_REPLY
+    return rounded(scored).select("request_id", *columns)
+
+
+def _nested(replies: DataFrame) -> DataFrame:
+    return replies.select(
+        "request_id",
+        F.struct(*_ORIGIN_REPLY).alias("self_made"),
+        F.struct(*_WORTH_REPLY, F.col("prediction").alias("selfMade_used")).alias("worth"),
+        F.struct(F.col("segment").alias("cluster"), "n_clusters", "silhouette").alias("cluster"),
+    )

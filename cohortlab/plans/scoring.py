@@ -51,17 +51,17 @@ def score_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_self_made(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of a self-made fortune, for the requests that ask only for that."""
-    return score.run_endpoint(spark, data_dir, **_paths(spark, data_dir), endpoint=score.SELF_MADE)
+    return score.run(spark, data_dir, **_paths(spark, data_dir), endpoint=score.SELF_MADE)
 
 
 def score_worth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected worth, for the requests that ask only for that."""
-    return score.run_endpoint(spark, data_dir, **_paths(spark, data_dir), endpoint=score.WORTH)
+    return score.run(spark, data_dir, **_paths(spark, data_dir), endpoint=score.WORTH)
 
 
 def score_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wealth segment, for the requests that ask only for that."""
-    return score.run_endpoint(spark, data_dir, **_paths(spark, data_dir), endpoint=score.SEGMENT)
+    return score.run(spark, data_dir, **_paths(spark, data_dir), endpoint=score.SEGMENT)
 
 
 def segment_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, as Spark reports the files that it reads."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def require_files(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
     """Fail naming every one of `names` that the folder lacks."""
     missing = [name for name in names if not exists(spark, f"{folder}/{name}")]

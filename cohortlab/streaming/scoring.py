@@ -19,7 +19,7 @@ ASKED_FOR = {
     "worth_billion_usd": (score.ALL_MODELS, score.WORTH),
     "segment": (score.ALL_MODELS, score.SEGMENT),
 }
-ENDPOINTS = (score.ALL_MODELS, score.SELF_MADE, score.WORTH, score.SEGMENT)
+ENDPOINTS = (score.ALL_MODELS, *score.SINGLE_MODELS)
 
 
 def serve(
