@@ -18,36 +18,56 @@ WHITE_SPACE = (
 _NUMBER = r"\A[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|(?i:inf(?:inity)?+))\z"
 
 
-def named(name: str) -> Column:
-    """The column of exactly this name, even if the name holds a dot."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A column name as SQL, even if it holds a dot or a space."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def _starts_within(text: Column, low: str, high: str) -> Column:
-    return (text >= low) & (text < chr(ord(high) + 1))
+def named(name: str) -> Column:
+    """The column of exactly this name."""
+    return F.col(quoted(name))
 
 
-def _ends_within(text: Column, low: str, high: str) -> Column:
-    last_byte = F.substring(text.cast("binary"), -1, 1).cast("string")
-    return F.lit("".join(map(chr, range(ord(low), ord(high) + 1)))).contains(last_byte)
+def _is_framed(text: str, first: str, last: str) -> str:
+    """SQL for whether `text` starts and ends within two ranges of ASCII, such as "az"."""
+    last_byte = f"string(substring(binary({text}), -1))"
+    allowed = bytes(range(ord(last[1]), ord(last[0]) - 1, -1)).hex()
+    starts = f"{text} >= '{first[0]}' and {text} < '{chr(ord(first[1]) + 1)}'"
+    return f"{starts} and contains(string(x'{allowed}'), {last_byte})"
 
 
-def _strip(text: Column) -> Column:
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def _stripped(text: str) -> str:
+    return f"btrim({text}, '{WHITE_SPACE}')"
 
 
-def trim(text: Column) -> Column:
+def trim(column: str) -> Column:
     """Remove Unicode white space, no-break spaces included, from both ends."""
-    unpadded = _starts_within(text, "!", "~") & _ends_within(text, "!", "~")
-    return F.when(unpadded, text).otherwise(_strip(text))
+    text = quoted(column)
+    return F.expr(f"if({_is_framed(text, '!~', '!~')}, {text}, {_stripped(text)})")
 
 
-def parse_number(text: Column) -> Column:
+def parse_number(column: str) -> Column:
     """Read a padded ASCII decimal, with optional sign and exponent, or a spelling of infinity."""
-    text = text.cast("string")
-    safe_to_cast = _starts_within(text, "1", "9") & _ends_within(text, "0", "9")
-    bare = _strip(text)
-    return F.when(safe_to_cast, text).when(bare.rlike(_NUMBER), bare).try_cast("double")
+    text = f"string({quoted(column)})"
+    return F.expr(
+        f"""try_cast(case
+            when {_is_framed(text, "19", "09")} then {text}
+            when {_stripped(text)} rlike r'{_NUMBER}' then {_stripped(text)}
+        end as double)"""
+    )
+
+
+def parse_flag(column: str) -> Column:
+    """1 for 'true' in any case or a finite non-zero number; otherwise 0, also for null."""
+    text = f"string({quoted(column)})"
+    as_a_word = F.expr(
+        f"""case
+            when {text} in ('TRUE', 'True', 'true', '1') then 1
+            when {text} in ('FALSE', 'False', 'false', '0') then 0
+            when {_stripped(text)} rlike '^(?i:true)$' then 1
+        end"""
+    )
+    return F.coalesce(as_a_word, (finite(parse_number(column)) != 0).cast("int"), F.lit(0))
 
 
 def is_finite(number: Column) -> Column:
@@ -67,14 +87,3 @@ def finite(number: Column) -> Column:
     condition it names `number` once, so a costly expression is evaluated once.
     """
     return nan_to_null(number % float("inf"))
-
-
-def parse_flag(text: Column) -> Column:
-    """1 for 'true' in any case or a finite non-zero number; otherwise 0, also for null."""
-    text = text.cast("string")
-    return (
-        F.when(text.isin("TRUE", "True", "true", "1"), 1)
-        .when(text.isin("FALSE", "False", "false", "0"), 0)
-        .when(_strip(text).rlike(r"\A(?i:true)\z") | (finite(parse_number(text)) != 0), 1)
-        .otherwise(0)
-    )

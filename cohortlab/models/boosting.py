@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.models.cells import Binning
-from cohortlab.models.growing import Shard, boost
+from cohortlab.models.growing import boost
 from cohortlab.models.settings import PATIENCE, Settings
-from cohortlab.models.trees import LEAF, NODE, TreeEnsemble, leaf_values, sigmoid
+from cohortlab.models.trees import LEAF, NODE, TreeEnsemble, sigmoid
 from cohortlab.operators.evaluation import THRESHOLD
 from cohortlab.operators.features import ModelInputs
 from cohortlab.operators.splitting import SEED
@@ -100,7 +100,7 @@ def _grow_across_the_cluster(
         stepSize=settings.learning_rate / 2,
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(math.ceil(settings.feature_share * len(columns))),
-        minWeightFractionPerNode=min((settings.min_child_weight - 1e-6) / weights[_TRAIN], 0.499),
+        minWeightFractionPerNode=min(settings.least_child_weight / weights[_TRAIN], 0.499),
         minInfoGain=stretch**2 * settings.min_gain / weights[_TRAIN],
         seed=seed,
     ).fit(examples.where(in_train))
@@ -133,23 +133,20 @@ def _grow_in_a_task(
 ) -> DataFrame:
     def grow(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values([*columns, "part"])
-        train = Shard.of(shard[shard["part"] == _TRAIN], columns, settings.positive_weight)
-        val = Shard.of(shard[shard["part"] == _VAL], columns)
-        growing, trees = boost(train, settings, logistic, seed), []
+        in_train = (shard["part"] == _TRAIN).to_numpy()
+        n, total = shard.loc[~in_train, ["n", "total"]].to_numpy().T
+        steps, trees = boost(shard, columns, in_train, settings, logistic, seed), []
 
         def val_losses() -> Iterable[float]:
-            margin = np.zeros(len(val.weight))
-            for tree in growing:
+            for tree, margins in steps:
                 trees.append(tree)
-                margin += leaf_values(tree, val.bins)
-                if logistic:
-                    yield val.weight @ (np.logaddexp(0, margin) - val.target * margin)
-                else:
-                    yield val.weight @ (val.target - margin) ** 2
+                margin = margins[~in_train]
+                # Either loss, less a term that no tree can change.
+                yield n @ (np.logaddexp(0, margin) if logistic else margin**2 / 2) - total @ margin
 
-        kept = trees[: best_length(val_losses())] if len(val.weight) else list(growing)
+        kept = trees[: best_length(val_losses())] if len(n) else [tree for tree, _ in steps]
         frames = {number: pd.DataFrame(tree) for number, tree in enumerate(kept)}
-        return pd.concat(frames, names=["tree", "node"]).reset_index() if kept else pd.DataFrame()
+        return pd.concat(frames, names=["tree", "node"]).reset_index()
 
     return cells.rows.groupBy().applyInPandas(grow, _NODE_TABLE)
 

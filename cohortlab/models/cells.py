@@ -18,6 +18,7 @@ from cohortlab.functions.text import finite
 from cohortlab.operators.distribution import Distribution, melt
 from cohortlab.workspace import Sized, measure
 
+# Per feature. Bin numbers must fit in a byte.
 BINS = 64
 
 # Targets are snapped to multiples of this. Their sums are then exact, and so do not depend on the
@@ -32,11 +33,11 @@ class Binning:
     edges: dict[str, list[float]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], bins: int = BINS) -> "Binning":
+    def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Binning":
         """Cut at exact quantiles. A value with two bins' worth of rows gets a bin of its own."""
         values = Distribution.of(melt(rows, features, "feature"), finite(F.col("value")), ["feature"])
         middle = (F.col("n_before") + F.col("n") / 2) / F.col("n_total")
-        lows = values.ranked().groupBy("feature", F.floor(middle * bins)).min("value").collect()
+        lows = values.ranked().groupBy("feature", F.floor(middle * BINS)).min("value").collect()
         inner = {x: sorted(low for name, _, low in lows if name == x) or [0.0] for x in features}
         return cls({name: [-math.inf, *edges, math.inf] for name, edges in inner.items()})
 

@@ -1,104 +1,117 @@
 """Boosting on one bounded shard of cells, inside a task.
 
-MLlib spends a Spark job on every level of every tree, and a default search grows some 300,000
-levels. For a shard that fits in a task, these few array operations grow the same trees as MLlib
-does without that overhead; a test holds the two to equal predictions.
+MLlib spends a Spark job on every level of every tree, and a default search grows some 100,000
+levels. On a shard that fits in a task, these array operations grow the same trees as MLlib does
+without that overhead; a test holds the two to equal predictions.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 
 from cohortlab.models.settings import Settings
-from cohortlab.models.trees import LEAF, NODE, leaf_values
+from cohortlab.models.trees import LEAF, NODE
 
 
-@dataclass(frozen=True)
-class Shard:
-    """Cells as arrays: a row of `bins` per feature, and each cell's weight and mean target."""
+def boost(
+    cells: pd.DataFrame,
+    columns: list[str],
+    learns_from: np.ndarray,
+    settings: Settings,
+    logistic: bool,
+    seed: int,
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Grow trees on the cells that `learns_from` marks, each fitting what the earlier ones left.
 
-    bins: np.ndarray
-    weight: np.ndarray
-    target: np.ndarray
-
-    @classmethod
-    def of(cls, cells: pd.DataFrame, columns: list[str], positive_weight: float = 1.0) -> "Shard":
-        total = cells["total"].to_numpy()
-        weight = cells["n"].to_numpy() + (positive_weight - 1) * total
-        bins = np.ascontiguousarray(cells[columns].to_numpy(np.intp).T)
-        return cls(bins, weight, positive_weight * total / weight)
-
-
-def boost(shard: Shard, settings: Settings, logistic: bool, seed: int) -> Iterator[np.ndarray]:
-    """Yield trees that each fit what the earlier ones left. Thresholds lie between bin numbers."""
-    if not len(shard.weight):
-        return
+    Yields each tree, its thresholds lying between bin numbers, and the margin so far on all cells.
+    """
     random = np.random.default_rng(seed % 2**64)
-    n_bins = shard.bins.max(axis=1) + 1
-    least_gain = max(settings.min_gain / shard.weight.sum(), 1e-12)
-    margin = np.zeros(len(shard.weight))
-    for number in range(settings.n_trees):
+    bins = np.ascontiguousarray(cells[columns].to_numpy(np.uint8).T)
+    weighted_total = settings.positive_weight * cells["total"].to_numpy()
+    weight = (cells["n"] - cells["total"]).to_numpy() + weighted_total
+    least_gain = max(settings.min_gain / max(learns_from @ weight, 1), 1e-12)
+    margin = np.zeros(len(weight))
+    # A cell's weight and its residual form one complex number, so one pass adds up both.
+    sums = weight.astype(complex)
+    for step in range(settings.n_trees):
         fitted = 0.5 + 0.5 * np.tanh(margin / 2) if logistic else margin
-        weight = shard.weight * (random.random(len(margin)) < settings.row_share)
-        sums = weight + 1j * weight * (shard.target - fitted)
-        tree = _grow(shard.bins, n_bins, sums, settings, least_gain, random)
+        sums.imag = weighted_total - weight * fitted
+        drawn = learns_from & (random.random(len(weight)) < settings.row_share)
+        tree, reached = _grow(bins, sums, drawn, settings, least_gain, random)
         # The log loss curves by at most 1/4, so four times the mean residual never overshoots.
-        tree["leaf_value"] *= (4 if logistic else 1) * (settings.learning_rate if number else 1)
-        margin += leaf_values(tree, shard.bins)
-        yield tree
-
-
-def _grow(bins, n_bins, sums, settings: Settings, least_gain: float, random) -> np.ndarray:
-    """Grow one least-squares tree, a level at a time.
-
-    `sums` holds each cell's weight and weighted residual as one complex number, so that a single
-    pass adds up both.
-    """
-    feature_of = np.repeat(np.arange(len(n_bins)), n_bins)
-    first_slot = np.cumsum(n_bins) - n_bins
-    n_offered = math.ceil(settings.feature_share * len(n_bins))
-    used = np.flatnonzero(sums.real)
-    bins, sums, at = bins.take(used, axis=1), sums[used], np.zeros(len(used), np.intp)
-    levels, totals = [], sums.sum(keepdims=True)
-    while len(totals):
-        level = np.zeros(len(totals), NODE)
-        level["feature_pos"], level["cover"] = LEAF, totals.real
-        level["leaf_value"] = totals.imag / np.maximum(totals.real, 1e-12)
-        levels.append(level)
-        if len(levels) > settings.max_depth or not len(used):
-            break
-
-        # The extra row collects the cells that have reached a leaf.
-        histogram = np.zeros((len(level) + 1, len(feature_of)), complex)
-        row_start = at * len(feature_of)
+        tree["leaf_value"] *= (4 if logistic else 1) * (settings.learning_rate if step else 1)
+        margin = margin + tree["leaf_value"].copy()[reached]
+        yield tree, margin
+
+
+def _grow(
+    bins: np.ndarray,
+    sums: np.ndarray,
+    drawn: np.ndarray,
+    settings: Settings,
+    least_gain: float,
+    random: np.random.Generator,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Grow a least-squares tree level by level. Returns it, and the leaf that each cell reaches."""
+    widths = bins.max(axis=1).astype(int) + 1
+    feature_of = np.repeat(np.arange(len(bins)), widths)
+    first_slot = widths.cumsum() - widths
+    n_offered = math.ceil(settings.feature_share * len(bins))
+
+    # A leaf leads to itself: it is its own left child, and no bin lies beyond its cut.
+    left_node = np.arange(2 ** (settings.max_depth + 1))
+    feature, cut = np.full(len(left_node), LEAF), np.full(len(left_node), 255, np.uint8)
+    totals = np.zeros(len(left_node), complex)
+    level, at, every_cell = np.arange(1), np.zeros(len(sums), int), np.arange(len(sums))
+
+    def sums_up_to_each_bin(nodes: np.ndarray) -> np.ndarray:
+        row_start = np.full(len(left_node), -1)
+        row_start[nodes] = np.arange(len(nodes)) * len(feature_of)
+        members = np.flatnonzero((row_start >= 0)[at] & drawn)
+        rows, amounts = row_start[at[members]], sums[members]
+        histogram = np.zeros(len(nodes) * len(feature_of), complex)
         for start, column in zip(first_slot, bins, strict=True):
-            np.add.at(histogram.ravel()[start:], row_start + column, sums)
-        left = histogram[:-1].cumsum(axis=1) - totals[:, None] * feature_of
-        weight, right_weight = left.real, totals.real[:, None] - left.real
-        offered = random.random((len(level), len(n_bins))).argsort(axis=1) < n_offered
-        allowed = offered[:, feature_of] & (
-            np.minimum(weight, right_weight) > max(settings.min_child_weight, 0.01) - 1e-6
-        )
-        surplus = left.imag - weight * level["leaf_value"][:, None]
-        gain = np.divide(surplus**2, weight * right_weight, np.zeros(left.shape), where=allowed)
-        best = gain.argmax(axis=1)
-        split = np.flatnonzero(gain.max(axis=1) >= least_gain)
-
-        feature = feature_of[best]
-        last_left_bin = best - first_slot[feature]
-        first_child = 2 * np.arange(len(split))
-        level["feature_pos"][split] = feature[split]
-        level["threshold"][split] = last_left_bin[split] + 0.5
-        level["left_node"][split] = sum(map(len, levels)) + first_child
-        level["right_node"][split] = level["left_node"][split] + 1
-
-        route = np.tile([[0], [n_bins.max()], [2 * len(split)]], len(level) + 1)
-        route[:, split] = feature[split] * len(used), last_left_bin[split], first_child
-        values = bins.take(route[0].take(at) + np.arange(len(used)))
-        at = route[2].take(at) + (values > route[1].take(at))
-        to_the_left = left[split, best[split]]
-        totals = np.column_stack([to_the_left, totals[split] - to_the_left]).ravel()
-    return np.concatenate(levels)
+            np.add.at(histogram[start:], rows + column[members], amounts)
+        running = histogram.reshape(len(nodes), -1).cumsum(axis=1)
+        return running - running[:, widths[0] - 1, None] * feature_of
+
+    left = sums_up_to_each_bin(level)
+    totals[0] = left[0, widths[0] - 1]
+    for depth in range(1, settings.max_depth + 1):
+        offered = random.random((len(level), len(bins))).argsort(axis=1) < n_offered
+        gain = _gains(left, totals[level, None], settings) * offered.repeat(widths, axis=1)
+        splits = np.flatnonzero(gain.max(axis=1) >= least_gain)
+        if not len(splits):
+            break
+        parents, slots = level[splits], gain.argmax(axis=1)[splits]
+        level = level[-1] + 1 + np.arange(2 * len(splits))
+        lefts = left_node[parents] = level[::2]
+        feature[parents] = feature_of[slots]
+        cut[parents] = slots - first_slot[feature[parents]]
+        totals[lefts] = left[splits, slots]
+        totals[lefts + 1] = totals[parents] - totals[lefts]
+        at = left_node[at] + (bins.ravel()[(feature * len(sums))[at] + every_cell] > cut[at])
+        if depth < settings.max_depth:
+            # Only the lighter child is summed; its sibling is what remains of the parent.
+            lighter = lefts - level[0] + (totals[lefts + 1].real < totals[lefts].real)
+            of_parents, left = left[splits], np.empty((len(level), len(feature_of)), complex)
+            left[lighter] = summed = sums_up_to_each_bin(level[lighter])
+            left[lighter ^ 1] = of_parents - summed
+
+    means = totals.imag / np.maximum(totals.real, 1e-12)
+    tree = np.empty(level[-1] + 1, NODE)
+    fields = feature, cut + 0.5, left_node, left_node + 1, means, totals.real
+    for name, values in zip(NODE.names, fields, strict=True):
+        tree[name] = values[: len(tree)]
+    return tree, at
+
+
+def _gains(left: np.ndarray, totals: np.ndarray, settings: Settings) -> np.ndarray:
+    """How far each split lowers its node's variance; 0 where it leaves a child too light."""
+    weight = left.real.copy()
+    other = totals.real - weight
+    surplus = left.imag - weight * (totals.imag / np.maximum(totals.real, 1e-12))
+    heavy_enough = np.minimum(weight, other) > settings.least_child_weight
+    return surplus * surplus * heavy_enough / np.maximum(weight * other, 1e-12)

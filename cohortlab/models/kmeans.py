@@ -84,39 +84,47 @@ def fit(
     return best
 
 
+def _lifted(columns: np.ndarray) -> np.ndarray:
+    """Append 1 and the squared length to each point: squared distances are then linear in it."""
+    return np.vstack([columns, np.ones(columns.shape[1]), (columns * columns).sum(axis=0)])
+
+
+def _distance_terms(centres: np.ndarray) -> np.ndarray:
+    """Times a lifted point, this gives its squared distance to each centre."""
+    return np.column_stack([-2 * centres, (centres * centres).sum(axis=1), np.ones(len(centres))])
+
+
+def _tally(lifted: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per centre, the sum of the lifted points that are nearest to it; the lowest wins ties."""
+    squared = _distance_terms(centres) @ lifted
+    is_member, unclaimed = squared == squared.min(axis=0), True
+    for of_centre in is_member:
+        of_centre &= unclaimed
+        unclaimed = unclaimed & ~of_centre
+    return is_member.astype(float) @ lifted.T
+
+
 class _Step:
     """One step of Lloyd's algorithm, from the tally of the points nearest to each centre."""
 
     def __init__(self, centres: np.ndarray, tally: np.ndarray):
-        members, sums = tally[:, :1], tally[:, 2:]
+        sums, members = tally[:, :-2], tally[:, -2:-1]
         self.centres = centres
-        self.moved = np.where(members > 0, sums / members.clip(1), centres)
-        self.inertia = float(tally[:, 1].sum())
+        self.moved = np.where(members > 0, sums / np.maximum(members, 1), centres)
+        self.inertia = max(float((_distance_terms(centres) * tally).sum()), 0.0)
         self.n_empty = int((members == 0).sum())
         saving = (members * (self.moved - centres) ** 2).sum()
         self.settled = saving <= _TOLERANCE * self.inertia + 1e-12
 
 
-def _squared_distances(columns: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    lengths = np.einsum("ij,ij->j", columns, columns) + (centres**2).sum(axis=1)[:, None]
-    return (lengths - 2 * centres @ columns).clip(0)
-
-
-def _tally(columns: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Per centre: its number of points, their squared distances to it, and their coordinate sums."""
-    squared = _squared_distances(columns, centres)
-    is_member = squared.argmin(axis=0) == np.arange(len(centres))[:, None]
-    return is_member @ np.vstack([np.ones(columns.shape[1]), squared.min(axis=0), columns]).T
-
-
 def _tally_everywhere(coordinates: DataFrame, candidates: list[np.ndarray]) -> list[np.ndarray]:
-    sums = ["members", "squared_distance", *coordinates.columns]
+    sums = [*coordinates.columns, "members", "squared_lengths"]
 
     def tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((sum(map(len, candidates)), len(sums)))
         for batch in batches:
-            columns = as_columns(batch.columns)
-            total += np.vstack([_tally(columns, centres) for centres in candidates])
+            lifted = _lifted(as_columns(batch.columns))
+            total += np.vstack([_tally(lifted, centres) for centres in candidates])
         yield pa.record_batch([np.arange(len(total)), *total.T], ["centre", *sums])
 
     schema = ", ".join(["centre bigint", *(f"{name} double" for name in sums)])
@@ -126,16 +134,17 @@ def _tally_everywhere(coordinates: DataFrame, candidates: list[np.ndarray]) -> l
 
 def _start(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ seeding (Arthur and Vassilvitskii, 2007), settled on the sample."""
-    centres = sample[:, random.integers(sample.shape[1], size=1)].T
-    nearest = _squared_distances(sample, centres)[0]
+    points, lifted = sample.T, _lifted(sample)
+    centres = random.choice(points, size=1)
+    (nearest,) = _distance_terms(centres) @ lifted
     while len(centres) < k:
-        odds = nearest + 1e-300
-        offers = sample[:, random.choice(len(odds), size=4, p=odds / odds.sum())].T
-        outcomes = np.minimum(nearest, _squared_distances(sample, offers))
+        odds = np.maximum(nearest, 1e-300)
+        offers = random.choice(points, size=4, p=odds / odds.sum())
+        outcomes = np.minimum(nearest, _distance_terms(offers) @ lifted)
         taken = outcomes.sum(axis=1).argmin()
         centres, nearest = np.vstack([centres, offers[taken]]), outcomes[taken]
     for _ in range(MAX_PASSES):
-        step = _Step(centres, _tally(sample, centres))
+        step = _Step(centres, _tally(lifted, centres))
         centres = step.moved
         if step.settled:
             break

@@ -1,13 +1,14 @@
 """The search for boosting settings by cross-validation.
 
-The rows are read once and reduced to cells per fold. The cells are hashed into shards of bounded
-size, and every trial is cross-validated on every shard in a task of its own. So all rows count, no
-task grows with the data, and all trials run side by side. A fold's score is the mean over the
-shards, weighted by their held-out rows.
+The rows are reduced to cells per fold, and the cells are hashed into shards of bounded size. Each
+fit on each shard is a task of its own. So all rows count, no task grows with the data, and the
+whole search is a single Spark stage. A fold's score is the mean over the shards, weighted by their
+held-out rows.
 """
 
 import math
-from dataclasses import dataclass, fields
+from collections import defaultdict
+from dataclasses import dataclass, fields, replace
 
 import numpy as np
 import pandas as pd
@@ -15,9 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.models.cells import Binning
-from cohortlab.models.growing import Shard, boost
+from cohortlab.models.growing import boost
 from cohortlab.models.settings import Settings
-from cohortlab.models.trees import leaf_values
 from cohortlab.operators.features import ModelInputs
 from cohortlab.operators.ordering import top
 from cohortlab.operators.splitting import FOLDS, SEED, with_folds
@@ -26,6 +26,10 @@ from cohortlab.workspace import materialise, task_rows
 
 TRIALS = 40
 
+# A long fit passes through every shorter one, so this many trials that differ only in their number
+# of trees cost one fit.
+_LENGTHS_PER_FIT = 4
+
 
 @dataclass(frozen=True)
 class Span:
@@ -64,14 +68,20 @@ REGRESSOR_SPACE = {
 
 
 def propose(space: dict[str, Span], trials: int, seed: int = SEED) -> list[Settings]:
-    """A seeded Latin hypercube: each setting's range is covered evenly, in an order of its own."""
+    """Draw a seeded Latin hypercube of settings, and try each at lengths across the whole range."""
     if trials < 1:
         raise ValueError("A search needs at least one trial")
     random = np.random.default_rng(seed % 2**64)
-    draws = {name: (random.permutation(trials) + random.random(trials)) / trials for name in space}
+
+    def evenly(span: Span, count: int) -> list[float]:
+        return [span.at(x) for x in (random.permutation(count) + random.random(count)) / count]
+
+    n_fits = math.ceil(trials / _LENGTHS_PER_FIT)
+    draws = {name: evenly(span, n_fits) for name, span in space.items() if name != "n_trees"}
     return [
-        Settings(**{name: span.at(draws[name][trial]) for name, span in space.items()})
-        for trial in range(trials)
+        Settings(n_trees=length, **{name: values[fit] for name, values in draws.items()})
+        for fit in range(n_fits)
+        for length in sorted(evenly(space["n_trees"], len(range(fit, trials, n_fits))))
     ]
 
 
@@ -126,21 +136,30 @@ def cross_validate(
     binning = Binning.fit(folded, model.features)
     cells = binning.cells(folded, model.target, part=F.col("fold"))
     columns, logistic = binning.columns, model.is_binary
+    judge = _roc_auc if logistic else _r2
     n_shards = max(math.ceil(cells.n_rows / max(task_rows(folded.sparkSession), 1)), 1)
-    # The longest trials start first, so that none is left running alone at the end.
-    queue = sorted(enumerate(proposals), key=lambda x: -x[1].n_trees * x[1].max_depth**1.5)
-
-    def run_trial(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
-        trial, settings = queue[key[0] // n_shards]
-        shard, results = shard.sort_values([*columns, "part"]), []
-        for fold in range(folds):
-            held_out, rest = shard[shard["part"] == fold], shard[shard["part"] != fold]
-            bins, margin = Shard.of(held_out, columns).bins, np.zeros(len(held_out))
-            train = Shard.of(rest, columns, settings.positive_weight)
-            for tree in boost(train, settings, logistic, seed):
-                margin += leaf_values(tree, bins)
-            score = (_roc_auc if logistic else _r2)(held_out, margin)
-            results.append((trial, fold, held_out["n"].sum(), score))
+    lengths = defaultdict(dict)
+    for trial, settings in enumerate(proposals):
+        lengths[replace(settings, n_trees=0)][trial] = settings.n_trees
+    queue = [
+        (replace(shared, n_trees=max(of_trial.values())), of_trial, fold)
+        for shared, of_trial in lengths.items()
+        for fold in range(folds)
+    ]
+    # The longest fits start first, so that none is left running alone at the end.
+    queue.sort(key=lambda fit: -fit[0].n_trees * fit[0].max_depth)
+
+    def run_fit(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
+        settings, length_of_trial, fold = queue[key[0] // n_shards]
+        shard = shard.sort_values([*columns, "part"])
+        is_held_out = shard["part"].to_numpy() == fold
+        held_out, steps = shard[is_held_out], boost(shard, columns, ~is_held_out, settings, logistic, seed)
+        results = [
+            (trial, fold, held_out["n"].sum(), judge(held_out, margin[is_held_out]))
+            for grown, (_, margin) in enumerate(steps, start=1)
+            for trial, length in length_of_trial.items()
+            if length == grown
+        ]
         return pd.DataFrame(results, columns=["trial", "fold", "n", "score"]).dropna()
 
     shard_of_cell = F.pmod(F.xxhash64(*columns), F.lit(n_shards)).cast("int")
@@ -151,7 +170,7 @@ def cross_validate(
         )
         .repartitionById(n_tasks, "task")
         .groupBy("task")
-        .applyInPandas(run_trial, "trial int, fold int, n bigint, score double")
+        .applyInPandas(run_fit, "trial int, fold int, n bigint, score double")
         .groupBy("trial", "fold")
         .agg((F.sum(F.col("score") * F.col("n")) / F.sum("n")).alias("score"))
     )

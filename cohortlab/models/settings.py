@@ -22,3 +22,8 @@ class Settings:
     min_gain: float = 0.0
     # The weight of a class 1 row against a class 0 row.
     positive_weight: float = 1.0
+
+    @property
+    def least_child_weight(self) -> float:
+        """Just under `min_child_weight`, so that a sum which is off in its last digits still passes."""
+        return max(self.min_child_weight, 0.1) - 1e-3

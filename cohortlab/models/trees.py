@@ -32,9 +32,9 @@ def leaf_values(tree: np.ndarray, columns: np.ndarray) -> np.ndarray:
     thresholds, values, rows = tree["threshold"].copy(), columns.ravel(), np.arange(n_rows)
     at = level = np.zeros(1, np.intp)
     while len(level := level[~is_leaf[level]]):
-        at = children.take(2 * at + (values.take(starts.take(at) + rows) < thresholds.take(at)))
+        at = children.ravel()[2 * at + (values[starts[at] + rows] < thresholds[at])]
         level = children[level].ravel()
-    return np.broadcast_to(tree["leaf_value"].take(at), n_rows)
+    return np.broadcast_to(tree["leaf_value"].copy()[at], n_rows)
 
 
 def as_columns(arrays: Iterable[pa.Array]) -> np.ndarray:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions.text import finite, named, nan_to_null, parse_flag, parse_number, trim
+from cohortlab.functions.text import finite, named, nan_to_null, parse_flag, parse_number, quoted, trim
 from cohortlab.operators import distribution as stats
 from cohortlab.operators.combining import attach, side_by_side
 from cohortlab.operators.distribution import Distribution
@@ -22,17 +22,17 @@ from cohortlab.workspace import Sized, measure
 
 def coerce_numbers(raw: DataFrame, roles: Roles = PEOPLE) -> DataFrame:
     """Each row's number and flag texts as typed values. Infinities stay; nothing is dropped."""
-    numbers = [parse_number(raw[name]).alias(name) for name in roles.numbers if name in raw.columns]
-    return raw.select(roles.id, *numbers, parse_flag(raw[roles.outcome]).alias(roles.outcome))
+    numbers = [parse_number(name).alias(name) for name in roles.numbers if name in raw.columns]
+    return raw.select(roles.id, *numbers, parse_flag(roles.outcome).alias(roles.outcome))
 
 
 def parsed_ages(raw: DataFrame, roles: Roles = PEOPLE) -> DataFrame:
     """Each row's `category` as written, its finite `age` and whether it `has_worth`."""
     return raw.select(
         roles.id,
-        finite(parse_number(raw[roles.worth])).isNotNull().alias("has_worth"),
+        finite(parse_number(roles.worth)).isNotNull().alias("has_worth"),
         raw[roles.category].alias("category"),
-        finite(parse_number(raw[roles.age])).alias("age"),
+        finite(parse_number(roles.age)).alias("age"),
     )
 
 
@@ -112,14 +112,13 @@ def tidy(raw: DataFrame, medians: AgeMedians, roles: Roles = PEOPLE) -> DataFram
 
 
 def _tidy_column(name: str, kind: str, roles: Roles) -> Column:
-    column = named(name)
     if name in roles.numbers:
-        return finite(parse_number(column))
+        return finite(parse_number(name))
     if name == roles.outcome:
-        return parse_flag(column)
+        return parse_flag(name)
     if kind in ("double", "float"):
-        return nan_to_null(column)
-    return trim(column) if kind == "string" else column
+        return nan_to_null(named(name))
+    return trim(name) if kind == "string" else named(name)
 
 
 def fingerprint(columns: Sequence[str]) -> list[Column]:
@@ -127,8 +126,8 @@ def fingerprint(columns: Sequence[str]) -> list[Column]:
 
     The hash passes over nulls, so each column's nullness is hashed as well.
     """
-    parts = [part for name in columns for part in (named(name).isNull(), named(name))]
-    return [F.xxhash64(F.lit(half), *parts).alias(f"_fingerprint_{half}") for half in (0, 1)]
+    parts = ", ".join(f"{column} is null, {column}" for column in map(quoted, columns))
+    return [F.expr(f"xxhash64({half}, {parts})").alias(f"_fingerprint_{half}") for half in (0, 1)]
 
 
 class Cleaning:

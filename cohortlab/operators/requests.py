@@ -45,8 +45,8 @@ def validate(requests: DataFrame) -> DataFrame:
     )
     typed = _evaluated_once(
         texts,
-        {x: finite(parse_number(F.col(x))) for x in _NUMBERS}
-        | {x: trim(F.col(x)) for x in ("category", "country")}
+        {x: finite(parse_number(x)) for x in _NUMBERS}
+        | {x: trim(x) for x in ("category", "country")}
         | {"gender": F.col("gender"), "_document": F.col("_document").isNotNull()},
     )
     rules = {

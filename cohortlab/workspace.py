@@ -13,7 +13,8 @@ from dataclasses import dataclass, replace
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+
+from cohortlab.functions.text import quoted
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 TASK_ROWS = "spark.cohortlab.taskRows"
@@ -85,13 +86,13 @@ def measure(rows: DataFrame) -> Sized:
 
 
 def _row_bytes(rows: DataFrame) -> Column:
-    width = F.lit(8 * len(rows.columns)).cast("bigint")
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType):
-            width += F.zeroifnull(F.octet_length(rows[f"`{field.name}`"]))
-        elif isinstance(field.dataType, ArrayType):
-            width += 8 * F.zeroifnull(F.array_size(rows[f"`{field.name}`"]))
-    return width
+    terms = [f"{8 * len(rows.columns)}L"]
+    for name, kind in rows.dtypes:
+        if kind == "string":
+            terms.append(f"coalesce(octet_length({quoted(name)}), 0)")
+        elif kind.startswith("array"):
+            terms.append(f"coalesce(8L * array_size({quoted(name)}), 0)")
+    return F.expr(" + ".join(terms))
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
