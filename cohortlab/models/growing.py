@@ -32,13 +32,13 @@ def boost(
     weighted_total = settings.positive_weight * cells["total"].to_numpy()
     weight = (cells["n"] - cells["total"]).to_numpy() + weighted_total
     least_gain = max(settings.min_gain / max(learns_from @ weight, 1), 1e-12)
-    margin = np.zeros(len(weight))
+    margin, drawn = np.zeros(len(weight)), learns_from.copy()
     # A cell's weight and its residual form one complex number, so one pass adds up both.
     sums = weight.astype(complex)
     for step in range(settings.n_trees):
         fitted = 0.5 + 0.5 * np.tanh(margin / 2) if logistic else margin
         sums.imag = weighted_total - weight * fitted
-        drawn = learns_from & (random.random(len(weight)) < settings.row_share)
+        drawn[learns_from] = random.random(learns_from.sum()) < settings.row_share
         tree, reached = _grow(bins, sums, drawn, settings, least_gain, random)
         # The log loss curves by at most 1/4, so four times the mean residual never overshoots.
         tree["leaf_value"] *= (4 if logistic else 1) * (settings.learning_rate if step else 1)

@@ -67,22 +67,22 @@ def _between_blocks(points: Sized, by: Sequence[str], reduce: Callable, schema:
     n_blocks = max(
         math.ceil(points.n_rows / _BLOCK_POINTS), min(busy, points.n_rows // _LEAST_BLOCK_POINTS), 1
     )
-    block = F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int")
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-    key = [*by, "own_block", "other_block"]
+    block = F.pmod(F.xxhash64("id"), F.lit(n_blocks))
     n_tasks = min(n_blocks**2, 16 * spark.sparkContext.defaultParallelism)
 
-    def side(mine: str, theirs: str):
+    def side(first_tile: Column, stride: int):
         # Fresh aliases keep Spark from confusing the two sides, which come from one table.
         renamed = points.rows.select(*[F.col(x).alias(x) for x in points.rows.columns])
-        copies = renamed.withColumn(mine, block).withColumn(theirs, every_block)
-        return copies.repartition(n_tasks, *key).groupBy(*key)
+        tiles = F.sequence(first_tile, first_tile + stride * (n_blocks - 1), F.lit(stride))
+        copies = renamed.withColumn("tile", F.explode(tiles))
+        dealt = copies.withColumn("task", (F.col("tile") % n_tasks).cast("int"))
+        return dealt.repartitionById(n_tasks, "task").groupBy("task", "tile", *by)
 
     def guarded(own: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
         return reduce(own, others) if len(own) and len(others) else pd.DataFrame()
 
-    tiles = side("own_block", "other_block").cogroup(side("other_block", "own_block"))
-    return tiles.applyInPandas(guarded, schema)
+    # Tiles are numbered row by row: a block is `own` along its row and `others` down its column.
+    return side(block * n_blocks, 1).cogroup(side(block, n_blocks)).applyInPandas(guarded, schema)
 
 
 def silhouette(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:

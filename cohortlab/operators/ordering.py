@@ -31,8 +31,8 @@ def running_totals(
     sums = {name: f"_{name}" for name in amounts}
     per_range = ranged.groupBy(*piece).agg(*[F.sum(name).alias(sums[name]) for name in amounts])
     offsets = measure(_accumulate(per_range, by, ["_range"], list(sums.values())))
-    local = attach(_accumulate(ranged, piece, order, amounts), offsets, piece, spread_by=order[0])
-    return local.select(
+    local = _accumulate(ranged.repartitionById(n_ranges, "_range"), piece, order, amounts)
+    return attach(local, offsets, piece, spread_by=order[0]).select(
         *table.rows.columns,
         *[
             (F.col(f"{name}_before") + F.col(f"{sums[name]}_before")).alias(f"{name}_before")

@@ -1,7 +1,7 @@
 """Helpers for building inputs and comparing tables."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -11,6 +11,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlab.sources.schemas import Table
+from cohortlab.sources.tables import small_table
+
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
@@ -26,6 +29,32 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+def table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """The rows as a DataFrame of several partitions."""
+    return small_table(spark, rows, columns).repartition(3)
+
+
+def records(spark: SparkSession, rows: Iterable[dict], layout: Table) -> DataFrame:
+    """Dictionaries as rows of a declared table; what they leave out is null."""
+    columns = ", ".join(f"{name} {kind}" for name, kind in layout.columns.items())
+    return table(spark, [[row.get(name) for name in layout.columns] for row in rows], columns)
+
+
+def person(record_id: int, **changes) -> dict:
+    """A raw record of an invented person, ordinary except for `changes`."""
+    ordinary = {
+        "record_id": record_id,
+        "person_name": f"Person {record_id}",
+        "final_worth": "1500",
+        "category": "Software",
+        "country": "Bubormark",
+        "age": "50",
+        "gender": "F",
+        "self_made": "TRUE",
+    }
+    return ordinary | changes
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB, with a view for every table of the folder."""
     with duckdb.connect() as connection:
