@@ -8,11 +8,11 @@ held-out rows.
 
 import math
 from collections import defaultdict
-from dataclasses import dataclass, fields, replace
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.models.cells import Binning
@@ -112,12 +112,7 @@ def tune(
     folded = with_folds(train, id_column, model.target if model.is_binary else None, folds, seed)
     scores = cross_validate(folded, model, proposals, folds, seed)
 
-    kinds = {field.name: "int" if field.type is int else "double" for field in fields(Settings)}
-    tried = small_table(
-        rows.sparkSession,
-        [(trial, *(getattr(x, name) for name in space)) for trial, x in enumerate(proposals)],
-        ", ".join(["trial int", *(f"{name} {kinds[name]}" for name in space)]),
-    )
+    tried = _settings_table(rows.sparkSession, proposals, model.is_binary)
     by_fold = [F.max(F.when(F.col("fold") == fold, F.col("score"))) for fold in range(folds)]
     scored = (
         tried.join(scores, "trial", "left")
@@ -129,6 +124,27 @@ def tune(
     return Search(proposals[history.where("is_best").first().trial], history)
 
 
+def _settings_table(spark: SparkSession, proposals: list[Settings], is_binary: bool) -> DataFrame:
+    """The penalties on leaf values are null: MLlib's trees have none, though other learners do."""
+    shown = {
+        "n_trees": "int",
+        "max_depth": "int",
+        "learning_rate": "double",
+        "row_share": "double",
+        "feature_share": "double",
+        "min_child_weight": "int",
+        "l1_penalty": "double",
+        "l2_penalty": "double",
+    }
+    if is_binary:
+        shown |= {"min_gain": "double", "positive_weight": "double"}
+    return small_table(
+        spark,
+        [(trial, *map(asdict(settings).get, shown)) for trial, settings in enumerate(proposals)],
+        ", ".join(["trial int", *(f"{name} {kind}" for name, kind in shown.items())]),
+    )
+
+
 def cross_validate(
     folded: DataFrame, model: ModelInputs, proposals: list[Settings], folds: int, seed: int = SEED
 ) -> DataFrame:

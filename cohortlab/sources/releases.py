@@ -5,6 +5,7 @@ how models trained elsewhere are brought in. Both give the same `Release`. In bo
 manifest and not the library decides the order of a model's features.
 """
 
+from collections.abc import Container, Iterable
 from dataclasses import asdict
 
 from pyspark.sql import Row, SparkSession
@@ -21,9 +22,8 @@ from cohortlab.sources import files, schemas
 from cohortlab.sources.tables import read_table, write_table
 from cohortlab.workspace import concurrently, measure
 
-# Models travel with every task, so their size is bounded.
-MAX_MODEL_ROWS = 20_000
-MAX_TREE_NODES = 4096
+# Models travel with every task, so their size is bounded. As measured, this is a million tree nodes.
+MAX_MODEL_BYTES = 8 * 1024 * 1024
 
 
 def load(spark: SparkSession, folder: str, with_segments: bool = True) -> Release:
@@ -124,8 +124,8 @@ def load_tables(spark: SparkSession, folder: str, with_segments: bool = True) ->
 def load_vocabularies(spark: SparkSession, folder: str) -> Encoder:
     """The encoder of a release of tables: a value's position in its list is its code."""
     lists = read_table(spark, folder, schemas.SAVED_VOCABULARIES)
-    stored = lists.where(F.col("field_name").isin(*CODED_FIELDS)).select("field_name")
-    _require(schemas.SAVED_VOCABULARIES.name, CODED_FIELDS, [x for (x,) in stored.head(MAX_MODEL_ROWS)])
+    stored = lists.where(F.col("field_name").isin(*CODED_FIELDS)).select("field_name").distinct()
+    _require(schemas.SAVED_VOCABULARIES.name, CODED_FIELDS, [name for (name,) in stored.collect()])
     codes = lists.select("field_name", F.posexplode("known_values").alias("code", "field_value"))
     return Encoder(measure(codes))
 
@@ -145,16 +145,12 @@ def load_segments(spark: SparkSession, folder: str) -> Segmenter:
 
 def _model_rows(spark: SparkSession, folder: str, table: schemas.Table) -> list[Row]:
     """All rows of a table of model parameters, in key order, unless it is too large for a model."""
-    stored = read_table(spark, folder, table).select(*table.columns)
-    (nested,) = [name for name, kind in table.columns.items() if kind.startswith("array")]
-    too_large = f"{table.name} exceeds {MAX_MODEL_ROWS} rows of {MAX_TREE_NODES} entries"
-    checked = stored.where(F.assert_true(F.size(nested) <= MAX_TREE_NODES, too_large).isNull())
-    rows = checked.head(MAX_MODEL_ROWS + 1)
-    if len(rows) > MAX_MODEL_ROWS:
-        raise ValueError(too_large)
-    return sorted(rows, key=lambda row: row[0])
+    stored = measure(read_table(spark, folder, table).select(*table.columns))
+    if stored.n_bytes > MAX_MODEL_BYTES:
+        raise ValueError(f"{table.name} exceeds the {MAX_MODEL_BYTES} bytes allowed for a model")
+    return sorted(stored.rows.collect(), key=lambda row: row[0])
 
 
-def _require(where: str, wanted, present) -> None:
+def _require(where: str, wanted: Iterable[str], present: Container[str]) -> None:
     if missing := [name for name in wanted if name not in present]:
         raise MissingInputError(f"Part of {where}", missing)

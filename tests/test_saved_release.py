@@ -55,7 +55,7 @@ def test_a_missing_entry_is_named(spark, small_data, tmp_path, table, column, en
 
 
 def test_a_model_beyond_the_size_bound_is_refused(spark, small_data, monkeypatch):
-    monkeypatch.setattr(releases, "MAX_MODEL_ROWS", 50)
+    monkeypatch.setattr(releases, "MAX_MODEL_BYTES", 5000)
     with pytest.raises(ValueError, match="saved_trees exceeds"):
         releases.load(spark, small_data)
 
