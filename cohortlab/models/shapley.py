@@ -9,9 +9,11 @@ exactly. They depend only on which of the path's features a row passes, so they
 leaf and looked up per row.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,45 +39,61 @@ def _leaves(tree: np.ndarray, columns: np.ndarray) -> Iterator[tuple[float, _Pat
             pending.append((child, path | {feature: (share * cover / sum(covers), passes & goes)}))
 
 
-def base_value(model: TreeEnsemble) -> float:
-    """The expected margin when no feature is known."""
-    no_rows = np.empty((len(model.features), 0))
-    return model.base_score + sum(
-        value * float(np.prod([share for share, _ in path.values()]))
-        for tree in model.trees
-        for value, path in _leaves(tree, no_rows)
-    )
-
-
-def contributions_of(model: TreeEnsemble, columns: np.ndarray) -> np.ndarray:
-    """The contributions for a batch, in the layout of `columns`: one row per feature."""
-    points, weights = np.polynomial.legendre.leggauss(len(columns) // 2 + 1)
-    points, weights = (points[:, None, None] + 1) / 2, weights[:, None, None] / 2
-    result = np.zeros(columns.shape)
-    for tree in model.trees:
-        for value, path in _leaves(tree, columns):
-            if not path:
-                continue
-            shares = np.array([[share] for share, _ in path.values()])
-            lift = (np.arange(2 ** len(path)) >> np.arange(len(path))[:, None] & 1) - shares
-            factors = shares + points * lift
-            others = factors.prod(axis=1, keepdims=True) / factors
-            table = value * lift * (weights * others).sum(axis=0)
-            bits = (2 ** np.arange(len(path))).astype(np.min_scalar_type(2 ** len(path)))
-            pattern = sum(bit * passes for bit, (_, passes) in zip(bits, path.values(), strict=True))
-            pattern = pattern.astype(np.intp)
-            for feature, by_pattern in zip(path, table, strict=True):
-                result[feature] += by_pattern.take(pattern)
-    return result
+def _kinds(tree: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Number the rows so that those which every node sends the same way share a number."""
+    kinds = np.zeros(columns.shape[1], np.int64)
+    for seen, node in enumerate(tree[tree["feature_pos"] != LEAF], start=1):
+        kinds += kinds + (columns[node["feature_pos"]] < node["threshold"])
+        if seen % 32 == 0:
+            kinds, _ = pd.factorize(kinds)
+    return pd.factorize(kinds)[0]
+
+
+class Explainer:
+    """The leaf tables of one model. `base_value` is the expected margin with no feature known."""
+
+    def __init__(self, model: TreeEnsemble):
+        points, weights = np.polynomial.legendre.leggauss(len(model.features) // 2 + 1)
+        points, weights = (points[:, None, None] + 1) / 2, weights[:, None, None] / 2
+
+        def tabulate(value: float, shares: np.ndarray) -> np.ndarray:
+            passes = np.arange(2 ** len(shares)) >> np.arange(len(shares))[:, None] & 1
+            lift = passes - shares[:, None]
+            factors = shares[:, None] + points * lift
+            other_factors = factors.prod(axis=1, keepdims=True) / factors
+            return value * lift * (weights * other_factors).sum(axis=0)
+
+        self.base_value = model.base_score
+        self._tables = [(tree, []) for tree in model.trees]
+        for tree, tables in self._tables:
+            for value, path in _leaves(tree, np.empty((len(model.features), 0))):
+                shares = [share for share, _ in path.values()]
+                self.base_value += value * math.prod(shares)
+                tables.append(tabulate(value, np.array(shares)))
+
+    def contributions(self, columns: np.ndarray) -> np.ndarray:
+        """A row of contributions for each row of a batch. A tree explains each kind of row once."""
+        total = np.zeros(columns.shape[::-1])
+        for tree, tables in self._tables:
+            kinds = _kinds(tree, columns)
+            examples = np.empty(kinds.max(initial=-1) + 1, np.intp)
+            examples[kinds] = np.arange(len(kinds))
+            per_kind = np.zeros((len(examples), len(columns)))
+            for table, (_, path) in zip(tables, _leaves(tree, columns[:, examples]), strict=True):
+                pattern = sum(passes << bit for bit, (_, passes) in enumerate(path.values()))
+                per_kind[:, list(path)] += table.T[pattern]
+            total += per_kind.take(kinds, axis=0)
+        return total
 
 
 def explain(rows: DataFrame, model: TreeEnsemble, name: str, id_column: str) -> DataFrame:
     """One row per complete row and feature. `base_value` plus a row's contributions is its margin."""
+    explainer = Explainer(model)
 
     def contribute(*features: pa.Array) -> pa.Array:
-        found = contributions_of(model, as_columns(features))
+        found = explainer.contributions(as_columns(features))
         offsets = np.arange(0, found.size + 1, len(features), dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, found.T.ravel())
+        return pa.ListArray.from_arrays(offsets, found.ravel())
 
     explained = rows.dropna(subset=list(model.features)).select(
         id_column,
@@ -88,7 +106,7 @@ def explain(rows: DataFrame, model: TreeEnsemble, name: str, id_column: str) ->
         F.lit(list(model.features))[F.col("at")].alias("feature"),
         F.col("values")[F.col("at")].alias("feature_value"),
         "contribution",
-        F.lit(float(base_value(model))).alias("base_value"),
+        F.lit(float(explainer.base_value)).alias("base_value"),
     )
 
 

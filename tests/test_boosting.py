@@ -7,10 +7,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlab.models import boosting, search, shapley
+from cohortlab.models import boosting, search
 from cohortlab.models.cells import BINS, Binning
 from cohortlab.models.search import Span
 from cohortlab.models.settings import Settings
+from cohortlab.models.shapley import Explainer
 from cohortlab.models.trees import TreeEnsemble
 from cohortlab.operators.features import ModelInputs
 from cohortlab.plans import modelling
@@ -81,7 +82,7 @@ def test_the_cluster_and_a_single_task_grow_the_same_trees(spark, frame, model):
         by_mllib = boosting.fit(rows, model, settings)
     assert len(by_mllib.trees) == len(in_a_task.trees) > 1
     assert margins(by_mllib, frame) == pytest.approx(margins(in_a_task, frame))
-    assert shapley.base_value(by_mllib) == pytest.approx(shapley.base_value(in_a_task))
+    assert Explainer(by_mllib).base_value == pytest.approx(Explainer(in_a_task).base_value)
 
 
 @BOTH
@@ -161,7 +162,8 @@ def test_contributions_are_the_shapley_values(spark, frame):
     trees = [*(tree.tolist() for tree in fitted.trees), STUMP, lone_leaf]
     model = TreeEnsemble.from_nodes([*FEATURES, "fold"], 0.25, trees)
     rows = [*frame[list(model.features)].to_numpy()[:10], np.array([np.inf, -np.inf, 1, 0])]
-    for row, found in zip(rows, shapley.contributions_of(model, np.array(rows).T).T, strict=True):
+    explainer = Explainer(model)
+    for row, found in zip(rows, explainer.contributions(np.array(rows).T), strict=True):
         assert found == pytest.approx(brute_force.shapley_values(model, row), abs=1e-12)
         assert found[-1] == 0
-        assert shapley.base_value(model) + found.sum() == pytest.approx(brute_force.margin(model, row))
+        assert explainer.base_value + found.sum() == pytest.approx(brute_force.margin(model, row))
