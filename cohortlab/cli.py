@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from cohortlab.errors import MissingColumnsError, MissingInputError, MissingValuesError
 from cohortlab.jobs import audit, dashboard, explore, ingest, score, study, train
+from cohortlab.operators.runs import metrics_table
 from cohortlab.session import build_session
 from cohortlab.streaming import monitoring, people, scoring
 
@@ -44,19 +45,24 @@ def build_parser() -> argparse.ArgumentParser:
     command("ingest", ingest.clean_deliveries, "records", "load and clean CSV deliveries")
     command("explore", explore.run, "people countries", "write the exploratory report")
     command("dashboard", dashboard.run, "people countries", "refresh the explorer's chart tables")
-    _add_model_options(command("train", train.run, "people countries", "train and save a release"))
-    _add_model_options(command("study", study.run, "people countries", "tune and explain the models"))
-    command("score", score.run, "release requests countries", "answer a log of requests").add_argument(
-        "--endpoint",
-        choices=score.SINGLE_MODELS,
-        help="answer only the requests to this endpoint (default: all requests, with all models)",
-    )
+    training = command("train", train.run, "people countries", "train and save a release")
+    studying = command("study", study.run, "people countries", "tune and explain the models")
+    command("validate", score.route, "requests", "sort a log of requests into valid and rejected")
+    answering = command("score", score.run, "release requests countries", "answer a request log")
     command("audit", audit.run, "runs", "check and compare past training runs")
     command("stream-clean", people.clean, "people", "clean newly arrived records")
     command("stream-totals", people.country_totals, "people countries", "update the country totals")
     command("stream-score", scoring.serve, "release requests countries", "answer new requests")
     command("stream-traffic", monitoring.request_counts, "requests", "update the request counts")
     command("stream-metrics", monitoring.daily_metrics, "predictions", "update the daily metrics")
+
+    _add_model_options(training)
+    _add_model_options(studying)
+    answering.add_argument(
+        "--endpoint",
+        choices=score.SINGLE_MODELS,
+        help="answer only the requests to this endpoint (default: all requests, with all models)",
+    )
     return parser
 
 
@@ -89,8 +95,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cohortlab").setLevel(logging.INFO)
     try:
-        job(build_session(master), **arguments).show(_ROWS_SHOWN, truncate=60)
+        result = job(build_session(master), **arguments)
     except (MissingInputError, MissingColumnsError, MissingValuesError) as error:
         print(f"cohortlab: {error}", file=sys.stderr)
         return 2
+    (metrics_table(result) if job is train.run else result).show(_ROWS_SHOWN, truncate=60)
     return 0

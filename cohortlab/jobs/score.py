@@ -8,7 +8,7 @@ from cohortlab.models.release import Release, request_features, rounded
 from cohortlab.operators import requests as request_schema
 from cohortlab.sources import releases, schemas
 from cohortlab.sources.geography import read_countries
-from cohortlab.sources.tables import read_path, write_table
+from cohortlab.sources.tables import read_path, write_table, write_tables
 from cohortlab.workspace import concurrently, materialise
 
 ALL_MODELS = "/predict"
@@ -29,16 +29,15 @@ def read_validated(spark: SparkSession, requests: str, endpoint: str | None = No
     return request_schema.validate(sent.distinct())
 
 
-def _quarantine(spark: SparkSession, requests: str, output: str, endpoint: str | None) -> DataFrame:
-    validated = materialise(read_validated(spark, requests, endpoint))
-    write_table(request_schema.rejected(validated), output, "rejected")
-    return validated
-
-
 def route(spark: SparkSession, requests: str, output: str) -> DataFrame:
     """Only validate: write the `valid` requests as typed rows. Returns every request's verdict."""
-    validated = _quarantine(spark, requests, output, endpoint=None)
-    write_table(request_schema.accepted(validated), output, "valid")
+    validated = materialise(read_validated(spark, requests))
+    write_tables(
+        spark,
+        output,
+        valid=lambda: request_schema.accepted(validated),
+        rejected=lambda: request_schema.rejected(validated),
+    )
     return validated.select("request_id", "is_valid", "reasons", *request_schema.VALUES)
 
 
@@ -55,8 +54,9 @@ def prepare(
         spark,
         lambda: releases.load(spark, release, with_segments=endpoint not in (SELF_MADE, WORTH)),
         lambda: read_countries(spark, countries),
-        lambda: _quarantine(spark, requests, output, endpoint),
+        lambda: materialise(read_validated(spark, requests, endpoint)),
     )
+    write_table(request_schema.rejected(validated), output, "rejected")
     return loaded, request_features(request_schema.accepted(validated), places, loaded.encoder)
 
 
@@ -76,7 +76,7 @@ def run(
         raise ValueError(f"The endpoint must be one of {', '.join(SINGLE_MODELS)}")
     loaded, coded = prepare(spark, release, requests, output, countries, endpoint)
     replies = materialise(_replies(loaded, coded, endpoint))
-    (replies if endpoint else _nested(replies)).write.mode("overwrite").json(f"{output}/replies")
+    write_table(replies if endpoint else _nested(replies), output, "replies", kind="json")
     return replies
 
 

@@ -76,7 +76,7 @@ def fit(
                 steps = [_Step(centres, next(tallies)) for centres in candidates]
                 leader = min(steps, key=lambda step: (step.n_empty, step.inertia))
                 best[k] = Clustering(sorted(leader.centres.tolist()), leader.inertia)
-                running[k] = [step.moved for step in steps]
+                running[k] = [step.moved for step in steps if not step.settled]
                 if leader.settled:
                     del running[k]
     finally:

@@ -7,6 +7,7 @@ from cohortlab.functions.labels import segment_name
 from cohortlab.jobs import score, train
 from cohortlab.models import release, scenarios
 from cohortlab.operators import features, requests
+from cohortlab.operators.encoding import Encoder
 from cohortlab.plans.inputs import countries, job_paths
 from cohortlab.sources import releases, schemas
 from cohortlab.workspace import new_folder
@@ -16,6 +17,10 @@ def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.accepted(score.read_validated(spark, schemas.SCORE_REQUESTS.path(data_dir)))
 
 
+def _coded(spark: SparkSession, data_dir: str, encoder: Encoder) -> DataFrame:
+    return release.request_features(_accepted(spark, data_dir), countries(spark, data_dir), encoder)
+
+
 def _paths(spark: SparkSession, data_dir: str) -> dict[str, str]:
     return {
         "requests": schemas.SCORE_REQUESTS.path(data_dir),
@@ -32,7 +37,7 @@ def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models' inputs for each valid request, in millions and with the saved codes."""
     encoder = releases.load_vocabularies(spark, data_dir)
-    coded = release.request_features(_accepted(spark, data_dir), countries(spark, data_dir), encoder)
+    coded = _coded(spark, data_dir, encoder)
     derived = ["log_worth", "wealth_per_decade", "age_group", "continent"]
     return coded.select("request_id", "final_worth", "age", *derived, *features.CODES)
 
@@ -67,7 +72,7 @@ def score_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per named segment: how many valid requests fall into it, and their mean replies."""
     saved = releases.load_tables(spark, data_dir)
-    coded = release.request_features(_accepted(spark, data_dir), countries(spark, data_dir), saved.encoder)
+    coded = _coded(spark, data_dir, saved.encoder)
     return (
         saved.with_replies(coded)
         .groupBy("segment")
@@ -90,7 +95,7 @@ def scenario_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def age_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the replies to all valid requests would move with the age that they give."""
     saved = releases.load_tables(spark, data_dir, with_segments=False)
-    coded = release.request_features(_accepted(spark, data_dir), countries(spark, data_dir), saved.encoder)
+    coded = _coded(spark, data_dir, saved.encoder)
     return scenarios.age_sensitivity(coded, saved)
 
 

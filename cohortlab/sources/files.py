@@ -1,6 +1,8 @@
-"""Single small files on any file system that the session can reach."""
+"""Paths and single small files, on any file system that the session can reach."""
 
 import json
+import time
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
@@ -40,9 +42,24 @@ def require_files(spark: SparkSession, folder: str, names: Iterable[str]) -> Non
         raise MissingInputError(f"Part of {folder}", missing)
 
 
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Make room for a new result. What was at `path` is kept under `_replaced` next to it.
+
+    The library deletes nothing, so a mistyped output folder cannot cost any data. Spark does not
+    read folders whose name starts with an underscore.
+    """
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        stamp = f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+        _, kept = _locate(spark, f"{location.getParent()}/_replaced/{stamp}/{location.getName()}")
+        if not (system.mkdirs(kept.getParent()) and system.rename(location, kept)):
+            raise OSError(f"Could not set {path} aside")
+
+
 def write_json(spark: SparkSession, path: str, content: object, indent: int | None = 2) -> None:
     """Write one JSON document under exactly this name."""
     text = json.dumps(content, indent=indent)
+    set_aside(spark, path)
     system, location = _locate(spark, path)
     stream = system.create(location)
     try:

@@ -59,7 +59,10 @@ def read_people(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_people_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files that share one header, every column as text, and number their records."""
+    """Read CSV files that share one header, every column as text, and number their records.
+
+    A quoted field may hold line breaks, so a file cannot be split: deliver a long list in many.
+    """
     require_path(spark, path)
     rows = spark.read.options(**_RFC_4180).csv(path)
     require_columns(rows.columns, schemas.REQUIRED_CSV_HEADERS)
@@ -68,11 +71,12 @@ def read_people_csv(spark: SparkSession, path: str) -> DataFrame:
     return numbered.withColumnsRenamed(schemas.CSV_HEADERS)
 
 
-def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write one of a job's result tables and return it as stored. A rerun replaces it."""
-    path = f"{folder}/{name}"
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def write_table(rows: DataFrame, folder: str, name: str, kind: str = "parquet") -> DataFrame:
+    """Write a result table in place of any earlier one, and return it as stored."""
+    spark, path = rows.sparkSession, f"{folder}/{name}"
+    files.set_aside(spark, path)
+    rows.write.save(path, kind)
+    return spark.read.load(path, kind, rows.schema)
 
 
 def write_tables(

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from cohortlab.sources import files
 from cohortlab.sources.schemas import Table
-from cohortlab.sources.tables import declared_schema
+from cohortlab.sources.tables import declared_schema, write_table
 
 BYTES_PER_BATCH = 64 * 1024**3
 
@@ -64,7 +64,7 @@ class BatchTable:
     key: Sequence[str] = ()
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        write_table(batch, self.path, f"batch_id={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's current rows."""

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlab import workspace
+from cohortlab.sources.tables import write_table
 from tests.support import setting
 
 
@@ -48,3 +49,12 @@ def test_concurrent_steps_keep_their_order_and_their_errors(spark):
     assert workspace.concurrently(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
     with pytest.raises(ZeroDivisionError):
         workspace.concurrently(spark, lambda: 1, lambda: 1 / 0)
+
+
+def test_a_result_takes_the_place_of_what_was_there_and_deletes_nothing(spark, tmp_path):
+    (tmp_path / "totals").mkdir()
+    (tmp_path / "totals" / "notes.txt").write_text("kept by someone else")
+    write_table(spark.range(5), str(tmp_path), "totals")
+    assert write_table(spark.range(3), str(tmp_path), "totals").count() == 3
+    assert len(list(tmp_path.glob("_replaced/*/totals"))) == 2
+    assert len(list(tmp_path.glob("_replaced/*/totals/notes.txt"))) == 1
