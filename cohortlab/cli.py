@@ -30,15 +30,21 @@ _PATHS = {
 
 def build_parser() -> argparse.ArgumentParser:
     """Each subcommand's options are the keyword arguments of its job."""
-    parser = argparse.ArgumentParser(prog="cohortlab", description="Analyse and model lists of people.")
-    parser.add_argument("--master", help="the Spark master (default: that of spark-submit, or local)")
+    parser = argparse.ArgumentParser(
+        prog="cohortlab", description="Analyse and model lists of people."
+    )
+    parser.add_argument(
+        "--master", help="the Spark master (default: that of spark-submit, or local)"
+    )
     commands = parser.add_subparsers(required=True, metavar="job")
 
     def command(name: str, job: Callable[..., DataFrame], paths: str, purpose: str):
         sub = commands.add_parser(name, help=purpose, description=job.__doc__)
         sub.set_defaults(job=job)
         for path in [*paths.split(), "output"]:
-            sub.add_argument(f"--{path}", required=path != "countries", metavar="PATH", help=_PATHS[path])
+            sub.add_argument(
+                f"--{path}", required=path != "countries", metavar="PATH", help=_PATHS[path]
+            )
         return sub
 
     command("clean", ingest.clean_list, "people", "clean a raw list")

@@ -65,7 +65,9 @@ def run(spark: SparkSession, people: str, output: str, countries: str | None = N
         age_density_by_origin=lambda: charts.violin(ages),
         age_box_by_origin=lambda: charts.box(ages),
         lorenz_curve=lambda: inequality.lorenz_points(worths),
-        gender_origin_hierarchy=lambda: summaries.origin_hierarchy(rows, PEOPLE.gender, PEOPLE.outcome),
+        gender_origin_hierarchy=lambda: summaries.origin_hierarchy(
+            rows, PEOPLE.gender, PEOPLE.outcome
+        ),
         top_ten=lambda: summaries.leaderboard(rows),
     )
     write_table(tiles(tables["headline"]), output, "headline_tiles")

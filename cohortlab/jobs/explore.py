@@ -35,7 +35,7 @@ def correlation_triangle(rows: DataFrame) -> DataFrame:
 
 
 def run(spark: SparkSession, people: str, output: str, countries: str | None = None) -> DataFrame:
-    """Write the report's tables, all from one cleaning of the list. Returns the headline figures."""
+    """Write the report's tables from one cleaning of the list. Returns the headline figures."""
     raw, places = read_people(spark, people), read_countries(spark, countries)
     rows = features.derive(ingest.audited(Cleaning(raw), explored_columns(raw), output), places)
     worth, outcome = PEOPLE.worth, PEOPLE.outcome
@@ -85,7 +85,9 @@ def _headline(audit: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
         tables["levene_test"].selectExpr("p_value as levene_p"),
         tables["t_test"].selectExpr("statistic as t", "p_value as t_p"),
         tables["anova"].selectExpr("statistic as anova_f", "p_value as anova_p"),
-        tables["chi_squared"].selectExpr("statistic as chi2", "p_value as chi2_p", "dof as chi2_dof"),
+        tables["chi_squared"].selectExpr(
+            "statistic as chi2", "p_value as chi2_p", "dof as chi2_dof"
+        ),
         tables["gini"].select("gini"),
         shares.where("top_percent = 1").selectExpr("share_pct as top_one_pct_share"),
         shares.where("top_percent = 10").selectExpr("share_pct as top_ten_pct_share"),

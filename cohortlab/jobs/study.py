@@ -57,7 +57,8 @@ def _study_classifier(coded: DataFrame, options: Options, output: str) -> dict:
     write_table(splitting.class_balance(rows, label), output, "clf_splits")
     write_table(evaluation.class_report(counts, _BY_SPLIT), output, "class_report")
     write_table(evaluation.confusion_cells(counts, _BY_SPLIT), output, "confusion_matrix")
-    return train.classifier_results(tested)["test"] | _explain(tested, model, CLASSIFIER.name, output)
+    importances = _explain(tested, model, CLASSIFIER.name, output)
+    return train.classifier_results(tested)["test"] | importances
 
 
 def _study_regressor(coded: DataFrame, options: Options, output: str) -> dict:
@@ -70,7 +71,8 @@ def _study_regressor(coded: DataFrame, options: Options, output: str) -> dict:
     )
     write_table(splitting.class_balance(rows, PEOPLE.outcome), output, "reg_splits")
     write_table(points, output, "actual_vs_predicted")
-    return train.regressor_results(tested)["test"] | _explain(tested, model, REGRESSOR.name, output)
+    importances = _explain(tested, model, REGRESSOR.name, output)
+    return train.regressor_results(tested)["test"] | importances
 
 
 def _explain(tested: DataFrame, model: TreeEnsemble, name: str, output: str) -> dict:

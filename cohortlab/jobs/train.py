@@ -87,7 +87,9 @@ def run(
     return write_metrics(spark, metrics, output)
 
 
-def feature_table(spark: SparkSession, people: str, countries: str | None, output: str) -> DataFrame:
+def feature_table(
+    spark: SparkSession, people: str, countries: str | None, output: str
+) -> DataFrame:
     """Read, check and clean the list, report on the cleaning, and derive the features."""
     raw, places = read_people(spark, people), read_countries(spark, countries)
     return features.derive(ingest.audited(Cleaning(raw), features.FEATURE_INPUTS, output), places)
@@ -106,12 +108,12 @@ def fit_trees(rows: DataFrame, model: ModelInputs, options: Options, output: str
 
 def fit_segments(rows: DataFrame, options: Options, output: str) -> tuple[Segmenter, dict]:
     """Segment the complete rows and rate the result. A search for k writes `segment_counts`."""
-    complete = SEGMENTS.complete(rows)
+    complete, inputs = SEGMENTS.complete(rows), SEGMENTS.features
     if options.k is None:
-        segmenter, tried = segments.search(complete, SEGMENTS.features, PEOPLE.id, seed=options.seed)
+        segmenter, tried = segments.search(complete, inputs, PEOPLE.id, seed=options.seed)
         write_table(tried, output, "segment_counts")
     else:
-        segmenter = segments.fit(complete, SEGMENTS.features, PEOPLE.id, options.k, options.seed)
+        segmenter = segments.fit(complete, inputs, PEOPLE.id, options.k, options.seed)
     quality = segmenter.quality(complete, PEOPLE.id, options.seed).first()
     return segmenter, {name: quality[name] for name in evaluation.CLUSTER_METRICS}
 
@@ -122,7 +124,9 @@ def _held_out(rows: DataFrame, model: ModelInputs) -> DataFrame:
 
 def _by_split(table: DataFrame, metrics: tuple[str, ...]) -> dict[str, dict]:
     found = {row.split_name: row.asDict() for row in table.collect()}
-    return {split: {name: found.get(split, {}).get(name) for name in metrics} for split in _HELD_OUT}
+    return {
+        split: {name: found.get(split, {}).get(name) for name in metrics} for split in _HELD_OUT
+    }
 
 
 def classifier_results(classified: DataFrame) -> dict[str, dict]:
@@ -144,7 +148,9 @@ def classifier_results(classified: DataFrame) -> dict[str, dict]:
 
 def regressor_results(estimated: DataFrame) -> dict[str, dict]:
     """Per held-out split: the errors on the log scale and in money."""
-    table = evaluation.regressor_metrics(estimated, REGRESSOR.target, "log_worth_predicted", _BY_SPLIT)
+    table = evaluation.regressor_metrics(
+        estimated, REGRESSOR.target, "log_worth_predicted", _BY_SPLIT
+    )
     return _by_split(table, evaluation.REGRESSOR_METRICS)
 
 

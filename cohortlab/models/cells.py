@@ -35,7 +35,8 @@ class Binning:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Binning":
         """Cut at exact quantiles. A value with two bins' worth of rows gets a bin of its own."""
-        values = Distribution.of(melt(rows, features, "feature"), finite(F.col("value")), ["feature"])
+        long = melt(rows, features, "feature")
+        values = Distribution.of(long, finite(F.col("value")), ["feature"])
         middle = (F.col("n_before") + F.col("n") / 2) / F.col("n_total")
         lows = values.ranked().groupBy("feature", F.floor(middle * BINS)).min("value").collect()
         inner = {x: sorted(low for name, _, low in lows if name == x) or [0.0] for x in features}
@@ -46,9 +47,11 @@ class Binning:
         return [f"{name}_bin" for name in self.edges]
 
     def cells(self, rows: DataFrame, target: str, part: Column) -> Sized:
-        """Per `part` and cell: the number of rows `n`, and the `total` and `squares` of the target."""
+        """Per `part` and cell: the number of rows `n`, and the target's `total` and `squares`."""
         to_bins = Bucketizer(
-            splitsArray=list(self.edges.values()), inputCols=list(self.edges), outputCols=self.columns
+            splitsArray=list(self.edges.values()),
+            inputCols=list(self.edges),
+            outputCols=self.columns,
         )
         snapped = F.rint(F.col(target) / _GRAIN) * _GRAIN
         return measure(

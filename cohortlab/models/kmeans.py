@@ -34,7 +34,9 @@ class Clustering:
     inertia: float
 
 
-def seeding_points(points: DataFrame, id_column: str, at_least: int, seed: int = SEED) -> np.ndarray:
+def seeding_points(
+    points: DataFrame, id_column: str, at_least: int, seed: int = SEED
+) -> np.ndarray:
     """A bounded sample with `at_least` distinct points, if the table has that many."""
     drawn = seeded_sample(points, id_column, _SEEDING_SAMPLE, seed, "starts").drop(id_column)
     sample = as_columns(drawn.toArrow().columns)

@@ -20,7 +20,7 @@ _ROUNDED = ("probability", "log_worth_predicted", "worth_billion_usd", "silhouet
 def request_features(
     requests: DataFrame, countries: DataFrame, encoder: Encoder, spread_by: str = "request_id"
 ) -> DataFrame:
-    """Derive the training features from validated values. Requests speak billions, models millions."""
+    """Derive the training features of valid requests, turning their billions into millions."""
     millions = F.col("worth_billions") * features.MILLIONS_PER_BILLION
     derived = features.derive(requests.withColumn("final_worth", millions), countries)
     return encoder.transform(derived, spread_by)
@@ -43,7 +43,7 @@ class Release:
     silhouette: float | None = None
 
     def with_origin(self, rows: DataFrame) -> DataFrame:
-        """The classifier's reply. Its verdict becomes the `self_made` feature of the other models."""
+        """The classifier's reply. Its verdict becomes the other models' `self_made` feature."""
         verdict = (F.col("_margin") > 0).cast("int")
         replies = {
             "probability": sigmoid(F.col("_margin")),

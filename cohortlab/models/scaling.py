@@ -67,7 +67,8 @@ class Projection:
         names = scaled.columns
         lower = np.tril_indices(len(names))
         covariance = np.zeros((len(names), len(names)))
-        products = [f"coalesce(avg({names[a]} * {names[b]}), 0)" for a, b in zip(*lower, strict=True)]
+        entries = zip(*lower, strict=True)
+        products = [f"coalesce(avg({names[a]} * {names[b]}), 0)" for a, b in entries]
         covariance[lower] = scaled.selectExpr(*products).first()
         if not covariance.trace():
             return cls()

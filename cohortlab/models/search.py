@@ -169,7 +169,8 @@ def cross_validate(
         settings, length_of_trial, fold = queue[key[0] // n_shards]
         shard = shard.sort_values([*columns, "part"])
         is_held_out = shard["part"].to_numpy() == fold
-        held_out, steps = shard[is_held_out], boost(shard, columns, ~is_held_out, settings, logistic, seed)
+        held_out = shard[is_held_out]
+        steps = boost(shard, columns, ~is_held_out, settings, logistic, seed)
         results = [
             (trial, fold, held_out["n"].sum(), judge(held_out, margin[is_held_out]))
             for grown, (_, margin) in enumerate(steps, start=1)

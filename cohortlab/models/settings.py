@@ -25,5 +25,5 @@ class Settings:
 
     @property
     def least_child_weight(self) -> float:
-        """Just under `min_child_weight`, so that a sum which is off in its last digits still passes."""
+        """Just under `min_child_weight`, so that a sum that is off in its last digits passes."""
         return max(self.min_child_weight, 0.1) - 1e-3

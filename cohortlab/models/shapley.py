@@ -87,7 +87,7 @@ class Explainer:
 
 
 def explain(rows: DataFrame, model: TreeEnsemble, name: str, id_column: str) -> DataFrame:
-    """One row per complete row and feature. `base_value` plus a row's contributions is its margin."""
+    """One row per complete row and feature. `base_value` plus the contributions is the margin."""
     explainer = Explainer(model)
 
     def contribute(*features: pa.Array) -> pa.Array:

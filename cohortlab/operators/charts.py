@@ -42,7 +42,8 @@ def histogram(values: Distribution, bins: int, overlay: str | None = None) -> Da
     position = F.try_divide(bins * (F.col("value") - F.col("low")), F.col("span"))
     bin_of_value = F.least(F.floor(F.coalesce(position, F.lit(0))), F.lit(bins - 1)).cast("int")
     binned = stack(
-        values.beside(limits).withColumn("bin", bin_of_value), limits.select("*", _each(bins, "bin"))
+        values.beside(limits).withColumn("bin", bin_of_value),
+        limits.select("*", _each(bins, "bin")),
     )
 
     def edge(number: Column) -> Column:
@@ -127,6 +128,6 @@ def box(values: Distribution) -> DataFrame:
 
 def box_by_age_group(rows: DataFrame, value: str, age: str) -> DataFrame:
     """Box statistics per age group, with the `group_order` in which to draw them."""
-    grouped = rows.withColumn("group_order", age_group_order(F.col(age))).dropna(subset="group_order")
-    boxes = box(Distribution.of(grouped, value, ["group_order"]))
+    grouped = rows.withColumn("group_order", age_group_order(F.col(age)))
+    boxes = box(Distribution.of(grouped.dropna(subset="group_order"), value, ["group_order"]))
     return boxes.select(age_group_name(F.col("group_order")).alias("age_group"), "*")

@@ -11,7 +11,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions.text import finite, named, nan_to_null, parse_flag, parse_number, quoted, trim
+from cohortlab.functions.text import (
+    finite,
+    named,
+    nan_to_null,
+    parse_flag,
+    parse_number,
+    quoted,
+    trim,
+)
 from cohortlab.operators import distribution as stats
 from cohortlab.operators.combining import attach, side_by_side
 from cohortlab.operators.distribution import Distribution
@@ -186,7 +194,8 @@ class Cleaning:
                 for name, applies in stages.items()
             ]
         )
-        after = (self.rows(keep=[]) if clean is None else clean).agg(F.count("*").alias("rows_kept"))
+        kept = self.rows(keep=[]) if clean is None else clean
+        after = kept.agg(F.count("*").alias("rows_kept"))
         repeats = F.col("rows_loaded") - F.col("rows_without_worth") - F.col("rows_kept")
         return side_by_side(before, after).select(
             *stages, repeats.alias("repeats_removed"), "rows_kept"

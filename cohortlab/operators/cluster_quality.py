@@ -173,7 +173,9 @@ def davies_bouldin(points: DataFrame) -> DataFrame:
     )
 
 
-def sampled_quality(points: DataFrame, seed: int = SEED, sample: int = SILHOUETTE_SAMPLE) -> DataFrame:
+def sampled_quality(
+    points: DataFrame, seed: int = SEED, sample: int = SILHOUETTE_SAMPLE
+) -> DataFrame:
     """Davies-Bouldin over all of a materialised table, and the silhouette of a seeded sample."""
     drawn = seeded_sample(points, "id", sample, seed, "silhouette")
     return side_by_side(davies_bouldin(points), silhouette(drawn).select("silhouette"))

@@ -66,7 +66,8 @@ class Distribution:
     def beside(self, summary: DataFrame) -> DataFrame:
         """The counts, each with its group's row of `summary`."""
         if self.by:
-            return attach(self.counts.rows, self.counts.bounding(summary), self.by, "value", "inner")
+            per_group = self.counts.bounding(summary)
+            return attach(self.counts.rows, per_group, self.by, "value", "inner")
         figures = summary.select(F.struct("*")).scalar()
         return self.counts.rows.withColumns({name: figures[name] for name in summary.columns})
 
@@ -126,7 +127,7 @@ def _value_at(position: Column) -> Column:
 
 
 def quantile_positions(percent: int) -> tuple[Column, Column]:
-    """The positions, from 0, on either side of percent/100 * (n - 1), in whole-number arithmetic."""
+    """The positions, from 0, on either side of percent/100 * (n - 1), in exact arithmetic."""
     return (
         F.expr(f"({percent} * (n_total - 1)) div 100"),
         F.expr(f"({percent} * (n_total - 1) + 99) div 100"),

@@ -50,7 +50,9 @@ def confusion_counts(rows: DataFrame, label: str, probability: str, by: Sequence
     return rows.groupBy(*by).agg(*_confusion(label, F.col(probability) > THRESHOLD))
 
 
-def confusion_cells(counts: DataFrame, by: Sequence[str], names: Sequence[str] = ORIGINS) -> DataFrame:
+def confusion_cells(
+    counts: DataFrame, by: Sequence[str], names: Sequence[str] = ORIGINS
+) -> DataFrame:
     """The four cells of each group's confusion counts, as rows."""
     cells = [
         F.struct(
@@ -111,7 +113,7 @@ def class_report(counts: DataFrame, by: Sequence[str], names: Sequence[str] = OR
 
 
 def _with_auc(per_score: DataFrame, by: Sequence[str], *others: Column) -> DataFrame:
-    """Aggregate rows of distinct `score` with their `positives` and `negatives`; ties count half."""
+    """Aggregate each distinct `score`'s `positives` and `negatives`; tied pairs count half."""
     ranked = running_totals(measure(per_score), by, ["score"], ["negatives"])
     wins = F.sum(F.col("positives") * (F.col("negatives_before") + F.col("negatives") / 2))
     pairs = F.sum("positives").cast("double") * F.sum("negatives")
@@ -121,7 +123,7 @@ def _with_auc(per_score: DataFrame, by: Sequence[str], *others: Column) -> DataF
 def classifier_metrics(
     rows: DataFrame, label: str, score: Column, by: Sequence[str], predicted: Column | None = None
 ) -> DataFrame:
-    """Each group's ROC-AUC, accuracy, the precision, recall and F1 of class 1, and confusion counts.
+    """Per group: ROC-AUC, accuracy, precision, recall and F1 of class 1, and the confusion counts.
 
     `predicted` says where class 1 is predicted; by default where `score` exceeds 0.5.
     """

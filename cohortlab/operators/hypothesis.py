@@ -129,10 +129,11 @@ def chi_squared(crosstab: DataFrame) -> DataFrame:
 
     both_occur = F.least(*[F.sum(f"n_{origin}") for origin in origins]) > 0
     dof = F.when(both_occur, F.count("*") - 1).otherwise(0)
+    chosen = F.when(dof == 0, 0.0).when(dof == 1, statistic(0.5)).otherwise(statistic(0))
     test = crosstab.agg(
         F.coalesce(F.sum(F.col("n_inherited") + F.col("n_self_made")), F.lit(0)).alias("n_people"),
         dof.cast("int").alias("dof"),
-        F.when(dof == 0, 0.0).when(dof == 1, statistic(0.5)).otherwise(statistic(0)).alias("statistic"),
+        chosen.alias("statistic"),
     )
     tail = chi_squared_tail(F.col("statistic"), F.col("dof"))
     return _with_verdict(test, F.when(F.col("dof") == 0, 1.0).otherwise(tail))

@@ -57,7 +57,7 @@ def missing_values(rows: DataFrame) -> DataFrame:
 
 
 def distinct_estimates(rows: DataFrame) -> DataFrame:
-    """Every column's count of values and an estimate of the distinct ones. Only sketches shuffle."""
+    """Every column's count of values, and its distinct ones as estimated by a mergeable sketch."""
     profiles = []
     for name, kind in rows.dtypes:
         value = _present(name, kind)

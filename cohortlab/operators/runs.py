@@ -30,7 +30,10 @@ def check_manifests(run_files: DataFrame) -> DataFrame:
     manifests = run_files.where(F.col("file_name") == MANIFEST_FILE)
     document = F.col("document")
     lists = json_text.with_json_object(manifests, "document", F.col("file_text")).withColumns(
-        {model.name: json_text.strings_of(json_text.member(document, model.name)) for model in MODELS}
+        {
+            model.name: json_text.strings_of(json_text.member(document, model.name))
+            for model in MODELS
+        }
     )
     verdicts = []
     for model in MODELS:

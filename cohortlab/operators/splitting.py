@@ -89,8 +89,10 @@ def with_folds(
         raise ValueError("Cross-validation needs at least two folds")
 
     def quotas(zeros: int, ones: int) -> list[tuple[int, int]]:
-        sizes = [[len(range(fold, n, folds)) for n in (zeros, zeros + ones)] for fold in range(folds)]
-        return [(of_zeros, of_all - of_zeros) for of_zeros, of_all in sizes]
+        # As if dealing cards: first all of class 0, then class 1 from where that left off.
+        of_zeros = [len(range(fold, zeros, folds)) for fold in range(folds)]
+        of_all = [len(range(fold, zeros + ones, folds)) for fold in range(folds)]
+        return [(first, both - first) for first, both in zip(of_zeros, of_all, strict=True)]
 
     stratum = F.col(label) if label else F.lit(0)
     return rows.withColumn("fold", _deal(rows, id_column, stratum, quotas, seed, "fold"))

@@ -71,7 +71,8 @@ def origin_crosstab(rows: DataFrame, group: str, outcome: str) -> DataFrame:
             F.count_if(F.col(outcome) == 1).alias("n_self_made"),
         )
     )
-    totals = [float(n or 0) for n in observed.agg(F.sum("n_inherited"), F.sum("n_self_made")).first()]
+    sums = observed.agg(F.sum("n_inherited"), F.sum("n_self_made")).first()
+    totals = [float(n or 0) for n in sums]
     size = F.col("n_inherited") + F.col("n_self_made")
     expected = [F.try_divide(size * total, F.lit(sum(totals))) for total in totals]
     return observed.withColumns(

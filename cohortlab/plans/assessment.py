@@ -1,4 +1,4 @@
-"""Queries that judge and explain models: logged candidates, the saved release, given clusterings."""
+"""Queries that judge and explain logged candidates, the saved release and given clusterings."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -23,7 +23,8 @@ def explorer_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def explorer_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The explorer's five headline figures as display text."""
     rows = dashboard.in_billions(clean(spark, data_dir, "final_worth", "self_made"))
-    return dashboard.tiles(dashboard.headline(Distribution.of(rows, "final_worth", sums=["self_made"])))
+    worths = Distribution.of(rows, "final_worth", sums=["self_made"])
+    return dashboard.tiles(dashboard.headline(worths))
 
 
 def describe_extended(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ ranked AS (
 )
 SELECT count(*) AS n_people, median(worth) AS median_worth_billions,
     100 * avg(self_made) AS self_made_pct,
-    coalesce(2 * sum(rising * abs(worth)) / nullif(max(n) * sum(abs(worth)), 0) - (max(n) + 1) / max(n), 0)
-        AS gini,
+    coalesce(2 * sum(rising * abs(worth)) / nullif(max(n) * sum(abs(worth)), 0)
+        - (max(n) + 1) / max(n), 0) AS gini,
     100 * sum(worth) FILTER (falling <= greatest(n // 100, 1)) / nullif(sum(worth), 0)
         AS top_one_pct_share
 FROM ranked"""

@@ -13,5 +13,6 @@ checked AS (
     FROM folders
 )
 SELECT run_id, if(len(missing) = 0, 'ok', 'unavailable') AS status,
-    coalesce(array_to_string(missing, ','), '') AS missing_files, len(names) AS n_files, last_written
+    coalesce(array_to_string(missing, ','), '') AS missing_files,
+    len(names) AS n_files, last_written
 FROM checked"""

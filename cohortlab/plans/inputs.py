@@ -41,7 +41,8 @@ def measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean person with the derived columns."""
-    return features.derive(clean(spark, data_dir, *features.FEATURE_INPUTS), countries(spark, data_dir))
+    rows = clean(spark, data_dir, *features.FEATURE_INPUTS)
+    return features.derive(rows, countries(spark, data_dir))
 
 
 def coded_as_a_whole(spark: SparkSession, data_dir: str) -> DataFrame:

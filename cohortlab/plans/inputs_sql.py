@@ -75,10 +75,9 @@ def margins(name: str, table: str, model: str) -> str:
 
 def feature_value(name: str) -> str:
     """SQL for the value of the feature whose name is in `name`."""
-    features = (
-        "age log_worth wealth_per_decade self_made category_enc country_enc gender_enc continent_enc"
-    )
-    return f"CASE {name} " + " ".join(f"WHEN '{x}' THEN {x}" for x in features.split()) + " END"
+    features = ["age", "log_worth", "wealth_per_decade", "self_made"]
+    features += ["category_enc", "country_enc", "gender_enc", "continent_enc"]
+    return f"CASE {name} " + " ".join(f"WHEN '{x}' THEN {x}" for x in features) + " END"
 
 
 def nearest_segment(table: str) -> str:
@@ -87,10 +86,14 @@ def nearest_segment(table: str) -> str:
     SELECT id, first(segment ORDER BY distance, segment)::INT AS segment
     FROM (
         SELECT id, segment,
-            sum(pow(({feature_value("feature")} - feature_mean) / feature_scale - centre, 2)) AS distance
+            sum(pow(({feature_value("feature")} - feature_mean) / feature_scale - centre, 2))
+                AS distance
         FROM (
             SELECT *, unnest(centres) AS centre, generate_subscripts(centres, 1) - 1 AS segment
-            FROM (SELECT *, unnest((SELECT list(s) FROM saved_segments s), recursive := true) FROM {table})
+            FROM (
+                SELECT *, unnest((SELECT list(s) FROM saved_segments s), recursive := true)
+                FROM {table}
+            )
         )
         GROUP BY id, segment
     )
@@ -138,8 +141,8 @@ own_codes AS (
     SELECT *, row_number() OVER (PARTITION BY field_name ORDER BY field_value) - 1 AS code
     FROM (
         SELECT DISTINCT unnest(['category', 'country', 'gender', 'continent']) AS field_name,
-            unnest(list_transform([category, country, gender, continent], lambda x: coalesce(x, 'nan')))
-                AS field_value
+            unnest(list_transform([category, country, gender, continent],
+                lambda x: coalesce(x, 'nan'))) AS field_value
         FROM feature_table
     )
 ),

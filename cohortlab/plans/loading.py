@@ -19,12 +19,14 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed records of all accepted files, as one list of text columns."""
-    return ingest.load_deliveries(spark, schemas.PEOPLE_CSV.path(data_dir), new_folder(spark, "load"))
+    records = schemas.PEOPLE_CSV.path(data_dir)
+    return ingest.load_deliveries(spark, records, new_folder(spark, "load"))
 
 
 def csv_to_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries loaded, cleaned together and written as one typed table."""
-    return ingest.clean_deliveries(spark, schemas.PEOPLE_CSV.path(data_dir), new_folder(spark, "load"))
+    records = schemas.PEOPLE_CSV.path(data_dir)
+    return ingest.clean_deliveries(spark, records, new_folder(spark, "load"))
 
 
 def numeric_coercion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of `loading` in DuckDB SQL."""
 
-from cohortlab.plans.inputs_sql import CLEAN, flag, number
+from cohortlab.plans.inputs_sql import CLEAN, flag, number, without_nan
 from cohortlab.sources.schemas import PEOPLE
 
 NUMERIC_COERCION = f"""
@@ -41,7 +41,7 @@ _COLUMN_PROFILES = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, count(*) - count(cell) AS null_count, count(*) AS n_rows,
         '{kind}' AS data_type, count(DISTINCT cell) AS n_distinct
-    FROM (SELECT {f"if(isnan({name}), NULL, {name})" if kind == "double" else name} AS cell FROM people)"""
+    FROM (SELECT {without_nan(name) if kind == "double" else name} AS cell FROM people)"""
     for name, kind in PEOPLE.columns.items()
 )
 

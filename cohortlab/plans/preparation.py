@@ -30,7 +30,7 @@ def train_only_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's feature vectors and targets. The order of the features is saved as a manifest."""
+    """Each model's feature vectors and targets. The features' order is saved as a manifest."""
     manifest = f"{new_folder(spark, 'matrices')}/{schemas.MANIFEST_FILE}"
     files.write_json(spark, manifest, features.feature_lists())
     return features.model_matrices(coded_as_a_whole(spark, data_dir), "record_id")

@@ -19,7 +19,8 @@ sent AS (
     SELECT request_id, received_at, endpoint, doc,
         {finite("(doc ->> 'finalWorth')")} AS worth_billions,
         {finite("(doc ->> 'age')")} AS age,
-        if(json_type(doc, 'category') = 'VARCHAR', {trim("(doc ->> 'category')")}, NULL) AS category,
+        if(json_type(doc, 'category') = 'VARCHAR', {trim("(doc ->> 'category')")}, NULL)
+            AS category,
         if(json_type(doc, 'country') = 'VARCHAR', {trim("(doc ->> 'country')")}, NULL) AS country,
         doc ->> 'gender' AS gender
     FROM documents
@@ -52,7 +53,8 @@ replies AS (
         (exp(worth.margin) - 1) / 1000 AS exact_billions,
         round(exact_probability, 4) AS probability, self_made AS prediction,
         if(self_made = 1, 'Self-Made', 'Inherited') AS label,
-        round(worth.margin, 4) AS log_worth_predicted, round(exact_billions, 4) AS worth_billion_usd,
+        round(worth.margin, 4) AS log_worth_predicted,
+        round(exact_billions, 4) AS worth_billion_usd,
         segment, (SELECT max(len(centres))::INT FROM saved_segments) AS n_clusters,
         (SELECT round(quality, 4) FROM saved_manifest WHERE model_name = 'cluster') AS silhouette
     FROM judged JOIN origin USING (id) JOIN worth USING (id) JOIN placed USING (id)
@@ -105,7 +107,8 @@ FROM replies WHERE endpoint = '/predict/worth'"""
 
 SCORE_SEGMENT = f"""
 WITH RECURSIVE {REPLIES}
-SELECT request_id, segment, n_clusters, silhouette FROM replies WHERE endpoint = '/predict/cluster'"""
+SELECT request_id, segment, n_clusters, silhouette
+FROM replies WHERE endpoint = '/predict/cluster'"""
 
 SEGMENT_DEMAND = f"""
 WITH RECURSIVE {REPLIES}

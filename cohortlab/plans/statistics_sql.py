@@ -37,7 +37,8 @@ cuts AS (
     SELECT *, falling <= greatest(n * top_percent // 100, 1) AS counts
     FROM (SELECT *, unnest([1, 10]) AS top_percent FROM ranked)
 )
-SELECT top_percent, count(*) FILTER (counts) AS n_top, min(final_worth) FILTER (counts) AS cut_worth,
+SELECT top_percent, count(*) FILTER (counts) AS n_top,
+    min(final_worth) FILTER (counts) AS cut_worth,
     sum(final_worth) FILTER (counts) AS top_worth,
     100 * top_worth / nullif(sum(final_worth), 0) AS share_pct
 FROM cuts GROUP BY top_percent"""

@@ -11,11 +11,13 @@ routed AS (
         reasons, 'endpoint') AS reasons
     FROM validated
 )
-SELECT request_id, endpoint, if(routed.reasons = '', 'scored', 'rejected') AS status, routed.reasons,
+SELECT request_id, endpoint, if(routed.reasons = '', 'scored', 'rejected') AS status,
+    routed.reasons,
     if(endpoint IN ('/predict', '/predict/self-made'), probability, NULL) AS probability,
     if(endpoint IN ('/predict', '/predict/self-made', '/predict/worth'), prediction, NULL)
         AS prediction,
-    if(endpoint IN ('/predict', '/predict/worth'), log_worth_predicted, NULL) AS log_worth_predicted,
+    if(endpoint IN ('/predict', '/predict/worth'), log_worth_predicted, NULL)
+        AS log_worth_predicted,
     if(endpoint IN ('/predict', '/predict/worth'), worth_billion_usd, NULL) AS worth_billion_usd,
     if(endpoint IN ('/predict', '/predict/cluster'), segment, NULL) AS segment
 FROM routed LEFT JOIN replies USING (request_id, endpoint)"""

@@ -15,7 +15,9 @@ DEFAULTS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
     conf = SparkConf().setAppName("cohortlab").setAll(list((DEFAULTS | (settings or {})).items()))
     if master:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlab.sources import schemas
 from cohortlab.sources.tables import read_path, small_table
 
-# The countries that lists of the very wealthy usually name, by continent, with their ISO 3166 codes.
+# The countries that such lists usually name, by continent, with their ISO 3166 codes.
 WORLD = {
     "North America": {
         "United States": "USA",
@@ -95,5 +95,7 @@ def read_countries(spark: SparkSession, path: str | None = None) -> DataFrame:
     """Each `country` with its `continent` and map code `iso3`."""
     if path:
         return read_path(spark, path, schemas.COUNTRIES)
-    rows = [(name, continent, code) for continent in WORLD for name, code in WORLD[continent].items()]
+    rows = [
+        (name, continent, code) for continent in WORLD for name, code in WORLD[continent].items()
+    ]
     return small_table(spark, rows, "country string, continent string, iso3 string")

@@ -22,7 +22,7 @@ from cohortlab.sources import files, schemas
 from cohortlab.sources.tables import read_table, write_table
 from cohortlab.workspace import concurrently, measure
 
-# Models travel with every task, so their size is bounded. As measured, this is a million tree nodes.
+# Models travel with every task, so their size is bounded: to about a million tree nodes.
 MAX_MODEL_BYTES = 8 * 1024 * 1024
 
 

@@ -18,7 +18,9 @@ def read_run_folders(spark: SparkSession, parent: str) -> DataFrame:
     prefix = files.qualified(spark, parent) + "/"
 
     def scan(names: str) -> DataFrame:
-        found = spark.read.load(parent, "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
+        found = spark.read.load(
+            parent, "binaryFile", recursiveFileLookup=True, pathGlobFilter=names
+        )
         parts = F.split(F.substr("path", F.lit(len(prefix) + 1)), "/")
         return found.withColumns({"run_id": F.get(parts, 0), "file_name": F.get(parts, 1)})
 

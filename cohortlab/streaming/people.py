@@ -44,7 +44,8 @@ def clean(
     spark: SparkSession, people: str, output: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Add the cleaned records that are not yet there to `clean_people`, and return that table."""
-    return keep_table(_new_records(spark, people, output, bytes_per_batch, ["*"]), output, "clean_people")
+    records = _new_records(spark, people, output, bytes_per_batch, keep=["*"])
+    return keep_table(records, output, "clean_people")
 
 
 def country_totals(

@@ -2,7 +2,7 @@
 
 A job takes in whatever has arrived and stops; run again with the same output folder, it continues
 from its checkpoint. There is no watermark, because a copy or a late row must be handled rightly
-however late it comes. The state, one key per record, therefore lives in RocksDB and not on the heap.
+however late it comes. The state, one key per record, therefore lives in RocksDB, off the heap.
 """
 
 from collections.abc import Callable, Iterator, Sequence

@@ -9,7 +9,13 @@ from cohortlab.operators import requests as request_schema
 from cohortlab.operators.combining import stack
 from cohortlab.sources import releases, schemas
 from cohortlab.sources.geography import read_countries
-from cohortlab.streaming.plumbing import BYTES_PER_BATCH, BatchTable, drain, read_stream, without_copies
+from cohortlab.streaming.plumbing import (
+    BYTES_PER_BATCH,
+    BatchTable,
+    drain,
+    read_stream,
+    without_copies,
+)
 
 # Each value of a reply, with the endpoints that ask for it.
 ASKED_FOR = {

@@ -52,7 +52,9 @@ def kmeans_inertia(points: np.ndarray, k: int, starts: int = 10) -> float:
             odds = squared_distances(points, centres).min(axis=1)
             centres.append(random.choice(points, p=odds / odds.sum()))
         labels = None
-        while not np.array_equal(labels, labels := squared_distances(points, centres).argmin(axis=1)):
+        while not np.array_equal(
+            labels, labels := squared_distances(points, centres).argmin(axis=1)
+        ):
             centres = [points[labels == label].mean(axis=0) for label in np.unique(labels)]
         reached.append(squared_distances(points, centres).min(axis=1).sum())
     return min(reached)
@@ -82,6 +84,8 @@ def shapley_values(model, row) -> list[float]:
     sets = [frozenset(x) for size in range(n + 1) for x in itertools.combinations(range(n), size)]
     worth = {known: margin(model, row, known) for known in sets}
     return [
-        sum((worth[x | {i}] - worth[x]) / (n * math.comb(n - 1, len(x))) for x in sets if i not in x)
+        sum(
+            (worth[x | {i}] - worth[x]) / (n * math.comb(n - 1, len(x))) for x in sets if i not in x
+        )
         for i in range(n)
     ]

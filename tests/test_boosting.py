@@ -95,8 +95,11 @@ def test_val_rows_only_choose_the_length_and_test_rows_nothing(spark, frame, mod
     assert all(map(np.array_equal, stopped.trees, unstopped.trees))
 
     def val_loss(length: int) -> float:
-        margin, truth = margins(replace(unstopped, trees=unstopped.trees[:length]), val), val[model.target]
-        return np.mean(np.logaddexp(0, margin) - truth * margin if model.is_binary else (truth - margin) ** 2)
+        margin = margins(replace(unstopped, trees=unstopped.trees[:length]), val)
+        truth = val[model.target]
+        return np.mean(
+            np.logaddexp(0, margin) - truth * margin if model.is_binary else (truth - margin) ** 2
+        )
 
     assert len(stopped.trees) == boosting.best_length(map(val_loss, range(1, 81)))
 
@@ -147,7 +150,9 @@ def test_a_fold_is_scored_by_a_model_of_the_other_folds(spark, frame, model):
 def test_a_search_over_several_shards_marks_its_best_trial(spark, frame):
     space = search.CLASSIFIER_SPACE | {"n_trees": Span(3, 30)}
     with setting(spark, TASK_ROWS, "400"):
-        found = search.tune(spark.createDataFrame(frame), BINARY, "id", trials=6, folds=3, space=space)
+        found = search.tune(
+            spark.createDataFrame(frame), BINARY, "id", trials=6, folds=3, space=space
+        )
     history = found.history.toPandas().set_index("trial").sort_index()
     assert list(history.index) == list(range(6))
     assert list(history["cv_score"]) == pytest.approx(list(history["fold_scores"].map(np.mean)))

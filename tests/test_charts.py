@@ -40,7 +40,9 @@ def test_whiskers_include_the_fences(spark):
 
 def test_density_when_the_grid_is_far_coarser_than_the_kernel(spark, either_size):
     spike = [0, 1e6, *np.random.default_rng(0).normal(7500, 200, 20_000)]
-    curves = charts.density(distribution(spark, spike=spike, pair=[1, 2], flat=[3, 3]), 60).toPandas()
+    curves = charts.density(
+        distribution(spark, spike=spike, pair=[1, 2], flat=[3, 3]), 60
+    ).toPandas()
     assert set(curves["g"]) == {"spike", "pair"}
     assert_true_density(curves[curves["g"] == "spike"], spike, 60, margin=0)
     assert_true_density(curves[curves["g"] == "pair"], [1, 2], 60, margin=0)

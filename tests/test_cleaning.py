@@ -1,4 +1,4 @@
-"""Cleaning, and reading raw lists. All people are made up, and some records are spoilt on purpose."""
+"""Cleaning, and reading raw lists. The records are made up, and some are spoilt on purpose."""
 
 import math
 
@@ -11,7 +11,7 @@ from cohortlab.roles import Roles
 from cohortlab.sources import schemas
 from cohortlab.sources.geography import read_countries
 from cohortlab.sources.tables import read_people
-from tests.support import assert_same_rows, person, records, rows_of, table
+from tests.support import assert_same_rows, person, records, rows_of
 
 
 def cleaning(spark, *people) -> Cleaning:
@@ -85,8 +85,9 @@ def test_derived_columns_are_null_where_undefined(spark):
 
 
 def test_other_column_names_and_typed_columns(spark):
-    columns = "k int, who string, sum double, trade string, land string, years int, g string, own boolean"
-    raw = table(spark, [(1, " A", 2.5, "T", "L", 40, "F", True)], columns).selectExpr("*", "' x' `a.b`")
+    raw = spark.sql(
+        "select 1 k, ' A' who, 2.5D sum, 'T' trade, 'L' land, 40 years, 'F' g, true own, ' x' `a.b`"
+    )
     roles = Roles("k", "who", "sum", "trade", "land", "years", "g", "own")
     assert rows_of(Cleaning(raw, roles).rows()) == [(1, "A", 2.5, "T", "L", 40.0, "F", 1, "x")]
 
@@ -109,6 +110,8 @@ def test_missing_columns_are_named_and_extra_ones_allowed(spark, tmp_path):
 def test_a_csv_file_is_read_as_text(spark, tmp_path):
     path = tmp_path / "list of people.csv"
     record = '"Ann ""Bo""\nCe",1200,"Food, Drink",Peru,n/a,F,True,x\n'
-    path.write_text("personName,finalWorth,category,country,age,gender,selfMade,more\n" + 2 * record)
+    path.write_text(
+        "personName,finalWorth,category,country,age,gender,selfMade,more\n" + 2 * record
+    )
     clean = Cleaning(read_people(spark, str(path))).rows()
     assert rows_of(clean) == [(0, 'Ann "Bo"\nCe', 1200.0, "Food, Drink", "Peru", None, "F", 1, "x")]

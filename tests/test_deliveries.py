@@ -37,12 +37,20 @@ def test_headers(spark):
     )
     expected = [
         ("marked", True, "", REQUIRED, 2),
-        ("cased", False, "age,gender", " gender,Age,category,country,finalWorth,personName,selfMade", 0),
+        (
+            "cased",
+            False,
+            "age,gender",
+            " gender,Age,category,country,finalWorth,personName,selfMade",
+            0,
+        ),
         ("absent", False, REQUIRED, "", 1),
         ("empty", False, REQUIRED, "", 0),
         ("broken", False, REQUIRED, "", 0),
     ]
-    assert_same_rows(rows_of(deliveries.header_report(deliveries.check_headers(delivered))), expected)
+    assert_same_rows(
+        rows_of(deliveries.header_report(deliveries.check_headers(delivered))), expected
+    )
 
 
 def test_records(spark, either_size):
@@ -57,7 +65,9 @@ def test_records(spark, either_size):
     broken = ['A,"cut off', 'A"B,1', '"A"B,1', ' "A",1', "1,2,3,4,5,6,7,8,"]
     delivered = lines(spark, good=[HEADER + ",age", *sound, "", *broken], refused=["age", "40"])
     parsed = deliveries.parse_records(delivered, deliveries.check_headers(delivered))
-    loaded = deliveries.sound(parsed).select("person_name", "final_worth", "category", "age", "job_title")
+    loaded = deliveries.sound(parsed).select(
+        "person_name", "final_worth", "category", "age", "job_title"
+    )
     assert_same_rows(rows_of(loaded), [(*values, None) for values in sound.values()])
     assert {row.line_text for row in deliveries.malformed(parsed).collect()} == set(broken)
 
@@ -71,13 +81,18 @@ def read_by_python(medium_data) -> list[dict]:
             return []
 
     stored = stored_rows(medium_data, "people_csv")
-    headers = {x["file_name"]: fields(x["line_text"].lstrip(MARK)) for x in stored if not x["line_no"]}
+    headers = {
+        x["file_name"]: fields(x["line_text"].lstrip(MARK)) for x in stored if not x["line_no"]
+    }
     loaded = []
     for line in stored:
         header, values = headers[line["file_name"]], fields(line["line_text"])
-        if line["line_no"] and set(HEADER.split(",")) <= set(header) and 0 < len(values) <= len(header):
+        is_accepted = set(HEADER.split(",")) <= set(header)
+        if is_accepted and line["line_no"] and 0 < len(values) <= len(header):
             named = dict(zip(header, values, strict=False))
-            columns = {column: named.get(name) or None for name, column in schemas.CSV_HEADERS.items()}
+            columns = {
+                column: named.get(name) or None for name, column in schemas.CSV_HEADERS.items()
+            }
             loaded.append({"line_id": line["line_id"], "file_name": line["file_name"]} | columns)
     return loaded
 

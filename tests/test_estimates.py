@@ -32,7 +32,9 @@ def test_percentiles(spark, medium_data, people):
 
 
 def test_median_ages(spark, medium_data):
-    ages = sql_frame(f"WITH {CLEAN} SELECT category, age FROM filled", medium_data).groupby("category")
+    ages = sql_frame(
+        f"WITH {CLEAN} SELECT category, age FROM filled", medium_data
+    ).groupby("category")
     rows = loading.median_ages_approx(spark, medium_data).collect()
     assert len(rows) == ages.ngroups
     for row in rows:
@@ -69,7 +71,9 @@ def test_inequality(spark, medium_data, people):
 
 def test_roc_auc(spark, medium_data):
     exact = sql_frame(assessment_sql.CLASSIFIER_METRICS, medium_data)
-    both = exact.merge(assessment.roc_auc_approx(spark, medium_data).toPandas(), on=["candidate", "split_name"])
+    both = exact.merge(
+        assessment.roc_auc_approx(spark, medium_data).toPandas(), on=["candidate", "split_name"]
+    )
     assert len(both) == len(exact)
     assert (both["n_positive"] + both["n_negative"] == both["n_rows"]).all()
     assert list(both["roc_auc_y"]) == pytest.approx(list(both["roc_auc_x"]), abs=0.003, nan_ok=True)

@@ -14,7 +14,10 @@ from tests.support import assert_same_rows, rows_of, table
 
 
 def points_table(spark, points, labels):
-    rows = [(i, list(map(float, p)), int(x)) for i, (p, x) in enumerate(zip(points, labels, strict=True))]
+    rows = [
+        (i, list(map(float, p)), int(x))
+        for i, (p, x) in enumerate(zip(points, labels, strict=True))
+    ]
     return table(spark, rows, "id int, point array<double>, label int")
 
 
@@ -50,15 +53,21 @@ def test_r2_at_its_edges(spark):
         "worse than the mean": ([(1, 3), (3, 1)], -3),
     }
     rows = [(name, float(y), float(p)) for name, (pairs, _) in cases.items() for y, p in pairs]
-    found = evaluation.regressor_metrics(table(spark, rows, "g string, y double, p double"), "y", "p", ["g"])
+    found = evaluation.regressor_metrics(
+        table(spark, rows, "g string, y double, p double"), "y", "p", ["g"]
+    )
     assert dict(rows_of(found.select("g", "r2"))) == {name: r2 for name, (_, r2) in cases.items()}
 
 
-def test_cluster_measures_over_many_blocks_with_copies_and_a_lone_point(spark, monkeypatch, either_size):
+def test_cluster_measures_over_many_blocks_with_copies_and_a_lone_point(
+    spark, monkeypatch, either_size
+):
     monkeypatch.setattr(cluster_quality, "_BLOCK_POINTS", 8)
     random = np.random.default_rng(0)
     labels = np.array([*random.integers(9, size=30), *[0] * 20, 1, 77])
-    points = np.vstack([random.normal(size=(30, 3)) + labels[:30, None], np.full((21, 3), 0.1), [[9, 9, 0]]])
+    points = np.vstack(
+        [random.normal(size=(30, 3)) + labels[:30, None], np.full((21, 3), 0.1), [[9, 9, 0]]]
+    )
     rows = points_table(spark, points + 1000, labels)
     n_clusters = len(set(labels))
     expected = (52, n_clusters, brute_force.silhouette(points, labels))
@@ -68,7 +77,8 @@ def test_cluster_measures_over_many_blocks_with_copies_and_a_lone_point(spark, m
 
 
 @pytest.mark.parametrize(
-    ("labels", "expected"), [([], (0, 0, None)), ([4, 4, 4], (3, 1, None)), ([0, 0, 1, 1], (4, 2, 0))]
+    ("labels", "expected"),
+    [([], (0, 0, None)), ([4, 4, 4], (3, 1, None)), ([0, 0, 1, 1], (4, 2, 0))],
 )
 def test_cluster_measures_on_equal_points(spark, labels, expected):
     rows = points_table(spark, [[0.1, 0.7]] * len(labels), labels)
@@ -77,9 +87,23 @@ def test_cluster_measures_on_equal_points(spark, labels, expected):
 
 
 def test_only_whole_labelled_points_of_the_commonest_length_are_used(spark):
-    points = [[1, 2], [3, 4], [1, 2, 3], [4, 5, 6], None, [], [], [], [1, None], [math.nan, 1], [math.inf, 1]]
+    points = [
+        [1, 2],
+        [3, 4],
+        [1, 2, 3],
+        [4, 5, 6],
+        None,
+        [],
+        [],
+        [],
+        [1, None],
+        [math.nan, 1],
+        [math.inf, 1],
+    ]
     rows = [(i, point, 0) for i, point in enumerate(points)] + [(99, [7, 8, 9], None)]
-    usable = cluster_quality.usable_points(table(spark, rows, "i int, p array<float>, c int"), "i", "p", "c")
+    usable = cluster_quality.usable_points(
+        table(spark, rows, "i int, p array<float>, c int"), "i", "p", "c"
+    )
     assert {row.id for row in usable.collect()} == {0, 1}
 
 

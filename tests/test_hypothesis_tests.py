@@ -34,7 +34,8 @@ def textbook_t(ones, zeros) -> tuple:
     errors = [np.var(x, ddof=1) / len(x) for x in (ones, zeros)]
     if one_way([np.abs(x - np.median(x)) for x in (ones, zeros)])[1] > 0.05:
         method, dof = "pooled", len(ones) + len(zeros) - 2
-        error = sum(len(x) * np.var(x) for x in (ones, zeros)) / dof * (1 / len(ones) + 1 / len(zeros))
+        pooled = sum(len(x) * np.var(x) for x in (ones, zeros)) / dof
+        error = pooled * (1 / len(ones) + 1 / len(zeros))
     else:
         method, error = "welch", sum(errors)
         dof = error**2 / (errors[0] ** 2 / (len(ones) - 1) + errors[1] ** 2 / (len(zeros) - 1))
@@ -44,7 +45,9 @@ def textbook_t(ones, zeros) -> tuple:
 
 def samples(spark, ones, zeros):
     rows = [(1, float(x)) for x in ones] + [(0, float(x)) for x in zeros]
-    return hypothesis.two_samples(Distribution.of(table(spark, rows, "y int, x double"), "x", ["y"]))
+    return hypothesis.two_samples(
+        Distribution.of(table(spark, rows, "y int, x double"), "x", ["y"])
+    )
 
 
 def chi_squared(spark, counts: dict):
@@ -109,7 +112,8 @@ def test_the_tests_on_the_list(spark, small_data):
     zeros, ones = [group.to_numpy() for _, group in people.groupby("self_made")["final_worth"]]
     levene = statistics.levene_test(spark, small_data).first()
     assert levene[2:4] == pytest.approx(one_way([np.abs(x - np.median(x)) for x in (ones, zeros)]))
-    assert statistics.origin_t_test(spark, small_data).first()[2:6] == pytest.approx(textbook_t(ones, zeros))
+    t_test = statistics.origin_t_test(spark, small_data).first()
+    assert t_test[2:6] == pytest.approx(textbook_t(ones, zeros))
 
     industries = sorted(people.groupby("category")["final_worth"], key=lambda x: (-len(x[1]), x[0]))
     anova = statistics.category_anova(spark, small_data).first()
@@ -118,4 +122,5 @@ def test_the_tests_on_the_list(spark, small_data):
     observed = pd.crosstab(people["gender"], people["self_made"]).to_numpy()
     expected = np.outer(observed.sum(axis=1), observed.sum(axis=0)) / observed.sum()
     statistic = ((np.abs(observed - expected) - 0.5) ** 2 / expected).sum()
-    assert statistics.gender_chi_squared(spark, small_data).first().statistic == pytest.approx(statistic)
+    found = statistics.gender_chi_squared(spark, small_data).first()
+    assert found.statistic == pytest.approx(statistic)

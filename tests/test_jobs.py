@@ -40,7 +40,8 @@ def test_a_run_writes_its_manifest_reports_and_trials(run_folder):
     assert json.loads((run_folder / "feature_cols.json").read_text()) == features.feature_lists()
     stored = json.loads((run_folder / "metrics.json").read_text())
     tested = stored["classifier"]["test"]
-    assert np.trace(tested["confusion_matrix"]) / np.sum(tested["confusion_matrix"]) == tested["accuracy"]
+    matrix = np.array(tested["confusion_matrix"])
+    assert matrix.trace() / matrix.sum() == tested["accuracy"]
     assert tested["classification_report"]["Self-Made"]["f1"] == tested["f1"]
     assert stored["clusterer"]["n_clusters"] == 3
     assert len(pd.read_parquet(run_folder / "metrics")) == 25
@@ -69,17 +70,24 @@ def test_the_written_metrics_are_what_the_reloaded_models_achieve(spark, small_d
 
 
 def test_requests_are_scored_on_the_training_scale(spark, small_data, run_folder, tmp_path):
-    requests, countries = schemas.SCORE_REQUESTS.path(small_data), schemas.COUNTRIES.path(small_data)
+    requests = schemas.SCORE_REQUESTS.path(small_data)
+    countries = schemas.COUNTRIES.path(small_data)
     replies = score.run(spark, str(run_folder), requests, str(tmp_path), countries).toPandas()
     people = sql_frame(PEOPLE_FEATURES, small_data)
     assert replies.notna().all(axis=None)
     assert set(replies["prediction"]) == {0, 1} and set(replies["segment"]) == {0, 1, 2}
-    assert replies["log_worth_predicted"].mean() == pytest.approx(people["log_worth"].mean(), abs=0.15)
+    assert replies["log_worth_predicted"].mean() == pytest.approx(
+        people["log_worth"].mean(), abs=0.15
+    )
 
 
-def test_an_incomplete_run_is_refused_and_shows_in_the_audit(spark, small_data, run_folder, tmp_path, capsys):
+def test_an_incomplete_run_is_refused_and_shows_in_the_audit(
+    spark, small_data, run_folder, tmp_path, capsys
+):
     broken = run_folder.parent / "broken"
-    shutil.copytree(run_folder, broken, ignore=shutil.ignore_patterns("regressor.model", "metrics.json"))
+    shutil.copytree(
+        run_folder, broken, ignore=shutil.ignore_patterns("regressor.model", "metrics.json")
+    )
     requests = schemas.SCORE_REQUESTS.path(small_data)
     assert command("score", release=broken, requests=requests, output=tmp_path / "scores") == 2
     assert "missing: regressor.model, metrics.json" in capsys.readouterr().err
@@ -99,7 +107,9 @@ def test_a_missing_input_is_named(spark, tmp_path, capsys, job):
 
 
 def test_the_study_agrees_with_its_tables(spark, small_data, tmp_path):
-    result = study.run(spark, **paths(small_data, tmp_path), options=train.Options(trials=1, folds=2))
+    result = study.run(
+        spark, **paths(small_data, tmp_path), options=train.Options(trials=1, folds=2)
+    )
     figures = {(model, metric): value for model, _, metric, value in result.collect()}
     assert len(figures) == 27
 
@@ -116,7 +126,8 @@ def test_the_study_agrees_with_its_tables(spark, small_data, tmp_path):
     assert figures["classifier", "accuracy"] == right / cells["n_rows"].sum()
     assert figures["regressor", "r2"] == pytest.approx(written("actual_vs_predicted")["r2"][0])
     k = written("segment_counts").query("chosen")["k"].item()
-    assert figures["clusterer", "n_clusters"] == k == written("segment_scatter")["segment"].nunique()
+    assert figures["clusterer", "n_clusters"] == k
+    assert written("segment_scatter")["segment"].nunique() == k
     assert len(written("segment_profiles")) == 7 * k
 
 

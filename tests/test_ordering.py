@@ -31,16 +31,26 @@ def largest_share(rows) -> float:
 def test_running_totals_with_a_hot_and_a_null_group(spark, either_size):
     rows = [(["hot", "hot", "hot", None, f"rare {i % 7}"][i % 5], i, i % 11) for i in range(300)]
     expected = [
-        (g, i, x, sum(y for h, j, y in rows if h == g and j < i), sum(y for h, _, y in rows if h == g))
+        (
+            g,
+            i,
+            x,
+            sum(y for h, j, y in rows if h == g and j < i),
+            sum(y for h, _, y in rows if h == g),
+        )
         for g, i, x in rows
     ]
-    result = running_totals(measure(table(spark, rows, "g string, i int, x int")), ["g"], ["i"], ["x"])
+    result = running_totals(
+        measure(table(spark, rows, "g string, i int, x int")), ["g"], ["i"], ["x"]
+    )
     assert_same_rows(rows_of(result), expected)
 
 
 def test_one_large_group_is_ranked_by_many_tasks(spark, every_task_kept):
     with setting(spark, "spark.cohortlab.taskRows", "1000"):
-        ranked = running_totals(measure(spark.range(8000).withColumn("n", F.lit(1))), [], ["id"], ["n"])
+        ranked = running_totals(
+            measure(spark.range(8000).withColumn("n", F.lit(1))), [], ["id"], ["n"]
+        )
         assert largest_share(ranked.where("n_before = id")) < 0.2
 
 
@@ -56,7 +66,9 @@ def test_attach_matches_null_keys_and_keeps_rows_whole(spark, either_size, how):
 
 def test_a_large_lookup_is_salted_and_not_broadcast(spark, at_scale, every_task_kept):
     rows = spark.range(8000).withColumn("key", F.col("id") * 0)
-    joined = attach(rows, measure(spark.range(5).selectExpr("id as key", "id as code")), ["key"], "id")
+    joined = attach(
+        rows, measure(spark.range(5).selectExpr("id as key", "id as code")), ["key"], "id"
+    )
     assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
     assert largest_share(joined.where("code = 0")) < 0.3
 
@@ -68,7 +80,9 @@ def test_top_breaks_ties_by_the_further_order(spark):
 
 def test_a_sample_depends_on_the_seed_alone(spark):
     def drawn(partitions, seed, size=50):
-        return set(rows_of(seeded_sample(spark.range(0, 5000, 1, partitions), "id", size, seed, "x")))
+        return set(
+            rows_of(seeded_sample(spark.range(0, 5000, 1, partitions), "id", size, seed, "x"))
+        )
 
     assert len(drawn(1, 1)) == 50
     assert drawn(1, 1) == drawn(7, 1) != drawn(7, 2)
@@ -97,6 +111,15 @@ def test_order_statistics_equal_those_of_pandas(spark, either_size):
     expected = []
     for name, values in groups.items():
         x = pd.Series(values, dtype=float)
-        figures = [len(x), x.mean(), x.median(), x.std(), x.skew(), *x.quantile([0, 0.05, 0.9, 0.99, 1])]
-        expected.append((name, *[None if np.isnan(figure) else float(figure) for figure in figures]))
+        figures = [
+            len(x),
+            x.mean(),
+            x.median(),
+            x.std(),
+            x.skew(),
+            *x.quantile([0, 0.05, 0.9, 0.99, 1]),
+        ]
+        expected.append(
+            (name, *[None if np.isnan(figure) else float(figure) for figure in figures])
+        )
     assert_same_rows(rows_of(result), expected)

@@ -29,8 +29,13 @@ def test_only_one_well_formed_object_is_readable(spark):
 
 
 def test_failing_fields_are_named_in_order(spark):
-    expected = {"{}": "finalWorth,age,category,country,gender", body(gender="X", age=0): "age,gender"}
-    expected |= {body(finalWorth=x): "finalWorth" for x in (0, -1, None, True, [3], "inf", "3,4", "")}
+    expected = {
+        "{}": "finalWorth,age,category,country,gender",
+        body(gender="X", age=0): "age,gender",
+    }
+    expected |= {
+        body(finalWorth=x): "finalWorth" for x in (0, -1, None, True, [3], "inf", "3,4", "")
+    }
     expected |= {body(age=x): "age" for x in (130, 200, "old", {"years": 3})}
     expected |= {body(category=x): "category" for x in ("", " \xa0\n", 7, ["A"], None)}
     expected |= {body(gender=x): "gender" for x in ("m", " M", "female", 1)}

@@ -73,11 +73,15 @@ def test_stored_manifests_agree_with_the_json_module(spark, medium_data):
         for model, standard in STANDARD.items():
             listed = (manifest or {}).get(model)
             if not isinstance(listed, list):
-                expected.append((run_id, model, None, "unreadable" if manifest is None else "absent"))
+                expected.append(
+                    (run_id, model, None, "unreadable" if manifest is None else "absent")
+                )
             elif leaks.get(model, set()) & set(listed):
                 expected.append((run_id, model, ",".join(listed), "leak"))
             else:
-                expected.append((run_id, model, ",".join(listed), "ok" if listed == standard else "changed"))
+                expected.append(
+                    (run_id, model, ",".join(listed), "ok" if listed == standard else "changed")
+                )
     assert_same_rows(rows_of(history.manifest_check(spark, medium_data)), expected)
 
 

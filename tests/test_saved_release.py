@@ -61,14 +61,21 @@ def test_a_model_beyond_the_size_bound_is_refused(spark, small_data, monkeypatch
 
 
 def test_replies_are_nested_and_rejects_keep_their_reasons(spark, small_data, tmp_path):
-    requests, countries = schemas.SCORE_REQUESTS.path(small_data), schemas.COUNTRIES.path(small_data)
+    requests = schemas.SCORE_REQUESTS.path(small_data)
+    countries = schemas.COUNTRIES.path(small_data)
     flat = score.run(spark, small_data, requests, str(tmp_path), countries).collect()
-    lines = [line for path in tmp_path.glob("replies/*.json") for line in path.read_text().splitlines()]
+    lines = [
+        line for path in tmp_path.glob("replies/*.json") for line in path.read_text().splitlines()
+    ]
     written = {reply.pop("request_id"): reply for reply in map(json.loads, lines)}
     assert len(lines) == len(flat)
     assert written == {
         x.request_id: {
-            "self_made": {"probability": x.probability, "prediction": x.prediction, "label": x.label},
+            "self_made": {
+                "probability": x.probability,
+                "prediction": x.prediction,
+                "label": x.label,
+            },
             "worth": {
                 "log_worth_predicted": x.log_worth_predicted,
                 "worth_billion_usd": x.worth_billion_usd,
@@ -80,7 +87,9 @@ def test_replies_are_nested_and_rejects_keep_their_reasons(spark, small_data, tm
     }
     expected = sql_frame(scoring_sql.REQUEST_VALIDATION, small_data).query("not is_valid")
     rejected = pd.read_parquet(tmp_path / "rejected")
-    assert_same_rows(*[x[["request_id", "reasons"]].to_numpy().tolist() for x in (rejected, expected)])
+    assert_same_rows(
+        *[x[["request_id", "reasons"]].to_numpy().tolist() for x in (rejected, expected)]
+    )
 
 
 def test_age_sensitivity_equals_scoring_every_request_at_every_age(spark, small_data, release):
@@ -91,11 +100,15 @@ def test_age_sensitivity_equals_scoring_every_request_at_every_age(spark, small_
         margin = margins(release.classifier, aged)
         billions = np.expm1(margins(release.regressor, aged.assign(self_made=margin > 0))) / 1000
         verdicts = (margin > 0).sum(), ((margin > 0) != as_sent).sum()
-        expected.append((age, len(aged), np.mean(1 / (1 + np.exp(-margin))), billions.mean(), *verdicts))
+        expected.append(
+            (age, len(aged), np.mean(1 / (1 + np.exp(-margin))), billions.mean(), *verdicts)
+        )
     assert_same_rows(rows_of(scoring.age_sensitivity(spark, small_data)), expected)
 
 
-def test_contributions_add_up_for_everyone_and_give_the_importances(spark, small_data, release, people):
+def test_contributions_add_up_for_everyone_and_give_the_importances(
+    spark, small_data, release, people
+):
     found = assessment.feature_contributions(spark, small_data).toPandas()
     ranking = assessment.feature_importance(spark, small_data).toPandas().sort_values("place")
     for name, model in [("clf", release.classifier), ("reg", release.regressor)]:
@@ -103,7 +116,9 @@ def test_contributions_add_up_for_everyone_and_give_the_importances(spark, small
         complete, wide = people[features].dropna(), own.pivot(index="record_id", columns="feature")
         contributions = wide["contribution"][features]
         assert np.allclose(wide["feature_value"][features], complete)
-        assert np.allclose(contributions.sum(axis=1) + own["base_value"].unique(), margins(model, complete))
+        assert np.allclose(
+            contributions.sum(axis=1) + own["base_value"].unique(), margins(model, complete)
+        )
         for record_id in complete.index[:2]:
             expected = brute_force.shapley_values(model, complete.loc[record_id].to_list())
             assert list(contributions.loc[record_id]) == pytest.approx(expected, abs=1e-11)

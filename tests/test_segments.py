@@ -28,7 +28,11 @@ def few_seeding_points(monkeypatch):
 
 
 def test_missing_values_are_refused_with_their_count(spark):
-    rows = table(spark, [(1, 1.0, None), (2, math.nan, math.inf), (3, 0.0, 0.0)], "id int, x double, y double")
+    rows = table(
+        spark,
+        [(1, 1.0, None), (2, math.nan, math.inf), (3, 0.0, 0.0)],
+        "id int, x double, y double",
+    )
     with pytest.raises(MissingValuesError, match="3 missing"):
         segments.fit(rows, ["x", "y"], "id")
 
@@ -42,7 +46,9 @@ def test_ties_go_to_the_lowest_segment(spark):
     segmenter = Segmenter(Scaler(["x"], [10.0], [2.0]), [[1.0], [-1.0], [-1e-05]])
     assigned = segmenter.assign(table(spark, [(4.0,), (12.0,)], "x double"))
     assert sorted(rows_of(assigned)) == [(4, 1, 4), (12, 0, 0)]
-    between = Segmenter(segmenter.scaler, segmenter.centres[:2]).assign(table(spark, [(10.0,)], "x double"))
+    between = Segmenter(segmenter.scaler, segmenter.centres[:2]).assign(
+        table(spark, [(10.0,)], "x double")
+    )
     assert between.first().segment == 0
 
 
@@ -53,15 +59,26 @@ def test_rare_points_get_their_segments_beside_one_that_floods_the_table(spark,
 
 
 def test_the_search_finds_well_separated_groups(spark):
-    rows = spark.range(300).selectExpr("id", "id % 3 * 20 + sin(id) as x", "id % 3 % 2 * 20 + cos(id) as y")
+    rows = spark.range(300).selectExpr(
+        "id", "id % 3 * 20 + sin(id) as x", "id % 3 % 2 * 20 + cos(id) as y"
+    )
     segmenter, tried = segments.search(rows, ["x", "y"], "id", counts=range(2, 6))
     assert len(segmenter.centres) == 3
-    assert sorted(rows_of(tried.select("k", "chosen"))) == [(2, False), (3, True), (4, False), (5, False)]
+    assert sorted(rows_of(tried.select("k", "chosen"))) == [
+        (2, False),
+        (3, True),
+        (4, False),
+        (5, False),
+    ]
 
 
-def test_four_segments_are_a_settled_and_good_clustering(spark, small_data, scaled, few_seeding_points):
+def test_four_segments_are_a_settled_and_good_clustering(
+    spark, small_data, scaled, few_seeding_points
+):
     found = modelling.segments_fit(spark, small_data).toPandas().set_index("record_id").sort_index()
-    to_means = brute_force.squared_distances(scaled.to_numpy(), scaled.groupby(found["segment"]).mean())
+    to_means = brute_force.squared_distances(
+        scaled.to_numpy(), scaled.groupby(found["segment"]).mean()
+    )
     assert set(found["segment"]) == {0, 1, 2, 3}
     assert (to_means.argmin(axis=1) == found["segment"]).mean() >= 0.99
     assert found["squared_distance"].sum() == pytest.approx(to_means.min(axis=1).sum(), rel=0.001)
@@ -76,14 +93,22 @@ def test_the_search_reports_true_inertias_and_silhouettes(spark, small_data, sca
         squared = brute_force.squared_distances(points, row.centres)
         assert row.inertia == pytest.approx(squared.min(axis=1).sum(), rel=1e-9)
         assert row.inertia < 1.03 * brute_force.kmeans_inertia(points, row.k)
-        assert row.silhouette == pytest.approx(brute_force.silhouette(points, squared.argmin(axis=1)))
+        assert row.silhouette == pytest.approx(
+            brute_force.silhouette(points, squared.argmin(axis=1))
+        )
 
 
-def test_components_and_scatter_agree_with_a_singular_value_decomposition(spark, small_data, scaled):
+def test_components_and_scatter_agree_with_a_singular_value_decomposition(
+    spark, small_data, scaled
+):
     _, spreads, axes = np.linalg.svd(scaled.to_numpy(), full_matrices=False)
     axes = np.array([axis * np.sign(axis[np.abs(axis).argmax()]) for axis in axes[:2]])
     for row in modelling.principal_components(spark, small_data).collect():
-        assert row.loading == pytest.approx(axes[row.component - 1, scaled.columns.get_loc(f"z_{row.feature}")])
-        assert row.explained_ratio == pytest.approx(spreads[row.component - 1] ** 2 / (spreads**2).sum())
+        assert row.loading == pytest.approx(
+            axes[row.component - 1, scaled.columns.get_loc(f"z_{row.feature}")]
+        )
+        assert row.explained_ratio == pytest.approx(
+            spreads[row.component - 1] ** 2 / (spreads**2).sum()
+        )
     scatter = modelling.segment_scatter(spark, small_data).toPandas().sort_values("record_id")
     assert np.allclose(scatter[["pc1", "pc2"]], scaled.to_numpy() @ axes.T)

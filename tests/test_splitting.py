@@ -29,7 +29,18 @@ def sizes(rows, *columns) -> Counter:
         (0, 1, {("test", 1): 1}),
         (1, 1, {("test", 1): 1, ("val", 0): 1}),
         (20, 0, {("train", 0): 14, ("val", 0): 3, ("test", 0): 3}),
-        (10, 10, {("train", 0): 7, ("train", 1): 7, ("val", 0): 2, ("val", 1): 1, ("test", 0): 1, ("test", 1): 2}),
+        (
+            10,
+            10,
+            {
+                ("train", 0): 7,
+                ("train", 1): 7,
+                ("val", 0): 2,
+                ("val", 1): 1,
+                ("test", 0): 1,
+                ("test", 1): 2,
+            },
+        ),
     ],
 )
 def test_stratified_sizes_on_few_rows(spark, zeros, ones, expected):
@@ -40,7 +51,9 @@ def test_stratified_sizes_on_few_rows(spark, zeros, ones, expected):
 def test_sizes_are_exact_when_many_rows_share_a_bucket(spark, either_size):
     split = splitting.stratified_split(labelled(spark, 30_000, 70_000), "id", "y", 0.1, 0.2)
     shares = {"train": 7, "val": 1, "test": 2}
-    expected = {(name, y): tenths * n for name, tenths in shares.items() for y, n in [(0, 3000), (1, 7000)]}
+    expected = {
+        (name, y): tenths * n for name, tenths in shares.items() for y, n in [(0, 3000), (1, 7000)]
+    }
     assert sizes(split, "split_name", "y") == expected
 
 

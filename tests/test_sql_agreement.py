@@ -51,7 +51,11 @@ def with_odd_rows(data_dir: str) -> dict[str, list[dict]]:
         {"split_name": "Test", "self_made": 0, "probability": 0.0, "log_worth": 0.0},
     ]
     logged += [logged[0] | {"prediction_id": -1 - i} | oddity for i, oddity in enumerate(oddities)]
-    return {"people": people, "score_requests": requests, "holdout_predictions": logged + logged[:1] * 400}
+    return {
+        "people": people,
+        "score_requests": requests,
+        "holdout_predictions": logged + logged[:1] * 400,
+    }
 
 
 @pytest.fixture(scope="module")

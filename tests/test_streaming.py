@@ -36,7 +36,9 @@ def job_of(spark, name: str, data_dir: str, inbox: str, output: str):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_shuffled_overlapping_deliveries_and_a_crash(spark, small_data, tmp_path, monkeypatch, name):
+def test_shuffled_overlapping_deliveries_and_a_crash(
+    spark, small_data, tmp_path, monkeypatch, name
+):
     table, sql = JOBS[name]
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
     inbox.mkdir()
@@ -47,7 +49,9 @@ def test_shuffled_overlapping_deliveries_and_a_crash(spark, small_data, tmp_path
         people.stored_medians(spark, table.path(small_data), output)
 
     def deliver(file_name: str, part: list[dict]) -> None:
-        pq.write_table(pa.Table.from_pylist(part, pq.read_schema(table.path(small_data))), inbox / file_name)
+        pq.write_table(
+            pa.Table.from_pylist(part, pq.read_schema(table.path(small_data))), inbox / file_name
+        )
 
     write = BatchTable.write
 
@@ -62,7 +66,8 @@ def test_shuffled_overlapping_deliveries_and_a_crash(spark, small_data, tmp_path
         setting(spark, "spark.sql.session.timeZone", "Asia/Kathmandu"),
         setting(spark, "spark.sql.shuffle.partitions", "2"),
     ):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):
+        crashing = pytest.raises(StreamingQueryException, match="stopped before")
+        with monkeypatch.context() as patch, crashing:
             patch.setattr(BatchTable, "write", write_and_crash)
             job(bytes_per_batch=1)
         deliver("c.parquet", rows[len(rows) // 2 :] + rows[:50] + rows[:1] * 500)
@@ -72,7 +77,9 @@ def test_shuffled_overlapping_deliveries_and_a_crash(spark, small_data, tmp_path
 def test_state_is_kept_off_the_heap_without_changing_the_session(spark, small_data, tmp_path):
     provider = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(provider)
-    job = job_of(spark, "traffic", small_data, schemas.SCORE_REQUESTS.path(small_data), str(tmp_path))
+    job = job_of(
+        spark, "traffic", small_data, schemas.SCORE_REQUESTS.path(small_data), str(tmp_path)
+    )
     assert job().count() == job().count()
     assert "RocksDB" in Path(tmp_path, "checkpoints/request_counts/offsets/0").read_text()
     assert spark.conf.get(provider) == before

@@ -23,7 +23,9 @@ def test_numbers_in_their_usual_spellings_and_junk(spark):
     numbers = {"2500": 2500, "+1200": 1200, "007": 7, ".5": 0.5, "5.": 5, "1.2e+03": 1200}
     padded = {"\xa01.5\n": 1.5, "\t-3 ": -3}
     infinite = {"inf": math.inf, "-Infinity": -math.inf, "+INF": math.inf, "1e999": math.inf}
-    junk = dict.fromkeys([None, "", "NaN", "n/a", "1,200", "$5", "15d", "1f", "0x10", "0x1p3", "1٢3"])
+    junk = dict.fromkeys(
+        [None, "", "NaN", "n/a", "1,200", "$5", "15d", "1f", "0x10", "0x1p3", "1٢3"]
+    )
     expected = numbers | padded | infinite | junk
     assert evaluate(spark, expected, parse_number("x")) == expected
 
@@ -38,7 +40,8 @@ def test_every_short_text_parses_as_the_grammar_says(spark):
 
 
 def test_trim_removes_unicode_white_space_and_nothing_else(spark):
-    texts = all_texts("a~ł \n\xa0\x00\N{ZERO WIDTH SPACE}", 3) + [f"{x}a b{x}" for x in WHITE_SPACE]
+    texts = all_texts("a~ł \n\xa0\x00\N{ZERO WIDTH SPACE}", 3)
+    texts += [f"{x}a b{x}" for x in WHITE_SPACE]
     assert evaluate(spark, texts, trim("x")) == {text: text.strip() for text in texts}
 
 
@@ -51,7 +54,9 @@ def test_flags(spark):
 
 def test_finite_keeps_every_finite_double_exactly(spark):
     kept = [0.1, -7.25, 5e-324, 1.7976931348623157e308]
-    result = evaluate(spark, [*kept, math.inf, -math.inf, math.nan, None], finite(F.col("x")), "double")
+    result = evaluate(
+        spark, [*kept, math.inf, -math.inf, math.nan, None], finite(F.col("x")), "double"
+    )
     assert {x: y for x, y in result.items() if y is not None} == {x: x for x in kept}
 
 
