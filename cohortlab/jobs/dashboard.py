@@ -27,10 +27,11 @@ def log_worth_histogram(rows: DataFrame) -> DataFrame:
     return charts.histogram(values, ORIGIN_BINS, overlay=PEOPLE.outcome)
 
 
-def headline(worths: Distribution) -> DataFrame:
-    """The five figures at the top of the page."""
-    figures = inequality.headline_figures(worths, PEOPLE.outcome)
-    return figures.withColumnRenamed("median_worth", "median_worth_billions")
+def headline(millions: Distribution) -> DataFrame:
+    """The five figures at the top of the page. Only the median depends on the unit."""
+    figures = inequality.headline_figures(millions, PEOPLE.outcome)
+    restated = figures.withColumn("median_worth", features.in_billions("median_worth"))
+    return restated.withColumnRenamed("median_worth", "median_worth_billions")
 
 
 def tiles(figures: DataFrame) -> DataFrame:
@@ -49,10 +50,11 @@ def run(spark: SparkSession, people: str, output: str, countries: str | None = N
     """Write every chart's table from one cleaning of the list. Returns the headline figures."""
     raw, places = read_people(spark, people), read_countries(spark, countries)
     shown = [PEOPLE.name, *features.FEATURE_INPUTS]
-    rows = in_billions(ingest.audited(Cleaning(raw), shown, output))
+    clean = ingest.audited(Cleaning(raw), shown, output)
+    rows = in_billions(clean)
     worths, ages = concurrently(
         spark,
-        lambda: Distribution.of(rows, PEOPLE.worth, sums=[PEOPLE.outcome]),
+        lambda: Distribution.of(clean, PEOPLE.worth, sums=[PEOPLE.outcome]),
         lambda: Distribution.of(rows, PEOPLE.age, [PEOPLE.outcome]),
     )
     tables = write_tables(

@@ -9,6 +9,7 @@ from cohortlab.operators.combining import side_by_side
 from cohortlab.operators.distribution import Distribution, melt
 from cohortlab.operators.encoding import Encoder
 from cohortlab.roles import PEOPLE
+from cohortlab.sources import schemas
 from cohortlab.sources.geography import read_countries
 from cohortlab.sources.tables import read_people, write_table, write_tables
 from cohortlab.workspace import concurrently
@@ -37,6 +38,8 @@ def correlation_triangle(rows: DataFrame) -> DataFrame:
 def run(spark: SparkSession, people: str, output: str, countries: str | None = None) -> DataFrame:
     """Write the report's tables from one cleaning of the list. Returns the headline figures."""
     raw, places = read_people(spark, people), read_countries(spark, countries)
+    # CSV declares no types, so further figures in it must be recognised to be correlated.
+    raw = profiling.with_numbers_typed(raw, raw.drop(*schemas.PEOPLE.columns).columns)
     rows = features.derive(ingest.audited(Cleaning(raw), explored_columns(raw), output), places)
     worth, outcome = PEOPLE.worth, PEOPLE.outcome
     worths, scales, ages, samples, crosstab = concurrently(

@@ -17,6 +17,7 @@ from cohortlab.operators import evaluation, features, splitting
 from cohortlab.operators.cleaning import Cleaning
 from cohortlab.operators.encoding import Encoder
 from cohortlab.operators.features import CLASSIFIER, REGRESSOR, SEGMENTS, ModelInputs
+from cohortlab.operators.sampling import SEED
 from cohortlab.roles import PEOPLE
 from cohortlab.sources import releases
 from cohortlab.sources.geography import read_countries
@@ -35,7 +36,7 @@ class Options:
 
     trials: int = search.TRIALS
     folds: int = splitting.FOLDS
-    seed: int = splitting.SEED
+    seed: int = SEED
     val_share: float = splitting.HELD_OUT_SHARE
     test_share: float = splitting.HELD_OUT_SHARE
     skip_tuning: bool = False

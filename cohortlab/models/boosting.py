@@ -18,7 +18,7 @@ from cohortlab.models.settings import PATIENCE, Settings
 from cohortlab.models.trees import LEAF, NODE, TreeEnsemble, sigmoid
 from cohortlab.operators.evaluation import THRESHOLD
 from cohortlab.operators.features import ModelInputs
-from cohortlab.operators.splitting import SEED
+from cohortlab.operators.sampling import SEED
 from cohortlab.workspace import Sized, materialise, new_folder
 
 _TRAIN, _VAL = 0, 1

@@ -3,7 +3,7 @@
 MLlib fits one start at a time, so choosing among nine values of k with ten starts each would read
 the points some two thousand times. Here every pass over the points advances all starts: tasks sum
 the points nearest to each centre, and only those sums are shuffled. The starts are first settled on
-a small seeded sample (Bradley and Fayyad, 1998), so that few passes over all points remain.
+a small seeded sample (Bradley and Fayyad, 1998), which leaves fewer passes over all points.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,10 +12,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortlab.models.trees import as_columns
-from cohortlab.operators.ordering import seeded_sample
-from cohortlab.operators.splitting import SEED
+from cohortlab.operators.sampling import SEED, sample_with_outliers
 from cohortlab.workspace import spread
 
 STARTS = 10
@@ -37,18 +37,23 @@ class Clustering:
 def seeding_points(
     points: DataFrame, id_column: str, at_least: int, seed: int = SEED
 ) -> np.ndarray:
-    """A bounded sample with `at_least` distinct points, if the table has that many."""
-    drawn = seeded_sample(points, id_column, _SEEDING_SAMPLE, seed, "starts").drop(id_column)
-    sample = as_columns(drawn.toArrow().columns)
+    """A bounded sample with `at_least` distinct points, if the table has that many.
+
+    There is a row for each axis, and a last one with the weights.
+    """
+    drawn = sample_with_outliers(points, id_column, _SEEDING_SAMPLE, seed, "starts")
+    bounded = drawn.orderBy(id_column).limit(2 * _SEEDING_SAMPLE).drop(id_column)
+    sample = as_columns(bounded.toArrow().columns)
     if count_distinct(sample) >= at_least:
         return sample
-    rare = points.drop(id_column).distinct().orderBy(*drawn.columns).limit(at_least)
+    axes = points.drop(id_column)
+    rare = axes.distinct().orderBy(*axes.columns).limit(at_least).withColumn("weight", F.lit(1.0))
     return np.hstack([sample, as_columns(rare.toArrow().columns)])
 
 
 def count_distinct(sample: np.ndarray) -> int:
     """The number of different points in a sample."""
-    return np.unique(sample, axis=1).shape[1]
+    return np.unique(sample[:-1], axis=1).shape[1]
 
 
 def fit(
@@ -61,7 +66,7 @@ def fit(
 ) -> dict[int, Clustering]:
     """For each k in `counts`, the start that reaches the lowest inertia over all points.
 
-    `points` is a materialised table of the id and the coordinates.
+    `points` is a materialised table of the id and the standardised coordinates.
     """
     running = {
         k: [_start(sample, k, np.random.default_rng([seed % 2**64, k, n])) for n in range(starts)]
@@ -136,8 +141,9 @@ def _tally_everywhere(coordinates: DataFrame, candidates: list[np.ndarray]) -> l
 
 def _start(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ seeding (Arthur and Vassilvitskii, 2007), settled on the sample."""
-    points, lifted = sample.T, _lifted(sample)
-    centres = random.choice(points, size=1)
+    points, weights = sample[:-1].T, sample[-1]
+    lifted = _lifted(points.T) * weights
+    centres = random.choice(points, size=1, p=weights / weights.sum())
     (nearest,) = _distance_terms(centres) @ lifted
     while len(centres) < k:
         odds = np.maximum(nearest, 1e-300)

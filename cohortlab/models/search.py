@@ -20,7 +20,8 @@ from cohortlab.models.growing import boost
 from cohortlab.models.settings import Settings
 from cohortlab.operators.features import ModelInputs
 from cohortlab.operators.ordering import top
-from cohortlab.operators.splitting import FOLDS, SEED, with_folds
+from cohortlab.operators.sampling import SEED
+from cohortlab.operators.splitting import FOLDS, with_folds
 from cohortlab.sources.tables import small_table
 from cohortlab.workspace import materialise, task_rows
 

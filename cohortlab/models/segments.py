@@ -11,8 +11,8 @@ from cohortlab.models.scaling import Projection, Scaler
 from cohortlab.operators import cluster_quality
 from cohortlab.operators import distribution as stats
 from cohortlab.operators.distribution import Distribution, melt
-from cohortlab.operators.ordering import seeded_sample, top
-from cohortlab.operators.splitting import SEED
+from cohortlab.operators.ordering import top
+from cohortlab.operators.sampling import SEED, sample_with_outliers
 from cohortlab.sources.tables import small_table
 from cohortlab.workspace import materialise
 
@@ -107,30 +107,32 @@ def search(
     scaler = Scaler.fit(rows, features)
     points = rows.select(id_column, *scaler.scaled())
     sample = kmeans.seeding_points(points, id_column, max(counts) + 1, seed)
-    possible = [k for k in counts if k < kmeans.count_distinct(sample)]
-    found = kmeans.fit(points, id_column, sample, possible, seed=seed)
+    n_distinct = kmeans.count_distinct(sample)
+    found = kmeans.fit(points, id_column, sample, [k for k in counts if k < n_distinct], seed=seed)
     tried = small_table(
         rows.sparkSession,
         [(k, clustering.centres, clustering.inertia) for k, clustering in found.items()],
         "k int, centres array<array<double>>, inertia double",
     )
-
-    drawn = seeded_sample(points, id_column, cluster_quality.SILHOUETTE_SAMPLE, seed, "silhouette")
-    every_k = tried.agg(F.collect_list(F.struct("k", "centres"))).scalar()
-    squares = F.transform("centres", lambda x: cluster_quality.squared_distance(F.col("point"), x))
-    labelled = (
-        drawn.select(
-            F.col(id_column).alias("id"),
-            F.array(*points.columns[1:]).alias("point"),
-            every_k.alias("every_k"),
-        )
-        .select("id", "point", F.inline("every_k"))
-        .select("k", "id", "point", _position_of_least(squares).alias("label"))
-    )
-    scores = cluster_quality.silhouette(labelled, by=["k"]).select("k", "silhouette")
+    scores = _silhouettes(points, id_column, tried, seed)
     ranked = top(tried.join(scores, "k", "left"), len(counts), F.desc_nulls_last("silhouette"), "k")
     table = materialise(ranked.withColumn("chosen", F.col("place") == 1).drop("place"))
     chosen = table.where("chosen").first()
     if chosen is None:
         return fit(rows, features, id_column, min(counts), seed), table
     return Segmenter(scaler, chosen.centres, Projection.fit(rows, scaler)), table
+
+
+def _silhouettes(points: DataFrame, id_column: str, tried: DataFrame, seed: int) -> DataFrame:
+    """The silhouette under the `centres` of every `k`, all on the same sample."""
+    size = cluster_quality.SILHOUETTE_SAMPLE
+    drawn = sample_with_outliers(points, id_column, size, seed, "silhouette").select(
+        F.col(id_column).alias("id"),
+        F.array(*points.drop(id_column).columns).alias("point"),
+        "weight",
+        tried.agg(F.collect_list(F.struct("k", "centres"))).scalar().alias("every_k"),
+    )
+    squares = F.transform("centres", lambda x: cluster_quality.squared_distance(F.col("point"), x))
+    per_k = drawn.select("id", "point", "weight", F.inline("every_k"))
+    labelled = per_k.withColumn("label", _position_of_least(squares))
+    return cluster_quality.silhouette(labelled, by=["k"]).select("k", "silhouette")

@@ -10,17 +10,17 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.text import is_finite
 from cohortlab.operators.combining import attach, side_by_side
-from cohortlab.operators.ordering import seeded_sample
-from cohortlab.operators.splitting import SEED
-from cohortlab.workspace import Sized, materialise, measure
+from cohortlab.operators.sampling import SEED, weighted_sample
+from cohortlab.workspace import Sized, concurrently, materialise, measure
 
-# A mean of this many scores between -1 and 1 has a standard error of about 0.005.
+# A mean of this many scores between -1 and 1 has a standard error of about 0.01 or less.
 SILHOUETTE_SAMPLE = 2000
+_LEAST_CLUSTER_SAMPLE = 100
 
 _BLOCK_POINTS = 16_384
 _LEAST_BLOCK_POINTS = 512
@@ -89,12 +89,15 @@ def silhouette(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The exact mean silhouette of each clustering; null below two clusters.
 
     The arithmetic grows with the square of the number of distinct points. Copies of a point are
-    merged first and count by their weight.
+    merged first. If the points are a sample with a `weight`, the result estimates that of all.
     """
+    weight = F.col("weight") if "weight" in points.columns else F.lit(1)
     distinct = measure(
-        points.groupBy(*by, "label", "point").agg(F.min("id").alias("id"), F.count("*").alias("n"))
+        points.groupBy(*by, "label", "point").agg(
+            F.min("id").alias("id"), F.sum(weight).alias("n"), F.max(weight).alias("itself")
+        )
     )
-    carried = [*by, "id", "label", "n"]
+    carried = [*by, "id", "label", "n", "itself"]
 
     def sums_per_cluster(own: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
         others = others.sort_values("label")
@@ -109,7 +112,9 @@ def silhouette(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     layout = distinct.rows.selectExpr(*carried, "label as other", "n as members", "0D as distance")
     is_own = F.col("label") == F.col("other")
-    mean_distance = F.try_divide("distance", F.col("members") - is_own.cast("int"))
+    mean_distance = F.try_divide(
+        "distance", F.col("members") - F.col("itself") * is_own.cast("int")
+    )
     within, nearest = F.col("within"), F.col("nearest")
     score = F.zeroifnull(F.try_divide(nearest - within, F.greatest(within, nearest)))
     n_clusters = F.zeroifnull(F.max("n_clusters"))
@@ -176,6 +181,19 @@ def davies_bouldin(points: DataFrame) -> DataFrame:
 def sampled_quality(
     points: DataFrame, seed: int = SEED, sample: int = SILHOUETTE_SAMPLE
 ) -> DataFrame:
-    """Davies-Bouldin over all of a materialised table, and the silhouette of a seeded sample."""
-    drawn = seeded_sample(points, "id", sample, seed, "silhouette")
-    return side_by_side(davies_bouldin(points), silhouette(drawn).select("silhouette"))
+    """Davies-Bouldin over all of a materialised table, and the silhouette of a seeded sample.
+
+    A small cluster is sampled more densely, since it may be the nearest one for many other points.
+    """
+    sizes = measure(points.groupBy("label").agg(F.count("*").alias("size")))
+    (n_points,) = sizes.rows.agg(F.sum("size")).first()
+    rate = F.greatest(F.lit(sample / (n_points or 1)), _LEAST_CLUSTER_SAMPLE / F.col("size"))
+    drawn = weighted_sample(attach(points, sizes, ["label"], "id"), "id", rate, seed, "silhouette")
+    # Weighting by how many were in fact drawn gives every cluster exactly its true size.
+    drawn = drawn.withColumn(
+        "weight", F.col("size") / F.count("*").over(Window.partitionBy("label"))
+    )
+    separation, cohesion = concurrently(
+        points.sparkSession, lambda: davies_bouldin(points), lambda: silhouette(drawn)
+    )
+    return side_by_side(separation, cohesion.select("silhouette"))

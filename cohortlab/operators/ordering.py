@@ -67,17 +67,3 @@ def top(rows: DataFrame, k: int, *order: Column | str) -> DataFrame:
     return rows.orderBy(*order).limit(k).withColumn(
         "place", F.row_number().over(Window.orderBy(*order))
     )
-
-
-def seeded_draw(id_column: str, seed: int, purpose: str) -> Column:
-    """A uniform 64-bit number that depends only on the row's id, the seed and the purpose."""
-    return F.xxhash64(F.lit(purpose), F.lit(seed), id_column)
-
-
-def seeded_sample(rows: DataFrame, id_column: str, size: int, seed: int, purpose: str) -> DataFrame:
-    """Exactly `size` random rows, or all if fewer; the same ones however the input is divided."""
-    draw = seeded_draw(id_column, seed, purpose)
-    # Thinning first keeps the final merge small however many partitions there are.
-    share = (2 * size + 100) / max(rows.count(), 1)
-    thinned = rows.where(draw < int((share - 0.5) * 2**64)) if share < 1 else rows
-    return thinned.orderBy(draw, id_column).limit(size)

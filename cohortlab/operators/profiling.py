@@ -1,12 +1,13 @@
 """Profiles of a table's columns: gaps, distinct values, percentiles, skew and correlation."""
 
 from collections.abc import Sequence
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from cohortlab.functions.text import named, nan_to_null
+from cohortlab.functions.text import named, nan_to_null, parse_number
 from cohortlab.operators import distribution as stats
 from cohortlab.operators.distribution import Distribution, melt
 
@@ -121,6 +122,16 @@ def skewness(values: Distribution, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def with_numbers_typed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn those of the text `columns` that hold nothing but numbers into doubles."""
+    texts = [name for name, kind in rows.dtypes if name in columns and kind == "string"]
+    if not texts:
+        return rows
+    parses = [F.when(named(name).isNotNull(), parse_number(name).isNotNull()) for name in texts]
+    numeric = compress(texts, rows.agg(*map(F.bool_and, parses)).first())
+    return rows.withColumns({name: parse_number(name) for name in numeric})
+
+
 def numeric_columns(rows: DataFrame, without: Sequence[str] = ()) -> list[str]:
     """The numeric columns in table order."""
     numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]

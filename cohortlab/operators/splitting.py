@@ -15,10 +15,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.operators.ordering import seeded_draw, with_position
+from cohortlab.operators.ordering import with_position
+from cohortlab.operators.sampling import SEED, seeded_draw
 from cohortlab.workspace import measure
 
-SEED = 42
 FOLDS = 5
 HELD_OUT_SHARE = 0.15
 SPLITS = ("train", "val", "test")

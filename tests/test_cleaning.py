@@ -5,13 +5,13 @@ import math
 import pytest
 
 from cohortlab.errors import MissingColumnsError, MissingInputError
-from cohortlab.operators import features
+from cohortlab.operators import features, profiling
 from cohortlab.operators.cleaning import Cleaning
 from cohortlab.roles import Roles
 from cohortlab.sources import schemas
 from cohortlab.sources.geography import read_countries
 from cohortlab.sources.tables import read_people
-from tests.support import assert_same_rows, person, records, rows_of
+from tests.support import assert_same_rows, person, records, rows_of, table
 
 
 def cleaning(spark, *people) -> Cleaning:
@@ -107,6 +107,15 @@ def test_missing_columns_are_named_and_extra_ones_allowed(spark, tmp_path):
         read_people(spark, str(tmp_path / "narrow"))
 
 
+def test_only_texts_that_are_all_numbers_are_typed(spark):
+    raw = table(
+        spark,
+        [(" 1.5", "1", None, "7"), (None, "$2", None, "8")],
+        "a string, b string, c string, d string",
+    )
+    assert profiling.numeric_columns(profiling.with_numbers_typed(raw, ["a", "b", "c"])) == ["a"]
+
+
 def test_a_csv_file_is_read_as_text(spark, tmp_path):
     path = tmp_path / "list of people.csv"
     record = '"Ann ""Bo""\nCe",1200,"Food, Drink",Peru,n/a,F,True,x\n'

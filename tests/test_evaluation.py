@@ -86,6 +86,14 @@ def test_cluster_measures_on_equal_points(spark, labels, expected):
     assert cluster_quality.davies_bouldin(rows).first() == expected
 
 
+def test_the_sampled_silhouette_notices_a_tiny_cluster_inside_a_large_one(spark):
+    random = np.random.default_rng(0)
+    labels = np.repeat([0, 1, 2], [1500, 1500, 2])
+    points = random.normal(size=(len(labels), 2)) + 20 * (labels[:, None] == 1)
+    found = cluster_quality.sampled_quality(points_table(spark, points, labels), sample=500).first()
+    assert found.silhouette == pytest.approx(brute_force.silhouette(points, labels), abs=0.03)
+
+
 def test_only_whole_labelled_points_of_the_commonest_length_are_used(spark):
     points = [
         [1, 2],

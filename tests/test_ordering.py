@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cohortlab.operators import distribution as stats
 from cohortlab.operators.combining import attach
 from cohortlab.operators.distribution import Distribution
-from cohortlab.operators.ordering import running_totals, seeded_sample, top
+from cohortlab.operators.ordering import running_totals, top
+from cohortlab.operators.sampling import weighted_sample
 from cohortlab.workspace import measure
 from tests.support import assert_same_rows, rows_of, setting, table
 
@@ -78,15 +79,17 @@ def test_top_breaks_ties_by_the_further_order(spark):
     assert rows_of(top(rows, 3, F.desc("n"), "name")) == [("d", 3, 1), ("a", 2, 2), ("b", 2, 3)]
 
 
-def test_a_sample_depends_on_the_seed_alone(spark):
-    def drawn(partitions, seed, size=50):
-        return set(
-            rows_of(seeded_sample(spark.range(0, 5000, 1, partitions), "id", size, seed, "x"))
+def test_a_sample_depends_on_the_seed_alone_and_its_weights_stand_for_all_rows(spark):
+    def drawn(partitions, seed):
+        rate = F.when(F.col("id") < 10, 5.0).otherwise(0.25)
+        return dict(
+            rows_of(weighted_sample(spark.range(0, 5000, 1, partitions), "id", rate, seed, "x"))
         )
 
-    assert len(drawn(1, 1)) == 50
-    assert drawn(1, 1) == drawn(7, 1) != drawn(7, 2)
-    assert len(drawn(3, 1, size=9000)) == 5000
+    weights = drawn(1, 1)
+    assert weights == drawn(7, 1) != drawn(7, 2)
+    assert [weights[i] for i in range(10)] == [1] * 10
+    assert sum(weights.values()) == pytest.approx(5000, rel=0.1)
 
 
 def test_order_statistics_equal_those_of_pandas(spark, either_size):

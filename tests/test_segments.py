@@ -58,6 +58,16 @@ def test_rare_points_get_their_segments_beside_one_that_floods_the_table(spark,
     assert segments.fit(rows, ["x"], "id").assign(rows).select("segment").distinct().count() == 4
 
 
+def test_two_far_points_among_very_many_are_found_and_rated(spark):
+    rows = spark.range(100_000).selectExpr(
+        "id", "if(id < 2, 1e9 + id, sin(id)) as x", "cos(id) as y"
+    )
+    segmenter, tried = segments.search(rows, ["x", "y"], "id", counts=[2, 3])
+    assert len(segmenter.centres) == 2
+    assert tried.where("chosen").first().inertia == pytest.approx(100_000, rel=1e-3)
+    assert segmenter.quality(rows, "id").first().silhouette > 0.99
+
+
 def test_the_search_finds_well_separated_groups(spark):
     rows = spark.range(300).selectExpr(
         "id", "id % 3 * 20 + sin(id) as x", "id % 3 % 2 * 20 + cos(id) as y"
