@@ -1,6 +1,6 @@
 """Boosting on one bounded shard of cells, inside a task.
 
-MLlib spends a Spark job on every level of every tree, and a default search grows some 100,000
+MLlib spends a Spark job on every level of every tree, and a default search grows some 70,000
 levels. On a shard that fits in a task, these array operations grow the same trees as MLlib does
 without that overhead; a test holds the two to equal predictions.
 """

@@ -1,35 +1,41 @@
-"""The search for boosting settings by cross-validation.
+"""The search for boosting settings, in two waves.
 
-The rows are reduced to cells per fold, and the cells are hashed into shards of bounded size. Each
-fit on each shard is a task of its own. So all rows count, no task grows with the data, and the
-whole search is a single Spark stage. A fold's score is the mean over the shards, weighted by their
-held-out rows.
+The first wave screens settings from all over the space, each with the fewest trees. The second
+spends the remaining trials on the best of them, at lengths up to the most trees.
 """
 
 import math
-from collections import defaultdict
 from dataclasses import asdict, dataclass, replace
+from statistics import fmean
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.models.cells import Binning
-from cohortlab.models.growing import boost
 from cohortlab.models.settings import Settings
+from cohortlab.models.validation import CrossValidation
 from cohortlab.operators.features import ModelInputs
-from cohortlab.operators.ordering import top
 from cohortlab.operators.sampling import SEED
 from cohortlab.operators.splitting import FOLDS, with_folds
 from cohortlab.sources.tables import small_table
-from cohortlab.workspace import materialise, task_rows
 
 TRIALS = 40
 
-# A long fit passes through every shorter one, so this many trials that differ only in their number
-# of trees cost one fit.
-_LENGTHS_PER_FIT = 4
+_SCREENED_SHARE = 0.4
+_LENGTHS_PER_FINALIST = 8
+
+# The settings that a history shows. MLlib's trees have no penalties, so those are null.
+_SHOWN = {
+    "n_trees": "int",
+    "max_depth": "int",
+    "learning_rate": "double",
+    "row_share": "double",
+    "feature_share": "double",
+    "min_child_weight": "int",
+    "l1_penalty": "double",
+    "l2_penalty": "double",
+}
+_SHOWN_IF_BINARY = {"min_gain": "double", "positive_weight": "double"}
 
 
 @dataclass(frozen=True)
@@ -68,22 +74,18 @@ REGRESSOR_SPACE = {
 }
 
 
-def propose(space: dict[str, Span], trials: int, seed: int = SEED) -> list[Settings]:
-    """Draw a seeded Latin hypercube of settings, and try each at lengths across the whole range."""
-    if trials < 1:
-        raise ValueError("A search needs at least one trial")
-    random = np.random.default_rng(seed % 2**64)
+@dataclass(frozen=True)
+class Trial:
+    """Settings, and how they did on each fold."""
 
-    def evenly(span: Span, count: int) -> list[float]:
-        return [span.at(x) for x in (random.permutation(count) + random.random(count)) / count]
+    settings: Settings
+    fold_scores: list[float | None]
 
-    n_fits = math.ceil(trials / _LENGTHS_PER_FIT)
-    draws = {name: evenly(span, n_fits) for name, span in space.items() if name != "n_trees"}
-    return [
-        Settings(n_trees=length, **{name: values[fit] for name, values in draws.items()})
-        for fit in range(n_fits)
-        for length in sorted(evenly(space["n_trees"], len(range(fit, trials, n_fits))))
-    ]
+    @property
+    def cv_score(self) -> float | None:
+        """The mean of the fold scores that are defined."""
+        known = [score for score in self.fold_scores if score is not None]
+        return fmean(known) if known else None
 
 
 @dataclass(frozen=True)
@@ -107,103 +109,55 @@ def tune(
 
     A classifier is judged by ROC-AUC on stratified folds, a regressor by R2 on plain folds.
     """
+    if trials < 1:
+        raise ValueError("A search needs at least one trial")
     space = space or (CLASSIFIER_SPACE if model.is_binary else REGRESSOR_SPACE)
-    proposals = propose(space, trials, seed)
     train = model.complete(rows).where(F.col("split_name") == "train")
     folded = with_folds(train, id_column, model.target if model.is_binary else None, folds, seed)
-    scores = cross_validate(folded, model, proposals, folds, seed)
-
-    tried = _settings_table(rows.sparkSession, proposals, model.is_binary)
-    by_fold = [F.max(F.when(F.col("fold") == fold, F.col("score"))) for fold in range(folds)]
-    scored = (
-        tried.join(scores, "trial", "left")
-        .groupBy(*tried.columns)
-        .agg(F.array(*by_fold).alias("fold_scores"), F.avg("score").alias("cv_score"))
-    )
-    ranked = top(scored, trials, F.desc_nulls_last("cv_score"), "trial")
-    history = materialise(ranked.withColumn("is_best", F.col("place") == 1).drop("place"))
-    return Search(proposals[history.where("is_best").first().trial], history)
-
-
-def _settings_table(spark: SparkSession, proposals: list[Settings], is_binary: bool) -> DataFrame:
-    """The penalties on leaf values are null: MLlib's trees have none, though other learners do."""
-    shown = {
-        "n_trees": "int",
-        "max_depth": "int",
-        "learning_rate": "double",
-        "row_share": "double",
-        "feature_share": "double",
-        "min_child_weight": "int",
-        "l1_penalty": "double",
-        "l2_penalty": "double",
-    }
-    if is_binary:
-        shown |= {"min_gain": "double", "positive_weight": "double"}
-    return small_table(
-        spark,
-        [(trial, *map(asdict(settings).get, shown)) for trial, settings in enumerate(proposals)],
-        ", ".join(["trial int", *(f"{name} {kind}" for name, kind in shown.items())]),
-    )
-
-
-def cross_validate(
-    folded: DataFrame, model: ModelInputs, proposals: list[Settings], folds: int, seed: int = SEED
-) -> DataFrame:
-    """The `score` of each `trial` on each `fold`, under trees grown on the other folds."""
-    binning = Binning.fit(folded, model.features)
-    cells = binning.cells(folded, model.target, part=F.col("fold"))
-    columns, logistic = binning.columns, model.is_binary
-    judge = _roc_auc if logistic else _r2
-    n_shards = max(math.ceil(cells.n_rows / max(task_rows(folded.sparkSession), 1)), 1)
-    lengths = defaultdict(dict)
-    for trial, settings in enumerate(proposals):
-        lengths[replace(settings, n_trees=0)][trial] = settings.n_trees
-    queue = [
-        (replace(shared, n_trees=max(of_trial.values())), of_trial, fold)
-        for shared, of_trial in lengths.items()
-        for fold in range(folds)
+    validation = CrossValidation(folded, model, folds, seed)
+
+    def run(wave: list[Settings]) -> list[Trial]:
+        return list(map(Trial, wave, validation.scores(wave)))
+
+    done = run(first_wave(space, math.ceil(_SCREENED_SHARE * trials), seed))
+    done += run(second_wave(space, [x.settings for x in _best_first(done)], trials - len(done)))
+    best = _best_first(done)[0]
+    shown = _SHOWN | _SHOWN_IF_BINARY if model.is_binary else _SHOWN
+    return Search(best.settings, _history(rows.sparkSession, done, best, shown))
+
+
+def first_wave(space: dict[str, Span], count: int, seed: int = SEED) -> list[Settings]:
+    """A seeded Latin hypercube: each setting's range is covered evenly, in an order of its own."""
+    random = np.random.default_rng(seed % 2**64)
+    draws = {name: (random.permutation(count) + random.random(count)) / count for name in space}
+    draws["n_trees"] = np.zeros(count)
+    return [
+        Settings(**{name: span.at(draws[name][trial]) for name, span in space.items()})
+        for trial in range(count)
+    ]
+
+
+def second_wave(space: dict[str, Span], best_first: list[Settings], count: int) -> list[Settings]:
+    """Share `count` trials among the best few settings, each at evenly spread greater lengths."""
+    finalists = best_first[: math.ceil(count / _LENGTHS_PER_FINALIST)]
+    shares = [len(range(place, count, len(finalists))) for place in range(len(finalists))]
+    return [
+        replace(settings, n_trees=space["n_trees"].at(step / share))
+        for settings, share in zip(finalists, shares, strict=True)
+        for step in range(1, share + 1)
+    ]
+
+
+def _best_first(trials: list[Trial]) -> list[Trial]:
+    """The earlier trial wins a tie."""
+    return sorted(trials, key=lambda x: math.inf if x.cv_score is None else -x.cv_score)
+
+
+def _history(spark: SparkSession, trials: list[Trial], best: Trial, shown: dict) -> DataFrame:
+    rows = [
+        (number, *map(asdict(x.settings).get, shown), x.fold_scores, x.cv_score, x is best)
+        for number, x in enumerate(trials)
     ]
-    # The longest fits start first, so that none is left running alone at the end.
-    queue.sort(key=lambda fit: -fit[0].n_trees * fit[0].max_depth)
-
-    def run_fit(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
-        settings, length_of_trial, fold = queue[key[0] // n_shards]
-        shard = shard.sort_values([*columns, "part"])
-        is_held_out = shard["part"].to_numpy() == fold
-        held_out = shard[is_held_out]
-        steps = boost(shard, columns, ~is_held_out, settings, logistic, seed)
-        results = [
-            (trial, fold, held_out["n"].sum(), judge(held_out, margin[is_held_out]))
-            for grown, (_, margin) in enumerate(steps, start=1)
-            for trial, length in length_of_trial.items()
-            if length == grown
-        ]
-        return pd.DataFrame(results, columns=["trial", "fold", "n", "score"]).dropna()
-
-    shard_of_cell = F.pmod(F.xxhash64(*columns), F.lit(n_shards)).cast("int")
-    n_tasks = n_shards * len(queue)
-    return (
-        cells.rows.withColumn(
-            "task", F.explode(F.sequence(shard_of_cell, F.lit(n_tasks - 1), F.lit(n_shards)))
-        )
-        .repartitionById(n_tasks, "task")
-        .groupBy("task")
-        .applyInPandas(run_fit, "trial int, fold int, n bigint, score double")
-        .groupBy("trial", "fold")
-        .agg((F.sum(F.col("score") * F.col("n")) / F.sum("n")).alias("score"))
-    )
-
-
-def _roc_auc(cells: pd.DataFrame, margin: np.ndarray) -> float:
-    by_margin = cells[["total", "n"]].groupby(margin).sum()
-    positives, negatives = by_margin["total"], by_margin["n"] - by_margin["total"]
-    pairs = positives.sum() * negatives.sum()
-    return (positives * (negatives.cumsum() - negatives / 2)).sum() / pairs if pairs else math.nan
-
-
-def _r2(cells: pd.DataFrame, margin: np.ndarray) -> float:
-    n, total, squares = cells["n"], cells["total"], cells["squares"]
-    if (total / n).nunique() < 2:
-        return math.nan
-    errors = (squares - 2 * margin * total + n * margin**2).sum()
-    return 1 - max(errors, 0) / (squares.sum() - total.sum() ** 2 / n.sum())
+    settings = ", ".join(f"{name} {kind}" for name, kind in shown.items())
+    outcome = "fold_scores array<double>, cv_score double, is_best boolean"
+    return small_table(spark, rows, f"trial int, {settings}, {outcome}")

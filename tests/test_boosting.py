@@ -13,6 +13,7 @@ from cohortlab.models.search import Span
 from cohortlab.models.settings import Settings
 from cohortlab.models.shapley import Explainer
 from cohortlab.models.trees import TreeEnsemble
+from cohortlab.models.validation import CrossValidation
 from cohortlab.operators.features import ModelInputs
 from cohortlab.plans import modelling
 from cohortlab.workspace import TASK_ROWS
@@ -124,11 +125,12 @@ def test_the_regressor_on_held_out_people(spark, medium_data):
 
 
 @pytest.mark.parametrize("space", [search.CLASSIFIER_SPACE, search.REGRESSOR_SPACE])
-@pytest.mark.parametrize("trials", [1, 7, 40])
-def test_proposals_are_distinct_repeatable_and_in_range(space, trials):
-    proposals = search.propose(space, trials)
-    assert len(set(proposals)) == trials
-    assert proposals == search.propose(space, trials) != search.propose(space, trials, seed=1)
+@pytest.mark.parametrize(("screened", "more"), [(1, 0), (1, 1), (7, 10), (16, 24)])
+def test_proposals_are_distinct_repeatable_and_in_range(space, screened, more):
+    first = search.first_wave(space, screened)
+    assert first == search.first_wave(space, screened) != search.first_wave(space, screened, seed=1)
+    proposals = first + search.second_wave(space, first, more)
+    assert len(set(proposals)) == screened + more
     for settings in map(asdict, proposals):
         assert all(span.low <= settings[name] <= span.high for name, span in space.items())
 
@@ -136,15 +138,14 @@ def test_proposals_are_distinct_repeatable_and_in_range(space, trials):
 @BOTH
 def test_a_fold_is_scored_by_a_model_of_the_other_folds(spark, frame, model):
     proposals = [replace(SHORT, n_trees=2), SHORT]
-    scores = search.cross_validate(spark.createDataFrame(frame), model, proposals, folds=3)
-    found = {(trial, fold): score for trial, fold, score in scores.collect()}
+    found = CrossValidation(spark.createDataFrame(frame), model, folds=3).scores(proposals)
     others = spark.createDataFrame(frame[frame["fold"] != 1].assign(split_name="train"))
     fitted, held_out = boosting.fit(others, model, SHORT), frame[frame["fold"] == 1]
     judge = brute_force.roc_auc if model.is_binary else brute_force.r2
-    assert len(found) == 6
+    assert np.shape(found) == (2, 3)
     for trial, settings in enumerate(proposals):
         predicted = margins(replace(fitted, trees=fitted.trees[: settings.n_trees]), held_out)
-        assert found[trial, 1] == pytest.approx(judge(held_out[model.target], predicted), abs=1e-5)
+        assert found[trial][1] == pytest.approx(judge(held_out[model.target], predicted), abs=1e-5)
 
 
 def test_a_search_over_several_shards_marks_its_best_trial(spark, frame):
