@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortlab.operators import evaluation
 from cohortlab.operators import requests as request_schema
 from cohortlab.sources import schemas
-from cohortlab.streaming.plumbing import BYTES_PER_BATCH, keep_table, read_stream, without_copies
+from cohortlab.streaming.plumbing import BYTES_PER_BATCH, read_stream, upsert_into, without_copies
 
 _HOUR, _DAY = 3600, 86400
 
@@ -31,7 +31,7 @@ def request_counts(
             F.count_if(~F.col("is_valid") & ~unreadable).alias("n_bad_fields"),
         )
     )
-    return keep_table(counts, output, "request_counts", key=["hour_start", "endpoint"])
+    return upsert_into(counts, output, "request_counts", key=["hour_start", "endpoint"])
 
 
 def daily_metrics(
@@ -55,4 +55,6 @@ def daily_metrics(
             rmse.alias("rmse"),
         )
     )
-    return keep_table(metrics, output, "daily_metrics", key=["candidate", "split_name", "log_date"])
+    return upsert_into(
+        metrics, output, "daily_metrics", key=["candidate", "split_name", "log_date"]
+    )

@@ -11,7 +11,13 @@ from cohortlab.roles import PEOPLE
 from cohortlab.sources import files, schemas
 from cohortlab.sources.geography import read_countries
 from cohortlab.sources.tables import read_path, write_table
-from cohortlab.streaming.plumbing import BYTES_PER_BATCH, keep_table, read_stream, without_copies
+from cohortlab.streaming.plumbing import (
+    BYTES_PER_BATCH,
+    append_to,
+    read_stream,
+    upsert_into,
+    without_copies,
+)
 from cohortlab.workspace import measure
 
 
@@ -45,7 +51,7 @@ def clean(
 ) -> DataFrame:
     """Add the cleaned records that are not yet there to `clean_people`, and return that table."""
     records = _new_records(spark, people, output, bytes_per_batch, keep=["*"])
-    return keep_table(records, output, "clean_people")
+    return append_to(records, output, "clean_people")
 
 
 def country_totals(
@@ -69,4 +75,4 @@ def country_totals(
     )
     placed = features.with_continent(totals, read_countries(spark, countries))
     rows = placed.select(PEOPLE.country, "continent", "iso3", *totals.columns[1:])
-    return keep_table(rows, output, "country_totals", key=[PEOPLE.country])
+    return upsert_into(rows, output, "country_totals", key=[PEOPLE.country])

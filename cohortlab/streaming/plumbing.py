@@ -1,8 +1,10 @@
 """What the streaming jobs share: a file source, removal of copies, and restart-safe sinks.
 
-A job takes in whatever has arrived and stops; run again with the same output folder, it continues
-from its checkpoint. There is no watermark, because a copy or a late row must be handled rightly
-however late it comes. The state, one key per record, therefore lives in RocksDB, off the heap.
+A job takes in whatever has arrived and stops, unless `spark.cohortlab.triggerInterval` keeps it
+running. Started again with the same output folder, it continues from its checkpoint.
+
+There is no watermark, because a copy or a late row must be handled rightly however late it comes.
+The state, one key per record, therefore lives in RocksDB, off the heap.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -18,6 +20,7 @@ from cohortlab.sources.schemas import Table
 from cohortlab.sources.tables import declared_schema, write_table
 
 BYTES_PER_BATCH = 64 * 1024**3
+TRIGGER_INTERVAL = "spark.cohortlab.triggerInterval"
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_SETTINGS = {
@@ -81,10 +84,12 @@ class BatchTable:
 def drain(
     stream: DataFrame, checkpoint: str, mode: str, write: Callable[[DataFrame, int], None]
 ) -> None:
-    """Hand every micro-batch that is available now to `write`, which must be idempotent."""
+    """Hand every micro-batch to `write`, which must be idempotent."""
     conf = stream.sparkSession.conf
     ours = [name for name in _STATE_SETTINGS if conf.get(name, None) is None]
-    writer = stream.writeStream.outputMode(mode).foreachBatch(write).trigger(availableNow=True)
+    interval = conf.get(TRIGGER_INTERVAL, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode(mode).foreachBatch(write).trigger(**trigger)
     try:
         for name in ours:
             conf.set(name, _STATE_SETTINGS[name])
@@ -95,8 +100,18 @@ def drain(
     query.awaitTermination()
 
 
-def keep_table(stream: DataFrame, output: str, name: str, key: Sequence[str] = ()) -> DataFrame:
-    """Drain the stream into the table `name` and return it: appended to, or upserted by `key`."""
-    table = BatchTable(f"{output}/{name}", stream.schema, key)
-    drain(stream, f"{output}/checkpoints/{name}", "update" if key else "append", table.write)
+def append_to(stream: DataFrame, output: str, name: str) -> DataFrame:
+    """Drain the stream into the table `name`, and return that table."""
+    table = BatchTable(f"{output}/{name}", stream.schema)
+    drain(stream, f"{output}/checkpoints/{name}", "append", table.write)
     return table.read(stream.sparkSession)
+
+
+def upsert_into(aggregate: DataFrame, output: str, name: str, key: Sequence[str]) -> DataFrame:
+    """Log the rows that each micro-batch changes in `<name>_changes`.
+
+    When the stream ends, the table `name` is written with each key's current row, and returned.
+    """
+    changes = BatchTable(f"{output}/{name}_changes", aggregate.schema, key)
+    drain(aggregate, f"{output}/checkpoints/{name}", "update", changes.write)
+    return write_table(changes.read(aggregate.sparkSession), output, name)

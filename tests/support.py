@@ -86,6 +86,12 @@ def folder_like(source: str, target: Path, **tables: list[dict]) -> str:
     return str(target)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The text that `explain("formatted")` prints."""
+    utils = rows.sparkSession._jvm.PythonSQLUtils
+    return utils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """A table's rows as plain tuples."""
     arrow = table.toArrow() if isinstance(table, DataFrame) else table

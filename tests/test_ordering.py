@@ -11,7 +11,7 @@ from cohortlab.operators.distribution import Distribution
 from cohortlab.operators.ordering import running_totals, top
 from cohortlab.operators.sampling import weighted_sample
 from cohortlab.workspace import measure
-from tests.support import assert_same_rows, rows_of, setting, table
+from tests.support import assert_same_rows, physical_plan, rows_of, setting, table
 
 
 @pytest.fixture
@@ -70,7 +70,7 @@ def test_a_large_lookup_is_salted_and_not_broadcast(spark, at_scale, every_task_
     joined = attach(
         rows, measure(spark.range(5).selectExpr("id as key", "id as code")), ["key"], "id"
     )
-    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in physical_plan(joined)
     assert largest_share(joined.where("code = 0")) < 0.3
 
 

@@ -6,12 +6,13 @@ The people, requests and predictions added here are made up, and many are spoilt
 import importlib
 import math
 import pkgutil
+from collections.abc import Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from cohortlab import plans
-from tests.support import assert_matches_sql, folder_like, person, stored_rows
+from tests.support import assert_matches_sql, folder_like, person, physical_plan, stored_rows
 
 
 def stated_queries() -> dict[str, tuple]:
@@ -27,6 +28,16 @@ def stated_queries() -> dict[str, tuple]:
 
 
 STATED = stated_queries()
+OF_EVERY_KIND = (
+    "clean_audit",
+    "describe_extended",
+    "inequality_by_country",
+    "log_worth_histogram_by_origin",
+    "label_encode",
+    "split_class_balance",
+    "actual_vs_predicted",
+    "stream_score_requests",
+)
 
 
 def with_odd_rows(data_dir: str) -> dict[str, list[dict]]:
@@ -58,18 +69,26 @@ def with_odd_rows(data_dir: str) -> dict[str, list[dict]]:
     }
 
 
-@pytest.fixture(scope="module")
-def comparisons(spark, small_data, tmp_path_factory) -> dict[str, Future]:
+def compare_all(spark, folder: str, names: Iterable[str]) -> dict[str, Future]:
     """The comparisons run side by side, since each is mostly waiting for short stages."""
-    folder = folder_like(small_data, tmp_path_factory.mktemp("data"), **with_odd_rows(small_data))
 
     def compare(query, sql) -> str:
         result = query(spark, folder)
         assert_matches_sql(result, sql, folder)
-        return result._jdf.queryExecution().executedPlan().toString()
+        return physical_plan(result)
 
     with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(compare, *STATED[name]) for name in STATED}
+        return {name: pool.submit(compare, *STATED[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def odd_data(small_data, tmp_path_factory) -> str:
+    return folder_like(small_data, tmp_path_factory.mktemp("data"), **with_odd_rows(small_data))
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, odd_data) -> dict[str, Future]:
+    return compare_all(spark, odd_data, STATED)
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -77,3 +96,14 @@ def test_the_query_returns_what_its_sql_states(comparisons, name):
     plan = comparisons[name].result()
     for unscalable in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython", "percentile("):
         assert unscalable not in plan
+
+
+def test_the_code_for_large_data_gives_the_same_results(spark, odd_data, at_scale):
+    for comparison in compare_all(spark, odd_data, OF_EVERY_KIND).values():
+        comparison.result()
+
+
+def test_empty_tables(spark, small_data, tmp_path):
+    folder = folder_like(small_data, tmp_path, people=[], score_requests=[], holdout_predictions=[])
+    for comparison in compare_all(spark, folder, OF_EVERY_KIND).values():
+        comparison.result()

@@ -1,6 +1,8 @@
 """Streams reach the batch result whatever the order of arrival, and across a crash."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 
@@ -12,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from cohortlab.plans import streams_sql
 from cohortlab.sources import schemas
 from cohortlab.streaming import monitoring, people, scoring
-from cohortlab.streaming.plumbing import BatchTable
+from cohortlab.streaming.plumbing import TRIGGER_INTERVAL, BatchTable
 from tests.support import assert_matches_sql, setting, stored_rows
 
 JOBS = {
@@ -83,3 +85,25 @@ def test_state_is_kept_off_the_heap_without_changing_the_session(spark, small_da
     assert job().count() == job().count()
     assert "RocksDB" in Path(tmp_path, "checkpoints/request_counts/offsets/0").read_text()
     assert spark.conf.get(provider) == before
+
+
+def test_with_an_interval_a_stream_keeps_running(spark, small_data, tmp_path):
+    table, sql = JOBS["metrics"]
+    inbox, logged = tmp_path / "inbox", pq.read_table(table.path(small_data))
+    inbox.mkdir()
+    pq.write_table(logged[:100], inbox / "a.parquet")
+    pq.write_table(logged[50:], tmp_path / "b.parquet")
+    job = job_of(spark, "metrics", small_data, str(inbox), str(tmp_path / "output"))
+    with setting(spark, TRIGGER_INTERVAL, "100 milliseconds"), ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            (inbox / "b.parquet").hardlink_to(tmp_path / "b.parquet")
+            while not (tmp_path / "output/checkpoints/daily_metrics/commits/1").exists():
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        assert_matches_sql(running.result(), sql, small_data)
