@@ -2,8 +2,10 @@
 
 MLlib fits one start at a time, so choosing among nine values of k with ten starts each would read
 the points some two thousand times. Here every pass over the points advances all starts: tasks sum
-the points nearest to each centre, and only those sums are shuffled. The starts are first settled on
-a small seeded sample (Bradley and Fayyad, 1998), which leaves fewer passes over all points.
+the points nearest to each centre, and only those sums are shuffled.
+
+The starts settle on samples first (Bradley and Fayyad, 1998): on a small one, and for a very large
+table then on a distributed one of millions, after which a pass or two over all points suffices.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.models.trees import as_columns
 from cohortlab.operators.sampling import SEED, sample_with_outliers
-from cohortlab.workspace import spread
+from cohortlab.workspace import materialise, spread
 
 STARTS = 10
 MAX_PASSES = 300
@@ -24,6 +26,10 @@ MAX_PASSES = 300
 # A start has settled when moving its centres would lower its inertia by less than this share.
 _TOLERANCE = 1e-5
 _SEEDING_SAMPLE = 4000
+_SETTLING_SAMPLE = 2_000_000
+
+# For each k, the centres of each start.
+_Starts = dict[int, list[np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -34,6 +40,19 @@ class Clustering:
     inertia: float
 
 
+class _Step:
+    """One step of Lloyd's algorithm, from the tally of the points nearest to each centre."""
+
+    def __init__(self, centres: np.ndarray, tally: np.ndarray):
+        sums, members = tally[:, :-2], tally[:, -2:-1]
+        self.centres = centres
+        self.moved = np.where(members > 0, sums / np.maximum(members, 1), centres)
+        self.inertia = max(float((_distance_terms(centres) * tally).sum()), 0.0)
+        self.n_empty = int((members == 0).sum())
+        saving = (members * (self.moved - centres) ** 2).sum()
+        self.settled = saving <= _TOLERANCE * self.inertia + 1e-12
+
+
 def seeding_points(
     points: DataFrame, id_column: str, at_least: int, seed: int = SEED
 ) -> np.ndarray:
@@ -68,32 +87,62 @@ def fit(
 
     `points` is a materialised table of the id and the standardised coordinates.
     """
-    running = {
+    if not counts:
+        return {}
+    begun = {
         k: [_start(sample, k, np.random.default_rng([seed % 2**64, k, n])) for n in range(starts)]
         for k in counts
     }
+    everyone = points.withColumn("weight", F.lit(1.0))
+    if points.count() <= _SETTLING_SAMPLE:
+        reached = _settle_in_memory(everyone, id_column, begun)
+    else:
+        drawn = sample_with_outliers(points, id_column, _SETTLING_SAMPLE, seed, "settling")
+        gathered = materialise(drawn.repartition(id_column))
+        nearly = _settle_in_memory(gathered, id_column, begun)
+        warm = {k: [step.moved for step in steps] for k, steps in nearly.items()}
+        reached = _settle(everyone.drop(id_column), warm)
+    leaders = {k: _leader(steps) for k, steps in reached.items()}
+    return {k: Clustering(sorted(x.centres.tolist()), x.inertia) for k, x in leaders.items()}
+
+
+def _leader(steps: list[_Step]) -> _Step:
+    return min(steps, key=lambda step: (step.n_empty, step.inertia))
+
+
+def _settle_in_memory(points: DataFrame, id_column: str, starts: _Starts) -> dict[int, list[_Step]]:
     coordinates = spread(points, id_column).drop(id_column).persist()
-    best = {}
     try:
-        for _ in range(MAX_PASSES):
-            if not running:
-                break
-            tallies = iter(_tally_everywhere(coordinates, [x for k in running for x in running[k]]))
-            for k, candidates in list(running.items()):
-                steps = [_Step(centres, next(tallies)) for centres in candidates]
-                leader = min(steps, key=lambda step: (step.n_empty, step.inertia))
-                best[k] = Clustering(sorted(leader.centres.tolist()), leader.inertia)
-                running[k] = [step.moved for step in steps if not step.settled]
-                if leader.settled:
-                    del running[k]
+        return _settle(coordinates, starts)
     finally:
         coordinates.unpersist()
-    return best
+
+
+def _settle(coordinates: DataFrame, starts: _Starts) -> dict[int, list[_Step]]:
+    """Pass over weighted points until each k's best start has settled. Returns every last step."""
+    reached = {k: [] for k in starts}
+    for _ in range(MAX_PASSES):
+        tallies = iter(_tally_everywhere(coordinates, [x for k in starts for x in starts[k]]))
+        for k, moving in starts.items():
+            at_rest = [step for step in reached[k] if step.settled]
+            reached[k] = at_rest + [_Step(centres, next(tallies)) for centres in moving]
+        starts = {
+            k: [step.moved for step in reached[k] if not step.settled]
+            for k in starts
+            if not _leader(reached[k]).settled
+        }
+        if not starts:
+            break
+    return reached
 
 
 def _lifted(columns: np.ndarray) -> np.ndarray:
-    """Append 1 and the squared length to each point: squared distances are then linear in it."""
-    return np.vstack([columns, np.ones(columns.shape[1]), (columns * columns).sum(axis=0)])
+    """Append 1 and the squared length to each point, and weigh it by the last row of `columns`.
+
+    Weighted squared distances are linear in such points.
+    """
+    axes, weights = columns[:-1], columns[-1]
+    return np.vstack([axes, np.ones(len(weights)), (axes * axes).sum(axis=0)]) * weights
 
 
 def _distance_terms(centres: np.ndarray) -> np.ndarray:
@@ -111,21 +160,8 @@ def _tally(lifted: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return is_member.astype(float) @ lifted.T
 
 
-class _Step:
-    """One step of Lloyd's algorithm, from the tally of the points nearest to each centre."""
-
-    def __init__(self, centres: np.ndarray, tally: np.ndarray):
-        sums, members = tally[:, :-2], tally[:, -2:-1]
-        self.centres = centres
-        self.moved = np.where(members > 0, sums / np.maximum(members, 1), centres)
-        self.inertia = max(float((_distance_terms(centres) * tally).sum()), 0.0)
-        self.n_empty = int((members == 0).sum())
-        saving = (members * (self.moved - centres) ** 2).sum()
-        self.settled = saving <= _TOLERANCE * self.inertia + 1e-12
-
-
 def _tally_everywhere(coordinates: DataFrame, candidates: list[np.ndarray]) -> list[np.ndarray]:
-    sums = [*coordinates.columns, "members", "squared_lengths"]
+    sums = [*coordinates.columns, "squared_lengths"]
 
     def tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((sum(map(len, candidates)), len(sums)))
@@ -141,8 +177,7 @@ def _tally_everywhere(coordinates: DataFrame, candidates: list[np.ndarray]) -> l
 
 def _start(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ seeding (Arthur and Vassilvitskii, 2007), settled on the sample."""
-    points, weights = sample[:-1].T, sample[-1]
-    lifted = _lifted(points.T) * weights
+    points, weights, lifted = sample[:-1].T, sample[-1], _lifted(sample)
     centres = random.choice(points, size=1, p=weights / weights.sum())
     (nearest,) = _distance_terms(centres) @ lifted
     while len(centres) < k:

@@ -45,18 +45,15 @@ def scenario_grid(
 def age_sensitivity(coded: DataFrame, release: Release, ages: Sequence[int] = AGES) -> DataFrame:
     """Per age: the mean replies if every request gave that age, and how many verdicts would change.
 
-    Equal requests are scored once. The regressor does not see the worth, so the rows are merged
-    once more before it runs.
+    Requests that differ only in their age are swept once. The regressor does not see the worth, so
+    the rows are merged again before it runs.
     """
-    distinct = materialise(coded.groupBy("final_worth", "age", *CODES).agg(F.count("*").alias("n")))
-    as_sent = release.with_origin(with_measures(spread(distinct, "final_worth")))
-    aged = as_sent.select(
-        "final_worth",
-        *CODES,
-        "n",
-        F.col("prediction").alias("as_sent"),
-        F.explode(F.lit(list(ages))).alias("age"),
+    distinct = materialise(
+        release.with_origin(coded)
+        .groupBy("final_worth", *CODES, F.col("prediction").alias("as_sent"))
+        .agg(F.count("*").alias("n"))
     )
+    aged = spread(distinct, "final_worth").withColumn("age", F.explode(F.lit(list(ages))))
     classified = (
         release.with_origin(with_measures(aged))
         .groupBy(*sorted({"age", *release.regressor.features}))

@@ -1,5 +1,6 @@
 """Order-dependent work that never sorts a large group in one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from cohortlab.operators.combining import attach
 from cohortlab.workspace import Sized, materialise, measure, shuffle_partitions
 
+_RANGES_PER_LOAD = 8
+
 
 def running_totals(
     table: Sized, by: Sequence[str], order: Sequence[str], amounts: Sequence[str]
@@ -20,7 +23,8 @@ def running_totals(
     """
     if table.small:
         return _accumulate(table.rows.coalesce(1), by, order, amounts)
-    n_ranges = shuffle_partitions(table.rows.sparkSession)
+    wanted = math.ceil(_RANGES_PER_LOAD * table.load)
+    n_ranges = min(wanted, shuffle_partitions(table.rows.sparkSession))
     # Range bounds come from a sample; materialising makes both passes see the same ranges.
     ranged = materialise(
         table.rows.repartitionByRange(n_ranges, *by, *order).withColumn(

@@ -51,7 +51,8 @@ def save_encoder(encoder: Encoder, folder: str) -> None:
 
 
 def save_run(spark: SparkSession, release: Release, metrics: dict, folder: str) -> None:
-    """Write a training run's folder. The metrics come last, so a new folder is never half ready."""
+    """Write a training run's folder. Until the metrics complete it, it cannot be loaded."""
+    files.set_aside(spark, f"{folder}/{schemas.METRICS_FILE}")
     save_trees(spark, release.classifier, f"{folder}/{schemas.CLASSIFIER_FILE}")
     save_trees(spark, release.regressor, f"{folder}/{schemas.REGRESSOR_FILE}")
     save_segmenter(spark, release.segmenter, folder)

@@ -59,10 +59,15 @@ class Sized:
     n_rows: int
     n_bytes: int
 
+    @property
+    def load(self) -> float:
+        """The table's size as a multiple of what one task may hold."""
+        return max(self.n_rows / task_rows(self.rows.sparkSession), self.n_bytes / TASK_BYTES)
+
     @property
     def small(self) -> bool:
         """Whether the table may be broadcast or sorted by a single task."""
-        return self.n_rows <= task_rows(self.rows.sparkSession) and self.n_bytes <= TASK_BYTES
+        return self.load <= 1
 
     def bounding(self, summary: DataFrame) -> "Sized":
         """Carry the bound over to a filter or an aggregate of this table."""

@@ -23,8 +23,9 @@ def scaled(small_data) -> pd.DataFrame:
 
 @pytest.fixture
 def few_seeding_points(monkeypatch):
-    """Leave most of the work to the passes over all points, as on a large table."""
+    """Make both samples far smaller than the table, as they are beside a large one."""
     monkeypatch.setattr(kmeans, "_SEEDING_SAMPLE", 300)
+    monkeypatch.setattr(kmeans, "_SETTLING_SAMPLE", 900)
 
 
 def test_missing_values_are_refused_with_their_count(spark):
