@@ -1,6 +1,7 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from cohortlab.errors import MissingColumnsError, MissingInputError, MissingValuesError
 from cohortlab.jobs import audit, dashboard, explore, ingest, score, study, train
 from cohortlab.operators.runs import metrics_table
+from cohortlab.plans import catalogue
 from cohortlab.session import build_session
 from cohortlab.streaming import monitoring, people, scoring
 
@@ -23,6 +25,7 @@ _PATHS = {
     "requests": "a Parquet table of scoring requests",
     "predictions": "a Parquet table of logged predictions",
     "runs": "the folder that holds the output folders of training runs",
+    "data": "a folder of <table>.parquet",
     "output": "the folder to write to",
     "countries": "a Parquet table of country, continent and iso3 (default: the built-in list)",
 }
@@ -39,7 +42,12 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
 
     def command(name: str, job: Callable[..., DataFrame], paths: str, purpose: str):
-        sub = commands.add_parser(name, help=purpose, description=job.__doc__)
+        sub = commands.add_parser(
+            name,
+            help=purpose,
+            description=inspect.getdoc(job),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         sub.set_defaults(job=job)
         for path in [*paths.split(), "output"]:
             sub.add_argument(
@@ -61,7 +69,10 @@ def build_parser() -> argparse.ArgumentParser:
     command("stream-score", scoring.serve, "release requests countries", "answer new requests")
     command("stream-traffic", monitoring.request_counts, "requests", "update the request counts")
     command("stream-metrics", monitoring.daily_metrics, "predictions", "update the daily metrics")
+    querying = command("query", catalogue.run, "data", "run one ready-made query")
 
+    querying.add_argument("name", choices=catalogue.QUERIES, metavar="NAME", help="see below")
+    querying.epilog = catalogue.listing()
     _add_model_options(training)
     _add_model_options(studying)
     answering.add_argument(

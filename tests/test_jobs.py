@@ -10,7 +10,15 @@ import pytest
 from cohortlab import cli
 from cohortlab.jobs import audit, dashboard, explore, score, study, train
 from cohortlab.operators import features
-from cohortlab.plans import exploration, exploration_sql, inputs, statistics, statistics_sql
+from cohortlab.plans import (
+    exploration,
+    exploration_sql,
+    inputs,
+    scoring,
+    scoring_sql,
+    statistics,
+    statistics_sql,
+)
 from cohortlab.plans.preparation_sql import PEOPLE_FEATURES
 from cohortlab.sources import releases, schemas
 from tests import brute_force
@@ -106,6 +114,24 @@ def test_a_missing_input_is_named(spark, tmp_path, capsys, job):
     assert "nobody" in capsys.readouterr().err
 
 
+def test_a_query_is_run_by_name(spark, small_data, tmp_path):
+    assert command("query", "gini_coefficient", data=small_data, output=tmp_path) == 0
+    written = spark.read.parquet(str(tmp_path / "gini_coefficient"))
+    assert_matches_sql(written, statistics_sql.GINI_COEFFICIENT, small_data)
+
+
+def test_the_routine_run_hands_over_to_scoring(spark, small_data):
+    replies = scoring.train_reload_score(spark, small_data).toPandas().set_index("request_id")
+    asked = sql_frame(scoring_sql.REQUEST_FEATURES, small_data).set_index("request_id")
+    assert sorted(replies.index) == sorted(asked.index) and replies.notna().all(axis=None)
+    assert (replies["prediction"] == (replies["probability"] > 0.5)).all()
+    assert np.allclose(
+        1000 * replies["worth_billion_usd"], np.expm1(replies["log_worth_predicted"])
+    )
+    alike = replies.groupby([asked[name] for name in ("final_worth", "age", *features.CODES)])
+    assert alike.size().max() > 1 and alike.nunique().max(axis=None) == 1
+
+
 def test_the_study_agrees_with_its_tables(spark, small_data, tmp_path):
     result = study.run(
         spark, **paths(small_data, tmp_path), options=train.Options(trials=1, folds=2)

@@ -3,27 +3,25 @@
 The people, requests and predictions added here are made up, and many are spoilt on purpose.
 """
 
-import importlib
 import math
-import pkgutil
 from collections.abc import Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
-from cohortlab import plans
+from cohortlab.plans import catalogue
 from tests.support import assert_matches_sql, folder_like, person, physical_plan, stored_rows
 
 
 def stated_queries() -> dict[str, tuple]:
     found = {}
-    for module in pkgutil.iter_modules(plans.__path__, "cohortlab.plans."):
-        if module.name.endswith("_sql") and not module.name.endswith("inputs_sql"):
-            queries = vars(importlib.import_module(module.name.removesuffix("_sql")))
-            for name, sql in vars(importlib.import_module(module.name)).items():
-                query = queries.get(name.lower())
-                if name[0].isupper() and getattr(query, "__module__", None) == queries["__name__"]:
-                    found[name.lower()] = query, sql
+    for name, query in catalogue.QUERIES.items():
+        statements = f"{query.__module__}_sql"
+        sql = find_spec(statements) and getattr(import_module(statements), name.upper(), None)
+        if sql:
+            found[name] = query, sql
     return found
 
 
