@@ -77,12 +77,12 @@ class AgeMedians:
             F.when(~is_known, F.col("n_rows")).alias("gaps"),
         )
         grouped = Distribution(census.bounding(counts.dropna(subset="category")), ("category",))
-        medians = grouped.summarise(median_age=stats.median(), gaps=F.sum("gaps")).dropna(
-            subset="median_age"
-        )
-        pooled = counts.select("value", "n").union(medians.select("median_age", "gaps")).dropna()
-        overall = Distribution(census.bounding(pooled), ()).summarise(age=stats.median()).first()
-        return cls(census.bounding(medians.drop("gaps")), overall.age)
+        summary = grouped.summarise(median_age=stats.median(), gaps=F.sum("gaps"))
+        medians = census.lookup(summary.dropna(subset="median_age"))
+        filled = medians.rows.select("median_age", "gaps")
+        pooled = census.bounding(counts.select("value", "n").union(filled).dropna())
+        overall = Distribution(pooled, ()).summarise(age=stats.median()).first()
+        return cls(medians.bounding(medians.rows.drop("gaps")), overall.age)
 
     def fill(self, rows: DataFrame, age: str, category: str, spread_by: str) -> DataFrame:
         """Fill the null ages; `filled_from` says 'category' or 'overall' where one was filled."""

@@ -66,7 +66,7 @@ class Distribution:
     def beside(self, summary: DataFrame) -> DataFrame:
         """The counts, each with its group's row of `summary`."""
         if self.by:
-            per_group = self.counts.bounding(summary)
+            per_group = self.counts.lookup(summary)
             return attach(self.counts.rows, per_group, self.by, "value", "inner")
         figures = summary.select(F.struct("*")).scalar()
         return self.counts.rows.withColumns({name: figures[name] for name in summary.columns})

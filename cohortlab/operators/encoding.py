@@ -42,13 +42,14 @@ class Encoder:
         """Add `<field>_enc` for each field; a value that was not seen in the fit gets -1."""
         for field in self.fields:
             name = f"{field}_enc"
-            known = self.codes.rows.where(F.col("field_name") == field).select(
-                "field_value", F.col("code").cast("double").alias(name)
+            of_field = self.codes.rows.where(F.col("field_name") == field)
+            known = self.codes.lookup(
+                of_field.select("field_value", F.col("code").cast("double").alias(name))
             )
             keyed = rows.withColumn("field_value", F.coalesce(field, F.lit(NULL_AS)))
-            coded = attach(keyed, self.codes.bounding(known), ["field_value"], spread_by)
+            coded = attach(keyed, known, ["field_value"], spread_by)
             rows = coded.drop("field_value").fillna({name: UNKNOWN_CODE})
-            if not (self.codes.small or rows.isStreaming):
+            if not (known.small or rows.isStreaming):
                 # A salted join reads its input twice; a chain of them would do so exponentially.
                 rows = materialise(rows)
         return rows

@@ -73,6 +73,10 @@ class Sized:
         """Carry the bound over to a filter or an aggregate of this table."""
         return replace(self, rows=summary)
 
+    def lookup(self, summary: DataFrame) -> "Sized":
+        """Like `bounding`, but a large table's summary is measured, since it may well be small."""
+        return self.bounding(summary) if self.small else measure(summary)
+
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, keep them on shared storage and cut their lineage."""

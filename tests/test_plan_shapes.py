@@ -7,8 +7,8 @@ from cohortlab.models.release import request_features
 from cohortlab.operators import requests
 from cohortlab.plans import assessment, history, inputs, loading, preparation
 from cohortlab.sources import releases, schemas
-from cohortlab.workspace import materialise
-from tests.support import physical_plan
+from cohortlab.workspace import TASK_ROWS, materialise
+from tests.support import physical_plan, setting
 
 
 def columns_read(rows) -> set[str]:
@@ -50,3 +50,8 @@ def test_splitting_encoding_and_scoring_shuffle_no_rows(spark, small_data):
     countries = inputs.countries(spark, small_data)
     coded = request_features(requests.accepted(validated), countries, release.encoder)
     assert not shuffles(release.with_replies(coded))
+
+
+def test_few_medians_are_broadcast_even_if_the_census_is_large(spark, small_data):
+    with setting(spark, TASK_ROWS, "200"):
+        assert len(shuffles(inputs.clean(spark, small_data, "age"))) == 1
