@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.workspace import Sized, shuffle_partitions
 
 
 def attach(
-    rows: DataFrame, lookup: Sized, on: Sequence[str], spread_by: str, how: str = "left"
+    rows: DataFrame, lookup: Sized, on: Sequence[str], spread_by: Column | str, how: str = "left"
 ) -> DataFrame:
     """Give each row the columns of its key's row in `lookup`. Null keys match each other.
 

@@ -7,9 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.operators.combining import attach
-from cohortlab.workspace import Sized, materialise, measure, shuffle_partitions
-
-_RANGES_PER_LOAD = 8
+from cohortlab.workspace import Sized, materialise, measure
 
 
 def running_totals(
@@ -23,8 +21,15 @@ def running_totals(
     """
     if table.small:
         return _accumulate(table.rows.coalesce(1), by, order, amounts)
-    wanted = math.ceil(_RANGES_PER_LOAD * table.load)
-    n_ranges = min(wanted, shuffle_partitions(table.rows.sparkSession))
+    return ranged_totals(table, by, order, amounts)
+
+
+def ranged_totals(
+    table: Sized, by: Sequence[str], order: Sequence[str], amounts: Sequence[str]
+) -> DataFrame:
+    """`running_totals` in at least one range per core, and in more as the table grows."""
+    cores = table.rows.sparkSession.sparkContext.defaultParallelism
+    n_ranges = max(cores, math.ceil(table.load))
     # Range bounds come from a sample; materialising makes both passes see the same ranges.
     ranged = materialise(
         table.rows.repartitionByRange(n_ranges, *by, *order).withColumn(
@@ -36,7 +41,7 @@ def running_totals(
     per_range = ranged.groupBy(*piece).agg(*[F.sum(name).alias(sums[name]) for name in amounts])
     offsets = measure(_accumulate(per_range, by, ["_range"], list(sums.values())))
     local = _accumulate(ranged.repartitionById(n_ranges, "_range"), piece, order, amounts)
-    return attach(local, offsets, piece, spread_by=order[0]).select(
+    return attach(local, offsets, piece, spread_by=F.struct(*order)).select(
         *table.rows.columns,
         *[
             (F.col(f"{name}_before") + F.col(f"{sums[name]}_before")).alias(f"{name}_before")

@@ -6,13 +6,15 @@ any executor. Its size is measured while it is written, at no extra pass.
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from cohortlab.functions.text import quoted
 
@@ -51,6 +53,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 @dataclass(frozen=True)
 class Sized:
     """A table with a proven upper bound on its size."""
@@ -95,13 +111,24 @@ def measure(rows: DataFrame) -> Sized:
 
 
 def _row_bytes(rows: DataFrame) -> Column:
-    terms = [f"{8 * len(rows.columns)}L"]
-    for name, kind in rows.dtypes:
-        if kind == "string":
-            terms.append(f"coalesce(octet_length({quoted(name)}), 0)")
-        elif kind.startswith("array"):
-            terms.append(f"coalesce(8L * array_size({quoted(name)}), 0)")
-    return F.expr(" + ".join(terms))
+    return F.expr(" + ".join(_bytes(quoted(field.name), field.dataType) for field in rows.schema))
+
+
+def _bytes(value: str, kind: DataType) -> str:
+    """SQL for the size of a value in memory: a slot of eight bytes, and whatever it points to."""
+    if isinstance(kind, StringType | BinaryType):
+        content = f"octet_length({value})"
+    elif isinstance(kind, StructType):
+        content = " + ".join(_bytes(f"{value}.{quoted(f.name)}", f.dataType) for f in kind) or "0"
+    elif isinstance(kind, MapType):
+        keys = _bytes(f"map_keys({value})", ArrayType(kind.keyType))
+        content = f"{keys} + {_bytes(f'map_values({value})', ArrayType(kind.valueType))}"
+    elif isinstance(kind, ArrayType):
+        each = _bytes("element", kind.elementType)
+        content = f"aggregate({value}, 0L, (total, element) -> total + {each})"
+    else:
+        return "8L"
+    return f"8L + coalesce({content}, 0)"
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
