@@ -88,7 +88,7 @@ def find_secrets(
         return F.coalesce(found, F.array().cast(_SPANS))
 
     found = F.concat(F.array().cast(_SPANS), *[spans(*numbered) for numbered in enumerate(rules)])
-    return rows.select("row.*", F.sort_array(found).alias("secrets"))
+    return rows.withColumn("secrets", F.sort_array(found)).select("row.*", "secrets")
 
 
 def redact_secrets(
@@ -109,8 +109,9 @@ def redact_secrets(
         passed_through(docs, text_col.lower()).alias("rest"),
     )
     text = F.when(F.size("secrets") > 0, _masked(F.col("text"), F.col("secrets"), mask))
-    redacted = find_secrets(rows, rules).select("rest.*", F.coalesce(text, "text").alias(text_col))
-    return redacted.select(*map(named, docs.columns))
+    redacted = find_secrets(rows, rules).withColumn("text", F.coalesce(text, "text"))
+    restored = redacted.select("rest.*", F.col("text").alias(text_col))
+    return restored.select(*map(named, docs.columns))
 
 
 def _candidates(docs: DataFrame, queries: dict[int, trigrams.Query]) -> DataFrame:
