@@ -14,7 +14,7 @@ class Training:
     batch_rows: int = 256
     rate: float = 1.0
     factor_rate: float = 0.1
-    weight_penalty: float = 0.3
+    weight_penalty: float = 0.1
     factor_penalty: float = 0.3
     seed: int = 42
 

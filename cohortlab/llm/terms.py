@@ -26,11 +26,10 @@ def hashed_terms(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         yield rows.stop - rows.start, *_terms(texts[rows])
 
 
-def distinct_per_text(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of text and small whole number, sorted."""
-    pairs = np.sort(owners << 32 | values)
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+def counted(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of text and small whole number, and how often each occurs."""
+    pairs, counts = np.unique(owners << 32 | values, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

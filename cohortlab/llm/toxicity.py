@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortlab.llm.batches import flat_bytes
 from cohortlab.llm.columns import named, text_of
 from cohortlab.llm.factorization import FactorizationMachine, Training
-from cohortlab.llm.terms import distinct_per_text, hashed_terms
+from cohortlab.llm.terms import counted, hashed_terms
 from cohortlab.sources import files
 from cohortlab.workspace import materialise
 
@@ -27,7 +27,7 @@ _SIGNIFICANT = 10.83
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Hashed terms, and a machine whose features say which of them a text holds."""
+    """Hashed terms, and a machine with two features for each: that it occurs, and that it recurs."""
 
     terms: np.ndarray
     machine: FactorizationMachine
@@ -49,7 +49,7 @@ class ToxicityModel:
 
         The sample takes up to half of that bound from each class, by a hash of the id. Spark counts
         its terms and picks the `max_terms` that depend most on the label. The machine is then
-        fitted on one bit per document and picked term: 5 MB at the default bounds.
+        fitted on two bits per document and picked term: 10 MB at the default bounds.
 
         Labels other than 0 and 1, and null ids, are ignored. An id or a text that occurs several
         times counts once, as toxic if any of its labels says so. Without examples of both classes,
@@ -65,7 +65,7 @@ class ToxicityModel:
             for batch in batches:
                 packed = []
                 for n_rows, rows, features in _features(batch["text"], terms):
-                    bits = np.zeros((n_rows, len(terms)), bool)
+                    bits = np.zeros((n_rows, 2 * len(terms)), bool)
                     bits[rows, features] = True
                     packed += map(bytes, np.packbits(bits, axis=1))
                 yield pa.record_batch({"label": batch["label"], "bits": packed})
@@ -74,10 +74,10 @@ class ToxicityModel:
         encoded = encoded.sort_by([("label", "ascending"), ("bits", "ascending")])
         packed = flat_bytes(encoded["bits"].combine_chunks())[0].reshape(encoded.num_rows, -1)
         classes = encoded["label"].to_numpy()
-        return cls(terms, FactorizationMachine.fit(packed, classes, len(terms), training))
+        return cls(terms, FactorizationMachine.fit(packed, classes, 2 * len(terms), training))
 
     def score(self, text: Column) -> Column:
-        """A whole text's toxicity from 0 to 1, however long it is and however often a term recurs.
+        """A whole text's toxicity from 0 to 1, however long it is.
 
         Null and empty texts get the score of a text without known terms.
         """
@@ -164,7 +164,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels = batch["label"].to_numpy()
         for n_rows, rows, hashes in hashed_terms(batch["text"]):
             coded = pc.dictionary_encode(hashes)
-            rows, codes = distinct_per_text(rows, coded.indices.to_numpy())
+            rows, codes, _ = counted(rows, coded.indices.to_numpy())
             both = np.bincount(2 * codes + labels[rows], minlength=2 * len(coded.dictionary))
             yield pa.record_batch({"term": coded.dictionary, "clean": both[::2], "toxic": both[1::2]})
             labels = labels[n_rows:]
@@ -174,4 +174,6 @@ def _features(texts: pa.Array, terms: np.ndarray) -> Iterator[tuple[int, np.ndar
     """For one run of texts after another: how many they are, and their distinct (row, feature)."""
     for n_rows, rows, hashes in hashed_terms(texts):
         features = pc.index_in(hashes, pa.array(terms)).fill_null(-1).to_numpy()
-        yield n_rows, *distinct_per_text(rows[features >= 0], features[features >= 0])
+        rows, features, counts = counted(rows[features >= 0], features[features >= 0])
+        again = counts > 1
+        yield n_rows, np.append(rows, rows[again]), np.append(features, features[again] + len(terms))

@@ -101,4 +101,5 @@ def test_the_query_catches_held_out_toxic_documents(spark, medium_data):
     toxic = {row["doc_id"]: row["toxic"] for row in stored_rows(data, "labels")}
     held_out = scored[scored["held_out"]].assign(toxic=lambda rows: rows.index.map(toxic)).dropna()
     flagged = held_out.groupby("toxic")["predicted"].mean()
-    assert flagged[1] > 0.95 and flagged[0] < 0.01
+    # About one in twenty of these toxic labels is noise: the text has no toxic word at all.
+    assert flagged[1] > 0.9 and flagged[0] < 0.005
