@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def matches(spark: SparkSession, glob: str) -> list[str]:
+    """The paths that a glob stands for."""
+    system, location = _locate(spark, glob)
+    return [status.getPath().toString() for status in system.globStatus(location) or []]
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names one file rather than a folder."""
     system, location = _locate(spark, path)
@@ -42,18 +48,41 @@ def require_files(spark: SparkSession, folder: str, names: Iterable[str]) -> Non
         raise MissingInputError(f"Part of {folder}", missing)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is free."""
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if system.exists(new) or not (system.mkdirs(new.getParent()) and system.rename(old, new)):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def set_aside(spark: SparkSession, path: str) -> None:
     """Make room for a new result. What was at `path` is kept under `_replaced` next to it.
 
-    The library deletes nothing, so a mistyped output folder cannot cost any data. Spark does not
-    read folders whose name starts with an underscore.
+    Nothing is deleted, so a mistyped output folder cannot cost any data. Spark does not read
+    folders whose name starts with an underscore.
     """
     system, location = _locate(spark, path)
     if system.exists(location):
         stamp = f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-        _, kept = _locate(spark, f"{location.getParent()}/_replaced/{stamp}/{location.getName()}")
-        if not (system.mkdirs(kept.getParent()) and system.rename(location, kept)):
-            raise OSError(f"Could not set {path} aside")
+        move(spark, path, f"{location.getParent()}/_replaced/{stamp}/{location.getName()}")
+
+
+class OwnFolders:
+    """New folders under `parent`, of which only the latest `kept` stay.
+
+    It removes no path but those that it has named itself, and so nothing of an earlier run.
+    """
+
+    def __init__(self, parent: str, kept: int):
+        self._parent, self._kept, self._made = parent, kept, []
+
+    def new(self, spark: SparkSession, prefix: str) -> str:
+        """Remove the oldest folder if it is one too many, and name another."""
+        self._made.append(f"{self._parent}/{prefix}-{uuid.uuid4().hex}")
+        if len(self._made) > self._kept:
+            system, location = _locate(spark, self._made.pop(0))
+            system.delete(location, True)
+        return self._made[-1]
 
 
 def write_json(spark: SparkSession, path: str, content: object, indent: int | None = 2) -> None:

@@ -4,6 +4,7 @@ A table that is read more than once is checkpointed under `spark.checkpoint.dir`
 any executor. Its size is measured while it is written, at no extra pass.
 """
 
+import operator
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -100,6 +101,13 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `materialise`, but as Parquet, so that each later scan reads only its own columns."""
+    path = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def measure(rows: DataFrame) -> Sized:
     """Materialise `rows` and record their size."""
     size = Observation()
@@ -140,9 +148,10 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, key)
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+def concurrently(
+    spark: SparkSession, *steps: Callable[[], object], at_once: int | None = None
+) -> list:
     """Run independent steps side by side, so that their short stages overlap."""
     shared_folder(spark)
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+    with ThreadPoolExecutor(at_once or len(steps)) as pool:
+        return list(pool.map(operator.call, [inheritable_thread_target(spark)(x) for x in steps]))

@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cohortlab.session import build_session
-from cohortlab.workspace import CHECKPOINT_DIR, TASK_ROWS
-from tests.support import setting
+from cohortlab.workspace import CHECKPOINT_DIR, TASK_ROWS, setting
 
 
 @pytest.fixture(scope="session")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlab import workspace
 from cohortlab.sources.tables import write_table
-from tests.support import setting
+from cohortlab.workspace import setting
 
 
 def cluster(folder: str | None) -> Mock:
@@ -58,3 +58,15 @@ def test_a_result_takes_the_place_of_what_was_there_and_deletes_nothing(spark, t
     assert write_table(spark.range(3), str(tmp_path), "totals").count() == 3
     assert len(list(tmp_path.glob("_replaced/*/totals"))) == 2
     assert len(list(tmp_path.glob("_replaced/*/totals/notes.txt"))) == 1
+
+
+def test_a_failed_rerun_leaves_the_earlier_table_in_place(spark, tmp_path):
+    write_table(spark.range(5), str(tmp_path), "totals")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        write_table(spark.range(1).selectExpr("1 / id AS id"), str(tmp_path), "totals")
+    assert spark.read.parquet(str(tmp_path / "totals")).count() == 5
+
+
+def test_nested_values_count_with_their_contents(spark):
+    nested = spark.range(10).selectExpr("array(struct(space(1000))) a", "map(1, space(500)) b")
+    assert 15_000 < workspace.measure(nested).n_bytes < 17_000
