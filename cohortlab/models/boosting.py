@@ -1,57 +1,96 @@
-"""Fitting gradient-boosted trees for log loss or squared error, with early stopping."""
+"""Fitting gradient-boosted trees with MLlib, for log loss or squared error."""
 
 import math
 from collections.abc import Iterable
+from dataclasses import dataclass
 from itertools import groupby
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.models.cells import Binning
-from cohortlab.models.growing import boost
 from cohortlab.models.settings import PATIENCE, Settings
-from cohortlab.models.trees import LEAF, NODE, TreeEnsemble, sigmoid
+from cohortlab.models.trees import TreeEnsemble, sigmoid
 from cohortlab.operators.evaluation import THRESHOLD
 from cohortlab.operators.features import ModelInputs
 from cohortlab.operators.sampling import SEED
-from cohortlab.workspace import Sized, materialise, new_folder
-
-_TRAIN, _VAL = 0, 1
-_CELLS_PER_PARTITION = 50_000
-_NODE_TABLE = (
-    "tree int, node int, feature_pos int, threshold double, left_node int, right_node int,"
-    " leaf_value double, cover double"
-)
+from cohortlab.workspace import materialise, new_folder
+
+BINS = 64
+
+_ROWS_PER_PARTITION = 250_000
+_FEWEST_PARTITIONS = 4
+
+
+@dataclass(frozen=True)
+class Examples:
+    """Rows as MLlib takes them, ready for any number of fits."""
+
+    model: ModelInputs
+    rows: DataFrame
+    n_rows: int
+    n_positive: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, model: ModelInputs, id_column: str) -> "Examples":
+        """Lay complete rows out by id.
+
+        MLlib samples by partition and position. This layout makes a fit depend on the rows alone,
+        not on the files they came from or on the size of the cluster.
+        """
+        n_rows, n_positive = rows.agg(F.count("*"), F.count_if(F.col(model.target) == 1)).first()
+        n_partitions = max(_FEWEST_PARTITIONS, math.ceil(n_rows / _ROWS_PER_PARTITION))
+        laid_out = rows.repartition(n_partitions, id_column).sortWithinPartitions(id_column)
+        return cls(model, materialise(_assembled(laid_out, model)), n_rows, n_positive)
+
+    def grow(
+        self, settings: Settings, seed: int = SEED, val: DataFrame | None = None
+    ) -> TreeEnsemble:
+        """Boost over all the rows. With `val` rows, keep the trees up to where those would stop it.
+
+        MLlib has no rule of patience, so it grows every tree and the ensemble is cut afterwards.
+        """
+        if not self.n_rows:
+            return TreeEnsemble.from_nodes(self.model.features, 0.0, [])
+        logistic = self.model.is_binary
+        extra_weight = settings.positive_weight - 1 if logistic else 0.0
+        total_weight = self.n_rows + extra_weight * self.n_positive
+        # MLlib fits multiples of the residual: 4 times for log loss, where it also halves the log
+        # odds, and 2 times for squared error.
+        stretch = 4 if logistic else 2
+        fitted = (GBTClassifier if logistic else GBTRegressor)(
+            weightCol="weight",
+            maxIter=settings.n_trees,
+            maxDepth=settings.max_depth,
+            maxBins=BINS,
+            stepSize=settings.learning_rate / 2,
+            subsamplingRate=settings.row_share,
+            featureSubsetStrategy=str(math.ceil(settings.feature_share * len(self.model.features))),
+            minInstancesPerNode=settings.min_child_weight,
+            minInfoGain=stretch**2 * settings.min_gain / total_weight,
+            seed=seed,
+        ).fit(self.rows.withColumn("weight", 1 + extra_weight * F.col("label")))
+        kept = settings.n_trees
+        if val is not None and not val.isEmpty():
+            loss = [] if logistic else ["squared"]
+            kept = best_length(fitted.evaluateEachIteration(_assembled(val, self.model), *loss))
+        scales = [weight * stretch / 2 for weight in fitted.treeWeights[:kept]]
+        trees = _exported(self.rows.sparkSession, fitted, scales)
+        return TreeEnsemble.from_nodes(self.model.features, 0.0, trees)
 
 
 def fit(
-    rows: DataFrame, model: ModelInputs, settings: Settings = Settings(), seed: int = SEED
+    rows: DataFrame,
+    model: ModelInputs,
+    id_column: str,
+    settings: Settings = Settings(),
+    seed: int = SEED,
 ) -> TreeEnsemble:
-    """Fit on the complete rows whose `split_name` is 'train'; 'val' rows decide when to stop.
-
-    All rows are reduced to cells, and MLlib boosts over those across the cluster. Only if the
-    cells are measured to be few are the same trees grown in a task, sparing a job per tree level.
-    """
-    is_val = F.col("split_name") == "val"
-    seen = model.complete(rows).where(F.col("split_name").isin("train", "val"))
-    binning = Binning.fit(seen.where(~is_val), model.features)
-    cells = binning.cells(seen, model.target, part=is_val)
-    grow = _grow_in_a_task if cells.small else _grow_across_the_cluster
-    # At most n_trees * 2^(max_depth + 1) rows.
-    nodes = sorted(grow(cells, binning.columns, settings, model.is_binary, seed).collect())
-
-    def on_feature_scale(node) -> tuple:
-        is_leaf = node.feature_pos == LEAF
-        threshold = 0.0 if is_leaf else binning.threshold(node.feature_pos, node.threshold)
-        return (node.feature_pos, threshold, *(node[field] for field in NODE.names[2:]))
-
-    trees = [list(map(on_feature_scale, tree)) for _, tree in groupby(nodes, lambda x: x.tree)]
-    return TreeEnsemble.from_nodes(model.features, 0.0, trees)
+    """Fit on all complete rows whose `split_name` is 'train'; 'val' rows decide when to stop."""
+    train, val = (model.complete(rows).where(F.col("split_name") == x) for x in ("train", "val"))
+    return Examples.of(train, model, id_column).grow(settings, seed, val)
 
 
 def best_length(losses: Iterable[float], patience: int = PATIENCE) -> int:
@@ -65,90 +104,28 @@ def best_length(losses: Iterable[float], patience: int = PATIENCE) -> int:
     return kept
 
 
-def _grow_across_the_cluster(
-    cells: Sized, columns: list[str], settings: Settings, logistic: bool, seed: int
-) -> DataFrame:
-    spark = cells.rows.sparkSession
-    n, total, in_train = F.col("n"), F.col("total"), F.col("part") == _TRAIN
-    if logistic:
-        positives = total * F.when(in_train, settings.positive_weight).otherwise(1.0)
-        labelled = F.create_map(F.lit(0.0), n - total, F.lit(1.0), positives)
-    else:
-        labelled = F.create_map(total / n, n.cast("double"))
-    # MLlib samples by partition and position, so a fixed layout makes the fit repeatable.
-    laid_out = cells.rows.repartition(
-        math.ceil(cells.n_rows / _CELLS_PER_PARTITION), *columns
-    ).sortWithinPartitions(*columns, "part")
-    examples = materialise(
-        VectorAssembler(inputCols=columns, outputCol="features")
-        .transform(laid_out)
-        .select("part", "features", F.explode(labelled).alias("label", "weight"))
-        .where("weight > 0")
-    )
-    weights = dict(examples.groupBy("part").sum("weight").collect())
-    if _TRAIN not in weights:
-        return spark.createDataFrame([], _NODE_TABLE)
-
-    # MLlib fits multiples of the residual: 4 times for log loss, where it also halves the log
-    # odds, and 2 times for squared error.
-    stretch = 4 if logistic else 2
-    fitted = (GBTClassifier if logistic else GBTRegressor)(
-        weightCol="weight",
-        maxIter=settings.n_trees,
-        maxDepth=settings.max_depth,
-        maxBins=256,
-        stepSize=settings.learning_rate / 2,
-        subsamplingRate=settings.row_share,
-        featureSubsetStrategy=str(math.ceil(settings.feature_share * len(columns))),
-        minWeightFractionPerNode=min(settings.least_child_weight / weights[_TRAIN], 0.499),
-        minInfoGain=stretch**2 * settings.min_gain / weights[_TRAIN],
-        seed=seed,
-    ).fit(examples.where(in_train))
-    kept = settings.n_trees
-    if _VAL in weights:
-        loss = [] if logistic else ["squared"]
-        kept = best_length(fitted.evaluateEachIteration(examples.where(~in_train), *loss))
+def _assembled(rows: DataFrame, model: ModelInputs) -> DataFrame:
+    vectors = VectorAssembler(inputCols=list(model.features), outputCol="features").transform(rows)
+    label = F.col(model.target).cast("double").alias("label")
+    return vectors.select("features", label, F.lit(1.0).alias("weight"))
 
+
+def _exported(
+    spark: SparkSession, fitted: GBTClassificationModel | GBTRegressionModel, scales: list[float]
+) -> list[list[tuple]]:
+    """The nodes of one tree per scale, from MLlib's saved table. Depth bounds their number."""
     folder = new_folder(spark, "trees")
     fitted.save(folder)
-    scale = F.lit([weight * stretch / 2 for weight in fitted.treeWeights])[F.col("treeID")]
-    return (
-        spark.read.parquet(f"{folder}/data")
-        .where(F.col("treeID") < kept)
-        .select(
-            F.col("treeID").alias("tree"),
-            F.col("nodeData.id").alias("node"),
-            F.col("nodeData.split.featureIndex").alias("feature_pos"),
-            F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
-            F.col("nodeData.leftChild").alias("left_node"),
-            F.col("nodeData.rightChild").alias("right_node"),
-            (F.col("nodeData.prediction") * scale).alias("leaf_value"),
-            F.col("nodeData.impurityStats")[0].alias("cover"),
-        )
-    )
-
-
-def _grow_in_a_task(
-    cells: Sized, columns: list[str], settings: Settings, logistic: bool, seed: int
-) -> DataFrame:
-    def grow(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values([*columns, "part"])
-        in_train = (shard["part"] == _TRAIN).to_numpy()
-        n, total = shard.loc[~in_train, ["n", "total"]].to_numpy().T
-        steps, trees = boost(shard, columns, in_train, settings, logistic, seed), []
-
-        def val_losses() -> Iterable[float]:
-            for tree, margins in steps:
-                trees.append(tree)
-                margin = margins[~in_train]
-                # Either loss, less a term that no tree can change.
-                yield n @ (np.logaddexp(0, margin) if logistic else margin**2 / 2) - total @ margin
-
-        kept = trees[: best_length(val_losses())] if len(n) else [tree for tree, _ in steps]
-        frames = {number: pd.DataFrame(tree) for number, tree in enumerate(kept)}
-        return pd.concat(frames, names=["tree", "node"]).reset_index()
-
-    return cells.rows.groupBy().applyInPandas(grow, _NODE_TABLE)
+    stored = spark.read.parquet(f"{folder}/data").where(F.col("treeID") < len(scales))
+    nodes = sorted(stored.select("treeID", "nodeData.*").collect(), key=lambda x: (x.treeID, x.id))
+
+    def converted(node) -> tuple:
+        # MLlib sends a value at the threshold left, and an ensemble sends it right.
+        threshold = math.nextafter(max(node.split.leftCategoriesOrThreshold, default=0), math.inf)
+        value, cover = node.prediction * scales[node.treeID], node.impurityStats[0]
+        return node.split.featureIndex, threshold, node.leftChild, node.rightChild, value, cover
+
+    return [list(map(converted, tree)) for _, tree in groupby(nodes, lambda node: node.treeID)]
 
 
 def classify(rows: DataFrame, classifier: TreeEnsemble) -> DataFrame:

@@ -2,13 +2,11 @@
 
 MLlib fits one start at a time, so choosing among nine values of k with ten starts each would read
 the points some two thousand times. Here every pass over the points advances all starts: tasks sum
-the points nearest to each centre, and only those sums are shuffled.
-
-The starts settle on samples first (Bradley and Fayyad, 1998): on a small one, and for a very large
-table then on a distributed one of millions, after which a pass or two over all points suffices.
+the points nearest to each centre, and only those sums are shuffled. Seeding and every step of every
+start see all points, whatever their number.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,19 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.models.trees import as_columns
-from cohortlab.operators.sampling import SEED, sample_with_outliers
-from cohortlab.workspace import materialise, spread
+from cohortlab.operators.sampling import SEED, seeded_draw
+from cohortlab.workspace import spread
 
 STARTS = 10
 MAX_PASSES = 300
 
 # A start has settled when moving its centres would lower its inertia by less than this share.
 _TOLERANCE = 1e-5
-_SEEDING_SAMPLE = 4000
-_SETTLING_SAMPLE = 2_000_000
-
-# For each k, the centres of each start.
-_Starts = dict[int, list[np.ndarray]]
+_OFFERS = 4
 
 
 @dataclass(frozen=True)
@@ -53,96 +47,105 @@ class _Step:
         self.settled = saving <= _TOLERANCE * self.inertia + 1e-12
 
 
-def seeding_points(
-    points: DataFrame, id_column: str, at_least: int, seed: int = SEED
-) -> np.ndarray:
-    """A bounded sample with `at_least` distinct points, if the table has that many.
-
-    There is a row for each axis, and a last one with the weights.
-    """
-    drawn = sample_with_outliers(points, id_column, _SEEDING_SAMPLE, seed, "starts")
-    bounded = drawn.orderBy(id_column).limit(2 * _SEEDING_SAMPLE).drop(id_column)
-    sample = as_columns(bounded.toArrow().columns)
-    if count_distinct(sample) >= at_least:
-        return sample
-    axes = points.drop(id_column)
-    rare = axes.distinct().orderBy(*axes.columns).limit(at_least).withColumn("weight", F.lit(1.0))
-    return np.hstack([sample, as_columns(rare.toArrow().columns)])
-
-
-def count_distinct(sample: np.ndarray) -> int:
-    """The number of different points in a sample."""
-    return np.unique(sample[:-1], axis=1).shape[1]
-
-
-def fit(
-    points: DataFrame,
-    id_column: str,
-    sample: np.ndarray,
-    counts: Sequence[int],
-    starts: int = STARTS,
-    seed: int = SEED,
-) -> dict[int, Clustering]:
-    """For each k in `counts`, the start that reaches the lowest inertia over all points.
-
-    `points` is a materialised table of the id and the standardised coordinates.
-    """
-    if not counts:
-        return {}
-    begun = {
-        k: [_start(sample, k, np.random.default_rng([seed % 2**64, k, n])) for n in range(starts)]
-        for k in counts
-    }
-    everyone = points.withColumn("weight", F.lit(1.0))
-    if points.count() <= _SETTLING_SAMPLE:
-        reached = _settle_in_memory(everyone, id_column, begun)
-    else:
-        drawn = sample_with_outliers(points, id_column, _SETTLING_SAMPLE, seed, "settling")
-        gathered = materialise(drawn.repartition(id_column))
-        nearly = _settle_in_memory(gathered, id_column, begun)
-        warm = {k: [step.moved for step in steps] for k, steps in nearly.items()}
-        reached = _settle(everyone.drop(id_column), warm)
-    leaders = {k: _leader(steps) for k, steps in reached.items()}
-    return {k: Clustering(sorted(x.centres.tolist()), x.inertia) for k, x in leaders.items()}
-
-
-def _leader(steps: list[_Step]) -> _Step:
-    return min(steps, key=lambda step: (step.n_empty, step.inertia))
-
-
-def _settle_in_memory(points: DataFrame, id_column: str, starts: _Starts) -> dict[int, list[_Step]]:
-    coordinates = spread(points, id_column).drop(id_column).persist()
-    try:
-        return _settle(coordinates, starts)
-    finally:
-        coordinates.unpersist()
-
-
-def _settle(coordinates: DataFrame, starts: _Starts) -> dict[int, list[_Step]]:
-    """Pass over weighted points until each k's best start has settled. Returns every last step."""
-    reached = {k: [] for k in starts}
-    for _ in range(MAX_PASSES):
-        tallies = iter(_tally_everywhere(coordinates, [x for k in starts for x in starts[k]]))
-        for k, moving in starts.items():
-            at_rest = [step for step in reached[k] if step.settled]
-            reached[k] = at_rest + [_Step(centres, next(tallies)) for centres in moving]
-        starts = {
-            k: [step.moved for step in reached[k] if not step.settled]
-            for k in starts
-            if not _leader(reached[k]).settled
-        }
-        if not starts:
-            break
-    return reached
-
-
-def _lifted(columns: np.ndarray) -> np.ndarray:
-    """Append 1 and the squared length to each point, and weigh it by the last row of `columns`.
-
-    Weighted squared distances are linear in such points.
-    """
-    axes, weights = columns[:-1], columns[-1]
-    return np.vstack([axes, np.ones(len(weights)), (axes * axes).sum(axis=0)]) * weights
+class Points:
+    """A materialised table of an id and coordinates, held in memory for the length of a block."""
+
+    def __init__(self, rows: DataFrame, id_column: str):
+        self._rows, self._id = spread(rows, id_column), id_column
+        self._axes = rows.drop(id_column).columns
+
+    def __enter__(self) -> "Points":
+        self._rows.persist()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._rows.unpersist()
+
+    def seeds(self, k: int, starts: int = STARTS, seed: int = SEED) -> list[np.ndarray]:
+        """Greedy k-means++ (Arthur and Vassilvitskii, 2007) for all starts, in two passes a centre.
+
+        Each start gets `k` distinct points, or all that there are. Its first points seed a lower k.
+        """
+        chosen = [np.zeros((0, len(self._axes)))] * starts
+        while len(chosen[0]) < k and len(offers := self._draw(chosen, seed)):
+            options = [np.vstack([chosen[n // _OFFERS], offer]) for n, offer in enumerate(offers)]
+            # A first centre is taken as it comes, which keeps the starts apart.
+            is_first = len(chosen[0]) == 0
+            costs = [0] * len(options) if is_first else [x.inertia for x in self._steps(options)]
+            cheapest = np.reshape(costs, (starts, _OFFERS)).argmin(axis=1)
+            chosen = [options[start * _OFFERS + offer] for start, offer in enumerate(cheapest)]
+        return chosen
+
+    def best(self, starts: Sequence[np.ndarray]) -> dict[int, Clustering]:
+        """Run every start until it has settled, and keep for each k the one of lowest inertia."""
+        ended, moving = [], self._steps(starts)
+        for _ in range(MAX_PASSES):
+            ended += [step for step in moving if step.settled]
+            moving = self._steps([step.moved for step in moving if not step.settled])
+        worst_first = sorted(ended + moving, key=lambda x: (x.n_empty, x.inertia), reverse=True)
+        leaders = {len(step.centres): step for step in worst_first}
+        return {k: Clustering(sorted(x.centres.tolist()), x.inertia) for k, x in leaders.items()}
+
+    def _steps(self, candidates: Sequence[np.ndarray]) -> list[_Step]:
+        """One pass over the points for all sets of centres."""
+        if not candidates:
+            return []
+        sums = [*self._axes, "members", "squared_lengths"]
+
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            total = np.zeros((sum(map(len, candidates)), len(sums)))
+            for batch in batches:
+                lifted = _lifted(as_columns(batch.columns))
+                total += np.vstack([_tally(lifted, centres) for centres in candidates])
+            yield total
+
+        partial_sums = _numbered_rows(self._rows.select(*self._axes), tally, sums)
+        merged = np.array(sorted(partial_sums.groupBy("number").sum(*sums).collect()))[:, 1:]
+        return list(map(_Step, candidates, np.split(merged, np.cumsum([*map(len, candidates)]))))
+
+    def _draw(self, chosen: list[np.ndarray], seed: int) -> np.ndarray:
+        """Offer each start points, with odds in proportion to the squared distance to its centres.
+
+        Every point waits an exponential time at that rate, and the first one wins. The times come
+        from a hash of the id, so no division of the rows changes the winner.
+        """
+        random = np.random.default_rng([seed % 2**64, len(chosen[0])])
+        multipliers = random.integers(2**64, size=(len(chosen) * _OFFERS, 1), dtype=np.uint64) | 1
+
+        def race(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            for batch in batches:
+                hashes, axes = batch[0].to_numpy().view(np.uint64), as_columns(batch.columns[1:])
+                rates = np.repeat([_nearest(axes, centres) for centres in chosen], _OFFERS, axis=0)
+                speeds = rates / -np.log(((multipliers * hashes >> 12) + 0.5) / 2**52)
+                yield np.column_stack([speeds.max(axis=1), axes.T[speeds.argmax(axis=1)]])
+
+        keyed = self._rows.select(seeded_draw(self._id, seed, "starts"), *self._axes)
+        fastest = F.max(F.array("speed", *self._axes))
+        entrants = _numbered_rows(keyed, race, ["speed", *self._axes]).where("speed > 0")
+        winners = sorted(entrants.groupBy("number").agg(fastest).collect())
+        return np.array([point for _, (_, *point) in winners])
+
+
+def _numbered_rows(rows: DataFrame, reduce: Callable, columns: list[str]) -> DataFrame:
+    """The rows of the matrices that `reduce` makes of each partition, with their `number`."""
+
+    def as_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for matrix in reduce(batches):
+            yield pa.record_batch([np.arange(len(matrix)), *matrix.T], ["number", *columns])
+
+    schema = ", ".join(["number long", *(f"{name} double" for name in columns)])
+    return rows.mapInArrow(as_batches, schema)
+
+
+def _nearest(axes: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances to the nearest centre: exactly 0 at a centre, and all 1 without any."""
+    squares = [((axes - centre[:, None]) ** 2).sum(axis=0) for centre in centres]
+    return np.min(squares, axis=0) if squares else np.ones(axes.shape[1])
+
+
+def _lifted(axes: np.ndarray) -> np.ndarray:
+    """Append 1 and the squared length to each point. Squared distances are then linear."""
+    return np.vstack([axes, np.ones(axes.shape[1]), (axes * axes).sum(axis=0)])
 
 
 def _distance_terms(centres: np.ndarray) -> np.ndarray:
@@ -158,37 +161,3 @@ def _tally(lifted: np.ndarray, centres: np.ndarray) -> np.ndarray:
         of_centre &= unclaimed
         unclaimed = unclaimed & ~of_centre
     return is_member.astype(float) @ lifted.T
-
-
-def _tally_everywhere(coordinates: DataFrame, candidates: list[np.ndarray]) -> list[np.ndarray]:
-    sums = [*coordinates.columns, "squared_lengths"]
-
-    def tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((sum(map(len, candidates)), len(sums)))
-        for batch in batches:
-            lifted = _lifted(as_columns(batch.columns))
-            total += np.vstack([_tally(lifted, centres) for centres in candidates])
-        yield pa.record_batch([np.arange(len(total)), *total.T], ["centre", *sums])
-
-    schema = ", ".join(["centre bigint", *(f"{name} double" for name in sums)])
-    merged = coordinates.mapInArrow(tally_partition, schema).groupBy("centre").sum(*sums).collect()
-    return np.split(np.array(sorted(merged))[:, 1:], np.cumsum([len(x) for x in candidates])[:-1])
-
-
-def _start(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ seeding (Arthur and Vassilvitskii, 2007), settled on the sample."""
-    points, weights, lifted = sample[:-1].T, sample[-1], _lifted(sample)
-    centres = random.choice(points, size=1, p=weights / weights.sum())
-    (nearest,) = _distance_terms(centres) @ lifted
-    while len(centres) < k:
-        odds = np.maximum(nearest, 1e-300)
-        offers = random.choice(points, size=4, p=odds / odds.sum())
-        outcomes = np.minimum(nearest, _distance_terms(offers) @ lifted)
-        taken = outcomes.sum(axis=1).argmin()
-        centres, nearest = np.vstack([centres, offers[taken]]), outcomes[taken]
-    for _ in range(MAX_PASSES):
-        step = _Step(centres, _tally(lifted, centres))
-        centres = step.moved
-        if step.settled:
-            break
-    return centres

@@ -1,29 +1,21 @@
-"""The search for boosting settings, in two waves.
-
-The first wave screens settings from all over the space, each with the fewest trees. The second
-spends the remaining trials on the best of them, at lengths up to the most trees.
-"""
+"""The search for boosting settings: every trial is cross-validated in full."""
 
 import math
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from statistics import fmean
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlab.models.settings import Settings
 from cohortlab.models.validation import CrossValidation
 from cohortlab.operators.features import ModelInputs
 from cohortlab.operators.sampling import SEED
-from cohortlab.operators.splitting import FOLDS, with_folds
+from cohortlab.operators.splitting import FOLDS
 from cohortlab.sources.tables import small_table
 
 TRIALS = 40
 
-_SCREENED_SHARE = 0.4
-_LENGTHS_PER_FINALIST = 8
-
 # The settings that a history shows. MLlib's trees have no penalties, so those are null.
 _SHOWN = {
     "n_trees": "int",
@@ -55,8 +47,8 @@ class Span:
 
 # The ranges searched for either model.
 CLASSIFIER_SPACE = {
-    "n_trees": Span(100, 500, log=True),
-    "max_depth": Span(3, 8, log=True),
+    "n_trees": Span(100, 500),
+    "max_depth": Span(3, 8),
     "learning_rate": Span(0.01, 0.3, log=True),
     "row_share": Span(0.6, 1.0),
     "feature_share": Span(0.5, 1.0),
@@ -65,8 +57,8 @@ CLASSIFIER_SPACE = {
     "positive_weight": Span(0.5, 3.0),
 }
 REGRESSOR_SPACE = {
-    "n_trees": Span(100, 600, log=True),
-    "max_depth": Span(3, 9, log=True),
+    "n_trees": Span(100, 600),
+    "max_depth": Span(3, 9),
     "learning_rate": Span(0.01, 0.3, log=True),
     "row_share": Span(0.6, 1.0),
     "feature_share": Span(0.5, 1.0),
@@ -83,9 +75,8 @@ class Trial:
 
     @property
     def cv_score(self) -> float | None:
-        """The mean of the fold scores that are defined."""
-        known = [score for score in self.fold_scores if score is not None]
-        return fmean(known) if known else None
+        """The mean of the fold scores; undefined if any of them is."""
+        return None if None in self.fold_scores else fmean(self.fold_scores)
 
 
 @dataclass(frozen=True)
@@ -107,52 +98,31 @@ def tune(
 ) -> Search:
     """Search on the complete 'train' rows of a materialised table.
 
-    A classifier is judged by ROC-AUC on stratified folds, a regressor by R2 on plain folds.
+    A classifier is judged by ROC-AUC on stratified folds, a regressor by R2 on plain folds. The
+    search costs `trials` times `folds` distributed fits.
     """
     if trials < 1:
         raise ValueError("A search needs at least one trial")
     space = space or (CLASSIFIER_SPACE if model.is_binary else REGRESSOR_SPACE)
-    train = model.complete(rows).where(F.col("split_name") == "train")
-    folded = with_folds(train, id_column, model.target if model.is_binary else None, folds, seed)
-    validation = CrossValidation(folded, model, folds, seed)
-
-    def run(wave: list[Settings]) -> list[Trial]:
-        return list(map(Trial, wave, validation.scores(wave)))
-
-    done = run(first_wave(space, math.ceil(_SCREENED_SHARE * trials), seed))
-    done += run(second_wave(space, [x.settings for x in _best_first(done)], trials - len(done)))
-    best = _best_first(done)[0]
+    proposals = propose(space, trials, seed)
+    validation = CrossValidation.of_train_rows(rows, model, id_column, folds, seed)
+    done = list(map(Trial, proposals, validation.scores(proposals)))
+    # The earlier trial wins a tie.
+    best = max(done, key=lambda trial: -math.inf if trial.cv_score is None else trial.cv_score)
     shown = _SHOWN | _SHOWN_IF_BINARY if model.is_binary else _SHOWN
     return Search(best.settings, _history(rows.sparkSession, done, best, shown))
 
 
-def first_wave(space: dict[str, Span], count: int, seed: int = SEED) -> list[Settings]:
+def propose(space: dict[str, Span], count: int, seed: int = SEED) -> list[Settings]:
     """A seeded Latin hypercube: each setting's range is covered evenly, in an order of its own."""
     random = np.random.default_rng(seed % 2**64)
     draws = {name: (random.permutation(count) + random.random(count)) / count for name in space}
-    draws["n_trees"] = np.zeros(count)
     return [
         Settings(**{name: span.at(draws[name][trial]) for name, span in space.items()})
         for trial in range(count)
     ]
 
 
-def second_wave(space: dict[str, Span], best_first: list[Settings], count: int) -> list[Settings]:
-    """Share `count` trials among the best few settings, each at evenly spread greater lengths."""
-    finalists = best_first[: math.ceil(count / _LENGTHS_PER_FINALIST)]
-    shares = [len(range(place, count, len(finalists))) for place in range(len(finalists))]
-    return [
-        replace(settings, n_trees=space["n_trees"].at(step / share))
-        for settings, share in zip(finalists, shares, strict=True)
-        for step in range(1, share + 1)
-    ]
-
-
-def _best_first(trials: list[Trial]) -> list[Trial]:
-    """The earlier trial wins a tie."""
-    return sorted(trials, key=lambda x: math.inf if x.cv_score is None else -x.cv_score)
-
-
 def _history(spark: SparkSession, trials: list[Trial], best: Trial, shown: dict) -> DataFrame:
     rows = [
         (number, *map(asdict(x.settings).get, shown), x.fold_scores, x.cv_score, x is best)

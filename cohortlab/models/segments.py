@@ -86,10 +86,10 @@ def fit(
     if k < 1:
         raise ValueError("There must be at least one segment")
     scaler = Scaler.fit(rows, features)
-    points = rows.select(id_column, *scaler.scaled())
-    sample = kmeans.seeding_points(points, id_column, k, seed)
-    k = min(k, kmeans.count_distinct(sample))
-    centres = kmeans.fit(points, id_column, sample, [k], seed=seed)[k].centres if k else []
+    with kmeans.Points(rows.select(id_column, *scaler.scaled()), id_column) as points:
+        starts = points.seeds(k, seed=seed)
+        k = len(starts[0])
+        centres = points.best(starts)[k].centres if k else []
     return Segmenter(scaler, centres, Projection.fit(rows, scaler))
 
 
@@ -106,9 +106,9 @@ def search(
     """
     scaler = Scaler.fit(rows, features)
     points = rows.select(id_column, *scaler.scaled())
-    sample = kmeans.seeding_points(points, id_column, max(counts) + 1, seed)
-    n_distinct = kmeans.count_distinct(sample)
-    found = kmeans.fit(points, id_column, sample, [k for k in counts if k < n_distinct], seed=seed)
+    with kmeans.Points(points, id_column) as held:
+        starts = held.seeds(max(counts) + 1, seed=seed)
+        found = held.best([start[:k] for start in starts for k in counts if k < len(start)])
     tried = small_table(
         rows.sparkSession,
         [(k, clustering.centres, clustering.inertia) for k, clustering in found.items()],

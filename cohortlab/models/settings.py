@@ -13,17 +13,12 @@ class Settings:
     n_trees: int = 100
     max_depth: int = 3
     learning_rate: float = 0.2
-    # The share of the data that each tree sees, and of the features that each node may split on.
+    # The share of the rows that each tree sees, and of the features that each node may split on.
     row_share: float = 1.0
     feature_share: float = 1.0
-    # The least weight of rows on either side of a split.
+    # The fewest rows on either side of a split.
     min_child_weight: int = 10
     # The least fall in squared error for which the root splits; other nodes need their share of it.
     min_gain: float = 0.0
     # The weight of a class 1 row against a class 0 row.
     positive_weight: float = 1.0
-
-    @property
-    def least_child_weight(self) -> float:
-        """Just under `min_child_weight`, so that a sum that is off in its last digits passes."""
-        return max(self.min_child_weight, 0.1) - 1e-3

@@ -1,103 +1,60 @@
-"""Cross-validation of many boosting settings in one Spark stage.
+"""Cross-validation: each fold is scored by one model, fitted on all rows of the other folds."""
 
-The rows are reduced to cells per fold, and the cells are hashed into shards of bounded size. Each
-fit on each shard is a task of its own, so all rows count and no task grows with the data. A fold's
-score is the mean over the shards, weighted by their held-out rows.
-"""
-
-import math
-from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import replace
+from functools import partial
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.models.cells import Binning
-from cohortlab.models.growing import boost
+from cohortlab.models.boosting import Examples
 from cohortlab.models.settings import Settings
+from cohortlab.operators import evaluation
 from cohortlab.operators.features import ModelInputs
 from cohortlab.operators.sampling import SEED
-from cohortlab.workspace import task_rows
+from cohortlab.operators.splitting import FOLDS, with_folds
+from cohortlab.workspace import concurrently, materialise
 
+# A fit is a long chain of short stages, so several are run side by side to keep the cluster busy.
+FITS_AT_ONCE = 10
 
-class CrossValidation:
-    """Rows that have a `fold`, ready to judge settings: by ROC-AUC if binary, otherwise by R2."""
 
-    def __init__(self, folded: DataFrame, model: ModelInputs, folds: int, seed: int = SEED):
-        binning = Binning.fit(folded, model.features)
-        self._cells = binning.cells(folded, model.target, part=F.col("fold"))
-        self._columns = binning.columns
-        self._logistic = model.is_binary
-        self._folds = folds
-        self._seed = seed
+class CrossValidation:
+    """Complete rows with a `fold`, ready to judge settings: by ROC-AUC if binary, else by R2."""
+
+    def __init__(
+        self, folded: DataFrame, model: ModelInputs, id_column: str, folds: int, seed: int = SEED
+    ):
+        self._rows = materialise(folded.select(id_column, "fold", *model.columns))
+        self._model, self._seed = model, seed
+        others = [self._rows.where(F.col("fold") != fold) for fold in range(folds)]
+        self._examples = self._run([partial(Examples.of, x, model, id_column) for x in others])
+
+    @classmethod
+    def of_train_rows(
+        cls,
+        rows: DataFrame,
+        model: ModelInputs,
+        id_column: str,
+        folds: int = FOLDS,
+        seed: int = SEED,
+    ) -> "CrossValidation":
+        """Fold the complete 'train' rows of a materialised table; by class for a classifier."""
+        train = model.complete(rows).where(F.col("split_name") == "train")
+        label = model.target if model.is_binary else None
+        return cls(with_folds(train, id_column, label, folds, seed), model, id_column, folds, seed)
 
     def scores(self, trials: Sequence[Settings]) -> list[list[float | None]]:
-        """Per trial, each fold's score under trees grown on the other folds; None if undefined."""
-        if not trials:
-            return []
-        found = {(trial, fold): score for trial, fold, score in self._run(trials).collect()}
-        return [[found.get((n, fold)) for fold in range(self._folds)] for n in range(len(trials))]
-
-    def _fits(self, trials: Sequence[Settings]) -> list[tuple[Settings, dict[int, int], int]]:
-        """A fit passes through every shorter one, so trials differing only in length share it."""
-        lengths = defaultdict(dict)
-        for trial, settings in enumerate(trials):
-            lengths[replace(settings, n_trees=0)][trial] = settings.n_trees
-        fits = [
-            (replace(shared, n_trees=max(of_trial.values())), of_trial, fold)
-            for shared, of_trial in lengths.items()
-            for fold in range(self._folds)
-        ]
-        # The longest fits start first, so that none is left running alone at the end.
-        return sorted(fits, key=lambda fit: -fit[0].n_trees * fit[0].max_depth)
-
-    def _run(self, trials: Sequence[Settings]) -> DataFrame:
-        fits = self._fits(trials)
-        columns, logistic, seed = self._columns, self._logistic, self._seed
-        judge = _roc_auc if logistic else _r2
-        cells = self._cells.rows
-        n_shards = max(math.ceil(self._cells.n_rows / task_rows(cells.sparkSession)), 1)
-        n_tasks = n_shards * len(fits)
-
-        def run_fit(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
-            settings, length_of_trial, fold = fits[key[0] // n_shards]
-            shard = shard.sort_values([*columns, "part"])
-            is_held_out = shard["part"].to_numpy() == fold
-            held_out = shard[is_held_out]
-            steps = boost(shard, columns, ~is_held_out, settings, logistic, seed)
-            results = [
-                (trial, fold, held_out["n"].sum(), judge(held_out, margin[is_held_out]))
-                for grown, (_, margin) in enumerate(steps, start=1)
-                for trial, length in length_of_trial.items()
-                if length == grown
-            ]
-            return pd.DataFrame(results, columns=["trial", "fold", "n", "score"]).dropna()
-
-        shard_of_cell = F.pmod(F.xxhash64(*columns), F.lit(n_shards)).cast("int")
-        tasks = F.sequence(shard_of_cell, F.lit(n_tasks - 1), F.lit(n_shards))
-        return (
-            cells.withColumn("task", F.explode(tasks))
-            .repartitionById(n_tasks, "task")
-            .groupBy("task")
-            .applyInPandas(run_fit, "trial int, fold int, n bigint, score double")
-            .groupBy("trial", "fold")
-            .agg(F.sum(F.col("score") * F.col("n")) / F.sum("n"))
-        )
-
-
-def _roc_auc(cells: pd.DataFrame, margin: np.ndarray) -> float:
-    by_margin = cells[["total", "n"]].groupby(margin).sum()
-    positives, negatives = by_margin["total"], by_margin["n"] - by_margin["total"]
-    pairs = positives.sum() * negatives.sum()
-    return (positives * (negatives.cumsum() - negatives / 2)).sum() / pairs if pairs else math.nan
-
-
-def _r2(cells: pd.DataFrame, margin: np.ndarray) -> float:
-    n, total, squares = cells["n"], cells["total"], cells["squares"]
-    if (total / n).nunique() < 2:
-        return math.nan
-    errors = (squares - 2 * margin * total + n * margin**2).sum()
-    return 1 - max(errors, 0) / (squares.sum() - total.sum() ** 2 / n.sum())
+        """Per trial, the score of each fold; None where a fold's rows leave it undefined."""
+        folds = range(len(self._examples))
+        found = iter(self._run([partial(self._score, x, fold) for x in trials for fold in folds]))
+        return [[next(found) for _ in folds] for _ in trials]
+
+    def _run(self, steps: list) -> list:
+        return concurrently(self._rows.sparkSession, *steps, at_once=FITS_AT_ONCE)
+
+    def _score(self, settings: Settings, fold: int) -> float | None:
+        ensemble, target = self._examples[fold].grow(settings, self._seed), self._model.target
+        scored = self._rows.where(F.col("fold") == fold).withColumn("margin", ensemble.margin())
+        if self._model.is_binary:
+            return evaluation.classifier_metrics(scored, target, scored.margin, []).first().roc_auc
+        return evaluation.regressor_metrics(scored, target, "margin", []).first().r2

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlab.jobs import study, train
 from cohortlab.models import boosting, search, segments
 from cohortlab.models.scaling import Projection, Scaler
+from cohortlab.models.settings import Settings
+from cohortlab.models.validation import CrossValidation
 from cohortlab.operators.features import CLASSIFIER, REGRESSOR, SEGMENTS, ModelInputs
 from cohortlab.plans.inputs import coded_as_a_whole, coded_from_train, job_paths
 from cohortlab.sources import files, releases, schemas
@@ -42,7 +44,7 @@ def _segment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def classifier_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the classifier, and give every person's probability of being self-made."""
     rows = _split_rows(spark, data_dir, CLASSIFIER)
-    model = boosting.fit(rows, CLASSIFIER)
+    model = boosting.fit(rows, CLASSIFIER, "record_id")
     releases.save_trees(spark, model, f"{new_folder(spark, 'fit')}/{schemas.CLASSIFIER_FILE}")
     scored = boosting.classify(rows, model)
     return scored.select("record_id", "split_name", "self_made", "probability", "prediction")
@@ -51,18 +53,35 @@ def classifier_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def regressor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the regressor, and give every person's estimated worth."""
     rows = _split_rows(spark, data_dir, REGRESSOR)
-    model = boosting.fit(rows, REGRESSOR)
+    model = boosting.fit(rows, REGRESSOR, "record_id")
     releases.save_trees(spark, model, f"{new_folder(spark, 'fit')}/{schemas.REGRESSOR_FILE}")
     return boosting.estimate(rows, model).select(
         "record_id", "split_name", "log_worth", "log_worth_predicted", "worth_predicted"
     )
 
 
+def _fold_scores(spark: SparkSession, data_dir: str, model: ModelInputs, metric: str) -> DataFrame:
+    rows = _split_rows(spark, data_dir, model)
+    (scores,) = CrossValidation.of_train_rows(rows, model, "record_id").scores([Settings()])
+    return small_table(spark, enumerate(scores), f"fold int, {metric} double")
+
+
+def classifier_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each train fold's ROC-AUC under the untuned classifier, fitted on the other four."""
+    return _fold_scores(spark, data_dir, CLASSIFIER, "roc_auc")
+
+
+def regressor_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each train fold's R2 under the untuned regressor, fitted on the other four."""
+    return _fold_scores(spark, data_dir, REGRESSOR, "r2")
+
+
 def _tune(spark: SparkSession, data_dir: str, model: ModelInputs, file_name: str) -> DataFrame:
     rows, folder = _split_rows(spark, data_dir, model), new_folder(spark, "tuning")
     found = search.tune(rows, model, "record_id")
     files.write_json(spark, f"{folder}/best_settings.json", asdict(found.best))
-    releases.save_trees(spark, boosting.fit(rows, model, found.best), f"{folder}/{file_name}")
+    final = boosting.fit(rows, model, "record_id", found.best)
+    releases.save_trees(spark, final, f"{folder}/{file_name}")
     return found.history
 
 
@@ -84,6 +103,12 @@ def segments_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmenter.assign(rows).select("record_id", "segment", "squared_distance")
 
 
+def fitted_segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean and median of every feature in each of four freshly fitted segments."""
+    rows = _segment_rows(spark, data_dir)
+    return segments.fit(rows, SEGMENTS.features, "record_id").profiles(rows)
+
+
 def segment_count_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centres, inertia and silhouette for two to ten segments, with the best marked."""
     _, tried = segments.search(_segment_rows(spark, data_dir), SEGMENTS.features, "record_id")

@@ -5,10 +5,8 @@ from dataclasses import asdict, replace
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from cohortlab.models import boosting, search
-from cohortlab.models.cells import BINS, Binning
 from cohortlab.models.search import Span
 from cohortlab.models.settings import Settings
 from cohortlab.models.shapley import Explainer
@@ -16,9 +14,8 @@ from cohortlab.models.trees import TreeEnsemble
 from cohortlab.models.validation import CrossValidation
 from cohortlab.operators.features import ModelInputs
 from cohortlab.plans import modelling
-from cohortlab.workspace import TASK_ROWS
+from cohortlab.workspace import TASK_ROWS, concurrently, setting
 from tests import brute_force
-from tests.support import setting
 
 FEATURES = ("a", "b", "c")
 BINARY = ModelInputs("binary", FEATURES, "flag", is_binary=True)
@@ -65,33 +62,32 @@ def test_nodes_that_form_no_tree_are_refused(root):
         TreeEnsemble.from_nodes(["x"], 0.0, [[root, *STUMP[1:]]])
 
 
-def test_cells_keep_every_row_and_stop_growing(spark):
-    rows = spark.range(50_000).selectExpr("sqrt(id) as x", "int(id < 50) as rare", "id % 2 as y")
-    binning = Binning.fit(rows, ["x", "rare"])
-    cells = binning.cells(rows, "y", F.lit(0))
-    assert binning.edges["rare"][1:-1] == [0, 1]
-    assert cells.n_rows == BINS + 1
-    assert cells.rows.groupBy().sum("n", "total").first() == (50_000, 25_000)
-
-
 @BOTH
-def test_the_cluster_and_a_single_task_grow_the_same_trees(spark, frame, model):
-    settings = replace(SHORT, min_gain=0.4, positive_weight=1.7 if model.is_binary else 1.0)
-    rows = spark.createDataFrame(frame)
-    in_a_task = boosting.fit(rows, model, settings)
+def test_neither_the_size_bound_nor_the_partitioning_changes_a_sampled_fit(spark, frame, model):
+    settings = replace(SHORT, row_share=0.7, feature_share=0.6, min_gain=0.4, positive_weight=1.7)
+    usual = boosting.fit(spark.createDataFrame(frame), model, "id", settings)
+    reordered = spark.createDataFrame(frame[::-1]).repartition(5)
     with setting(spark, TASK_ROWS, "100"):
-        by_mllib = boosting.fit(rows, model, settings)
-    assert len(by_mllib.trees) == len(in_a_task.trees) > 1
-    assert margins(by_mllib, frame) == pytest.approx(margins(in_a_task, frame))
-    assert Explainer(by_mllib).base_value == pytest.approx(Explainer(in_a_task).base_value)
+        other = boosting.fit(reordered, model, "id", settings)
+    assert len(usual.trees) == len(other.trees) > 1
+    assert margins(other, frame) == pytest.approx(margins(usual, frame))
+
+
+def test_exported_trees_are_on_the_scale_of_the_target(spark, frame):
+    settings, rows = replace(SHORT, n_trees=25), spark.createDataFrame(frame)
+    estimates = margins(boosting.fit(rows, NUMERIC, "id", settings), frame)
+    assert np.std(frame["amount"] - estimates) == pytest.approx(0.7, abs=0.05)
+    odds = np.exp(margins(boosting.fit(rows, BINARY, "id", settings), frame))
+    assert np.mean(odds / (1 + odds)) == pytest.approx(frame["flag"].mean(), abs=0.02)
+    assert not boosting.fit(rows.where("split_name = 'val'"), BINARY, "id").trees
 
 
 @BOTH
 def test_val_rows_only_choose_the_length_and_test_rows_nothing(spark, frame, model):
     greedy = Settings(n_trees=80, max_depth=5, learning_rate=0.9, row_share=0.7, min_child_weight=1)
     train, val = (frame[frame["split_name"] == name] for name in ("train", "val"))
-    stopped = boosting.fit(spark.createDataFrame(frame), model, greedy)
-    unstopped = boosting.fit(spark.createDataFrame(train[::-1]).repartition(5), model, greedy)
+    stopped = boosting.fit(spark.createDataFrame(frame), model, "id", greedy)
+    unstopped = boosting.fit(spark.createDataFrame(train[::-1]), model, "id", greedy)
     assert len(stopped.trees) < 60 and len(unstopped.trees) == 80
     assert all(map(np.array_equal, stopped.trees, unstopped.trees))
 
@@ -125,35 +121,46 @@ def test_the_regressor_on_held_out_people(spark, medium_data):
 
 
 @pytest.mark.parametrize("space", [search.CLASSIFIER_SPACE, search.REGRESSOR_SPACE])
-@pytest.mark.parametrize(("screened", "more"), [(1, 0), (1, 1), (7, 10), (16, 24)])
-def test_proposals_are_distinct_repeatable_and_in_range(space, screened, more):
-    first = search.first_wave(space, screened)
-    assert first == search.first_wave(space, screened) != search.first_wave(space, screened, seed=1)
-    proposals = first + search.second_wave(space, first, more)
-    assert len(set(proposals)) == screened + more
+def test_proposals_are_distinct_repeatable_and_span_their_ranges(space):
+    proposals = search.propose(space, search.TRIALS)
+    assert proposals == search.propose(space, 40) != search.propose(space, 40, seed=1)
+    assert len({settings.learning_rate for settings in proposals}) == 40
+    assert max(settings.n_trees for settings in proposals) > 0.97 * space["n_trees"].high
     for settings in map(asdict, proposals):
         assert all(span.low <= settings[name] <= span.high for name, span in space.items())
 
 
 @BOTH
 def test_a_fold_is_scored_by_a_model_of_the_other_folds(spark, frame, model):
-    proposals = [replace(SHORT, n_trees=2), SHORT]
-    found = CrossValidation(spark.createDataFrame(frame), model, folds=3).scores(proposals)
+    proposals = [replace(SHORT, n_trees=2), replace(SHORT, row_share=0.7, feature_share=0.6)]
+    with setting(spark, TASK_ROWS, "100"):
+        found = CrossValidation(spark.createDataFrame(frame), model, "id", 3).scores(proposals)
     others = spark.createDataFrame(frame[frame["fold"] != 1].assign(split_name="train"))
-    fitted, held_out = boosting.fit(others, model, SHORT), frame[frame["fold"] == 1]
+    held_out = frame[frame["fold"] == 1]
     judge = brute_force.roc_auc if model.is_binary else brute_force.r2
     assert np.shape(found) == (2, 3)
     for trial, settings in enumerate(proposals):
-        predicted = margins(replace(fitted, trees=fitted.trees[: settings.n_trees]), held_out)
-        assert found[trial][1] == pytest.approx(judge(held_out[model.target], predicted), abs=1e-5)
+        predicted = margins(boosting.fit(others, model, "id", settings), held_out)
+        assert found[trial][1] == pytest.approx(judge(held_out[model.target], predicted), abs=1e-9)
 
 
-def test_a_search_over_several_shards_marks_its_best_trial(spark, frame):
-    space = search.CLASSIFIER_SPACE | {"n_trees": Span(3, 30)}
-    with setting(spark, TASK_ROWS, "400"):
-        found = search.tune(
-            spark.createDataFrame(frame), BINARY, "id", trials=6, folds=3, space=space
-        )
+def test_cross_validation_on_people_reaches_useful_scores(spark, medium_data):
+    classified, estimated = concurrently(
+        spark,
+        lambda: modelling.classifier_cross_validation(spark, medium_data).toPandas(),
+        lambda: modelling.regressor_cross_validation(spark, medium_data).toPandas(),
+    )
+    assert list(classified["fold"]) == list(estimated["fold"]) == list(range(5))
+    assert classified["roc_auc"].mean() >= 0.75 and estimated["r2"].mean() >= 0.06
+
+
+def test_an_undefined_fold_leaves_the_trial_without_a_score():
+    assert search.Trial(SHORT, [0.9, None]).cv_score is None
+
+
+def test_a_search_marks_its_best_trial(spark, frame):
+    space = search.CLASSIFIER_SPACE | {"n_trees": Span(2, 5)}
+    found = search.tune(spark.createDataFrame(frame), BINARY, "id", trials=6, folds=3, space=space)
     history = found.history.toPandas().set_index("trial").sort_index()
     assert list(history.index) == list(range(6))
     assert list(history["cv_score"]) == pytest.approx(list(history["fold_scores"].map(np.mean)))
@@ -163,7 +170,7 @@ def test_a_search_over_several_shards_marks_its_best_trial(spark, frame):
 
 
 def test_contributions_are_the_shapley_values(spark, frame):
-    fitted = boosting.fit(spark.createDataFrame(frame), NUMERIC, replace(SHORT, max_depth=5))
+    fitted = boosting.fit(spark.createDataFrame(frame), NUMERIC, "id", replace(SHORT, max_depth=5))
     lone_leaf = [(-1, 0.0, -1, -1, 3.0, 1.0)]
     trees = [*(tree.tolist() for tree in fitted.trees), STUMP, lone_leaf]
     model = TreeEnsemble.from_nodes([*FEATURES, "fold"], 0.25, trees)

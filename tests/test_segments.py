@@ -11,7 +11,7 @@ from cohortlab.models import kmeans, segments
 from cohortlab.models.scaling import Scaler
 from cohortlab.models.segments import Segmenter
 from cohortlab.plans import modelling
-from cohortlab.plans.preparation_sql import STANDARDISE_FEATURES
+from cohortlab.plans.preparation_sql import PEOPLE_FEATURES, STANDARDISE_FEATURES
 from tests import brute_force
 from tests.support import rows_of, sql_frame, table
 
@@ -21,11 +21,24 @@ def scaled(small_data) -> pd.DataFrame:
     return sql_frame(STANDARDISE_FEATURES, small_data).set_index("record_id").sort_index()
 
 
-@pytest.fixture
-def few_seeding_points(monkeypatch):
-    """Make both samples far smaller than the table, as they are beside a large one."""
-    monkeypatch.setattr(kmeans, "_SEEDING_SAMPLE", 300)
-    monkeypatch.setattr(kmeans, "_SETTLING_SAMPLE", 900)
+def test_a_start_that_trails_at_first_runs_to_its_end_and_wins(spark):
+    values = [0.0, 1.0, 10.0, 11.0, 20.0, 21.0]
+    stuck, trailing = np.array([[0.0], [1.0], [15.5]]), np.array([[-9.0], [10.0], [31.0]])
+    first_costs = [
+        brute_force.squared_distances(np.c_[values], start).min(axis=1).sum()
+        for start in (stuck, trailing)
+    ]
+    with kmeans.Points(table(spark, enumerate(values), "id int, x double"), "id") as points:
+        assert points.best([stuck])[3].inertia == first_costs[0] < first_costs[1]
+        assert points.best([stuck, trailing])[3].centres == [[0.5], [10.5], [20.5]]
+
+
+def test_seeds_are_distinct_points_whatever_the_partitioning(spark):
+    rows, found = spark.range(2000).selectExpr("id", "sin(id) as x", "cos(3 * id) as y"), []
+    for n_partitions in (9, 13):
+        with kmeans.Points(rows.repartition(n_partitions), "id") as points:
+            found.append(np.array(points.seeds(3)))
+    assert np.array_equal(*found) and len(np.unique(found[0].reshape(-1, 2), axis=0)) > 25
 
 
 def test_missing_values_are_refused_with_their_count(spark):
@@ -53,7 +66,7 @@ def test_ties_go_to_the_lowest_segment(spark):
     assert between.first().segment == 0
 
 
-def test_rare_points_get_their_segments_beside_one_that_floods_the_table(spark, few_seeding_points):
+def test_rare_points_get_their_segments_beside_one_that_floods_the_table(spark):
     rows = spark.range(50_000).selectExpr("id", "if(id < 3, id + 1, 0) as x")
     assert len(segments.fit(rows, ["x"], "id", k=9).centres) == 4
     assert segments.fit(rows, ["x"], "id").assign(rows).select("segment").distinct().count() == 4
@@ -83,9 +96,7 @@ def test_the_search_finds_well_separated_groups(spark):
     ]
 
 
-def test_four_segments_are_a_settled_and_good_clustering(
-    spark, small_data, scaled, few_seeding_points
-):
+def test_four_segments_are_a_settled_and_good_clustering(spark, small_data, scaled):
     found = modelling.segments_fit(spark, small_data).toPandas().set_index("record_id").sort_index()
     to_means = brute_force.squared_distances(
         scaled.to_numpy(), scaled.groupby(found["segment"]).mean()
@@ -95,6 +106,11 @@ def test_four_segments_are_a_settled_and_good_clustering(
     assert found["squared_distance"].sum() == pytest.approx(to_means.min(axis=1).sum(), rel=0.001)
     assert found["squared_distance"].sum() < 1.02 * brute_force.kmeans_inertia(scaled.to_numpy(), 4)
 
+    profiles = modelling.fitted_segment_profiles(spark, small_data).where("feature = 'age'")
+    ages = sql_frame(PEOPLE_FEATURES, small_data).set_index("record_id")["age"]
+    expected = ages.groupby(found["segment"]).agg(["size", "mean", "median"])
+    assert np.allclose(profiles.orderBy("segment").toPandas().iloc[:, 2:], expected, atol=1e-3)
+
 
 def test_the_search_reports_true_inertias_and_silhouettes(spark, small_data, scaled):
     tried, points = modelling.segment_count_search(spark, small_data).collect(), scaled.to_numpy()
