@@ -22,7 +22,7 @@ from cohortlab.workspace import Sized, concurrently, materialise, measure
 SILHOUETTE_SAMPLE = 2000
 _LEAST_CLUSTER_SAMPLE = 100
 
-_BLOCK_POINTS = 16_384
+_BLOCK_BYTES = 64 << 20
 _LEAST_BLOCK_POINTS = 512
 _DISTANCES_AT_ONCE = 1 << 20
 
@@ -61,28 +61,43 @@ def _distances(own: pd.DataFrame, others: pd.DataFrame) -> Iterator[tuple[slice,
 
 
 def _between_blocks(points: Sized, by: Sequence[str], reduce: Callable, schema: str) -> DataFrame:
-    """Apply `reduce(own, others)` to every two blocks of the same group of points."""
-    spark = points.rows.sparkSession
-    busy = math.ceil(math.sqrt(spark.sparkContext.defaultParallelism))
-    n_blocks = max(
-        math.ceil(points.n_rows / _BLOCK_POINTS), min(busy, points.n_rows // _LEAST_BLOCK_POINTS), 1
+    """Apply `reduce` once to every unordered pair of blocks of the same group of points.
+
+    It takes two blocks and returns a frame for the points of each. A point is shuffled once per
+    block, and blocks are as large as a task's memory allows.
+    """
+    cores = points.rows.sparkSession.sparkContext.defaultParallelism
+    busy = min(math.ceil(math.sqrt(2 * cores)), points.n_rows // _LEAST_BLOCK_POINTS)
+    n_blocks = max(math.ceil(points.n_bytes / _BLOCK_BYTES), busy, 1)
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
+    dealt = (
+        points.rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        .withColumn("tile", (high * (high + 1) / 2 + low).cast("int"))
     )
-    block = F.pmod(F.xxhash64("id"), F.lit(n_blocks))
-    n_tasks = min(n_blocks**2, 16 * spark.sparkContext.defaultParallelism)
 
-    def side(first_tile: Column, stride: int):
-        # Fresh aliases keep Spark from confusing the two sides, which come from one table.
-        renamed = points.rows.select(*[F.col(x).alias(x) for x in points.rows.columns])
-        tiles = F.sequence(first_tile, first_tile + stride * (n_blocks - 1), F.lit(stride))
-        copies = renamed.withColumn("tile", F.explode(tiles))
-        dealt = copies.withColumn("task", (F.col("tile") % n_tasks).cast("int"))
-        return dealt.repartitionById(n_tasks, "task").groupBy("task", "tile", *by)
+    def of_tile(tile: pd.DataFrame) -> pd.DataFrame:
+        side = np.sign(tile["block"] - tile["partner"])
+        if not side.any():
+            return reduce(tile, tile)[0]
+        both_sides = side.nunique() == 2
+        return pd.concat(reduce(tile[side < 0], tile[side > 0])) if both_sides else pd.DataFrame()
+
+    tiles = dealt.repartitionById(n_blocks * (n_blocks + 1) // 2, "tile")
+    return tiles.groupBy("tile", *by).applyInPandas(of_tile, schema)
 
-    def guarded(own: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        return reduce(own, others) if len(own) and len(others) else pd.DataFrame()
 
-    # Tiles are numbered row by row: a block is `own` along its row and `others` down its column.
-    return side(block * n_blocks, 1).cogroup(side(block, n_blocks)).applyInPandas(guarded, schema)
+def _cluster_numbers(block: pd.DataFrame) -> tuple[np.ndarray, int]:
+    numbers, labels = pd.factorize(block["label"])
+    return numbers, len(labels)
+
+
+def _add_by_cluster(
+    sums: np.ndarray, clusters: np.ndarray, distances: np.ndarray, weights: np.ndarray
+) -> None:
+    """Add each weighted row of `distances` to its cluster's row of `sums`. Clusters are sorted."""
+    starts = np.flatnonzero(np.diff(clusters, prepend=-1))
+    sums[clusters[starts]] += np.add.reduceat(distances * weights[:, None], starts)
 
 
 def silhouette(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -99,15 +114,21 @@ def silhouette(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
     carried = [*by, "id", "label", "n", "itself"]
 
-    def sums_per_cluster(own: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        others = others.sort_values("label")
-        labels, starts = np.unique(others["label"], return_index=True)
-        weights = others["n"].to_numpy()
-        sums = [np.add.reduceat(d * weights, starts, axis=1) for _, d in _distances(own, others)]
-        return own.loc[own.index.repeat(len(labels)), carried].assign(
-            other=np.tile(labels, len(own)),
-            members=np.tile(np.add.reduceat(weights, starts), len(own)),
-            distance=np.concatenate(sums).ravel(),
+    def sums_per_cluster(*blocks: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+        own, others = (block.sort_values("label") for block in blocks)
+        (rows, n_rows), (columns, n_columns) = map(_cluster_numbers, (own, others))
+        across, down = np.zeros((n_columns, len(own))), np.zeros((n_rows, len(others)))
+        for some, apart in _distances(own, others):
+            _add_by_cluster(across[:, some], columns, apart.T, others["n"].to_numpy())
+            _add_by_cluster(down, rows[some], apart, own["n"].to_numpy()[some])
+        return as_rows(own, others, across), as_rows(others, own, down)
+
+    def as_rows(own: pd.DataFrame, others: pd.DataFrame, sums: np.ndarray) -> pd.DataFrame:
+        members = others.groupby("label")["n"].sum()
+        return own.loc[own.index.repeat(len(members)), carried].assign(
+            other=np.tile(members.index, len(own)),
+            members=np.tile(members, len(own)),
+            distance=sums.T.ravel(),
         )
 
     layout = distinct.rows.selectExpr(*carried, "label as other", "n as members", "0D as distance")
@@ -158,12 +179,13 @@ def davies_bouldin(points: DataFrame) -> DataFrame:
         )
     )
 
-    def worst_ratios(own: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        worst = []
+    def worst_ratios(own: pd.DataFrame, others: pd.DataFrame) -> list[pd.DataFrame]:
+        across, down = np.zeros(len(own)), np.zeros(len(others))
         for some, apart in _distances(own, others):
             spread = own["scatter"].to_numpy()[some, None] + others["scatter"].to_numpy()
-            worst.append((spread / np.where(apart > 0, apart, np.inf)).max(axis=1))
-        return own[["id", "n"]].assign(ratio=np.concatenate(worst))
+            ratios = spread / np.where(apart > 0, apart, np.inf)
+            across[some], down = ratios.max(axis=1), np.maximum(down, ratios.max(axis=0))
+        return [own[["id", "n"]].assign(ratio=across), others[["id", "n"]].assign(ratio=down)]
 
     layout = clusters.rows.selectExpr("id", "n", "0D as ratio")
     return (

@@ -62,7 +62,7 @@ def test_r2_at_its_edges(spark):
 def test_cluster_measures_over_many_blocks_with_copies_and_a_lone_point(
     spark, monkeypatch, either_size
 ):
-    monkeypatch.setattr(cluster_quality, "_BLOCK_POINTS", 8)
+    monkeypatch.setattr(cluster_quality, "_BLOCK_BYTES", 600)
     random = np.random.default_rng(0)
     labels = np.array([*random.integers(9, size=30), *[0] * 20, 1, 77])
     points = np.vstack(
