@@ -10,7 +10,7 @@ from dataclasses import fields
 from pyspark.sql import DataFrame
 
 from cohortlab.errors import MissingColumnsError, MissingInputError, MissingValuesError
-from cohortlab.jobs import audit, dashboard, explore, ingest, score, study, train
+from cohortlab.jobs import audit, dashboard, explore, ingest, review, score, study, train
 from cohortlab.operators.runs import metrics_table
 from cohortlab.plans import catalogue
 from cohortlab.session import build_session
@@ -19,8 +19,8 @@ from cohortlab.streaming import monitoring, people, scoring
 _ROWS_SHOWN = 30
 
 _PATHS = {
-    "people": "the raw list: a Parquet file or folder, or for batch jobs a .csv file or glob",
-    "records": "a Parquet table of CSV records",
+    "people": "the raw list: a Parquet file or folder, or for batch jobs CSV files",
+    "records": "a CSV file, glob or folder, or a Parquet table of CSV records",
     "release": "a training run's output folder, or a folder of saved_* tables",
     "requests": "a Parquet table of scoring requests",
     "predictions": "a Parquet table of logged predictions",
@@ -63,6 +63,9 @@ def build_parser() -> argparse.ArgumentParser:
     studying = command("study", study.run, "people countries", "tune and explain the models")
     command("validate", score.route, "requests", "sort a log of requests into valid and rejected")
     answering = command("score", score.run, "release requests countries", "answer a request log")
+    command("what-if", review.what_if, "release requests countries", "score grids of scenarios")
+    command("backtest", review.backtest, "release people countries", "test a release on a list")
+    command("explain", review.explain, "release people countries", "explain a release's replies")
     command("audit", audit.run, "runs", "check and compare past training runs")
     command("stream-clean", people.clean, "people", "clean newly arrived records")
     command("stream-totals", people.country_totals, "people countries", "update the country totals")

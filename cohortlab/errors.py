@@ -14,11 +14,11 @@ class MissingInputError(FileNotFoundError):
 class MissingColumnsError(ValueError):
     """A table lacks required columns."""
 
-    def __init__(self, missing: Iterable[str], available: Iterable[str]):
+    def __init__(self, missing: Iterable[str], available: Iterable[str], file: str = ""):
         self.missing = sorted(missing)
         self.available = sorted(available)
         super().__init__(
-            f"Required columns are missing: {', '.join(self.missing)}. "
+            f"{file and file + ': '}Required columns are missing: {', '.join(self.missing)}. "
             f"Available columns: {', '.join(self.available)}"
         )
 

@@ -10,7 +10,7 @@ from cohortlab.operators.cleaning import Cleaning
 from cohortlab.operators.distribution import Distribution
 from cohortlab.roles import PEOPLE
 from cohortlab.sources.geography import read_countries
-from cohortlab.sources.tables import read_people, write_table, write_tables
+from cohortlab.sources.tables import write_table, write_tables
 from cohortlab.workspace import concurrently
 
 ORIGIN_BINS = 50
@@ -48,7 +48,7 @@ def tiles(figures: DataFrame) -> DataFrame:
 
 def run(spark: SparkSession, people: str, output: str, countries: str | None = None) -> DataFrame:
     """Write every chart's table from one cleaning of the list. Returns the headline figures."""
-    raw, places = read_people(spark, people), read_countries(spark, countries)
+    raw, places = ingest.load_people(spark, people, output), read_countries(spark, countries)
     shown = [PEOPLE.name, *features.FEATURE_INPUTS]
     clean = ingest.audited(Cleaning(raw), shown, output)
     rows = in_billions(clean)
@@ -66,7 +66,7 @@ def run(spark: SparkSession, people: str, output: str, countries: str | None = N
         country_map_layer=lambda: summaries.map_layer(rows, places, PEOPLE.country, PEOPLE.worth),
         age_density_by_origin=lambda: charts.violin(ages),
         age_box_by_origin=lambda: charts.box(ages),
-        lorenz_curve=lambda: inequality.lorenz_points(worths),
+        lorenz_chart_points=lambda: inequality.lorenz_points(worths),
         gender_origin_hierarchy=lambda: summaries.origin_hierarchy(
             rows, PEOPLE.gender, PEOPLE.outcome
         ),

@@ -1,6 +1,7 @@
 """The exploratory report: profile, distributions, summaries, tests and inequality, in millions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlab.jobs import ingest
 from cohortlab.operators import charts, features, hypothesis, inequality, profiling, summaries
@@ -11,7 +12,7 @@ from cohortlab.operators.encoding import Encoder
 from cohortlab.roles import PEOPLE
 from cohortlab.sources import schemas
 from cohortlab.sources.geography import read_countries
-from cohortlab.sources.tables import read_people, write_table, write_tables
+from cohortlab.sources.tables import write_table, write_tables
 from cohortlab.workspace import concurrently
 
 DESCRIBED = ("final_worth", "age", "wealth_per_decade")
@@ -37,25 +38,39 @@ def correlation_triangle(rows: DataFrame) -> DataFrame:
 
 def run(spark: SparkSession, people: str, output: str, countries: str | None = None) -> DataFrame:
     """Write the report's tables from one cleaning of the list. Returns the headline figures."""
-    raw, places = read_people(spark, people), read_countries(spark, countries)
+    raw, places = ingest.load_people(spark, people, output), read_countries(spark, countries)
     # CSV declares no types, so further figures in it must be recognised to be correlated.
     raw = profiling.with_numbers_typed(raw, raw.drop(*schemas.PEOPLE.columns).columns)
+    tables, _ = concurrently(
+        spark,
+        lambda: _write_analyses(raw, places, output),
+        lambda: write_table(profiling.missing_values(raw), output, "missing_values"),
+    )
+    audit = spark.read.parquet(f"{output}/clean_audit")
+    return write_table(_headline(audit, tables), output, "headline")
+
+
+def _write_analyses(raw: DataFrame, places: DataFrame, output: str) -> dict[str, DataFrame]:
+    """Most tables derive from one count of the values of worth and age, by origin."""
+    spark, worth, outcome = raw.sparkSession, PEOPLE.worth, PEOPLE.outcome
     rows = features.derive(ingest.audited(Cleaning(raw), explored_columns(raw), output), places)
-    worth, outcome = PEOPLE.worth, PEOPLE.outcome
-    worths, scales, ages, samples, crosstab = concurrently(
+    counts = Distribution.of_columns(rows, [*DESCRIBED, "log_worth"], "measure", [outcome])
+    measure = F.col("measure")
+    worths, by_origin, scales, described, ages, crosstab = concurrently(
         spark,
-        lambda: Distribution.of(rows, worth),
-        lambda: Distribution.of_columns(rows, WORTH_SCALES, "measure"),
-        lambda: Distribution.of(rows, PEOPLE.age, [outcome]),
-        lambda: hypothesis.two_samples(Distribution.of(rows, worth, [outcome])),
+        lambda: counts.part(measure == worth),
+        lambda: counts.part(measure == worth, [outcome]),
+        lambda: counts.part(measure.isin(*WORTH_SCALES), ["measure"]),
+        lambda: counts.part(measure.isin(*DESCRIBED), ["measure"]),
+        lambda: counts.part(measure == PEOPLE.age, [outcome]),
         lambda: summaries.origin_crosstab(rows, PEOPLE.gender, outcome),
     )
-    tables = write_tables(
+    samples = hypothesis.two_samples(by_origin)
+    return write_tables(
         spark,
         output,
-        missing_values=lambda: profiling.missing_values(raw),
         correlation_triangle=lambda: correlation_triangle(rows),
-        descriptive_statistics=lambda: profiling.describe(rows, DESCRIBED),
+        descriptive_statistics=lambda: profiling.describe(described, DESCRIBED),
         skewness=lambda: profiling.skewness(scales, WORTH_SCALES),
         worth_histograms=lambda: charts.histogram(scales, WORTH_BINS),
         worth_density=lambda: charts.density(scales, WORTH_GRID_POINTS),
@@ -64,7 +79,7 @@ def run(spark: SparkSession, people: str, output: str, countries: str | None = N
         log_worth_box_by_age_group=lambda: charts.box_by_age_group(rows, "log_worth", PEOPLE.age),
         category_summary=lambda: summaries.richest_groups(rows, PEOPLE.category, worth),
         gender_summary=lambda: summaries.outcome_rates(rows, PEOPLE.gender, worth, outcome),
-        origin_summary=lambda: summaries.worth_by_origin(rows, worth, outcome),
+        origin_summary=lambda: summaries.worth_by_origin(by_origin),
         country_summary=lambda: summaries.worth_totals(rows, PEOPLE.country, worth),
         levene_test=lambda: hypothesis.levene(samples),
         t_test=lambda: hypothesis.t_test(samples),
@@ -73,10 +88,8 @@ def run(spark: SparkSession, people: str, output: str, countries: str | None = N
         chi_squared=lambda: hypothesis.chi_squared(crosstab),
         gini=lambda: inequality.gini(worths, signed=True),
         top_shares=lambda: inequality.top_shares_by_quantile(worths),
-        lorenz_curve=lambda: inequality.lorenz_points(worths),
+        lorenz_curve=lambda: inequality.signed_lorenz_curve(worths),
     )
-    audit = spark.read.parquet(f"{output}/clean_audit")
-    return write_table(_headline(audit, tables), output, "headline")
 
 
 def _headline(audit: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:

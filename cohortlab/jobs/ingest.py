@@ -5,21 +5,45 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlab.errors import MissingColumnsError
 from cohortlab.operators import deliveries
 from cohortlab.operators.cleaning import Cleaning
-from cohortlab.roles import Roles
-from cohortlab.sources import schemas
-from cohortlab.sources.tables import read_path, read_people, write_table, write_tables
-from cohortlab.workspace import materialise
+from cohortlab.roles import PEOPLE, Roles
+from cohortlab.sources import csv_files, schemas
+from cohortlab.sources.tables import read_path, write_table
+from cohortlab.workspace import concurrently, materialise, store
 
 log = logging.getLogger(__name__)
 
 _REFUSALS_LOGGED = 20
 
 
+def load_people(spark: SparkSession, people: str, output: str) -> DataFrame:
+    """Read a raw list: Parquet, or CSV files with every column as text.
+
+    Each CSV file is read by its own header, and one that lacks a required column fails the job.
+    Records with broken quoting or surplus fields are counted and written to `malformed_records`.
+    """
+    if not csv_files.holds_csv(spark, people):
+        return read_path(spark, people, schemas.PEOPLE)
+    lines = csv_files.read_records(spark, people)
+    headers = materialise(deliveries.check_headers(lines))
+    if unfit := headers.where("not accepted").orderBy("file_name").first():
+        raise MissingColumnsError(unfit.missing_columns.split(","), unfit.names, unfit.file_name)
+    parsed = materialise(deliveries.parse_records(lines, headers, deliveries.all_columns(headers)))
+    _quarantine(parsed, output)
+    return deliveries.sound(parsed).drop("file_name").withColumnRenamed("line_id", PEOPLE.id)
+
+
+def _quarantine(parsed: DataFrame, output: str) -> None:
+    malformed = write_table(deliveries.malformed(parsed), output, "malformed_records")
+    if n_malformed := malformed.count():
+        log.warning("Left out %d malformed records; see %s/malformed_records", n_malformed, output)
+
+
 def audited(cleaning: Cleaning, keep: Sequence[str], output: str) -> DataFrame:
-    """Materialise the `keep` columns of the clean rows, and write `clean_audit`."""
-    clean = materialise(cleaning.rows(keep))
+    """Store the `keep` columns of the clean rows for many scans, and write `clean_audit`."""
+    clean = store(cleaning.rows(keep), "clean")
     _report(cleaning, clean, output)
     return clean
 
@@ -37,23 +61,25 @@ def _report(cleaning: Cleaning, clean: DataFrame, output: str) -> None:
 
 def clean_list(spark: SparkSession, people: str, output: str) -> DataFrame:
     """Clean a raw list. Writes and returns `clean_people`; also writes `clean_audit`."""
-    return _write_clean(Cleaning(read_people(spark, people)), output)
+    return _write_clean(Cleaning(load_people(spark, people, output)), output)
 
 
 def load_deliveries(spark: SparkSession, records: str, output: str) -> DataFrame:
-    """Read a table of CSV records by their files' headers into one raw list.
+    """Read CSV files, or a table of CSV records, by their files' headers into one raw list.
 
     Writes `refused_files`, with the missing and the available columns, and `malformed_records`.
     """
-    lines = read_path(spark, records, schemas.PEOPLE_CSV)
+    if csv_files.holds_csv(spark, records):
+        lines = csv_files.read_records(spark, records)
+    else:
+        lines = read_path(spark, records, schemas.PEOPLE_CSV)
     headers = materialise(deliveries.check_headers(lines))
     parsed = materialise(deliveries.parse_records(lines, headers))
     refused = deliveries.header_report(headers.where("not accepted"))
-    write_tables(
+    concurrently(
         spark,
-        output,
-        refused_files=lambda: refused,
-        malformed_records=lambda: deliveries.malformed(parsed),
+        lambda: write_table(refused, output, "refused_files"),
+        lambda: _quarantine(parsed, output),
     )
     for file in refused.head(_REFUSALS_LOGGED):
         log.warning(

@@ -21,7 +21,7 @@ from cohortlab.operators.sampling import SEED
 from cohortlab.roles import PEOPLE
 from cohortlab.sources import releases
 from cohortlab.sources.geography import read_countries
-from cohortlab.sources.tables import read_people, small_table, write_table
+from cohortlab.sources.tables import small_table, write_table
 from cohortlab.workspace import concurrently, materialise
 
 log = logging.getLogger(__name__)
@@ -92,7 +92,7 @@ def feature_table(
     spark: SparkSession, people: str, countries: str | None, output: str
 ) -> DataFrame:
     """Read, check and clean the list, report on the cleaning, and derive the features."""
-    raw, places = read_people(spark, people), read_countries(spark, countries)
+    raw, places = ingest.load_people(spark, people, output), read_countries(spark, countries)
     return features.derive(ingest.audited(Cleaning(raw), features.FEATURE_INPUTS, output), places)
 
 
@@ -104,7 +104,7 @@ def fit_trees(rows: DataFrame, model: ModelInputs, options: Options, output: str
         write_table(found.history, output, f"{model.name}_trials")
         settings = found.best
     log.info("Fitting %s with %s", model.name, settings)
-    return boosting.fit(rows, model, settings, options.seed)
+    return boosting.fit(rows, model, PEOPLE.id, settings, options.seed)
 
 
 def fit_segments(rows: DataFrame, options: Options, output: str) -> tuple[Segmenter, dict]:

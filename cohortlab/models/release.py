@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.labels import origin_label
+from cohortlab.models import shapley
 from cohortlab.models.segments import Segmenter
 from cohortlab.models.trees import TreeEnsemble, sigmoid
 from cohortlab.operators import evaluation, features
-from cohortlab.operators.combining import side_by_side
+from cohortlab.operators.combining import side_by_side, stack
 from cohortlab.operators.encoding import Encoder
-from cohortlab.workspace import materialise
+from cohortlab.operators.features import CLASSIFIER, REGRESSOR
+from cohortlab.workspace import materialise, spread
 
 REPLY_DECIMALS = 4
 _ROUNDED = ("probability", "log_worth_predicted", "worth_billion_usd", "silhouette")
@@ -72,6 +74,13 @@ class Release:
         """All three replies, in one pass and without a shuffle."""
         return self.with_segment(self.with_worth(self.with_origin(rows)))
 
+    def contributions(self, people: DataFrame, id_column: str) -> DataFrame:
+        """Each feature's exact Shapley contribution to both tree models, for coded people."""
+        models = {CLASSIFIER.name: self.classifier, REGRESSOR.name: self.regressor}
+        inputs = sorted({*self.classifier.features, *self.regressor.features})
+        rows = spread(materialise(people.select(id_column, *inputs)), id_column)
+        return stack(*[shapley.explain(rows, x, name, id_column) for name, x in models.items()])
+
     def backtest(self, people: DataFrame, by: list[str]) -> DataFrame:
         """Judge both tree models on coded people; the regressor is told their true origin."""
         needed = sorted({*self.classifier.features, *self.regressor.features, "log_worth"})

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from cohortlab.workspace import Sized, shuffle_partitions
 
+_STREAM_SALTS = 32
+
 
 def attach(
     rows: DataFrame, lookup: Sized, on: Sequence[str], spread_by: Column | str, how: str = "left"
@@ -16,15 +18,17 @@ def attach(
 
     A lookup that was measured as small is broadcast. Beyond that the join is salted by
     `spread_by`, a column that varies within a key. A lookup row is copied only for the salts that
-    its key really has, so hot keys spread over all tasks while rare keys cost one row.
+    its key really has, so hot keys spread over all tasks while rare keys cost one row. A stream's
+    keys are not known in advance, so there every lookup row is copied for a few salts.
     """
     if lookup.small:
         return _join(rows, F.broadcast(lookup.rows), on, how)
+    n_salts = _STREAM_SALTS if rows.isStreaming else shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
     if rows.isStreaming:
-        return _join(rows, lookup.rows, on, how)
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession)))
-    salted = rows.withColumn("_salt", salt)
-    copies = _join(salted.select(*on, "_salt").distinct(), lookup.rows, on, "inner")
+        copies = lookup.rows.withColumn("_salt", F.explode(F.lit(list(range(n_salts)))))
+    else:
+        copies = _join(salted.select(*on, "_salt").distinct(), lookup.rows, on, "inner")
     return _join(salted, copies, [*on, "_salt"], how).drop("_salt")
 
 

@@ -1,5 +1,7 @@
 """CSV deliveries that are held as a table of records, each file with a header of its own."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,9 +10,13 @@ from cohortlab.operators.combining import attach, stack
 from cohortlab.sources.schemas import CSV_HEADERS, REQUIRED_CSV_HEADERS
 from cohortlab.workspace import measure
 
+MAX_COLUMNS = 10_000
+
+_PLACE = ("line_id", "file_name", "line_no")
+
 
 def check_headers(lines: DataFrame) -> DataFrame:
-    """Per file: whether it is `accepted`, which columns it lacks and has, and where they stand.
+    """Per file: whether it is `accepted`, which columns it lacks and has, and their `names`.
 
     An absent, empty or malformed header has no columns.
     """
@@ -34,40 +40,64 @@ def check_headers(lines: DataFrame) -> DataFrame:
         F.array_join(missing, ",").alias("missing_columns"),
         F.array_join(F.sort_array(F.array_distinct(names)), ",").alias("available_columns"),
         "n_records",
-        F.size(names).alias("width"),
-        F.array(*[F.array_position(names, x).cast("int") - 1 for x in CSV_HEADERS]).alias("places"),
+        "names",
     )
 
 
 def header_report(headers: DataFrame) -> DataFrame:
     """The outcome of `check_headers` without the layout."""
-    return headers.drop("width", "places")
+    return headers.drop("names")
+
 
+def all_columns(headers: DataFrame) -> dict[str, str]:
+    """Every name in an accepted header, with the column it fills; clashing names get a suffix."""
+    placed = headers.where("accepted").select(F.posexplode("names").alias("place", "name"))
+    ordered = placed.groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name")
+    names = [row.name for row in ordered.head(MAX_COLUMNS + 1)] or REQUIRED_CSV_HEADERS
+    if len(names) > MAX_COLUMNS:
+        raise ValueError(f"The files' headers name more than {MAX_COLUMNS} columns")
+    columns, taken = {}, {*CSV_HEADERS.values(), *_PLACE, "defect", "line_text", "record_id"}
+    for name in names:
+        column = name or "unnamed"
+        while column.lower() in taken:
+            column += "_"
+        columns[name] = CSV_HEADERS.get(name, column)
+        taken.add(columns[name].lower())
+    return columns
 
-def parse_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Every non-empty record of the accepted files, with its fields by name.
+
+def parse_records(
+    lines: DataFrame, headers: DataFrame, columns: Mapping[str, str] = CSV_HEADERS
+) -> DataFrame:
+    """Every non-empty record of the accepted files, with the fields that `columns` names.
 
     Empty and absent fields are null; all others stay as written. A malformed record has a `defect`
     and keeps its `line_text` instead.
     """
-    layouts = measure(headers.where("accepted").select("file_name", "width", "places"))
+    places = F.array(*[F.array_position("names", name).cast("int") - 1 for name in columns])
+    layouts = measure(
+        headers.where("accepted").select(
+            "file_name", F.size("names").alias("width"), places.alias("places")
+        )
+    )
     records = lines.where((F.col("line_no") > 0) & (F.col("line_text") != ""))
     fields = F.col("fields")
     defect = F.when(fields.isNull(), "broken quoting").when(
         F.size(fields) > F.col("width"), "more fields than the header"
     )
-    columns = list(CSV_HEADERS.values())
+    values = {f"field_{i}": F.get(fields, F.col("places")[i]) for i in range(len(columns))}
     return (
         attach(records, layouts, ["file_name"], "line_id", "inner")
         .withColumn("fields", raw_fields(F.col("line_text")))
-        .withColumns({x: F.get(fields, F.col("places")[i]) for i, x in enumerate(columns)})
+        .withColumns(values)
         .select(
-            "line_id",
-            "file_name",
-            "line_no",
+            *_PLACE,
             defect.alias("defect"),
             F.when(defect.isNotNull(), F.col("line_text")).alias("line_text"),
-            *[F.nullif(unquote(F.col(name)), F.lit("")).alias(name) for name in columns],
+            *[
+                F.nullif(unquote(F.col(field)), F.lit("")).alias(column)
+                for field, column in zip(values, columns.values(), strict=True)
+            ],
         )
     )
 
@@ -79,4 +109,4 @@ def sound(records: DataFrame) -> DataFrame:
 
 def malformed(records: DataFrame) -> DataFrame:
     """The other records, with where they are and what is wrong."""
-    return records.where("defect is not null").drop(*CSV_HEADERS.values())
+    return records.where("defect is not null").select(*_PLACE, "defect", "line_text")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators.combining import attach
 from cohortlab.operators.ordering import running_totals
-from cohortlab.workspace import Sized, measure
+from cohortlab.workspace import Sized, materialise, measure
 
 # A quantile sketch of this accuracy misplaces a value by at most 1/10,000 of the rows.
 SKETCH_ACCURACY = 10_000
@@ -42,9 +42,16 @@ class Distribution:
         return cls(measure(counted), tuple(by))
 
     @classmethod
-    def of_columns(cls, rows: DataFrame, columns: Sequence[str], name: str) -> "Distribution":
+    def of_columns(
+        cls, rows: DataFrame, columns: Sequence[str], name: str, by: Sequence[str] = ()
+    ) -> "Distribution":
         """Count several columns in one pass, as groups that are told apart by `name`."""
-        return cls.of(melt(rows, columns, name), "value", [name])
+        return cls.of(melt(rows, columns, name, by), "value", [name, *by])
+
+    def part(self, condition: Column | str, by: Sequence[str] = ()) -> "Distribution":
+        """The groups that meet `condition`, merged into coarser ones, without reading rows."""
+        merged = self.counts.rows.where(condition).groupBy(*by, "value").agg(F.sum("n").alias("n"))
+        return Distribution(self.counts.bounding(materialise(merged)), tuple(by))
 
     def magnitudes(self) -> "Distribution":
         """The distribution of the absolute values."""

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.labels import age_group_name, age_group_order
+from cohortlab.operators.combining import attach
 from cohortlab.roles import PEOPLE, Roles
+from cohortlab.workspace import measure
 
 MILLIONS_PER_BILLION = 1000
 UNLISTED_CONTINENT = "Other"
@@ -72,12 +74,10 @@ def with_measures(rows: DataFrame, roles: Roles = PEOPLE) -> DataFrame:
 
 
 def with_continent(rows: DataFrame, countries: DataFrame, roles: Roles = PEOPLE) -> DataFrame:
-    """Add the columns of `countries`; a null or unlisted country lies in 'Other'.
-
-    There is no hint: Spark broadcasts the country list because it sees how small it is.
-    """
-    listed = countries.withColumnRenamed("country", roles.country)
-    return rows.join(listed, roles.country, "left").fillna({"continent": UNLISTED_CONTINENT})
+    """Add the columns of `countries`; a null or unlisted country lies in 'Other'."""
+    listed = measure(countries.dropna(subset="country").withColumnRenamed("country", roles.country))
+    placed = attach(rows, listed, [roles.country], spread_by=F.struct("*"))
+    return placed.fillna({"continent": UNLISTED_CONTINENT})
 
 
 def derive(rows: DataFrame, countries: DataFrame, roles: Roles = PEOPLE) -> DataFrame:

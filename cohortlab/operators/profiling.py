@@ -1,20 +1,27 @@
 """Profiles of a table's columns: gaps, distinct values, percentiles, skew and correlation."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import compress
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from cohortlab.functions.text import named, nan_to_null, parse_number
 from cohortlab.operators import distribution as stats
 from cohortlab.operators.distribution import Distribution, melt
+from cohortlab.sources.tables import small_table
+from cohortlab.workspace import materialise
 
 PERCENTILES = (5, 25, 50, 75, 90, 95, 99)
 
 # 2^14 registers give distinct counts a standard error below 1%.
 _HLL_BITS = 14
+_DIGEST_BYTES = 64
+# A count, two means, the sums of products of deviations from them, and the extremes.
+_MOMENTS = ("n", "x", "y", "xx", "yy", "xy", "low_x", "low_y", "high_x", "high_y")
 
 
 def _present(name: str, kind: str) -> Column:
@@ -23,37 +30,32 @@ def _present(name: str, kind: str) -> Column:
 
 
 def missing_values(rows: DataFrame) -> DataFrame:
-    """Each column with gaps: missing count and share, type, and exact number of distinct values."""
+    """Each column with gaps: missing count and share, type, and exact number of distinct values.
+
+    Gaps are counted first. Only columns that have some are shuffled, long texts as their SHA-256.
+    """
 
     def as_text(name: str, kind: str) -> Column:
         value = F.unix_micros(named(name)) if kind == "timestamp" else _present(name, kind)
-        return value.cast("string")
-
-    cells = rows.select(
-        F.posexplode(F.array(*[as_text(*column) for column in rows.dtypes])).alias("index", "value")
-    )
-    missing = F.sum(F.when(F.col("value").isNull(), F.col("count")))
-    names, kinds = zip(*rows.dtypes, strict=True)
-    per_column = (
-        cells.groupBy("index", "value")
-        .count()
-        .groupBy("index")
-        .agg(
-            missing.alias("null_count"),
-            F.round(100 * missing / F.sum("count"), 2).alias("null_pct"),
-            F.count("value").alias("n_distinct"),
-        )
-        .where("null_pct > 0")
-        .withColumn("column_name", F.lit(list(names))[F.col("index")])
-    )
-    worst_first = Window.orderBy(F.desc("null_pct"), "column_name")
-    return per_column.select(
-        "column_name",
-        F.row_number().over(worst_first).alias("place"),
-        "null_count",
-        "null_pct",
-        F.lit(list(kinds))[F.col("index")].alias("data_type"),
-        "n_distinct",
+        if kind != "string":
+            return value.cast("string")
+        return F.when(F.octet_length(value) >= _DIGEST_BYTES, F.sha2(value, 256)).otherwise(value)
+
+    def gaps(name: str, kind: str) -> Column:
+        missing = F.count_if(_present(name, kind).isNull())
+        share = F.round(F.try_divide(100 * missing, F.count("*")), 2)
+        return F.struct(F.lit(name), missing, share, F.lit(kind))
+
+    counted = [tuple(x) for x in rows.agg(*[gaps(*column) for column in rows.dtypes]).first()]
+    worst_first = sorted((x for x in counted if x[2]), key=lambda x: (-x[2], x[0]))
+    texts = F.array(*[as_text(name, kind) for name, _, _, kind in worst_first])
+    cells = rows.select(F.posexplode(texts.cast("array<string>"))).dropna().distinct()
+    distinct = dict(cells.groupBy("pos").count().collect())
+    return small_table(
+        rows.sparkSession,
+        [(name, i + 1, *rest, distinct.get(i, 0)) for i, (name, *rest) in enumerate(worst_first)],
+        "column_name string, place int, null_count long, null_pct double, data_type string,"
+        " n_distinct long",
     )
 
 
@@ -81,10 +83,10 @@ def _per_column(values: Distribution, columns: Sequence[str], **figures: Column)
     return every_column.join(summary, name, "left").fillna({"n_values": 0})
 
 
-def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def describe(values: Distribution, columns: Sequence[str]) -> DataFrame:
     """Count, mean, standard deviation, extremes and exact percentiles of each column."""
-    return _per_column(
-        Distribution.of_columns(rows, columns, "column_name"),
+    described = _per_column(
+        values,
         columns,
         mean_value=stats.mean(),
         std_dev=stats.std_dev(),
@@ -92,6 +94,7 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         **{f"p{percent:02d}": stats.quantile(percent) for percent in PERCENTILES},
         max_value=F.max("value"),
     )
+    return described.withColumnRenamed(*values.by, "column_name")
 
 
 def describe_approx(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -139,30 +142,50 @@ def numeric_columns(rows: DataFrame, without: Sequence[str] = ()) -> list[str]:
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The lower triangle of Pearson coefficients, each over the rows that have both values."""
-    later, earlier = zip(*[(a, b) for a in range(len(columns)) for b in range(a)], strict=True)
-    pairs = F.inline(F.arrays_zip(F.lit(list(later)).alias("a"), F.lit(list(earlier)).alias("b")))
-    values = F.array(*[nan_to_null(named(name).cast("double")) for name in columns])
-    x, y = F.col("values")[F.col("a")], F.col("values")[F.col("b")]
-    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    """The lower triangle of Pearson coefficients, each over the rows that have both values.
+
+    Tasks reduce each batch of rows to the co-moments of all pairs. Those are then pooled around
+    the overall means, which loses no precision to large values.
+    """
+    pairs = [(a, b) for a in range(len(columns)) for b in range(a)]
+
+    def co_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            moments = np.array([_co_moments(values[[a, b]]) for a, b in pairs])
+            yield pa.record_batch([np.arange(len(pairs)), *moments.T], ["pair", *_MOMENTS])
+
+    doubles = rows.select(*[named(x).cast("double").alias(f"c{i}") for i, x in enumerate(columns)])
+    schema = ", ".join(["pair long", *(f"{name} double" for name in _MOMENTS)])
+    parts = materialise(doubles.mapInArrow(co_moments, schema).where("n > 0"))
+    means = parts.groupBy("pair").agg(*[F.expr(f"sum(n * {v}) / sum(n) AS mean_{v}") for v in "xy"])
+
+    def pooled(u: str, v: str) -> Column:
+        return F.expr(f"sum({u}{v} + n * ({u} - mean_{u}) * ({v} - mean_{v}))")
+
+    both_vary = F.expr("min(low_x) < max(high_x) AND min(low_y) < max(high_y)")
+    pearson = F.try_divide(pooled("x", "y"), F.sqrt(pooled("x", "x")) * F.sqrt(pooled("y", "y")))
+    # There is one row of means per pair.
     found = (
-        rows.select(values.alias("values"))
-        .select("values", pairs)
-        .select("a", "b", x.alias("x"), y.alias("y"))
-        .dropna()
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("n_pairs"), F.when(both_vary, pearson).alias("r"))
+        parts.join(F.broadcast(means), "pair")
+        .groupBy("pair")
+        .agg(F.sum("n").cast("long").alias("n_pairs"), F.when(both_vary, pearson).alias("r"))
     )
-    names = F.lit(list(columns))
-    return (
-        rows.sparkSession.range(1)
-        .select(pairs)
-        .join(found, ["a", "b"], "left")
-        .select(
-            names[F.col("a")].alias("column_a"),
-            names[F.col("b")].alias("column_b"),
-            F.coalesce("n_pairs", F.lit(0)).alias("n_pairs"),
-            F.when(F.abs("r") > 1, F.signum("r")).otherwise(F.col("r")).alias("correlation"),
-        )
+    names = [(pair, columns[a], columns[b]) for pair, (a, b) in enumerate(pairs)]
+    triangle = small_table(rows.sparkSession, names, "pair long, column_a string, column_b string")
+    return triangle.join(found, "pair", "left").select(
+        "column_a",
+        "column_b",
+        F.coalesce("n_pairs", F.lit(0)).alias("n_pairs"),
+        F.when(F.abs("r") > 1, F.signum("r")).otherwise(F.col("r")).alias("correlation"),
     )
+
+
+def _co_moments(both: np.ndarray) -> np.ndarray:
+    """The `_MOMENTS` of two rows of values, over the places where neither is missing."""
+    both = both.compress(~np.isnan(both).any(axis=0), axis=1)
+    if not both.size:
+        return np.zeros(len(_MOMENTS))
+    means = both.mean(axis=1)
+    x, y = both - means[:, None]
+    return np.hstack([len(x), means, x @ x, y @ y, x @ y, both.min(axis=1), both.max(axis=1)])

@@ -35,9 +35,10 @@ def outcome_rates(rows: DataFrame, group: str, worth: str, outcome: str) -> Data
     )
 
 
-def worth_by_origin(rows: DataFrame, worth: str, outcome: str) -> DataFrame:
+def worth_by_origin(worths: Distribution) -> DataFrame:
     """Head count, mean and median of self-made and of inherited fortunes."""
-    return Distribution.of(rows, worth, [outcome]).summarise(
+    (outcome,) = worths.by
+    return worths.summarise(
         label=origin_label(F.col(outcome)),
         n_people=stats.count(),
         mean_worth=stats.mean(),

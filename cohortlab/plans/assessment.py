@@ -5,13 +5,10 @@ from pyspark.sql import functions as F
 
 from cohortlab.models import shapley
 from cohortlab.operators import cluster_quality, evaluation
-from cohortlab.operators.combining import stack
 from cohortlab.operators.encoding import Encoder
-from cohortlab.operators.features import CLASSIFIER, REGRESSOR
 from cohortlab.plans.inputs import feature_table
 from cohortlab.sources import releases, schemas
 from cohortlab.sources.tables import read_table
-from cohortlab.workspace import materialise, spread
 
 _PER_SPLIT = ["candidate", "split_name"]
 _CLASSES = ("self_made", "probability")
@@ -78,13 +75,7 @@ def saved_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's exact Shapley contribution to both saved models, for every person."""
     saved = releases.load_tables(spark, data_dir, with_segments=False)
-    inputs = sorted({*saved.classifier.features, *saved.regressor.features})
-    coded = _coded_people(spark, data_dir, saved.encoder).select("record_id", *inputs)
-    rows = spread(materialise(coded), "record_id")
-    return stack(
-        shapley.explain(rows, saved.classifier, CLASSIFIER.name, "record_id"),
-        shapley.explain(rows, saved.regressor, REGRESSOR.name, "record_id"),
-    )
+    return saved.contributions(_coded_people(spark, data_dir, saved.encoder), "record_id")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

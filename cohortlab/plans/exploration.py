@@ -29,7 +29,8 @@ def explorer_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_extended(spark: SparkSession, data_dir: str) -> DataFrame:
     """Worth, age and worth per decade with their moments and exact percentiles."""
-    return profiling.describe(measures(spark, data_dir), explore.DESCRIBED)
+    values = Distribution.of_columns(measures(spark, data_dir), explore.DESCRIBED, "measure")
+    return profiling.describe(values, explore.DESCRIBED)
 
 
 def describe_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def gender_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def self_made_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and median of self-made and of inherited fortunes."""
     rows = clean(spark, data_dir, "final_worth", "self_made")
-    return summaries.worth_by_origin(rows, "final_worth", "self_made")
+    return summaries.worth_by_origin(Distribution.of(rows, "final_worth", ["self_made"]))
 
 
 def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,12 @@ SELECT i AS point_no, record_id, i / n AS population_share, held / nullif(total,
 FROM ranked
 UNION ALL SELECT 0, NULL, 0, 0 / nullif(total, 0) FROM ranked WHERE i = 1"""
 
+SIGNED_LORENZ_CURVE = f"""
+WITH {CLEAN}
+SELECT row_number() OVER rising AS point_no, percent_rank() OVER rising AS population_share,
+    sum(final_worth) OVER rising / nullif(sum(final_worth) OVER (), 0) AS wealth_share
+FROM clean WINDOW rising AS (ORDER BY final_worth, record_id)"""
+
 LORENZ_CHART_POINTS = f"""
 WITH {_RANKED},
 points AS (SELECT unnest(range(1001))::INT AS point_no, n AS size FROM ranked WHERE i = 1)

@@ -1,21 +1,19 @@
 """Reading tables with their declared schema, and writing results."""
 
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortlab.errors import MissingColumnsError, MissingInputError
-from cohortlab.sources import files, schemas
+from cohortlab.sources import files
 from cohortlab.sources.schemas import Table
 from cohortlab.workspace import concurrently
 
-_RFC_4180 = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
-
 
 def require_columns(available: Sequence[str], required: Iterable[str]) -> None:
     """Fail naming the required columns that are not there. Extra columns are allowed."""
@@ -51,31 +49,16 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return read_path(spark, table.path(data_dir), table)
 
 
-def read_people(spark: SparkSession, path: str) -> DataFrame:
-    """Read a raw list of people: CSV if the path or glob ends in .csv, otherwise Parquet."""
-    if path.lower().endswith((".csv", ".csv.gz")):
-        return read_people_csv(spark, path)
-    return read_path(spark, path, schemas.PEOPLE)
-
-
-def read_people_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files that share one header, every column as text, and number their records.
+def write_table(rows: DataFrame, folder: str, name: str, kind: str = "parquet") -> DataFrame:
+    """Write a result table, and return it as stored.
 
-    A quoted field may hold line breaks, so a file cannot be split: deliver a long list in many.
+    It takes the place of an earlier one only once it is complete, so a failed run loses nothing.
     """
-    require_path(spark, path)
-    rows = spark.read.options(**_RFC_4180).csv(path)
-    require_columns(rows.columns, schemas.REQUIRED_CSV_HEADERS)
-    # Straight after a file scan the numbering is the same however often a task is retried.
-    numbered = rows.select(F.monotonically_increasing_id().alias("record_id"), "*")
-    return numbered.withColumnsRenamed(schemas.CSV_HEADERS)
-
-
-def write_table(rows: DataFrame, folder: str, name: str, kind: str = "parquet") -> DataFrame:
-    """Write a result table in place of any earlier one, and return it as stored."""
     spark, path = rows.sparkSession, f"{folder}/{name}"
+    staging = f"{folder}/_staging-{uuid.uuid4().hex}"
+    rows.write.save(staging, kind)
     files.set_aside(spark, path)
-    rows.write.save(path, kind)
+    files.move(spark, staging, path)
     return spark.read.load(path, kind, rows.schema)
 
 

@@ -5,12 +5,12 @@ import math
 import pytest
 
 from cohortlab.errors import MissingColumnsError, MissingInputError
+from cohortlab.jobs.ingest import load_people
 from cohortlab.operators import features, profiling
 from cohortlab.operators.cleaning import Cleaning
 from cohortlab.roles import Roles
 from cohortlab.sources import schemas
 from cohortlab.sources.geography import read_countries
-from cohortlab.sources.tables import read_people
 from tests.support import assert_same_rows, person, records, rows_of, table
 
 
@@ -95,16 +95,17 @@ def test_other_column_names_and_typed_columns(spark):
 def test_a_missing_path_is_named(spark, tmp_path):
     for name in ("nobody.parquet", "nobody.csv"):
         with pytest.raises(MissingInputError, match=name):
-            read_people(spark, str(tmp_path / name))
+            load_people(spark, str(tmp_path / name), str(tmp_path))
 
 
 def test_missing_columns_are_named_and_extra_ones_allowed(spark, tmp_path):
     raw = records(spark, [person(1)], schemas.PEOPLE).drop("notes").selectExpr("*", "7 as extra")
     raw.write.parquet(str(tmp_path / "wide"))
     raw.drop("age", "gender").write.parquet(str(tmp_path / "narrow"))
-    assert Cleaning(read_people(spark, str(tmp_path / "wide"))).rows().first().extra == 7
+    wide = load_people(spark, str(tmp_path / "wide"), str(tmp_path))
+    assert Cleaning(wide).rows().first().extra == 7
     with pytest.raises(MissingColumnsError, match="missing: age, gender. Available .* extra"):
-        read_people(spark, str(tmp_path / "narrow"))
+        load_people(spark, str(tmp_path / "narrow"), str(tmp_path))
 
 
 def test_only_texts_that_are_all_numbers_are_typed(spark):
@@ -122,5 +123,5 @@ def test_a_csv_file_is_read_as_text(spark, tmp_path):
     path.write_text(
         "personName,finalWorth,category,country,age,gender,selfMade,more\n" + 2 * record
     )
-    clean = Cleaning(read_people(spark, str(path))).rows()
+    clean = Cleaning(load_people(spark, str(path), str(tmp_path))).rows()
     assert rows_of(clean) == [(0, 'Ann "Bo"\nCe', 1200.0, "Food, Drink", "Peru", None, "F", 1, "x")]

@@ -9,6 +9,7 @@ import pytest
 
 from cohortlab import cli
 from cohortlab.jobs import audit, dashboard, explore, score, study, train
+from cohortlab.models import search
 from cohortlab.operators import features
 from cohortlab.plans import (
     exploration,
@@ -37,6 +38,15 @@ def command(job: str, *flags: str, **options: str) -> int:
     return cli.main([job, *flags, *(f"--{name}={value}" for name, value in options.items())])
 
 
+@pytest.fixture(scope="module", autouse=True)
+def short_trials():
+    """These tests follow the flow of the jobs, for which trials of a few trees are enough."""
+    with pytest.MonkeyPatch.context() as patch:
+        for space in (search.CLASSIFIER_SPACE, search.REGRESSOR_SPACE):
+            patch.setitem(space, "n_trees", search.Span(5, 15))
+        yield
+
+
 @pytest.fixture(scope="module")
 def run_folder(spark, small_data, tmp_path_factory):
     folder = tmp_path_factory.mktemp("runs") / "first run"
@@ -89,6 +99,27 @@ def test_requests_are_scored_on_the_training_scale(spark, small_data, run_folder
     )
 
 
+def test_a_trained_run_is_swept_backtested_and_explained(spark, small_data, run_folder, tmp_path):
+    on_people = paths(small_data, tmp_path) | {"release": run_folder}
+    on_requests = {name: path for name, path in on_people.items() if name != "people"}
+    assert command("backtest", **on_people) == command("explain", **on_people) == 0
+    assert command("what-if", requests=schemas.SCORE_REQUESTS.path(small_data), **on_requests) == 0
+
+    def written(name: str) -> pd.DataFrame:
+        return pd.read_parquet(tmp_path / name)
+
+    model = releases.load(spark, str(run_folder)).classifier
+    people = inputs.coded_from_train(spark, small_data)[0].toPandas().set_index("record_id")
+    people = people.dropna(subset=list(model.features)).sort_index()
+    margins = [brute_force.margin(model, row) for row in people[list(model.features)].to_numpy()]
+    explained = written("contributions").query("model_name == 'clf'").groupby("record_id")
+    assert np.allclose(explained["contribution"].sum() + explained["base_value"].first(), margins)
+    right = (people["self_made"] == np.greater(margins, 0)).groupby(people["continent"]).mean()
+    assert np.allclose(written("backtest").sort_values("continent")["accuracy"], right)
+    assert len(written("importance")) == 13 and len(written("age_sensitivity")) == 76
+    assert len(written("scenario_grid").dropna()) == 399 * 76 * 2
+
+
 def test_an_incomplete_run_is_refused_and_shows_in_the_audit(
     spark, small_data, run_folder, tmp_path, capsys
 ):
@@ -178,7 +209,8 @@ def test_the_report_agrees_with_the_single_queries(spark, small_data, tmp_path):
         "descriptive_statistics": exploration_sql.DESCRIBE_EXTENDED,
         "correlation_triangle": exploration_sql.CORRELATION_TRIANGLE,
         "country_summary": exploration_sql.COUNTRY_SUMMARY,
-        "lorenz_curve": statistics_sql.LORENZ_CHART_POINTS,
+        "origin_summary": exploration_sql.SELF_MADE_SUMMARY,
+        "lorenz_curve": statistics_sql.SIGNED_LORENZ_CURVE,
     }.items():
         assert_matches_sql(spark.read.parquet(str(tmp_path / name)), sql, small_data)
 
@@ -188,6 +220,7 @@ def test_the_dashboard_is_in_billions(spark, small_data, tmp_path):
     for name, sql in {
         "country_map_layer": exploration_sql.COUNTRY_MAP_LAYER,
         "log_worth_histogram_by_origin": exploration_sql.LOG_WORTH_HISTOGRAM_BY_ORIGIN,
+        "lorenz_chart_points": statistics_sql.LORENZ_CHART_POINTS,
         "top_ten": exploration_sql.TOP_TEN_LEADERBOARD,
     }.items():
         assert_matches_sql(spark.read.parquet(str(tmp_path / name)), sql, small_data)
