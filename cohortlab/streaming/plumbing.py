@@ -7,7 +7,7 @@ There is no watermark, because a copy or a late row must be handled rightly howe
 The state, one key per record, therefore lives in RocksDB, off the heap.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -22,6 +22,7 @@ from cohortlab.sources.tables import declared_schema, write_table
 BYTES_PER_BATCH = 64 * 1024**3
 TRIGGER_INTERVAL = "spark.cohortlab.triggerInterval"
 
+_COMPLETE = "_complete.json"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_SETTINGS = {
     f"{_STATE_STORE}.providerClass": (
@@ -45,26 +46,24 @@ def without_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Let only the first row of each key through, ever.
 
     Streaming deduplication has no map-side step, so copies are first dropped within each Arrow
-    batch. A record that floods the input then reaches its state partition as a trickle.
+    batch. A record that floods the input then reaches its state partition as a trickle. Only the
+    keys pass through Python for that.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(list(key)).to_pandas().duplicated().to_numpy())
+    def is_first(*columns: pa.Array) -> pa.Array:
+        keys = pa.table(list(columns), list(key)).to_pandas(integer_object_nulls=True)
+        return pa.array(~keys.duplicated())
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(key))
+    thinned = stream.where(F.arrow_udf(is_first, "boolean").asNondeterministic()(*key))
+    return thinned.dropDuplicates(list(key))
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A Parquet table with a folder per micro-batch; a batch that is replayed replaces its own.
-
-    With a `key` it is a table of upserts, in which the latest batch's row of each key holds.
-    """
+    """A Parquet table with a folder per micro-batch; a batch that is replayed replaces its own."""
 
     path: str
     schema: StructType
-    key: Sequence[str] = ()
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         write_table(batch, self.path, f"batch_id={batch_id}")
@@ -74,11 +73,45 @@ class BatchTable:
         if not files.exists(spark, self.path):
             return spark.createDataFrame([], self.schema)
         stored = spark.read.schema(StructType([*self.schema]).add("batch_id", "long"))
-        rows = stored.parquet(self.path)
-        if not self.key:
-            return rows.drop("batch_id")
-        latest = F.max_by(F.struct(*self.schema.names), "batch_id").alias("latest")
-        return rows.groupBy(*self.key).agg(latest).select("latest.*")
+        return stored.parquet(self.path).drop("batch_id")
+
+
+class UpsertTable:
+    """A plain Parquet table with one row per `key`, current after every micro-batch.
+
+    A batch's changes are merged into the snapshot of the batch before, so a replayed batch gives
+    the same table. Of the snapshots and replaced tables that a run makes, it keeps the last two.
+    """
+
+    def __init__(self, output: str, name: str, key: Sequence[str]):
+        self.path, self._key = f"{output}/{name}", key
+        self._history = f"{output}/checkpoints/{name}_versions"
+        self._snapshots = files.OwnFolders(self._history, kept=2)
+        self._swaps = files.OwnFolders(self._history, kept=2)
+        self._has_published = False
+
+    def write(self, changes: DataFrame, batch_id: int) -> None:
+        spark, rows = changes.sparkSession, changes.withColumn("_is_new", F.lit(True))
+        if batch_id:
+            marker = files.matches(spark, f"{self._history}/batch-{batch_id - 1}-*/{_COMPLETE}")[0]
+            before = spark.read.schema(changes.schema).parquet(marker.removesuffix(_COMPLETE))
+            rows = rows.union(before.withColumn("_is_new", F.lit(False)))
+        latest = F.max_by(F.struct(*changes.columns), "_is_new").alias("latest")
+        snapshot = self._snapshots.new(spark, f"batch-{batch_id}")
+        rows.groupBy(*self._key).agg(latest).select("latest.*").write.parquet(snapshot)
+        files.write_json(spark, f"{snapshot}/{_COMPLETE}", batch_id)
+        self._publish(spark.read.schema(changes.schema).parquet(snapshot))
+
+    def _publish(self, rows: DataFrame) -> None:
+        spark = rows.sparkSession
+        swap = self._swaps.new(spark, "swap")
+        rows.write.parquet(f"{swap}/new")
+        if self._has_published:
+            files.move(spark, self.path, f"{swap}/replaced")
+        else:
+            files.set_aside(spark, self.path)
+        files.move(spark, f"{swap}/new", self.path)
+        self._has_published = True
 
 
 def drain(
@@ -108,10 +141,9 @@ def append_to(stream: DataFrame, output: str, name: str) -> DataFrame:
 
 
 def upsert_into(aggregate: DataFrame, output: str, name: str, key: Sequence[str]) -> DataFrame:
-    """Log the rows that each micro-batch changes in `<name>_changes`.
-
-    When the stream ends, the table `name` is written with each key's current row, and returned.
-    """
-    changes = BatchTable(f"{output}/{name}_changes", aggregate.schema, key)
-    drain(aggregate, f"{output}/checkpoints/{name}", "update", changes.write)
-    return write_table(changes.read(aggregate.sparkSession), output, name)
+    """Keep the table `name` current with the rows that each micro-batch changes, and return it."""
+    spark, table = aggregate.sparkSession, UpsertTable(output, name, key)
+    drain(aggregate, f"{output}/checkpoints/{name}", "update", table.write)
+    if not files.exists(spark, table.path):
+        return write_table(spark.createDataFrame([], aggregate.schema), output, name)
+    return spark.read.schema(aggregate.schema).parquet(table.path)

@@ -2,13 +2,16 @@
 
 import re
 
+import pytest
+
 from cohortlab.jobs import score
 from cohortlab.models.release import request_features
-from cohortlab.operators import requests
+from cohortlab.operators import profiling, requests
 from cohortlab.plans import assessment, history, inputs, loading, preparation
 from cohortlab.sources import releases, schemas
-from cohortlab.workspace import TASK_ROWS, materialise
-from tests.support import physical_plan, setting
+from cohortlab.streaming.plumbing import without_copies
+from cohortlab.workspace import TASK_ROWS, materialise, setting
+from tests.support import physical_plan
 
 
 def columns_read(rows) -> set[str]:
@@ -55,3 +58,17 @@ def test_splitting_encoding_and_scoring_shuffle_no_rows(spark, small_data):
 def test_few_medians_are_broadcast_even_if_the_census_is_large(spark, small_data):
     with setting(spark, TASK_ROWS, "200"):
         assert len(shuffles(inputs.clean(spark, small_data, "age"))) == 1
+
+
+def test_correlations_make_no_row_per_person_and_pair(spark, monkeypatch):
+    reduced = []
+    monkeypatch.setattr(profiling, "materialise", lambda rows: reduced.append(rows) or rows)
+    rows = spark.range(0, 5000, 1, 2).selectExpr("id AS a", "1e12 - id AS b", "0.1 AS c")
+    found = {row[:2]: row.correlation for row in profiling.correlations(rows, "abc").collect()}
+    assert found == {("b", "a"): pytest.approx(-1), ("c", "a"): None, ("c", "b"): None}
+    assert "Generate" not in physical_plan(reduced[0]) and reduced[0].count() == 2 * 3
+
+
+def test_only_keys_pass_through_python_when_copies_are_thinned(spark, small_data):
+    plan = physical_plan(without_copies(inputs.raw_people(spark, small_data), ["record_id"]))
+    assert re.search(r"is_first\(record_id#\d+L\)", plan) and "MapInArrow" not in plan

@@ -14,8 +14,9 @@ from pyspark.errors import StreamingQueryException
 from cohortlab.plans import streams_sql
 from cohortlab.sources import schemas
 from cohortlab.streaming import monitoring, people, scoring
-from cohortlab.streaming.plumbing import TRIGGER_INTERVAL, BatchTable
-from tests.support import assert_matches_sql, setting, stored_rows
+from cohortlab.streaming.plumbing import TRIGGER_INTERVAL, BatchTable, UpsertTable
+from cohortlab.workspace import setting
+from tests.support import assert_matches_sql, stored_rows
 
 JOBS = {
     "scoring": (schemas.SCORE_REQUESTS, streams_sql.STREAM_SCORE_REQUESTS),
@@ -55,7 +56,8 @@ def test_shuffled_overlapping_deliveries_and_a_crash(
             pa.Table.from_pylist(part, pq.read_schema(table.path(small_data))), inbox / file_name
         )
 
-    write = BatchTable.write
+    sink = BatchTable if name in ("scoring", "cleaning") else UpsertTable
+    write = sink.write
 
     def write_and_crash(self, batch, batch_id):
         write(self, batch, batch_id)
@@ -70,7 +72,7 @@ def test_shuffled_overlapping_deliveries_and_a_crash(
     ):
         crashing = pytest.raises(StreamingQueryException, match="stopped before")
         with monkeypatch.context() as patch, crashing:
-            patch.setattr(BatchTable, "write", write_and_crash)
+            patch.setattr(sink, "write", write_and_crash)
             job(bytes_per_batch=1)
         deliver("c.parquet", rows[len(rows) // 2 :] + rows[:50] + rows[:1] * 500)
         assert_matches_sql(job(), sql, small_data)
@@ -87,13 +89,16 @@ def test_state_is_kept_off_the_heap_without_changing_the_session(spark, small_da
     assert spark.conf.get(provider) == before
 
 
-def test_with_an_interval_a_stream_keeps_running(spark, small_data, tmp_path):
-    table, sql = JOBS["metrics"]
+def test_a_running_stream_keeps_its_table_current_and_compact(spark, small_data, tmp_path):
+    table, sql = JOBS["totals"]
+    output = tmp_path / "output"
+    people.stored_medians(spark, table.path(small_data), str(output))
     inbox, logged = tmp_path / "inbox", pq.read_table(table.path(small_data))
     inbox.mkdir()
     pq.write_table(logged[:100], inbox / "a.parquet")
-    pq.write_table(logged[50:], tmp_path / "b.parquet")
-    job = job_of(spark, "metrics", small_data, str(inbox), str(tmp_path / "output"))
+    pq.write_table(logged[50:500], tmp_path / "1.parquet")
+    pq.write_table(logged[400:], tmp_path / "2.parquet")
+    job, head_counts = job_of(spark, "totals", small_data, str(inbox), str(output)), []
     with setting(spark, TRIGGER_INTERVAL, "100 milliseconds"), ThreadPoolExecutor(1) as pool:
         running = pool.submit(job)
         while not (spark.streams.active or running.done()):
@@ -101,9 +106,15 @@ def test_with_an_interval_a_stream_keeps_running(spark, small_data, tmp_path):
         (query,) = spark.streams.active
         try:
             query.processAllAvailable()
-            (inbox / "b.parquet").hardlink_to(tmp_path / "b.parquet")
-            while not (tmp_path / "output/checkpoints/daily_metrics/commits/1").exists():
-                query.processAllAvailable()
+            for batch in (1, 2):
+                (inbox / f"{batch}.parquet").hardlink_to(tmp_path / f"{batch}.parquet")
+                while not (output / f"checkpoints/country_totals/commits/{batch}").exists():
+                    query.processAllAvailable()
+                current = spark.read.parquet(str(output / "country_totals"))
+                head_counts += current.groupBy().sum("n_people").first()
+            assert query.isActive and 400 < head_counts[0] <= 500 < head_counts[1]
+            assert_matches_sql(current, sql, small_data)
         finally:
             query.stop()
         assert_matches_sql(running.result(), sql, small_data)
+    assert len(list(output.glob("checkpoints/country_totals_versions/*"))) == 4
