@@ -33,11 +33,15 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def from_flat_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The inverse of `flat_bytes`."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """The byte strings at the given places of `data`."""
-    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data[ranges(starts, lengths)])]
-    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+    return from_flat_bytes(data[ranges(starts, lengths)], np.append(0, np.cumsum(lengths)))
 
 
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:

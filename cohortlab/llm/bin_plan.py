@@ -32,7 +32,7 @@ def reduce_by_dominance(counts: np.ndarray) -> tuple[list[Pattern], np.ndarray]:
 
     `counts[length]` runs up to the capacity. A set of up to three pieces is fixed if it dominates
     every other way to fill a sequence around its first piece. Taking pieces away only removes
-    alternatives, so the set is fixed as often as its pieces last. Passes repeat until none is found.
+    alternatives, so the set is fixed as often as its pieces last. Passes repeat while any is.
     """
     counts, capacity, fixed, n_before = counts.copy(), len(counts) - 1, [], None
     while n_before != len(fixed):

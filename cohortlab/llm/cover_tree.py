@@ -48,7 +48,8 @@ class CoverTree:
             owner = _nearest_in_net(offsets, distances) if splittable else np.arange(size)
             centres, sizes = np.unique(owner, return_counts=True)
             shapes.append((np.sqrt(distances.max()), len(nodes), len(centres)))
-            nodes.extend(zip(members[centres], start + np.cumsum(sizes) - sizes, sizes, strict=True))
+            starts = start + np.cumsum(sizes) - sizes
+            nodes.extend(zip(members[centres], starts, sizes, strict=True))
             members[:] = members[np.lexsort([owner != np.arange(size), owner])]
         return cls(points, order, *map(np.array, zip(*nodes)), *map(np.array, zip(*shapes)))
 
@@ -142,5 +143,6 @@ class DualTreeSearch:
             held = self._rows[some[query], np.minimum(column, self._k - 1)]
             row = np.where(column < self._k, held, rows[np.maximum(column - self._k, 0)])
             ranked = np.lexsort([row, -scores[query, column], query])
-            best = ranked[np.searchsorted(query, np.arange(len(some)))[:, None] + np.arange(self._k)]
+            firsts = np.searchsorted(query, np.arange(len(some)))
+            best = ranked[firsts[:, None] + np.arange(self._k)]
             self._scores[some], self._rows[some] = scores[query, column][best], row[best]

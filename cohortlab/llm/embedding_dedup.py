@@ -51,7 +51,8 @@ def near_duplicate_vectors(
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    found = _verified_links(classes.select("node", "copies", "vector"), hashing, threshold, part_rows)
+    distinct = classes.select("node", "copies", "vector")
+    found = _verified_links(distinct, hashing, threshold, part_rows)
     degrees = measure(found.groupBy("node").agg(F.sum("n_links").alias("n_links")))
     described = attach(with_components(classes.drop("vector"), found), degrees, ["node"], "node")
     n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
@@ -107,7 +108,8 @@ def _verify(
         np.add.at(n_links, np.concatenate([i, j]), copies[np.concatenate([j, i])])
         member, root = spanning_links(i, j)
         other[member] = node[root]
-        yield pa.record_batch({"node": node, "other": other, "n_links": n_links}).filter(n_links > 0)
+        found = pa.record_batch({"node": node, "other": other, "n_links": n_links})
+        yield found.filter(n_links > 0)
 
 
 def _directions(rows: pa.RecordBatch) -> np.ndarray:

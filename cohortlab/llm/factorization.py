@@ -29,7 +29,7 @@ class FactorizationMachine:
     factors: np.ndarray
 
     def probabilities(self, n_rows: int, rows: np.ndarray, features: np.ndarray) -> np.ndarray:
-        """Score rows given as distinct pairs of row and present feature, in time linear in those."""
+        """Score rows given as distinct pairs of row and present feature, in linear time."""
         own = self.weights - (self.factors**2).sum(axis=1) / 2
         margins = self.bias + np.bincount(rows, own[features], n_rows)
         for factor in self.factors.T:

@@ -56,7 +56,7 @@ class GolayKeys:
     def of(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All keys of signed 64-bit fingerprints, as (position of the fingerprint, key)."""
         codewords = [
-            [self._decode(fingerprints >> shift & (1 << width) - 1, table) for table in self._tables]
+            [self._decode(fingerprints >> shift & (1 << width) - 1, x) for x in self._tables]
             for shift, width in _SEGMENTS
         ]
         found = []

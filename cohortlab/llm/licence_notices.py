@@ -15,8 +15,8 @@ class Template:
 
     def words(self) -> list[tuple[str, bool]]:
         """The notice's words in order, each with whether it belongs to a key phrase."""
-        parts = re.split("[{}]", self.notice.encode().lower().decode())
-        return [(word, i % 2 == 1) for i, part in enumerate(parts) for word in re.findall(WORD, part)]
+        parts = enumerate(re.split("[{}]", self.notice.encode().lower().decode()))
+        return [(word, i % 2 == 1) for i, part in parts for word in re.findall(WORD, part)]
 
 
 # The bare names of three families of licences.

@@ -42,7 +42,7 @@ def mix_sources(
     """
     numbers = [epochs, *(weights or {}).values()]
     if not temperature > 0 or not all(0 <= number < math.inf for number in numbers):
-        raise ValueError("The temperature must be positive; epochs and weights finite, not negative")
+        raise ValueError("Temperature must be positive; epochs and weights finite, not negative")
     identity = [named(id_col), F.when(named(id_col).isNull(), named(text_col))]
     rows = docs.select(
         named(source_col).cast("string").alias("source"),

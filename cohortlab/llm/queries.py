@@ -33,7 +33,7 @@ SEQUENCE_TOKENS = 2048
 
 
 def kd_tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 16 shards of near-equal bytes, cut by length, language and source."""
+    """Each document's place in 16 shards of near-equal bytes, by length, language and source."""
     docs = read_table(spark, data_dir, DOCUMENTS)
     plan = ShardPlan.fit(docs, [F.log1p("n_chars"), "lang", "source"], n_shards=16)
     return plan.assign(docs, F.crc32(utf8_of("text")).alias("text_crc32")).select(
@@ -81,7 +81,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five largest inner products, in steps of 1/256, of every fiftieth vector with all others."""
+    """Every fiftieth vector's five largest inner products with all others, in steps of 1/256."""
     vectors = read_table(spark, data_dir, EMBEDDINGS)
     whole = vectors.select("vec_id", quantised(F.col("embedding"), 256).alias("embedding"))
     return top_inner_products(whole.where(F.col("vec_id") % 50 == 0), whole, k=5)
@@ -128,9 +128,9 @@ def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint over three-word shingles, and its group within two bits."""
     docs = read_table(spark, data_dir, DOCUMENTS)
-    return near_duplicates(docs, shingle_words=3, max_distance=2).select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
-    )
+    in_hex = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    grouped = near_duplicates(docs, shingle_words=3, max_distance=2)
+    return grouped.select("doc_id", in_hex.alias("fingerprint"), "component_id")
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:

@@ -73,8 +73,8 @@ def top_inner_products(
         .applyInArrow(partial(_search_blocks, k=k), "query_id long, vec_id long, score long")
     )
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = hits.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    ranked = hits.withColumn("rank", F.row_number().over(best_first))
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> Sized:

@@ -17,7 +17,7 @@ _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: the matches of `pattern` whose `group` has at least `min_length` characters.
+    """A kind of secret: matches of `pattern` whose `group` has at least `min_length` characters.
 
     The pattern must mean the same in Java and Python, and must not match the empty text.
     """
@@ -150,7 +150,7 @@ def _matches(text: Column, rule: Rule, place: int) -> Column:
 
 
 def _running_sums(numbers: Column) -> Column:
-    """Prefix sums by doubling, in n log n steps where appending to an array would take n squared."""
+    """Prefix sums by doubling, in n log n steps where appending would take n squared."""
 
     def scan(values: Column) -> Column:
         rounds = F.sequence(F.lit(0), F.floor(F.log2(F.size(values) + 1)))

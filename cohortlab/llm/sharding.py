@@ -19,7 +19,7 @@ _POINT = ["text_hash", "slice"]
 
 @dataclass(frozen=True)
 class ShardPlan:
-    """The leaf of the tree for every text of a corpus. `fit` builds it; `assign` and `write` use it.
+    """The leaf for every text of a corpus. `fit` builds it; `assign` and `write` use it.
 
     A document weighs its UTF-8 bytes plus one, and a null text is empty. Equal texts form one point
     of the tree and so share a shard. Only a group heavier than a grain, which is the larger of the

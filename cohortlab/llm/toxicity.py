@@ -27,7 +27,7 @@ _SIGNIFICANT = 10.83
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Hashed terms, and a machine with two features for each: that it occurs, and that it recurs."""
+    """Hashed terms, and a machine with two features for each: that it occurs and that it recurs."""
 
     terms: np.ndarray
     machine: FactorizationMachine
@@ -58,7 +58,8 @@ class ToxicityModel:
         sample = _sample(docs, labels, max_rows, id_col, text_col, label_col)
         sizes = dict(sample.groupBy("label").count().collect())
         if len(sizes) < 2:
-            return cls(np.zeros(0, np.int64), FactorizationMachine(0, np.zeros(0), np.zeros((0, 0))))
+            undecided = FactorizationMachine(0, np.zeros(0), np.zeros((0, 0)))
+            return cls(np.zeros(0, np.int64), undecided)
         terms = _telling_terms(sample, sizes[0], sizes[1], max_terms)
 
         def as_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +167,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             coded = pc.dictionary_encode(hashes)
             rows, codes, _ = counted(rows, coded.indices.to_numpy())
             both = np.bincount(2 * codes + labels[rows], minlength=2 * len(coded.dictionary))
-            yield pa.record_batch({"term": coded.dictionary, "clean": both[::2], "toxic": both[1::2]})
+            clean, toxic = both.reshape(-1, 2).T
+            yield pa.record_batch({"term": coded.dictionary, "clean": clean, "toxic": toxic})
             labels = labels[n_rows:]
 
 
@@ -175,5 +177,5 @@ def _features(texts: pa.Array, terms: np.ndarray) -> Iterator[tuple[int, np.ndar
     for n_rows, rows, hashes in hashed_terms(texts):
         features = pc.index_in(hashes, pa.array(terms)).fill_null(-1).to_numpy()
         rows, features, counts = counted(rows[features >= 0], features[features >= 0])
-        again = counts > 1
-        yield n_rows, np.append(rows, rows[again]), np.append(features, features[again] + len(terms))
+        recurring = features[counts > 1] + len(terms)
+        yield n_rows, np.append(rows, rows[counts > 1]), np.append(features, recurring)

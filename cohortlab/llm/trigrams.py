@@ -5,7 +5,6 @@ with a Trigram Index", 2012). Index and queries fold case and use ASCII trigrams
 """
 
 import operator
-import re
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from functools import reduce

@@ -3,6 +3,7 @@
 import re
 import struct
 from itertools import combinations, groupby
+from operator import mul
 
 import numpy as np
 from xxhash import xxh64_intdigest
@@ -122,6 +123,6 @@ def top_products(queries: dict, data: dict, k: int) -> list[tuple]:
     """(query_id, rank, vec_id, score) from dictionaries of whole-number vectors."""
     hits = []
     for query_id, query in queries.items():
-        scores = [(-sum(a * b for a, b in zip(query, x)), i) for i, x in data.items() if i != query_id]
+        scores = [(-sum(map(mul, query, x)), i) for i, x in data.items() if i != query_id]
         hits += [(query_id, n + 1, i, -score) for n, (score, i) in enumerate(sorted(scores)[:k])]
     return hits

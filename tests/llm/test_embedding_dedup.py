@@ -71,7 +71,7 @@ def test_dense_groups_copies_and_chains_are_counted_once(spark, either_size, par
 
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0]]
-    rows = [*enumerate(unusable), (10, [1.0]), (11, [1e300, 0.0]), (11, [1e300, 0.0]), (None, [2.0])]
+    rows = [*enumerate(unusable), (10, [1.0]), (None, [2.0])] + [(11, [1e300, 0.0])] * 2
     expected = [(i, 0, i, True) for i in range(len(unusable))]
     expected += [(10, 3, 10, True), (11, 3, 10, False), (11, 3, 10, False), (None, 3, 10, False)]
     assert_same_rows(rows_of(near_duplicate_vectors(vectors(spark, rows))), expected)

@@ -15,7 +15,7 @@ from tests.support import assert_same_rows, physical_plan, stored_rows
 def test_places_equal_those_of_a_full_comparison(spark):
     draw = random.Random(0)
     words = "MIT mit License license Apache general Public licenses MİT mité the".split()
-    pieces = [word + gap for word in words for gap in (" ", " ", "-", "_\n", " ", "")]
+    pieces = [word + gap for word in words for gap in (" ", " ", "-", "_\n", "\u00a0", "")]
     rows = [(i, "".join(draw.choices(pieces, k=30))) for i in range(200)]
     rows += [(300 + i, f"{prose(i, 9)}. {template.notice}") for i, template in enumerate(TEMPLATES)]
     rows += [(400, None), (401, ""), (None, "MIT License"), rows[0], (0, "apache"), (0, "license")]

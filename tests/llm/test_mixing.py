@@ -2,10 +2,9 @@
 
 import math
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, product
 
 import pytest
-from pyspark.sql import functions as F
 
 from cohortlab.llm import queries
 from cohortlab.llm.mixing import mix_sources, poisson_quantile
@@ -16,11 +15,11 @@ COLUMNS = "doc_id long, text string, source string"
 
 
 def test_quantiles_equal_those_summed_from_exact_masses(spark):
-    cases = [(p, mean) for p in (0.001, 0.3, 0.5, 0.97) for mean in (0.01, 1.0, 17.5, 399.0, 5000.0)]
+    cases = product((0.001, 0.3, 0.5, 0.97), (0.01, 1.0, 17.5, 399.0, 5000.0))
     found = table(spark, [*cases, (0.9, 0.0)], "p double, mean double")
     for p, mean, count in found.select("*", poisson_quantile(found.p, found["mean"])).collect():
         logs = (k * math.log(mean or 1) - mean - math.lgamma(k + 1) for k in range(10_000))
-        assert count == next(k for k, below in enumerate(accumulate(map(math.exp, logs))) if below > p)
+        assert count == sum(below <= p for below in accumulate(map(math.exp, logs)))
 
 
 def test_sources_reach_their_weights_in_one_order_whatever_the_partitioning(spark, either_size):

@@ -75,10 +75,10 @@ def test_the_plan_stays_small_for_a_hundred_billion_pieces():
 @pytest.mark.parametrize("file, by_word", [(queries.TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_sequences_hold_exactly_the_tokens_of_odd_documents(spark, either_size, file, by_word):
     rows = [(i, prose(i, i % 40)) for i in range(80)] + [(3, prose(3, 3)), (None, "ka"), (90, None)]
-    rows += [(91, prose(0, 5000)), (92, "ΟΔΟΣ é ́x y\x0b\x1c it's 2024<|endoftext|>!")]
-    rows += [(93, "z" * 3000), (94, " \n\t")]
+    rows += [(92, "ΟΔΟΣ e\u0301 \u0301x\u00a0y\x0b\x1c it's 2024<|endoftext|>!")]
+    rows += [(91, prose(0, 5000)), (93, "z" * 3000), (94, " \n\t")]
     pieces = cut_into_pieces(documents(spark, rows), file, 64, by_word=by_word)
-    packed = pack(pieces.withColumn("offset", pieces["piece"]).withColumn("end", pieces["piece"]), 64)
+    packed = pack(pieces.selectExpr("*", "piece AS offset", "piece AS end", "piece AS row"), 64)
     expected = expected_pieces(rows, file, 64)
     assert_same_rows(rows_of(packed.select(*pieces.columns)), expected)
     assert_packed(packed.toPandas(), 64)
@@ -95,7 +95,8 @@ def test_no_rows_give_no_sequences(spark):
 
 
 def test_pieces_that_fit_nowhere_are_refused(spark):
-    pieces = table(spark, [(1, 0, 9), (2, 0, None), (3, 0, 2)], "doc_id long, piece int, length long")
+    rows = [(1, 0, 9), (2, 0, None), (3, 0, 2)]
+    pieces = table(spark, rows, "doc_id long, piece int, length long")
     with pytest.raises(ValueError, match="2 pieces"):
         pack(pieces, 8)
 

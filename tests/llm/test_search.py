@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlab.llm import queries
+from cohortlab.llm.__main__ import main
 from cohortlab.llm.cover_tree import CoverTree, DualTreeSearch
 from cohortlab.llm.search import quantised, top_inner_products
 from tests.llm import brute_force
@@ -64,7 +64,8 @@ def test_odd_vectors_and_fewer_candidates_than_k(spark):
     assert_same_rows(
         rows_of(top_inner_products(rows, rows, k=9)), brute_force.top_products(usable, usable, 9)
     )
-    assert top_inner_products(rows, nothing).count() == top_inner_products(nothing, rows).count() == 0
+    assert top_inner_products(rows, nothing).count() == 0
+    assert top_inner_products(nothing, rows).count() == 0
 
 
 def test_quantising_floors_and_marks_what_has_no_whole_value(spark):
@@ -72,8 +73,9 @@ def test_quantising_floors_and_marks_what_has_no_whole_value(spark):
     assert rows.select(quantised(F.col("embedding"), 256)).first()[0] == [128, -1, *[None] * 4]
 
 
-def test_the_query_equals_a_full_scan(spark, medium_data):
+def test_the_query_from_the_command_line_equals_a_full_scan(spark, medium_data, tmp_path):
+    main(["nearest_vectors", f"--data={medium_data}", f"--output={tmp_path}"])
     rows = stored_rows(medium_data, "embeddings")
     data = {row["vec_id"]: [math.floor(256 * x) for x in row["embedding"]] for row in rows}
     expected = brute_force.top_products({i: x for i, x in data.items() if i % 50 == 0}, data, 5)
-    assert_same_rows(rows_of(queries.nearest_vectors(spark, medium_data)), expected)
+    assert_same_rows(rows_of(spark.read.parquet(str(tmp_path / "nearest_vectors"))), expected)

@@ -14,8 +14,8 @@ from tests.support import assert_same_rows, physical_plan, rows_of, stored_rows
 
 # Made-up secrets and near misses, from which texts are put together at random.
 FRAGMENTS = [
-    *["PassWord", "passwd", "SECRET", "token", "api_key", "ApiKey", "toKen", "paſswd"],
-    *["=", " = ", ": ", '": "', "'", " ", "\n", "abc", "madeup1", "é", "😀", "﻿", "İ"],
+    *["PassWord", "passwd", "SECRET", "token", "api_key", "ApiKey", "to\u212aen", "paſswd"],
+    *["=", " = ", ": ", '": "', "'", " ", "\n", "abc", "madeup1", "é", "😀", "\ufeff", "İ"],
     *["AKIA", "MADEUP00", "AKIA" + "X" * 16, "0123456789ab", "f" * 23],
     *["ghp_" + "x" * 36, "AIza" + "x" * 35, "xoxb-" + "0" * 10, "sk_live_" + "x" * 16],
     *["https://made:up@example.org", " eyJmadeup00.eyJmadeup00.xx"],
@@ -74,7 +74,7 @@ def test_every_match_satisfies_the_derived_query(pattern):
 
 
 def test_queries_rule_out_plain_text_unless_a_rule_has_no_mandatory_trigram():
-    scanning = [rule.kind for rule in RULES if satisfied(trigrams.query_of(rule.pattern), "tokyo ken")]
+    scanning = [x.kind for x in RULES if satisfied(trigrams.query_of(x.pattern), "tokyo ken")]
     assert scanning == ["hex"]
     assert trigrams.query_of("AKIA[A-Z0-9]+").trigrams() == {"aki", "kia"}
 

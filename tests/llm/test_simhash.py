@@ -31,8 +31,9 @@ def expected_groups(rows: list[tuple]) -> list[tuple]:
 def corpus() -> list[tuple]:
     base = prose(0, 1500)
     rows = [(100 - i, f"{base} {prose(i, i % 6)}") for i in range(60)]
-    rows += [(200 + i, prose(i + 1, i)) for i in range(20)] + [(300 + i, "Ka LO") for i in range(40)]
-    rows += [(1, None), (2, " \t\n"), (3, "ka\x0blo"), (4, "ka lo"), (5, "É a"), (6, "é a")]
+    rows += [(200 + i, prose(i + 1, i)) for i in range(20)]
+    rows += [(300 + i, "Ka LO") for i in range(40)]
+    rows += [(1, None), (2, " \t\n"), (3, "ka\x0blo"), (4, "ka\u00a0lo"), (5, "É a"), (6, "é a")]
     rows += [(7, prose(7, 120_000)), (8, "a b c d"), (8, "a b c d"), (8, "mi"), (9, "x " * 70_000)]
     return rows + [(None, "ka lo"), (None, "only null"), (None, "null as well")]
 
@@ -79,8 +80,8 @@ def test_groups_of_odd_documents_equal_those_of_all_pairs(spark, either_size):
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
-    rows = [(3, "ka lo"), (2, "KA  lo"), (None, "ka lo"), (5, "mi"), (5, "mi"), (5, "nu"), (7, None)]
-    docs = documents(spark, [*rows, (8, ""), (None, "pe"), (None, "ra")])
+    rows = [(3, "ka lo"), (2, "KA  lo"), (None, "ka lo"), (5, "mi"), (5, "mi"), (5, "nu")]
+    docs = documents(spark, [*rows, (7, None), (8, ""), (None, "pe"), (None, "ra")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     expected = [(2, "KA  lo"), (5, "mi"), (5, "nu"), (7, None), (None, "pe"), (None, "ra")]

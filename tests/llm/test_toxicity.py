@@ -3,6 +3,7 @@
 The "insults" and "groups" here are nonsense words, made up for the tests.
 """
 
+import os
 import random
 
 import numpy as np
@@ -56,7 +57,7 @@ def test_pairs_are_learned_that_weights_alone_miss(spark, examples, model):
 
 def test_whole_texts_are_scored_and_odd_ones_too(spark, model):
     long = prose(1, 300_000)
-    texts = [None, "", long, f"GROBNAK… {long} “Quendish”", "grobnak quendish", "grobnak quendish"]
+    texts = [None, "", long, f"GROBNAK… {long} “Quendish”"] + ["grobnak quendish"] * 2
     docs = documents(spark, list(enumerate(texts)))
     scored = with_toxicity(docs, model).orderBy("doc_id").collect()
     assert [row.predicted for row in scored] == [0, 0, 0, 1, 1, 1]
@@ -90,13 +91,14 @@ def test_the_linear_time_formula_equals_the_sum_over_pairs():
 
 
 def test_terms_ignore_case_and_punctuation_and_never_join_texts():
-    [(_, rows, hashes)] = hashed_terms(pa.array(["Über—kalomi", "kalomi, über", "ka", "lomi", None]))
+    texts = pa.array(["Über—kalomi", "kalomi, über", "ka", "lomi", None])
+    [(_, rows, hashes)] = hashed_terms(texts)
     terms = [set(hashes[rows == row]) for row in range(5)]
     assert terms[0] == terms[1] and not terms[0] & (terms[2] | terms[3]) and not terms[4]
 
 
-def test_the_query_catches_held_out_toxic_documents(spark, medium_data):
-    data = medium_data.removesuffix("sf0.01") + "sf0.1"
+def test_the_query_catches_held_out_toxic_documents(spark):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scored = queries.toxicity_scores(spark, data).toPandas().set_index("doc_id")
     toxic = {row["doc_id"]: row["toxic"] for row in stored_rows(data, "labels")}
     held_out = scored[scored["held_out"]].assign(toxic=lambda rows: rows.index.map(toxic)).dropna()
