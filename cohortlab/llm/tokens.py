@@ -1,22 +1,24 @@
 """Documents as token ids, cut into pieces that fit a sequence."""
 
 import os
-import struct
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cohortlab.llm.batches import rebatched
-from cohortlab.llm.columns import named, utf8_of
+from cohortlab.llm.batches import flat_bytes, from_flat_bytes, ranges, rebatched, slices
+from cohortlab.llm.columns import named, text_of
 
 ID_BYTES = 4
-_BYTES_AT_ONCE = 1 << 20
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED = 40
+_SPLIT_AT_ONCE = 8 << 20
+_ENCODED_AT_ONCE = 8 << 10
+_REMEMBERED_BYTES = 32 << 20
 
 
 def cut_into_pieces(
@@ -48,51 +50,57 @@ def cut_into_pieces(
     definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Encodings(Tokenizer.from_str(definition.value))
-        encode = known.by_word if by_word else known.whole
-        end, step = _packed([end_id]), capacity * ID_BYTES
-        for batch in rebatched(batches, "text", _BYTES_AT_ONCE):
-            documents = [encode(text) + end for text in batch["text"].to_pylist()]
-            places = [(row, at) for row, d in enumerate(documents) for at in range(0, len(d), step)]
-            pieces = [documents[row][at : at + step] for row, at in places]
-            rows, offsets = np.array(places).T
+        encoder, end = _Encoder(definition.value), end_id.to_bytes(ID_BYTES, "little")
+        for batch in rebatched(batches, "text", _SPLIT_AT_ONCE):
+            ids = (encoder.by_word if by_word else encoder.whole)(batch["text"])
+            data, offsets = flat_bytes(pc.binary_join_element_wise(ids, end, b""))
+            lengths = np.diff(offsets) // ID_BYTES
+            n_pieces = -(-lengths // capacity)
+            rows, pieces = np.repeat(np.arange(len(lengths)), n_pieces), ranges(0, n_pieces)
+            starts = pieces * capacity
+            cuts = np.append(offsets[rows] + starts * ID_BYTES, len(data))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(rows),
-                    "piece": (offsets // step).astype(np.int32),
-                    "start": offsets // ID_BYTES,
-                    "length": [len(piece) // ID_BYTES for piece in pieces],
-                    "ids": pieces,
+                    "piece": pieces.astype(np.int32),
+                    "start": starts,
+                    "length": np.diff(cuts) // ID_BYTES,
+                    "ids": from_flat_bytes(data, cuts),
                 }
             )
 
-    texts = docs.select(named(id_col).cast("long").alias("doc_id"), utf8_of(text_col).alias("text"))
+    text = F.make_valid_utf8(text_of(text_col))
+    texts = docs.select(named(id_col).cast("long").alias("doc_id"), text.alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-class _Encodings(dict):
-    """The packed ids of the words seen lately. The memory is emptied whenever it is full."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer = tokenizer
-
-    def whole(self, text: bytes) -> bytes:
-        decoded = text.decode(errors="replace")
-        return _packed(self._tokenizer.encode(decoded, add_special_tokens=False).ids)
-
-    def by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self.whole(word)
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = ids
-        return ids
-
-
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+class _Encoder:
+    """Texts to packed ids, with a bounded memory of the words that it has seen."""
+
+    def __init__(self, definition: str):
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def whole(self, texts: pa.Array) -> pa.Array:
+        packed = [pa.array([], pa.binary())]
+        for rows in slices(pc.binary_length(texts).to_numpy(), _ENCODED_AT_ONCE):
+            some = texts[rows].tolist()
+            found = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            ids = [encoding.ids for encoding in found]
+            offsets = np.cumsum([0, *map(len, ids)]) * ID_BYTES
+            packed.append(from_flat_bytes(np.fromiter(chain.from_iterable(ids), "<u4"), offsets))
+        return pa.concat_arrays(packed)
+
+    def by_word(self, texts: pa.Array) -> pa.Array:
+        split, n_known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._words)
+        coded = pc.dictionary_encode(pa.concat_arrays([self._words, split.flatten()]))
+        ids = pa.concat_arrays([self._ids, self.whole(coded.dictionary[n_known:])])
+        # The words seen first are the common ones, so a full memory takes no more.
+        if coded.dictionary.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._words, self._ids = coded.dictionary, ids
+        of_words = pa.ListArray.from_arrays(split.offsets, ids.take(coded.indices[n_known:]))
+        return pc.binary_join(of_words, b"")
