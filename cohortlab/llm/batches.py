@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_GATHERED_AT_ONCE = 1 << 16
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -41,7 +42,8 @@ def from_flat_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """The byte strings at the given places of `data`."""
-    return from_flat_bytes(data[ranges(starts, lengths)], np.append(0, np.cumsum(lengths)))
+    parts = [data[ranges(starts[x], lengths[x])] for x in slices(lengths, _GATHERED_AT_ONCE)]
+    return from_flat_bytes(np.concatenate([data[:0], *parts]), np.append(0, np.cumsum(lengths)))
 
 
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
