@@ -10,8 +10,8 @@ from cohortlab.operators.combining import attach
 from cohortlab.operators.distribution import Distribution
 from cohortlab.operators.ordering import running_totals, top
 from cohortlab.operators.sampling import weighted_sample
-from cohortlab.workspace import measure
-from tests.support import assert_same_rows, physical_plan, rows_of, setting, table
+from cohortlab.workspace import measure, setting
+from tests.support import assert_same_rows, physical_plan, rows_of, table
 
 
 @pytest.fixture
