@@ -66,19 +66,18 @@ def drop_near_duplicates(
     That is the row with the least id; a null id comes last. Of repeated rows, one stays.
     """
     grouped = near_duplicates(docs, shingle_words, max_distance, id_col=id_col, text_col=text_col)
-    rank = F.struct(F.isnull("doc_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), "text_hash")
-    kept = grouped.groupBy("root").agg(F.min(rank).alias("first"))
+    key = ["lacks_id", "id", "text_hash"]
+
+    def keyed(doc_id: Column, text_hash: Column) -> list[Column]:
+        parts = [doc_id.isNull(), F.zeroifnull(doc_id), text_hash]
+        return [part.alias(name) for part, name in zip(parts, key, strict=True)]
+
+    first = F.min(F.struct(*keyed(F.col("doc_id"), F.col("text_hash"))))
+    kept = grouped.groupBy("root").agg(first.alias("first")).select("first.*")
     rows = docs.select(
-        F.coalesce(named(id_col), F.lit(0)).alias("id"),
-        F.xxhash64(named(text_col)).alias("text_hash"),
-        passed_through(docs).alias("row"),
-    )
-    key = ["id", "text_hash"]
-    return (
-        rows.dropDuplicates(key)
-        .join(kept.select("first.id", "first.text_hash"), key, "left_semi")
-        .select("row.*")
+        *keyed(named(id_col), F.xxhash64(named(text_col))), passed_through(docs).alias("row")
     )
+    return rows.dropDuplicates(key).join(kept, key, "left_semi").select("row.*")
 
 
 def fingerprint(utf8: Column, shingle_words: int) -> Column:
