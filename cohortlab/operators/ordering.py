@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from cohortlab.operators.combining import attach
 from cohortlab.workspace import Sized, materialise, measure
 
+_FEWEST_RANGE_ROWS = 250
+
 
 def running_totals(
     table: Sized, by: Sequence[str], order: Sequence[str], amounts: Sequence[str]
@@ -29,7 +31,7 @@ def ranged_totals(
 ) -> DataFrame:
     """`running_totals` in at least one range per core, and in more as the table grows."""
     cores = table.rows.sparkSession.sparkContext.defaultParallelism
-    n_ranges = max(cores, math.ceil(table.load))
+    n_ranges = max(cores, min(math.ceil(table.load), table.n_rows // _FEWEST_RANGE_ROWS))
     # Range bounds come from a sample; materialising makes both passes see the same ranges.
     ranged = materialise(
         table.rows.repartitionByRange(n_ranges, *by, *order).withColumn(

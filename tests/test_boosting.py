@@ -86,8 +86,11 @@ def test_exported_trees_are_on_the_scale_of_the_target(spark, frame):
 def test_val_rows_only_choose_the_length_and_test_rows_nothing(spark, frame, model):
     greedy = Settings(n_trees=80, max_depth=5, learning_rate=0.9, row_share=0.7, min_child_weight=1)
     train, val = (frame[frame["split_name"] == name] for name in ("train", "val"))
-    stopped = boosting.fit(spark.createDataFrame(frame), model, "id", greedy)
-    unstopped = boosting.fit(spark.createDataFrame(train[::-1]), model, "id", greedy)
+    stopped, unstopped = concurrently(
+        spark,
+        lambda: boosting.fit(spark.createDataFrame(frame), model, "id", greedy),
+        lambda: boosting.fit(spark.createDataFrame(train[::-1]), model, "id", greedy),
+    )
     assert len(stopped.trees) < 60 and len(unstopped.trees) == 80
     assert all(map(np.array_equal, stopped.trees, unstopped.trees))
 
