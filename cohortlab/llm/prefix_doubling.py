@@ -1,5 +1,11 @@
-"""Ranking suffixes by prefix doubling with discarding (Manber and Myers 1993; Dementiev 2008)."""
+"""Ranking suffixes by prefix doubling with discarding (Manber and Myers 1993; Dementiev 2008).
 
+The suffixes are those of segments of text. Suffixes that agree in a whole window have the same
+anchor, so the suffix array is kept in one section per anchor: the segments are shuffled once, and
+all sorts run inside those partitions.
+"""
+
+import math
 from functools import reduce
 from itertools import pairwise
 from operator import or_
@@ -7,47 +13,88 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlab.llm.staging import stage
+from cohortlab.operators.combining import attach
+from cohortlab.workspace import measure, shuffle_partitions
+
 FIRST_DEPTH = 16
+SECTION_SEGMENTS = 1024
+
+_SEGMENTS_PER_PARTITION = 40_000
 _SEGMENT = ("doc_id", "text_hash", "start")
 
 
-def repeated_windows(segments: DataFrame, window: int, n_partitions: int) -> DataFrame:
+def repeated_windows(
+    segments: DataFrame, window: int, section_segments: int = SECTION_SEGMENTS
+) -> DataFrame:
     """The windows (`doc_id`, `text_hash`, `start`) that a segment with a smaller id holds too.
 
-    A segment has those three columns, its `bytes` and an `anchor`. Suffixes that agree in a whole
-    window have the same anchor, so the suffix array is kept in one section per anchor: the segments
-    are shuffled once, and all sorts run inside those partitions.
+    `segments` is a stored table of those three columns, `bytes` and `anchor`. An anchor with more
+    than `section_segments` is split into several sections. The earliest copies of a window in each
+    of those then meet in one more step.
+    """
+    crowds = measure(
+        segments.groupBy("anchor")
+        .agg(F.ceil(F.count("*") / section_segments).alias("n_parts"))
+        .where("n_parts > 1")
+    )
+    part = F.pmod(F.hash(*_SEGMENT), F.col("n_parts"))
+    sectioned = attach(segments, crowds, ["anchor"], spread_by="doc_id").select(
+        F.xxhash64("anchor", part).alias("section"),
+        F.isnotnull("n_parts").alias("is_split"),
+        *_SEGMENT,
+        "bytes",
+    )
+    n_partitions = max(
+        math.ceil(segments.count() / _SEGMENTS_PER_PARTITION),
+        shuffle_partitions(segments.sparkSession),
+    )
+    ranked = stage(rank_sections(sectioned, window, n_partitions), "ranked-windows")
+    across = ranked.where("NOT is_repeat").withColumn("is_repeat", _follows_an_equal("bytes"))
+    return ranked.union(across).where("is_repeat").select(*_SEGMENT)
 
-    Suffixes are first ranked by their opening bytes. Each further round pairs a position's rank
-    with the rank one offset later, sorts the pairs and ranks them anew, which about doubles the
-    depth. A suffix drops out once its rank is unique, and the rounds end at depth `window`.
+
+def rank_sections(segments: DataFrame, window: int, n_partitions: int) -> DataFrame:
+    """Each window that `is_repeat` in its section, and with its `bytes` each other of a split one.
+
+    A suffix's opening bytes serve as its first rank. Each round pairs a position's rank with the
+    rank one offset later, sorts the pairs and ranks them anew, which about doubles the depth. A
+    suffix drops out once its rank is unique, and the rounds end at depth `window`.
     """
     depths = [min(FIRST_DEPTH, window)]
-    while depths[-1] < window:
+    while len(depths) < 2 or depths[-1] < window:
         depths.append(min(2 * depths[-1], window))
-    offsets = [deeper - depth for depth, deeper in pairwise(depths)]
+    first_offset, *offsets = [deeper - depth for depth, deeper in pairwise(depths)]
+
+    def bytes_at(offset: int, length: int) -> Column:
+        return F.substring("bytes", F.col("position") + offset + 1, length)
 
     length = F.octet_length("bytes")
     suffixes = (
-        segments.repartition(n_partitions, "anchor")
+        segments.repartition(n_partitions, "section")
+        .withColumn("n_segments", F.count("*").over(Window.partitionBy("section")))
+        .where("is_split OR n_segments > 1")
         .withColumn("n_windows", length - window + 1)
-        .withColumn("position", F.explode(F.sequence(F.lit(0), length - depths[0])))
+        .withColumn("position", F.explode(F.sequence(F.lit(0), length - depths[1])))
         .where(_is_needed(offsets))
-        .withColumn("rank", F.substring("bytes", F.col("position") + 1, depths[0]))
-        .drop("bytes")
+        .withColumn("rank", bytes_at(0, depths[0]))
+        .withColumn("next_rank", bytes_at(first_offset, depths[0]))
+        .withColumn("bytes", F.when(F.col("is_split"), bytes_at(0, window)))
     )
-    key = ["rank"]
     for done, offset in enumerate(offsets, start=1):
-        suffixes = _paired(_reranked(suffixes, key), offset).where(_is_needed(offsets[done:]))
-        key = ["rank", "next_rank"]
-    equal = Window.partitionBy("anchor", *key)
+        suffixes = _paired(_reranked(suffixes), offset).where(_is_needed(offsets[done:]))
     return (
-        suffixes.withColumn("first_id", F.min("doc_id").over(equal))
-        .where("first_id < doc_id")
-        .select("doc_id", "text_hash", (F.col("start") + F.col("position")).alias("start"))
+        suffixes.withColumn("is_repeat", _follows_an_equal("section", "rank", "next_rank"))
+        .where("is_repeat OR bytes IS NOT NULL")
+        .withColumn("start", F.col("start") + F.col("position"))
+        .select(*_SEGMENT, "is_repeat", F.when(~F.col("is_repeat"), F.col("bytes")).alias("bytes"))
     )
 
 
+def _follows_an_equal(*key: str) -> Column:
+    return F.min("doc_id").over(Window.partitionBy(*key)) < F.col("doc_id")
+
+
 def _is_needed(offsets: list[int]) -> Column:
     """Whether the remaining rounds carry a position's rank into that of a whole window."""
     shifts = reduce(lambda sums, step: sums | {total + step for total in sums}, offsets, {0})
@@ -55,25 +102,29 @@ def _is_needed(offsets: list[int]) -> Column:
     return reduce(or_, [F.col("position").between(shift, last + shift) for shift in sorted(shifts)])
 
 
-def _reranked(suffixes: DataFrame, key: list[str]) -> DataFrame:
-    """Sort by `key`, give equal keys one rank, and discard the suffixes that are alone in theirs."""
-    in_order = Window.partitionBy("anchor").orderBy(*key)
+def _reranked(suffixes: DataFrame) -> DataFrame:
+    """Sort the pairs, give equal ones one rank, and discard the suffixes that are alone in theirs.
+
+    Those of a split section, which carry bytes, may have equals in another and so all stay.
+    """
+    in_order = Window.partitionBy("section").orderBy("rank", "next_rank")
     ranked = suffixes.select(
-        "anchor",
+        "section",
         *_SEGMENT,
         "n_windows",
         "position",
+        "bytes",
         F.rank().over(in_order).alias("first_place"),
         F.count("*").over(in_order).alias("last_place"),
     )
-    tied = ranked.where("first_place < last_place")
+    tied = ranked.where("first_place < last_place OR bytes IS NOT NULL")
     return tied.drop("last_place").withColumnRenamed("first_place", "rank")
 
 
 def _paired(suffixes: DataFrame, offset: int) -> DataFrame:
     """Add the rank `offset` positions later. If that was discarded, this suffix is unique too."""
     position = F.col("position")
-    chain = Window.partitionBy(*_SEGMENT, "anchor").orderBy(position % offset, position)
+    chain = Window.partitionBy("section", *_SEGMENT).orderBy(position % offset, position)
     later = suffixes.withColumns(
         {"next_rank": F.lead("rank").over(chain), "next_position": F.lead("position").over(chain)}
     )

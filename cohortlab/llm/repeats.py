@@ -10,26 +10,24 @@ set aside the suffixes whose rank is already decided:
 The distinct segments that share an anchor are then ranked by `prefix_doubling`.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.llm import anchors
-from cohortlab.llm.batches import flat_bytes, merged_spans, rebatched, substrings
+from cohortlab.llm.batches import flat_bytes, from_flat_bytes, merged_spans, rebatched, substrings
 from cohortlab.llm.columns import named, utf8_of
-from cohortlab.llm.prefix_doubling import repeated_windows
+from cohortlab.llm.prefix_doubling import SECTION_SEGMENTS, repeated_windows
 from cohortlab.llm.staging import stage
 from cohortlab.operators.combining import attach, stack
-from cohortlab.workspace import Sized, measure, shuffle_partitions
+from cohortlab.workspace import Sized, measure
 
 _BYTES_AT_ONCE = 1 << 20
-_SEGMENTS_PER_PARTITION = 10_000
 _ROW = ["doc_id", "text_hash"]
 _PLACE = "doc_id long, text_hash long, start int"
 _SPANS = "array<struct<start: int, end: int>>"
@@ -39,7 +37,7 @@ def remove_repeats(
     docs: DataFrame,
     min_bytes: int = 50,
     *,
-    section_segments: int = 1024,
+    section_segments: int = SECTION_SEGMENTS,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -49,9 +47,7 @@ def remove_repeats(
     `end` in UTF-8 bytes, end exclusive) and `kept`, the remaining bytes. A cut may fall inside a
     character. Strings are judged on the input and never cross documents.
 
-    A section of the suffix array holds the segments of one anchor. One with more than
-    `section_segments` would crowd a task, so its windows are dealt out by their own bytes and
-    compared there, with the same result.
+    `section_segments` bounds the part of the suffix array that one task sorts, not the result.
 
     Null texts are empty, and texts shorter than `min_bytes` stay whole. Repeats within a document,
     or among rows that share an id, remove nothing. A row without an id is neither earlier nor later
@@ -67,20 +63,12 @@ def remove_repeats(
     originals = attach(comparable, copies, _ROW, spread_by="doc_id", how="left_anti")
     passages = _shared_passages(comparable, originals, min_bytes, n_bytes)
     segments = _distinct_segments(passages, min_bytes)
-
-    undecided = segments.where("bytes IS NOT NULL")
-    is_crowded = F.col("n_rivals") > section_segments
-    sections = undecided.where(~is_crowded).select("anchor", *_ROW, "start", "bytes")
-    n_partitions = math.ceil(sections.count() / _SEGMENTS_PER_PARTITION)
-    n_partitions = max(n_partitions, shuffle_partitions(docs.sparkSession))
-    windows = stack(
-        repeated_windows(sections, min_bytes, n_partitions),
-        _repeated_in_crowds(undecided.where(is_crowded), min_bytes),
-    )
+    distinct = segments.where("NOT is_copy").select("anchor", *_ROW, "start", "bytes")
+    windows = repeated_windows(distinct, min_bytes, section_segments)
     marks = stack(
         copies.rows,
         segments.where("is_copy").select(*_ROW, "start", "end"),
-        stage(windows, "repeated-windows").withColumn("end", F.col("start") + min_bytes),
+        windows.withColumn("end", F.col("start") + min_bytes),
     )
     return rows.join(_spans_by(marks, _ROW), _ROW, "left").mapInArrow(
         _cut_out, f"doc_id long, n_bytes long, removed {_SPANS}, kept binary"
@@ -103,14 +91,17 @@ def _later_copies(rows: DataFrame) -> tuple[Sized, int]:
 
 
 def _spans_by(spans: DataFrame, key: list[str]) -> DataFrame:
-    """One row per document, whose length bounds the number of its `spans`."""
+    """One row per document, whose length bounds the number of its `spans`.
+
+    Because it is stored, Spark can split a join with it where one id holds very many rows.
+    """
     packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
-    return spans.groupBy(*key).agg(F.collect_set(packed).alias("spans"))
+    return stage(spans.groupBy(*key).agg(F.collect_set(packed).alias("spans")), "spans")
 
 
 def _shared_passages(rows: DataFrame, originals: DataFrame, window: int, n_bytes: int) -> DataFrame:
     """The stretches of text (`start`, `bytes`) under windows whose anchor occurs more than once."""
-    runs = stage(anchors.shared_runs(originals, window, n_bytes), "shared-runs")
+    runs = anchors.shared_runs(originals, window, n_bytes)
     spans = runs.withColumn("end", F.col("start") + F.col("n_windows") + window - 1)
 
     def excerpt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,32 +116,20 @@ def _shared_passages(rows: DataFrame, originals: DataFrame, window: int, n_bytes
 
 
 def _distinct_segments(passages: DataFrame, window: int) -> DataFrame:
-    """Cut passages into segments, and keep the `bytes` only of those that need ranking.
+    """Cut passages into segments, of which the first of equal ones keeps `anchor` and `bytes`.
 
-    A segment `is_copy` if a document with a smaller id has an equal one. The first of equal ones
-    needs ranking unless it is the only one of its anchor, which has `n_rivals` distinct segments.
+    A segment `is_copy` if a document with a smaller id has an equal one.
     """
     cut = passages.mapInArrow(
         partial(_segments, window=window), f"{_PLACE}, end int, anchor long, bytes binary"
     )
     # Copies found within a batch have no bytes left. They need no company and are spread evenly.
     settled = F.col("bytes").isNull()
-    section = F.when(settled, F.xxhash64(*_ROW, "start")).otherwise(F.col("anchor"))
-    by_anchor = Window.partitionBy("anchor")
-    equal = Window.partitionBy("anchor", "bytes").orderBy("doc_id")
-    judged = (
-        cut.withColumn("anchor", section)
-        .repartition("anchor")
-        .withColumn("is_copy", settled | (F.rank().over(equal) > 1))
-        .withColumn("is_new", F.row_number().over(equal) == 1)
-        .withColumn("n_rivals", F.count_if("is_new").over(by_anchor))
-        .where("is_copy OR n_rivals > 1")
-    )
-
-    def if_undecided(name: str) -> Column:
-        return F.when(~F.col("is_copy"), F.col(name)).alias(name)
-
-    details = map(if_undecided, ["anchor", "n_rivals", "bytes"])
+    group = F.when(settled, F.xxhash64(*_ROW, "start")).otherwise(F.xxhash64("bytes"))
+    equal = Window.partitionBy("group", "bytes").orderBy("doc_id")
+    is_copy = settled | (F.rank().over(equal) > 1)
+    judged = cut.withColumn("group", group).withColumn("is_copy", is_copy)
+    details = [F.when(~F.col("is_copy"), F.col(name)).alias(name) for name in ("anchor", "bytes")]
     return stage(judged.select(*_ROW, "start", "end", "is_copy", *details), "segments")
 
 
@@ -193,15 +172,14 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stretches = np.diff(edges, prepend=0, append=len(data))
         kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
         firsts = np.searchsorted(row, np.arange(len(offsets)))
-        kept_offsets = (offsets - np.append(0, np.cumsum(end - start))[firsts]).astype(np.int32)
-        buffers = [None, pa.py_buffer(kept_offsets), pa.py_buffer(kept)]
+        kept_offsets = offsets - np.append(0, np.cumsum(end - start))[firsts]
         spans = pa.StructArray.from_arrays(np.int32([start, end]), ["start", "end"])
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_bytes": np.diff(offsets),
                 "removed": pa.ListArray.from_arrays(firsts.astype(np.int32), spans),
-                "kept": pa.Array.from_buffers(pa.binary(), batch.num_rows, buffers),
+                "kept": from_flat_bytes(kept, kept_offsets),
             }
         )
 

@@ -8,8 +8,9 @@ import pytest
 
 from cohortlab.llm import queries
 from cohortlab.llm.anchors import MAX_RUN, anchor_runs
-from cohortlab.llm.prefix_doubling import repeated_windows
+from cohortlab.llm.prefix_doubling import rank_sections
 from cohortlab.llm.repeats import remove_repeats
+from cohortlab.workspace import materialise
 from tests.llm import brute_force
 from tests.llm.corpora import documents, prose
 from tests.support import assert_same_rows, physical_plan, rows_of, stored_rows, table
@@ -17,7 +18,7 @@ from tests.support import assert_same_rows, physical_plan, rows_of, stored_rows,
 
 def assert_like_brute_force(spark, rows, window, **options):
     found = remove_repeats(documents(spark, rows), window, **options).collect()
-    plain = [(r.doc_id, r.n_bytes, [list(span) for span in r.removed], bytes(r.kept)) for r in found]
+    plain = [(r.doc_id, r.n_bytes, list(map(list, r.removed)), bytes(r.kept)) for r in found]
     assert_same_rows(plain, brute_force.without_repeats(rows, window))
 
 
@@ -46,7 +47,7 @@ def test_crowded_sections_give_the_same_result(spark):
 def test_mutated_texts_of_two_letters(spark, window):
     draw = random.Random(window)
     base = draw.choices("ab", k=400)
-    texts = ["".join(draw.choice("ab") if draw.random() < 0.04 else c for c in base) for _ in range(25)]
+    texts = ["".join(draw.choice(48 * c + "ab") for c in base) for _ in range(25)]
     assert_like_brute_force(spark, [(i, text[i:]) for i, text in enumerate(texts)], window)
 
 
@@ -56,7 +57,7 @@ def test_corpora_without_repeats(spark, rows):
 
 
 def test_runs_cover_each_window_once_and_equal_windows_share_an_anchor():
-    texts = [text.encode() for text in [prose(1, 30_000), "", "a" * 200, "ka", prose(1, 25_000)[7:]]]
+    texts = [x.encode() for x in [prose(1, 30_000), "", "a" * 200, "ka", prose(1, 25_000)[7:]]]
     runs, anchors, covered = anchor_runs(pa.array(texts), 50), {}, []
     for row, start, n_windows, anchor in zip(*[column.tolist() for column in runs]):
         assert 1 <= n_windows <= MAX_RUN
@@ -69,8 +70,9 @@ def test_runs_cover_each_window_once_and_equal_windows_share_an_anchor():
 def test_all_rounds_of_doubling_share_one_shuffle(spark):
     text = prose(0, 20).encode()[:52]
     rows = [(7, 1, 0, 0, text), (7, 2, 0, 10, b"#" + text[1:]), (7, 3, 0, 0, text[:30] + b"#" * 22)]
-    columns = "anchor long, doc_id long, text_hash long, start int, bytes binary"
-    repeated = repeated_windows(table(spark, rows, columns), 50, n_partitions=4)
+    columns = "section long, doc_id long, text_hash long, start int, bytes binary"
+    segments = materialise(table(spark, rows, columns).selectExpr("*", "false AS is_split"))
+    repeated = rank_sections(segments, 50, n_partitions=4).select("doc_id", "text_hash", "start")
     assert physical_plan(repeated).count(") Exchange") == 1
     assert_same_rows(rows_of(repeated), [(2, 0, 11), (2, 0, 12)])
 
