@@ -153,8 +153,8 @@ def _running_sums(numbers: Column) -> Column:
     """Prefix sums by doubling, in n log n steps where appending would take n squared."""
 
     def scan(values: Column) -> Column:
-        rounds = F.sequence(F.lit(0), F.floor(F.log2(F.size(values) + 1)))
-        strides = F.transform(rounds, lambda power: F.pow(2, power).cast("int"))
+        powers = F.sequence(F.lit(0), F.floor(F.log2(F.size(values) + 1)))
+        strides = F.transform(powers, lambda power: F.pow(2, power).cast("int"))
         return F.aggregate(strides, values, add_shifted)
 
     def add_shifted(sums: Column, stride: Column) -> Column:
