@@ -21,7 +21,7 @@ from cohortlab.workspace import materialise, new_folder
 BINS = 64
 
 _ROWS_PER_PARTITION = 250_000
-_FEWEST_PARTITIONS = 4
+_FEWEST_PARTITIONS = 2
 
 
 @dataclass(frozen=True)
