@@ -1,8 +1,8 @@
-"""Anchors: a lossless way to tell which windows of text might occur twice.
+"""Anchors: a lossless way to tell which windows of text might occur in two documents.
 
 A window's anchor is the least hash among its shorter substrings of a fixed length (winnowing,
 Schleimer et al. 2003). Equal windows have equal anchors, and neighbouring windows mostly share one.
-A run of windows whose anchor occurs nowhere else therefore holds no repeat.
+A run of windows whose anchor occurs in no other document therefore holds no repeat.
 """
 
 import math
@@ -22,7 +22,10 @@ MAX_RUN = 32
 _HASHED_AT_ONCE = 1 << 16
 _POSTED_AT_ONCE = 4 << 20
 _TEXT_PER_BUCKET = 4 << 20
-_POSTING = np.dtype([("check", "<u4"), ("doc_id", "<i8"), ("start", "<i4"), ("n_windows", "u1")])
+_MOST_SENT_HOME = 64
+_POSTING = np.dtype(
+    [("check", "<u4"), ("doc_id", "<i8"), ("start", "<i4"), ("n_windows", "u1"), ("shared", "?")]
+)
 _MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -77,7 +80,7 @@ def _window_anchors(data: np.ndarray, window: int) -> np.ndarray:
 
 
 def shared_runs(docs: DataFrame, window: int, n_bytes: int) -> DataFrame:
-    """The runs (`doc_id`, `start`, `n_windows`) of `docs` whose anchor occurs more than once.
+    """The runs (`doc_id`, `start`, `n_windows`) of `docs` whose anchor another document has.
 
     `docs` has `doc_id` and `text`, `n_bytes` in all. Runs cross the shuffle in packed blocks, at
     about eight bytes each. A hash collision can only add a run, never lose one.
@@ -97,11 +100,11 @@ def _post(
 ) -> Iterator[pa.RecordBatch]:
     for batch in rebatched(batches, "text", _POSTED_AT_ONCE):
         runs = anchor_runs(batch["text"], window)
-        postings = np.empty(len(runs.row), _POSTING)
+        postings = np.zeros(len(runs.row), _POSTING)
         postings["check"], postings["start"] = runs.anchor, runs.start
         postings["doc_id"] = batch["doc_id"].to_numpy()[runs.row]
         postings["n_windows"] = runs.n_windows
-        chosen, buckets = _routes(runs.anchor, postings["doc_id"], n_buckets)
+        chosen, buckets = _route(runs.anchor, postings, n_buckets)
         order = np.sort(buckets << 32 | chosen)
         postings, buckets = postings.take(order & 0xFFFFFFFF), order >> 32
         firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
@@ -113,30 +116,39 @@ def _post(
         )
 
 
-def _routes(anchors: np.ndarray, ids: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which postings to send, and to which buckets.
+def _route(anchors: np.ndarray, postings: np.ndarray, n_buckets: int) -> tuple[np.ndarray, ...]:
+    """Mark the postings that a batch alone shows to be shared; say which go to which bucket.
 
-    Postings of an anchor that recurs within the batch prove each other shared in any bucket. They
-    go to one that varies by batch, and only one of them also to the anchor's own. A passage that a
-    third of the corpus holds thus crowds no bucket.
+    Those marked are dealt over all buckets, and only one per anchor also goes to the anchor's
+    own. A passage that a third of the corpus holds thus crowds no bucket.
     """
-    order = np.argsort(anchors)
-    again = np.diff(anchors[order]) == 0
-    follows, leads = np.append(False, again)[: len(order)], np.append(again, False)[: len(order)]
-    firsts, recurring = order[~follows], order[follows | leads]
-    elsewhere = scrambled(anchors[recurring] + ids[:1].astype(np.uint64))
-    hashes = np.concatenate([anchors[firsts], elsewhere]) >> np.uint64(32)
+    shared, firsts = _shared(anchors, postings, _MOST_SENT_HOME)
+    postings["shared"][shared] = True
+    home = np.append(np.flatnonzero(~postings["shared"]), firsts)
+    elsewhere = scrambled(anchors[shared] + shared.astype(np.uint64))
+    hashes = np.append(anchors[home], elsewhere) >> np.uint64(32)
     buckets = hashes * np.uint64(n_buckets) >> np.uint64(32)
-    return np.concatenate([firsts, recurring]), buckets.astype(np.int64)
+    return np.append(home, shared), buckets.astype(np.int64)
+
+
+def _shared(keys: np.ndarray, postings: np.ndarray, most: float) -> tuple[np.ndarray, np.ndarray]:
+    """All postings, and one per key, of the keys with two ids, a mark or over `most` of them."""
+    order = np.argsort(keys)
+    again = np.zeros(len(keys) + 1, bool)
+    again[1:-1] = np.diff(keys[order]) == 0
+    recurs = again[:-1] | again[1:] | postings["shared"][order]
+    order, starts = order[recurs], np.flatnonzero(~again[:-1][recurs])
+    ids, sizes = postings["doc_id"][order], np.diff(starts, append=len(order))
+    chosen = np.minimum.reduceat(ids, starts) < np.maximum.reduceat(ids, starts)
+    chosen |= np.logical_or.reduceat(postings["shared"][order], starts) | (sizes > most)
+    return order[np.repeat(chosen, sizes)], order[starts[chosen]]
 
 
 def _keep_shared(bucket: pa.Table) -> pa.Table:
     blocks = [np.frombuffer(block, np.uint8) for block in bucket["block"].to_pylist()]
     planes = np.hstack([block.reshape(_POSTING.itemsize, -1) for block in blocks])
     postings = np.frombuffer(planes.T.tobytes(), _POSTING)
-    order = np.argsort(postings["check"])
-    again = np.diff(postings["check"][order]) == 0
-    shared = postings.take(np.sort(order[np.append(False, again) | np.append(again, False)]))
+    shared = postings.take(np.sort(_shared(postings["check"], postings, math.inf)[0]))
     counts = shared["n_windows"].astype(np.int32)
     return pa.table(
         {"doc_id": shared["doc_id"].copy(), "start": shared["start"].copy(), "n_windows": counts}

@@ -57,9 +57,9 @@ def repeated_windows(
 def rank_sections(segments: DataFrame, window: int, n_partitions: int) -> DataFrame:
     """Each window that `is_repeat` in its section, and with its `bytes` each other of a split one.
 
-    A suffix's opening bytes serve as its first rank. Each round pairs a position's rank with the
+    A suffix's opening bytes serve as its first rank. Each step pairs a position's rank with the
     rank one offset later, sorts the pairs and ranks them anew, which about doubles the depth. A
-    suffix drops out once its rank is unique, and the rounds end at depth `window`.
+    suffix drops out once its rank is unique, and the steps end at depth `window`.
     """
     depths = [min(FIRST_DEPTH, window)]
     while len(depths) < 2 or depths[-1] < window:
@@ -69,11 +69,11 @@ def rank_sections(segments: DataFrame, window: int, n_partitions: int) -> DataFr
     def bytes_at(offset: int, length: int) -> Column:
         return F.substring("bytes", F.col("position") + offset + 1, length)
 
-    length = F.octet_length("bytes")
+    length, section = F.octet_length("bytes"), Window.partitionBy("section")
     suffixes = (
         segments.repartition(n_partitions, "section")
-        .withColumn("n_segments", F.count("*").over(Window.partitionBy("section")))
-        .where("is_split OR n_segments > 1")
+        .withColumn("has_rivals", F.min("doc_id").over(section) < F.max("doc_id").over(section))
+        .where("is_split OR has_rivals")
         .withColumn("n_windows", length - window + 1)
         .withColumn("position", F.explode(F.sequence(F.lit(0), length - depths[1])))
         .where(_is_needed(offsets))
@@ -96,7 +96,7 @@ def _follows_an_equal(*key: str) -> Column:
 
 
 def _is_needed(offsets: list[int]) -> Column:
-    """Whether the remaining rounds carry a position's rank into that of a whole window."""
+    """Whether the remaining steps carry a position's rank into that of a whole window."""
     shifts = reduce(lambda sums, step: sums | {total + step for total in sums}, offsets, {0})
     last = F.col("n_windows") - 1
     return reduce(or_, [F.col("position").between(shift, last + shift) for shift in sorted(shifts)])

@@ -4,7 +4,7 @@ Ranking every suffix of a corpus would shuffle some hundred times its size. Thre
 set aside the suffixes whose rank is already decided:
 
 1. Copies of a whole text collapse into the first.
-2. Windows whose anchor occurs only once are unique (`anchors`).
+2. Windows whose anchor no other document has cannot be repeats (`anchors`).
 3. Copies of a segment, the bytes under one run of windows, collapse into the first.
 
 The distinct segments that share an anchor are then ranked by `prefix_doubling`.
@@ -100,7 +100,7 @@ def _spans_by(spans: DataFrame, key: list[str]) -> DataFrame:
 
 
 def _shared_passages(rows: DataFrame, originals: DataFrame, window: int, n_bytes: int) -> DataFrame:
-    """The stretches of text (`start`, `bytes`) under windows whose anchor occurs more than once."""
+    """The stretches of text (`start`, `bytes`) under windows whose anchor is shared."""
     runs = anchors.shared_runs(originals, window, n_bytes)
     spans = runs.withColumn("end", F.col("start") + F.col("n_windows") + window - 1)
 
@@ -112,7 +112,8 @@ def _shared_passages(rows: DataFrame, originals: DataFrame, window: int, n_bytes
             yield _placed(batch, row, start, bytes=excerpts)
 
     marked = rows.join(_spans_by(spans, ["doc_id"]), "doc_id")
-    return stage(marked.mapInArrow(excerpt, f"{_PLACE}, bytes binary"), "shared-passages")
+    passages = marked.mapInArrow(excerpt, f"{_PLACE}, bytes binary")
+    return stage(passages.distinct(), "shared-passages")
 
 
 def _distinct_segments(passages: DataFrame, window: int) -> DataFrame:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from cohortlab.llm import queries
-from cohortlab.llm.anchors import MAX_RUN, anchor_runs
+from cohortlab.llm.anchors import MAX_RUN, anchor_runs, shared_runs
 from cohortlab.llm.prefix_doubling import rank_sections
 from cohortlab.llm.repeats import remove_repeats
 from cohortlab.workspace import materialise
@@ -31,6 +31,7 @@ def awkward_corpus() -> list[tuple]:
     rows += [(214, "ba" * 40), (220, None), (221, ""), (222, "short"), (223, "short")]
     rows += [(230, prose(3, 30) * 2), (230, prose(3, 30) * 2), (230, prose(3, 20) + passage)]
     rows += [(None, passage), (None, prose(4, 30)), (240, prose(4, 30)), (-5, passage[:70])]
+    rows += [(245, prose(5, 20))] * 300 + [(246, (prose(6, 12) + " ") * 9), (247, prose(6, 12))]
     rows += [(250, "é" * 40), (251, "è" + "é" * 30 + "ê"), (105, prose(2, 30))]
     return rows
 
@@ -67,7 +68,13 @@ def test_runs_cover_each_window_once_and_equal_windows_share_an_anchor():
     assert covered == [(row, at) for row, text in enumerate(texts) for at in range(len(text) - 49)]
 
 
-def test_all_rounds_of_doubling_share_one_shuffle(spark):
+def test_text_that_no_other_document_has_is_set_aside(spark):
+    rows = [(i, prose(i, 300) * 2) for i in range(1, 60)] + [(60, prose(1, 100))]
+    docs = documents(spark, rows).selectExpr("doc_id", "binary(text) AS text")
+    assert {row.doc_id for row in shared_runs(docs, 50, n_bytes=1).collect()} == {1, 60}
+
+
+def test_all_steps_of_doubling_share_one_shuffle(spark):
     text = prose(0, 20).encode()[:52]
     rows = [(7, 1, 0, 0, text), (7, 2, 0, 10, b"#" + text[1:]), (7, 3, 0, 0, text[:30] + b"#" * 22)]
     columns = "section long, doc_id long, text_hash long, start int, bytes binary"
