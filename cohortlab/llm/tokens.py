@@ -16,9 +16,9 @@ from cohortlab.llm.batches import flat_bytes, from_flat_bytes, ranges, rebatched
 from cohortlab.llm.columns import named, text_of
 
 ID_BYTES = 4
-_SPLIT_AT_ONCE = 8 << 20
+_SPLIT_AT_ONCE = 4 << 20
 _ENCODED_AT_ONCE = 8 << 10
-_REMEMBERED_BYTES = 32 << 20
+_REMEMBERED_BYTES = 48 << 20
 
 
 def cut_into_pieces(
@@ -38,7 +38,7 @@ def cut_into_pieces(
     as little-endian 32-bit numbers. The tokenizer's JSON file is read once, from `tokenizer_dir` or
     else $TOKENIZER_DIR, and sent to the executors.
 
-    `by_word` is for tokenizers that drop spaces and merge nothing across them. Each task then
+    `by_word` is for tokenizers that drop spaces and merge nothing across them. Each worker then
     tokenizes a word once and remembers it, which gives the same ids many times faster.
 
     A null or empty text is one piece holding `end_id`. Rows that repeat or lack an id are each cut
@@ -47,10 +47,13 @@ def cut_into_pieces(
     if capacity < 1:
         raise ValueError("The capacity must be at least 1")
     path = Path(tokenizer_dir or os.environ.get("TOKENIZER_DIR", ""), tokenizer_file)
-    definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    # A Python worker keeps its copy of a broadcast from task to task, and with it the encoder.
+    kept = docs.sparkSession.sparkContext.broadcast({"json": path.read_text(encoding="utf-8")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _Encoder(definition.value), end_id.to_bytes(ID_BYTES, "little")
+        if "encoder" not in kept.value:
+            kept.value["encoder"] = _Encoder(kept.value["json"])
+        encoder, end = kept.value["encoder"], end_id.to_bytes(ID_BYTES, "little")
         for batch in rebatched(batches, "text", _SPLIT_AT_ONCE):
             ids = (encoder.by_word if by_word else encoder.whole)(batch["text"])
             data, offsets = flat_bytes(pc.binary_join_element_wise(ids, end, b""))
@@ -96,11 +99,19 @@ class _Encoder:
         return pa.concat_arrays(packed)
 
     def by_word(self, texts: pa.Array) -> pa.Array:
-        split, n_known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, split.flatten()]))
-        ids = pa.concat_arrays([self._ids, self.whole(coded.dictionary[n_known:])])
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        coded = pc.dictionary_encode(split.flatten())
+        ids = self._of_distinct_words(coded.dictionary).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
+
+    def _of_distinct_words(self, words: pa.Array) -> pa.Array:
+        wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self.whole(new)])
         # The words seen first are the common ones, so a full memory takes no more.
-        if coded.dictionary.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-            self._words, self._ids = coded.dictionary, ids
-        of_words = pa.ListArray.from_arrays(split.offsets, ids.take(coded.indices[n_known:]))
-        return pc.binary_join(of_words, b"")
+        if self._words.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places)
