@@ -33,6 +33,18 @@ def test_a_start_that_trails_at_first_runs_to_its_end_and_wins(spark):
         assert points.best([stuck, trailing])[3].centres == [[0.5], [10.5], [20.5]]
 
 
+def test_momentum_settles_a_slow_start_in_half_the_passes(spark, monkeypatch):
+    line = np.c_[np.arange(4000) / 4000]
+    start = centres = line[:6]
+    least_inertia, plain_passes = len(line) / 12 / len(start) ** 2, 0
+    while (squared := (line - centres.T) ** 2).min(axis=1).sum() > 1.001 * least_inertia:
+        centres = pd.DataFrame(line).groupby(squared.argmin(axis=1)).mean().to_numpy()
+        plain_passes += 1
+    monkeypatch.setattr(kmeans, "MAX_PASSES", plain_passes // 2)
+    with kmeans.Points(table(spark, enumerate(line[:, 0]), "id int, x double"), "id") as points:
+        assert points.best([start])[6].inertia < 1.001 * least_inertia
+
+
 def test_seeds_are_distinct_points_whatever_the_partitioning(spark):
     rows, found = spark.range(2000).selectExpr("id", "sin(id) as x", "cos(3 * id) as y"), []
     for n_partitions in (9, 13):
