@@ -20,9 +20,13 @@ def attach(
     `spread_by`, a column that varies within a key. A lookup row is copied only for the salts that
     its key really has, so hot keys spread over all tasks while rare keys cost one row. A stream's
     keys are not known in advance, so there every lookup row is copied for a few salts.
+
+    A key that includes `spread_by` is spread already, and is joined without salt in one pass.
     """
     if lookup.small:
         return _join(rows, F.broadcast(lookup.rows), on, how)
+    if isinstance(spread_by, str) and spread_by in on:
+        return _join(rows, lookup.rows, on, how)
     n_salts = _STREAM_SALTS if rows.isStreaming else shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
     if rows.isStreaming:
