@@ -8,6 +8,8 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A report has several hundred generated classes, and Spark keeps only 100 by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression costs more than most small stages.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
