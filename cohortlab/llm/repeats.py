@@ -155,16 +155,6 @@ def _segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Rec
         )
 
 
-def _repeated_in_crowds(segments: DataFrame, window: int) -> DataFrame:
-    position = F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - window))
-    windows = segments.withColumn("position", position).select(
-        *_ROW,
-        (F.col("start") + F.col("position")).alias("start"),
-        F.substring("bytes", F.col("position") + 1, window).alias("bytes"),
-    )
-    return _after_the_first(windows, "bytes").select(*_ROW, "start")
-
-
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in rebatched(batches, "text", _BYTES_AT_ONCE):
         data, offsets = flat_bytes(batch["text"])
