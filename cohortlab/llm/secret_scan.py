@@ -66,20 +66,20 @@ def find_secrets(
     Spans of different rules may overlap. A rule reads the documents whose postings satisfy its
     trigram query, or all documents if it has no mandatory trigram. Either way it reads them whole.
 
-    Null and empty texts have no secrets. Rows that share an id, null included, share postings but
-    are verified one by one. An input column named `secrets` is replaced, and all others are kept.
-    No rows give no rows.
+    Null and empty texts have no secrets. A document is posted under a hash of its id and its text,
+    so neither copies of a text nor rows that share or lack an id crowd one task. Repeated rows are
+    verified one by one. An input column named `secrets` is replaced, and all others are kept. No
+    rows give no rows.
     """
     rows = docs.select(
-        named(id_col).alias("doc_id"),
+        F.xxhash64(named(id_col), named(text_col)).alias("doc_id"),
         text_of(text_col).alias("text"),
         passed_through(docs, "secrets").alias("row"),
     )
     queries = [trigrams.query_of(rule.pattern) for rule in rules]
     indexed = {place: query for place, query in enumerate(queries) if query != trigrams.ANY_TEXT}
     if indexed:
-        spread_by = F.xxhash64("doc_id")
-        rows = attach(rows, measure(_candidates(rows, indexed)), ["doc_id"], spread_by)
+        rows = attach(rows, measure(_candidates(rows, indexed)), ["doc_id"], spread_by="doc_id")
 
     def spans(place: int, rule: Rule) -> Column:
         text = F.col("row")[text_col]

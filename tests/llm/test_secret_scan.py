@@ -5,9 +5,11 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlab.llm import queries, trigrams
 from cohortlab.llm.secret_scan import GENERIC_RULES, RULES, Rule, find_secrets, redact_secrets
+from cohortlab.workspace import setting
 from tests.llm import brute_force
 from tests.llm.corpora import documents, prose
 from tests.support import assert_same_rows, physical_plan, rows_of, stored_rows
@@ -47,6 +49,19 @@ def test_spans_equal_those_of_a_full_scan(spark, either_size):
     assert {span[3] for _, some in spans for span in some} == {rule.kind for rule in RULES}
 
 
+@pytest.mark.parametrize("shared", ["id", "text"])
+def test_rows_that_share_an_id_or_a_text_spread_over_the_tasks(spark, at_scale, shared):
+    of_one_id = [(None, f"token=madeup{i}") for i in range(800)]
+    rows = of_one_id if shared == "id" else [(i, "token=madeup") for i in range(800)]
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        tasks = find_secrets(documents(spark, rows)).groupBy(F.spark_partition_id())
+        per_task = dict(tasks.agg(F.sum(F.size("secrets"))).collect())
+    assert sum(per_task.values()) == 800 and max(per_task.values()) < 200
+
+
 def test_redaction_masks_exactly_the_covered_runs(spark):
     rows = corpus()
     docs = documents(spark, rows)
