@@ -7,7 +7,11 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Training:
-    """How a machine is fitted. The penalties are on the scale of the loss summed over all rows."""
+    """How a machine is fitted. The penalties are on the scale of the loss summed over all rows.
+
+    Each step hides the share `dropout` of every row's features. A telling feature so gets weight
+    even if, in the examples, it never comes without others.
+    """
 
     n_factors: int = 8
     steps: int = 1200
@@ -16,6 +20,7 @@ class Training:
     factor_rate: float = 0.1
     weight_penalty: float = 0.1
     factor_penalty: float = 0.3
+    dropout: float = 0.1
     seed: int = 42
 
 
@@ -59,6 +64,7 @@ class FactorizationMachine:
         for _ in range(training.steps):
             batch = np.concatenate([random.choice(c, training.batch_rows // 2) for c in classes])
             x = np.unpackbits(packed[batch], axis=1, count=n_features).astype(np.float32)
+            x *= random.integers(256, size=x.shape, dtype=np.uint8) >= round(256 * training.dropout)
             own = weights.values - (factors.values**2).sum(axis=1, keepdims=True) / 2
             linear, sums = np.hsplit(x @ np.hstack([own, factors.values]), [1])
             margins = bias.values + linear + (sums**2).sum(axis=1, keepdims=True) / 2

@@ -13,7 +13,7 @@ import pytest
 from cohortlab.llm import queries
 from cohortlab.llm.factorization import FactorizationMachine, Training
 from cohortlab.llm.terms import hashed_terms
-from cohortlab.llm.toxicity import ToxicityModel, drop_toxic, with_toxicity
+from cohortlab.llm.toxicity import THRESHOLD, ToxicityModel, drop_toxic, with_toxicity
 from tests.llm.corpora import documents, prose
 from tests.support import stored_rows, table
 
@@ -90,6 +90,16 @@ def test_the_linear_time_formula_equals_the_sum_over_pairs():
     assert found == pytest.approx(1 / (1 + np.exp(-np.array([0.3, margin]))))
 
 
+def test_dropout_gives_weight_to_a_feature_that_never_comes_alone():
+    rows = np.array([[0, 0]] * 100 + [[1, 0]] * 50 + [[1, 1]] * 50)
+    packed, second_alone = np.packbits(rows, axis=1), (1, np.array([0]), np.array([1]))
+    usual, without = (
+        FactorizationMachine.fit(packed, rows[:, 0], 2, training).probabilities(*second_alone)
+        for training in (Training(), Training(dropout=0))
+    )
+    assert without < THRESHOLD < usual
+
+
 def test_terms_ignore_case_and_punctuation_and_never_join_texts():
     texts = pa.array(["Über—kalomi", "kalomi, über", "ka", "lomi", None])
     [(_, rows, hashes)] = hashed_terms(texts)
