@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 _MAX_CLASS = 8
 _MAX_STRINGS = 64
+_MAX_BRANCHES = 4
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,7 @@ def postings(docs: DataFrame, vocabulary: Collection[str] | None = None) -> Data
     With a `vocabulary`, only the posting lists of those trigrams are built, which is all that a
     known set of queries will read.
     """
-    wanted = r"[\x00-\x7F]{3}" if vocabulary is None else _trie(sorted(vocabulary)) or "(?!)"
+    wanted = r"[\x00-\x7F]{3}" if vocabulary is None else _one_of(sorted(vocabulary))
     found = F.array_distinct(F.regexp_extract_all("text", F.lit(f"(?i)(?=({wanted}))"), 1))
     trigrams = F.array_distinct(F.transform(found, lambda trigram: F.lower(trigram)))
     # An inner explode would have Catalyst run the expression again to test for an empty array.
@@ -61,15 +62,31 @@ def postings(docs: DataFrame, vocabulary: Collection[str] | None = None) -> Data
     return listed.where("trigram IS NOT NULL")
 
 
+def _one_of(words: list[str]) -> str:
+    """A regular expression for sorted words of equal length that rejects most places quickly."""
+    outline = "".join(map(_character_class, zip(*words, strict=True)))
+    return f"(?={outline}){_trie(words)}" if words else "(?!)"
+
+
 def _trie(words: list[str]) -> str:
-    """A regular expression for sorted words of equal length that tries each character once."""
     if not any(words):
         return ""
-    branches = [
-        f"\\x{ord(head):02x}{_trie([word[1:] for word in same])}"
-        for head, same in groupby(words, key=operator.itemgetter(0))
-    ]
-    return f"(?:{'|'.join(branches)})"
+    by_head = groupby(words, key=operator.itemgetter(0))
+    return _branching([(head, _trie([word[1:] for word in same])) for head, same in by_head])
+
+
+def _branching(branches: list[tuple[str, str]]) -> str:
+    """Java tries alternatives in turn, so many are grouped behind classes of their heads."""
+    if len(branches) <= _MAX_BRANCHES:
+        options = [_character_class(head) + rest for head, rest in branches]
+    else:
+        groups = [branches[first::_MAX_BRANCHES] for first in range(_MAX_BRANCHES)]
+        options = [f"(?={_character_class(dict(group))}){_branching(group)}" for group in groups]
+    return f"(?:{'|'.join(options)})"
+
+
+def _character_class(characters: Iterable[str]) -> str:
+    return "[" + "".join(f"\\x{ord(x):02x}" for x in sorted(set(characters))) + "]"
 
 
 def _all_of(parts: Iterable[Query | str]) -> Query:

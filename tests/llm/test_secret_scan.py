@@ -99,6 +99,16 @@ def test_a_full_index_posts_every_trigram(spark):
     assert_same_rows(rows_of(index), [("aba", 1), ("bab", 1), ("bab", 3)])
 
 
+@pytest.mark.parametrize("n_wanted", [0, 1, 300])
+def test_a_vocabulary_selects_its_posting_lists_of_the_full_index(spark, n_wanted):
+    draw = random.Random(2)
+    texts = ["".join(draw.choices("abcdefgKkSs0189_-^&[]\\. \néK", k=200)) for _ in range(50)]
+    docs = documents(spark, list(enumerate(texts)))
+    full = rows_of(trigrams.postings(docs))
+    wanted = set(draw.sample(sorted({trigram for trigram, _ in full}), n_wanted))
+    assert_same_rows(rows_of(trigrams.postings(docs, wanted)), [x for x in full if x[0] in wanted])
+
+
 def test_the_query_lists_and_digests_the_spans_without_python(spark, medium_data):
     def listed(spans: list[tuple]) -> str:
         return ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in spans)
