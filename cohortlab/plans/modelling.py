@@ -3,6 +3,7 @@
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlab.jobs import study, train
 from cohortlab.models import boosting, search, segments
@@ -104,9 +105,19 @@ def segments_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fitted_segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean and median of every feature in each of four freshly fitted segments."""
+    """Every feature's centre, mean and median in the segments that `segment_count_search` chooses.
+
+    Fewer than three distinct feature rows leave nothing to choose from, and give no rows.
+    """
     rows = _segment_rows(spark, data_dir)
-    return segments.fit(rows, SEGMENTS.features, "record_id").profiles(rows)
+    segmenter, tried = segments.search(rows, SEGMENTS.features, "record_id")
+    entries = [
+        (segment, feature, coordinate)
+        for segment, centre in enumerate([] if tried.isEmpty() else segmenter.centres)
+        for feature, coordinate in zip(SEGMENTS.features, centre, strict=True)
+    ]
+    centres = small_table(spark, entries, "segment int, feature string, centre double")
+    return F.broadcast(centres).join(segmenter.profiles(rows), ["segment", "feature"])
 
 
 def segment_count_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,11 @@ from cohortlab.errors import MissingValuesError
 from cohortlab.models import kmeans, segments
 from cohortlab.models.scaling import Scaler
 from cohortlab.models.segments import Segmenter
+from cohortlab.operators.features import SEGMENTS
 from cohortlab.plans import modelling
 from cohortlab.plans.preparation_sql import PEOPLE_FEATURES, STANDARDISE_FEATURES
 from tests import brute_force
-from tests.support import rows_of, sql_frame, table
+from tests.support import folder_like, person, rows_of, sql_frame, table
 
 
 @pytest.fixture(scope="module")
@@ -118,12 +119,44 @@ def test_four_segments_are_a_settled_and_good_clustering(spark, small_data, scal
     assert found["squared_distance"].sum() == pytest.approx(to_means.min(axis=1).sum(), rel=0.001)
     assert found["squared_distance"].sum() < 1.02 * brute_force.kmeans_inertia(scaled.to_numpy(), 4)
 
-    profiles = modelling.fitted_segment_profiles(spark, small_data).where("feature = 'age'")
+    rows = modelling._segment_rows(spark, small_data)
+    segmenter = segments.fit(rows, SEGMENTS.features, "record_id")
+    profiles = segmenter.profiles(rows).where("feature = 'age'")
     ages = sql_frame(PEOPLE_FEATURES, small_data).set_index("record_id")["age"]
     expected = ages.groupby(found["segment"]).agg(["size", "mean", "median"])
     assert np.allclose(profiles.orderBy("segment").toPandas().iloc[:, 2:], expected, atol=1e-3)
 
 
+def test_fitted_profiles_describe_the_segments_that_the_search_chooses(spark, small_data, scaled):
+    chosen = modelling.segment_count_search(spark, small_data).where("chosen").first()
+    profiles = modelling.fitted_segment_profiles(spark, small_data)
+    found = profiles.toPandas().pivot(index="segment", columns="feature")
+    assert list(found.index) == list(range(chosen.k))
+    assert profiles.schema.simpleString() == (
+        "struct<segment:int,feature:string,centre:double,"
+        "n_people:bigint,mean_value:double,median_value:double>"
+    )
+    assert np.allclose(found["centre"][list(SEGMENTS.features)], chosen.centres, rtol=0, atol=1e-9)
+
+    nearest = brute_force.squared_distances(scaled.to_numpy(), chosen.centres).argmin(axis=1)
+    unscaled = modelling._segment_rows(spark, small_data).toPandas().set_index("record_id")
+    members = unscaled.sort_index().astype(float).groupby(nearest)
+    figures = {"n_people": "count", "mean_value": "mean", "median_value": "median"}
+    for name, figure in figures.items():
+        assert np.allclose(found[name][unscaled.columns], members.agg(figure), rtol=0, atol=5.1e-4)
+
+
+@pytest.mark.parametrize(("n_distinct", "n_segments"), [(0, 0), (2, 0), (3, 2)])
+def test_fitted_profiles_need_three_distinct_rows(
+    spark, small_data, tmp_path, n_distinct, n_segments
+):
+    # These people are made up for the test.
+    people = [person(i, age=str(40 + i // 2)) for i in range(2 * n_distinct)]
+    data = folder_like(small_data, tmp_path, people=people)
+    profiles = modelling.fitted_segment_profiles(spark, data)
+    assert profiles.count() == n_segments * len(SEGMENTS.features)
+
+
 def test_the_search_reports_true_inertias_and_silhouettes(spark, small_data, scaled):
     tried, points = modelling.segment_count_search(spark, small_data).collect(), scaled.to_numpy()
     assert sorted(row.k for row in tried) == list(range(2, 11))
