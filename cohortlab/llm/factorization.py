@@ -1,9 +1,19 @@
 """A second-order factorization machine over binary features (Rendle 2010)."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
+from cohortlab.llm.batches import slices
+
+_STEPS_AT_ONCE = 25
+_WARM_UP_STEPS = 200
+# A row with more moving features shares its step among them, or together they would overshoot.
+_FULL_STEP_FEATURES = 32
+_FEATURES_AT_ONCE = 1 << 20
+
 
 @dataclass(frozen=True)
 class Training:
@@ -35,61 +45,185 @@ class FactorizationMachine:
 
     def probabilities(self, n_rows: int, rows: np.ndarray, features: np.ndarray) -> np.ndarray:
         """Score rows given as distinct pairs of row and present feature, in linear time."""
-        own = self.weights - (self.factors**2).sum(axis=1) / 2
-        margins = self.bias + np.bincount(rows, own[features], n_rows)
-        for factor in self.factors.T:
-            margins += np.bincount(rows, factor[features], n_rows) ** 2 / 2
-        return _sigmoid(margins)
+        return _sigmoid(self.margins(n_rows, rows, features)[0])
+
+    def margins(
+        self, n_rows: int, rows: np.ndarray, features: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The rows' log odds, and for each factor its sum in each row."""
+        own = self.weights - _squared_lengths(self.factors) / 2
+        sums = np.zeros((self.factors.shape[1], n_rows))
+        for total, factor in zip(sums, self.factors.T, strict=True):
+            total[:] = np.bincount(rows, factor[features], n_rows)
+        linear = self.bias + np.bincount(rows, own[features], n_rows)
+        return linear + (sums**2).sum(axis=0) / 2, sums
+
+    def used(self) -> np.ndarray:
+        """Which features can change a score."""
+        return (self.weights != 0) | self.factors.any(axis=1)
+
+    def only(self, features: np.ndarray) -> "FactorizationMachine":
+        """The machine for some of its features."""
+        return FactorizationMachine(self.bias, self.weights[features], self.factors[features])
 
     @classmethod
     def fit(
-        cls, packed: np.ndarray, labels: np.ndarray, n_features: int, training: Training
+        cls,
+        examples: Sequence[np.ndarray],
+        labels: np.ndarray,
+        n_features: int,
+        training: Training,
+        surcharges: np.ndarray | float = 0.0,
     ) -> "FactorizationMachine":
-        """Minimise the log loss on rows of packed bits, by proximal AdaGrad on balanced batches.
+        """Minimise the log loss on lists of features, by proximal AdaGrad on balanced batches.
 
-        The penalties set the weight and the factors of a needless feature to exactly zero, so
-        that a long text cannot add up noise. Both labels must occur.
+        The penalties, raised by each feature's `surcharges`, set the weight and the factors of a
+        needless feature to exactly zero, so that a long text cannot add up noise. Such a feature
+        rests until a pass over all examples finds that its gradient outweighs its penalty.
+        Both labels must occur.
         """
-        random = np.random.default_rng(training.seed)
-        bias = _Parameters(np.zeros((1, 1)), training.rate, 0)
-        weights = _Parameters(
-            np.zeros((n_features, 1)), training.rate, training.weight_penalty / len(labels)
-        )
-        factors = _Parameters(
-            random.normal(0, 0.02, (n_features, training.n_factors)),
-            training.factor_rate,
-            training.factor_penalty / len(labels),
-        )
-        classes = [np.flatnonzero(labels == label) for label in (0, 1)]
-        for _ in range(training.steps):
-            batch = np.concatenate([random.choice(c, training.batch_rows // 2) for c in classes])
-            x = np.unpackbits(packed[batch], axis=1, count=n_features).astype(np.float32)
-            x *= random.integers(256, size=x.shape, dtype=np.uint8) >= round(256 * training.dropout)
-            own = weights.values - (factors.values**2).sum(axis=1, keepdims=True) / 2
-            linear, sums = np.hsplit(x @ np.hstack([own, factors.values]), [1])
-            margins = bias.values + linear + (sums**2).sum(axis=1, keepdims=True) / 2
-            errors = (_sigmoid(margins) - labels[batch, None]).astype(np.float32) / len(batch)
-            by_weight, by_sum = np.hsplit(x.T @ np.hstack([errors, errors * sums]), [1])
-            factors.step(by_sum - by_weight * factors.values)
-            weights.step(by_weight)
-            bias.step(errors.sum(keepdims=True))
-        return cls(bias.values.item(), weights.values[:, 0], factors.values)
-
-
+        descent = _Descent(examples, labels, n_features, training, surcharges)
+        moving, next_pass = np.ones(n_features, bool), _WARM_UP_STEPS
+        for step in range(0, training.steps, _STEPS_AT_ONCE):
+            if step == next_pass:
+                moving, next_pass = moving | descent.pulled_off_zero(), 2 * step
+            descent.advance(moving, range(step, min(step + _STEPS_AT_ONCE, training.steps)))
+            moving = descent.machine().used()
+        return descent.machine()
+
+
+class _Descent:
+    """A machine while it is fitted."""
+
+    def __init__(
+        self,
+        examples: Sequence[np.ndarray],
+        labels: np.ndarray,
+        n_features: int,
+        training: Training,
+        surcharges: np.ndarray | float,
+    ):
+        self._examples, self._labels, self._training = examples, labels, training
+        self._random = np.random.default_rng(training.seed)
+        self._surcharges = np.broadcast_to(np.float32(surcharges), n_features)[:, None]
+        self._shares = np.zeros(n_features, np.float32)
+        for features in examples:
+            self._shares[features] += 1 / len(examples)
+        # Rare features start small, or their sheer number would drown the pairs that matter.
+        start = self._random.standard_normal((n_features, training.n_factors), np.float32)
+        start *= 0.02 * np.sqrt(self._shares)[:, None]
+        self._bias = _Parameters.of(np.zeros((1, 1), np.float32))
+        self._weights = _Parameters.of(np.zeros((n_features, 1), np.float32))
+        self._factors = _Parameters.of(start)
+
+    def machine(self) -> FactorizationMachine:
+        return self._machine(self._weights, self._factors)
+
+    def advance(self, moving: np.ndarray, steps: range) -> None:
+        """Take some steps with the features that are not at rest."""
+        training, chosen = self._training, np.flatnonzero(moving)
+        places = np.cumsum(moving, dtype=np.int32) - 1
+        weights, factors = self._weights[chosen], self._factors[chosen]
+        surcharges, shares = self._surcharges[chosen], self._shares[chosen]
+        classes = [np.flatnonzero(self._labels == label) for label in (0, 1)]
+
+        @cache
+        def example(row: int) -> np.ndarray:
+            features = self._examples[row]
+            return places.take(features[moving.take(features)])
+
+        for step in steps:
+            halves = [self._random.choice(rows, training.batch_rows // 2) for rows in classes]
+            batch = np.concatenate(halves)
+            rows, features = self._shown([example(row) for row in batch.tolist()])
+            margins, sums = self._machine(weights, factors).margins(len(batch), rows, features)
+            errors = (_sigmoid(margins) - self._labels[batch]) / len(batch)
+            # Frequent features find their pairs first, before the rare ones of long texts weigh in.
+            warmth = min(1, step / _WARM_UP_STEPS)
+            pace = shares ** (1 - warmth)
+            crowding = np.bincount(rows, pace[features], len(batch)) / _FULL_STEP_FEATURES
+            errors /= np.maximum(1, crowding)
+            totals = np.zeros((1 + training.n_factors, len(chosen)), np.float32)
+            _add_gradients(totals, rows, features, errors, sums)
+            totals *= pace
+            by_weight, by_sum = np.hsplit(totals.T, [1])
+            by_sum -= by_weight * factors.values
+            # The surcharge fades for a feature that has proved itself.
+            proof = 1 + weights.values**2 + _squared_lengths(factors.values)[:, None]
+            on_weights, on_factors = self._penalties(surcharges / proof, warmth)
+            factors.step(by_sum, training.factor_rate, on_factors)
+            weights.step(by_weight, training.rate, on_weights)
+            self._bias.step(errors.sum().reshape(1, 1), training.rate, 0)
+        self._weights[chosen], self._factors[chosen] = weights, factors
+
+    def pulled_off_zero(self) -> np.ndarray:
+        """Which features have a gradient, over all examples, that outweighs their penalty."""
+        used = self.machine().used()
+        places, machine = np.cumsum(used) - 1, self.machine().only(used)
+        balance = 0.5 / np.bincount(self._labels)[self._labels]
+        totals = np.zeros((1 + self._training.n_factors, len(used)), np.float32)
+        for run in slices(np.array([*map(len, self._examples)]), _FEATURES_AT_ONCE):
+            rows, features = self._shown(self._examples[run])
+            n_rows, in_use = run.stop - run.start, used[features]
+            margins, sums = machine.margins(n_rows, rows[in_use], places[features[in_use]])
+            errors = (_sigmoid(margins) - self._labels[run]) * balance[run]
+            _add_gradients(totals, rows, features, errors, sums)
+        on_weights, on_factors = self._penalties(self._surcharges[:, 0], 1)
+        return (np.abs(totals[0]) > on_weights) | (_squared_lengths(totals[1:].T) > on_factors**2)
+
+    def _penalties(self, surcharges: np.ndarray, warmth: float) -> tuple[np.ndarray, np.ndarray]:
+        """Two factors at zero cannot lift each other, so their surcharge sets in gradually."""
+        training = self._training
+        on_weights = training.weight_penalty + surcharges
+        on_factors = training.factor_penalty + surcharges * (warmth**3 * training.n_factors**0.5)
+        return on_weights / len(self._labels), on_factors / len(self._labels)
+
+    def _shown(self, examples: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of row and feature that dropout leaves."""
+        rows = np.repeat(np.arange(len(examples)), [*map(len, examples)])
+        draws = self._random.integers(256, size=len(rows), dtype=np.uint8)
+        shown = draws >= round(256 * self._training.dropout)
+        return rows[shown], np.concatenate(examples)[shown].astype(np.intp)
+
+    def _machine(self, weights: "_Parameters", factors: "_Parameters") -> FactorizationMachine:
+        return FactorizationMachine(self._bias.values.item(), weights.values[:, 0], factors.values)
+
+
+@dataclass
 class _Parameters:
     """Rows of values that each have their own step size and shrink to zero as a whole."""
 
-    def __init__(self, values: np.ndarray, rate: float, penalty: float):
-        self.values = values.astype(np.float32)
-        self._rate, self._penalty = rate, penalty
-        self._squares = np.full((len(values), 1), 1e-3, np.float32)
+    values: np.ndarray
+    squares: np.ndarray
+
+    @classmethod
+    def of(cls, values: np.ndarray) -> "_Parameters":
+        return cls(np.asfortranarray(values), np.full((len(values), 1), 1e-3, np.float32))
+
+    def __getitem__(self, rows: np.ndarray) -> "_Parameters":
+        return _Parameters(np.asfortranarray(self.values[rows]), self.squares[rows])
+
+    def __setitem__(self, rows: np.ndarray, part: "_Parameters") -> None:
+        self.values[rows], self.squares[rows] = part.values, part.squares
 
-    def step(self, gradient: np.ndarray) -> None:
-        self._squares += (gradient**2).sum(axis=1, keepdims=True)
-        size = self._rate / np.sqrt(self._squares)
+    def step(self, gradient: np.ndarray, rate: float, penalty: np.ndarray | float) -> None:
+        self.squares += _squared_lengths(gradient)[:, None]
+        size = rate / np.sqrt(self.squares)
         self.values -= size * gradient
-        norms = np.linalg.norm(self.values, axis=1, keepdims=True)
-        self.values *= np.maximum(0, 1 - size * self._penalty / np.maximum(norms, 1e-12))
+        norms = np.sqrt(_squared_lengths(self.values))[:, None]
+        self.values *= np.maximum(0, 1 - size * penalty / np.maximum(norms, 1e-12))
+
+
+def _add_gradients(
+    totals: np.ndarray, rows: np.ndarray, features: np.ndarray, errors: np.ndarray, sums: np.ndarray
+) -> None:
+    """Add up for each feature its rows' errors, and those errors times each factor's sum."""
+    for total, of_rows in zip(totals, np.float32([errors, *(errors * sums)]), strict=True):
+        np.add.at(total, features, of_rows[rows])
+
+
+def _squared_lengths(rows: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", rows, rows)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ mention of a group can so be toxic where neither is alone.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.llm.batches import flat_bytes
+from cohortlab.llm.batches import flat_bytes, from_flat_bytes
 from cohortlab.llm.columns import named, text_of
 from cohortlab.llm.factorization import FactorizationMachine, Training
 from cohortlab.llm.terms import counted, hashed_terms
@@ -39,7 +40,6 @@ class ToxicityModel:
         labels: DataFrame,
         *,
         max_rows: int = 20_000,
-        max_terms: int = 2048,
         training: Training = Training(),
         id_col: str = "doc_id",
         text_col: str = "text",
@@ -47,9 +47,9 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn from the whole texts of at most `max_rows` labelled documents.
 
-        The sample takes up to half of that bound from each class, by a hash of the id. Spark counts
-        its terms and picks the `max_terms` that depend most on the label. The machine is then
-        fitted on two bits per document and picked term: 10 MB at the default bounds.
+        The sample takes up to half of that bound from each class, by a hash of the id. Every term
+        of the sample goes to the machine, at four bytes for each feature that a document has. The
+        model keeps the terms to which the fit gave a weight or a factor.
 
         Labels other than 0 and 1, and null ids, are ignored. An id or a text that occurs several
         times counts once, as toxic if any of its labels says so. Without examples of both classes,
@@ -60,22 +60,12 @@ class ToxicityModel:
         if len(sizes) < 2:
             undecided = FactorizationMachine(0, np.zeros(0), np.zeros((0, 0)))
             return cls(np.zeros(0, np.int64), undecided)
-        terms = _telling_terms(sample, sizes[0], sizes[1], max_terms)
-
-        def as_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                packed = []
-                for n_rows, rows, features in _features(batch["text"], terms):
-                    bits = np.zeros((n_rows, 2 * len(terms)), bool)
-                    bits[rows, features] = True
-                    packed += map(bytes, np.packbits(bits, axis=1))
-                yield pa.record_batch({"label": batch["label"], "bits": packed})
-
-        encoded = sample.mapInArrow(as_bits, "label int, bits binary").toArrow()
-        encoded = encoded.sort_by([("label", "ascending"), ("bits", "ascending")])
-        packed = flat_bytes(encoded["bits"].combine_chunks())[0].reshape(encoded.num_rows, -1)
-        classes = encoded["label"].to_numpy()
-        return cls(terms, FactorizationMachine.fit(packed, classes, 2 * len(terms), training))
+        terms = _all_terms(sample)
+        examples, classes = _examples(sample, terms)
+        surcharges = _surcharges(examples, classes, 2 * len(terms))
+        machine = FactorizationMachine.fit(examples, classes, 2 * len(terms), training, surcharges)
+        used = machine.used().reshape(2, len(terms)).any(axis=0)
+        return cls(terms[used], machine.only(np.tile(used, 2)))
 
     def score(self, text: Column) -> Column:
         """A whole text's toxicity from 0 to 1, however long it is.
@@ -145,31 +135,57 @@ def _sample(
     )
 
 
-def _telling_terms(sample: DataFrame, n_clean: int, n_toxic: int, max_terms: int) -> np.ndarray:
-    """The terms whose presence depends most on the label, by the G test."""
-    counts = sample.mapInArrow(_count_terms, "term long, clean long, toxic long").groupBy("term")
-    counts = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+def _all_terms(sample: DataFrame) -> np.ndarray:
+    def distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, hashes in hashed_terms(batch["text"]):
+                yield pa.record_batch({"term": pc.unique(hashes)})
 
-    def log_likelihood(a: Column, b: Column) -> Column:
-        return sum(F.when(x > 0, x * F.log(F.try_divide(x, a + b))).otherwise(0) for x in (a, b))
+    terms = sample.mapInArrow(distinct_terms, "term long").distinct()
+    return np.sort(terms.toArrow()["term"].to_numpy())
 
-    clean, toxic = F.col("clean"), F.col("toxic")
-    apart = log_likelihood(clean, toxic) + log_likelihood(n_clean - clean, n_toxic - toxic)
-    tested = counts.withColumn("g", 2 * (apart - log_likelihood(F.lit(n_clean), F.lit(n_toxic))))
-    best = tested.where(F.col("g") > _SIGNIFICANT).orderBy(F.desc("g"), "term").limit(max_terms)
-    return np.array([row.term for row in best.collect()], np.int64)
 
+def _examples(sample: DataFrame, terms: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each text's features, and the labels, in an order that no division of the rows changes."""
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        labels = batch["label"].to_numpy()
-        for n_rows, rows, hashes in hashed_terms(batch["text"]):
-            coded = pc.dictionary_encode(hashes)
-            rows, codes, _ = counted(rows, coded.indices.to_numpy())
-            both = np.bincount(2 * codes + labels[rows], minlength=2 * len(coded.dictionary))
-            clean, toxic = both.reshape(-1, 2).T
-            yield pa.record_batch({"term": coded.dictionary, "clean": clean, "toxic": toxic})
-            labels = labels[n_rows:]
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known = batch.select(["key", "label"])
+            for n_rows, rows, features in _features(batch["text"], terms):
+                by_row = features[np.argsort(rows, kind="stable")].astype(np.int32)
+                ends = by_row.itemsize * np.cumsum(np.bincount(rows, minlength=n_rows))
+                lists = from_flat_bytes(by_row, np.append(0, ends))
+                yield known[:n_rows].append_column("features", lists)
+                known = known[n_rows:]
+
+    keyed = sample.withColumn("key", F.sha2("text", 256))
+    encoded = keyed.mapInArrow(encode, "key string, label int, features binary").toArrow()
+    examples = []
+    for data, offsets in map(flat_bytes, encoded["features"].chunks):
+        examples += [data[start:end].view(np.int32) for start, end in pairwise(offsets)]
+    order = pc.sort_indices(encoded["key"]).to_numpy()
+    return [examples[row] for row in order], encoded["label"].to_numpy()[order]
+
+
+def _surcharges(examples: list[np.ndarray], labels: np.ndarray, n_features: int) -> np.ndarray:
+    """Penalties that keep a machine with far more features than examples from fitting chance.
+
+    What chance lends a feature grows with the root of its count. The feature pays that, as far as
+    the G test leaves it likely to be unrelated to the label. None is shut out: it still gets a
+    weight, or factors for its pairs, if they lower the loss by more.
+    """
+    counts = np.zeros((2, n_features))
+    for features, label in zip(examples, labels, strict=True):
+        counts[label, features] += 1
+
+    def log_likelihood(both: np.ndarray) -> np.ndarray:
+        total = np.maximum(both.sum(axis=0), 1)
+        return sum(x * np.log(np.maximum(x, 1) / total) for x in both)
+
+    sizes = np.bincount(labels)[:, None]
+    g = 2 * (log_likelihood(counts) + log_likelihood(sizes - counts) - log_likelihood(sizes))
+    unrelated = (1 - np.tanh((g - _SIGNIFICANT) / 4)) / 2
+    return unrelated * np.sqrt(counts.sum(axis=0))
 
 
 def _features(texts: pa.Array, terms: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -55,6 +55,23 @@ def test_pairs_are_learned_that_weights_alone_miss(spark, examples, model):
     assert held_out_accuracy(spark, examples, linear) < 0.92
 
 
+def test_a_pair_is_learned_whose_words_say_nothing_alone(spark):
+    examples = []
+    for doc_id in range(1500):
+        insult, group = divmod(doc_id % 4, 2)
+        text = f"{prose(doc_id, 20)} {INSULTS[insult]} {GROUPS[group]}"
+        examples.append((doc_id, text, int(insult == group)))
+    assert held_out_accuracy(spark, examples, fitted(spark, examples)) > 0.99
+
+
+def test_a_rare_insult_is_learned(spark):
+    insults = [INSULTS[1]] * 6 + [INSULTS[0]] * 494 + [""] * 500
+    examples = [(i, f"{prose(i, 20)} {word}", int(bool(word))) for i, word in enumerate(insults)]
+    unseen = documents(spark, [(0, prose(2000, 20)), (1, f"{prose(2000, 20)} {INSULTS[1]}")])
+    clean, toxic = with_toxicity(unseen, fitted(spark, examples)).orderBy("doc_id").collect()
+    assert (clean.predicted, toxic.predicted) == (0, 1)
+
+
 def test_whole_texts_are_scored_and_odd_ones_too(spark, model):
     long = prose(1, 300_000)
     texts = [None, "", long, f"GROBNAK… {long} “Quendish”"] + ["grobnak quendish"] * 2
@@ -92,9 +109,9 @@ def test_the_linear_time_formula_equals_the_sum_over_pairs():
 
 def test_dropout_gives_weight_to_a_feature_that_never_comes_alone():
     rows = np.array([[0, 0]] * 100 + [[1, 0]] * 50 + [[1, 1]] * 50)
-    packed, second_alone = np.packbits(rows, axis=1), (1, np.array([0]), np.array([1]))
+    listed, second_alone = [*map(np.flatnonzero, rows)], (1, np.array([0]), np.array([1]))
     usual, without = (
-        FactorizationMachine.fit(packed, rows[:, 0], 2, training).probabilities(*second_alone)
+        FactorizationMachine.fit(listed, rows[:, 0], 2, training).probabilities(*second_alone)
         for training in (Training(), Training(dropout=0))
     )
     assert without < THRESHOLD < usual
