@@ -10,15 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.csv_text import is_well_quoted
-from cohortlab.operators.combining import attach
+from cohortlab.operators.combining import attach, stack
 from cohortlab.operators.ordering import running_totals, with_position
 from cohortlab.sources import files
 from cohortlab.sources.tables import require_path
 from cohortlab.workspace import Sized, materialise, measure
 
-# Two quotes further apart than this are reported as two faults rather than read as one field.
-MAX_RECORD_LINES = 10_000
-
 _SUFFIXES = (".csv", ".csv.gz", ".CSV")
 _CSV_FILES = "*{" + ",".join(_SUFFIXES) + "}"
 _FILE = ["file_name"]
@@ -88,12 +85,15 @@ def _lines_of_long_records(lines: DataFrame) -> Sized:
             is_well_quoted(F.concat(quote, F.rtrim(text, F.lit("\r")))).alias("closes"),
         )
     )
-    turns = materialise(with_position(unbalanced, _FILE, ["line_id"], "turn"))
+    # A line that cannot lie inside a record keeps the stray quotes around it from pairing up.
+    dividers = lines.where(
+        (F.regexp_count(text, quote) % 2 == 0) & ~is_well_quoted(F.concat(quote, text, quote))
+    ).select("file_name", "line_id")
+    marks = measure(stack(unbalanced.rows, dividers)) if unbalanced.n_rows > 1 else unbalanced
+    turns = materialise(with_position(marks, _FILE, ["line_id"], "turn"))
     opening = turns.where("opens").selectExpr(*_FILE, "turn", "line_id AS first_id")
     closing = turns.where("closes").selectExpr(*_FILE, "turn - 1 AS turn", "line_id AS last_id")
-    pairs = opening.join(closing, ["file_name", "turn"]).where(
-        F.col("last_id") - F.col("first_id") < MAX_RECORD_LINES
-    )
+    pairs = opening.join(closing, ["file_name", "turn"])
     # A line such as `a,"` could both close a field and open one. Where pairs so form a chain,
     # every other one is real.
     chained = with_position(measure(pairs), _FILE, ["turn"], "place").withColumn(

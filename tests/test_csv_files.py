@@ -71,3 +71,21 @@ def test_a_file_split_among_tasks_is_read_as_it_was_written(spark, tmp_path):
     with setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
         raw = ingest.load_people(spark, str(path), str(tmp_path))
     assert [list(row[1:]) for row in sorted(raw.collect())] == rows
+
+
+def test_a_record_of_very_many_lines_is_joined_whole(spark, tmp_path):
+    name, path = "\n".join(['Inner ""x"",1,Tech,US,40,F,1'] * 25_000), tmp_path / "list.csv"
+    path.write_text(f'{HEADER}\n"{name}",2,Tech,US,41,M,1\nNext,3,Tech,US,42,F,0\n')
+    raw = ingest.load_people(spark, str(path), str(tmp_path))
+    assert raw.count() == 2
+    assert [row.person_name for row in sorted(raw.collect())] == [name.replace('""', '"'), "Next"]
+    assert spark.read.parquet(str(tmp_path / "malformed_records")).isEmpty()
+
+
+def test_stray_quotes_around_a_quoted_field_swallow_no_records(spark, tmp_path):
+    sound = ["Ann,1,Tech,US,40,F,1", 'Bo,2,"Food, Drink",US,41,M,1']
+    lines = [HEADER, '"Unclosed,3,Tech,US,42,M,1', *sound, 'Stray",4,Tech,US,43,M,1']
+    (tmp_path / "list.csv").write_text("\n".join(lines))
+    raw = ingest.load_people(spark, str(tmp_path / "list.csv"), str(tmp_path))
+    assert [row.person_name for row in sorted(raw.collect())] == ["Ann", "Bo"]
+    assert spark.read.parquet(str(tmp_path / "malformed_records")).count() == 2
