@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from cohortlab.errors import MissingValuesError
@@ -54,6 +55,21 @@ def test_seeds_are_distinct_points_whatever_the_partitioning(spark):
     assert np.array_equal(*found) and len(np.unique(found[0].reshape(-1, 2), axis=0)) > 25
 
 
+def test_boxes_give_exact_sums_and_spare_most_points_a_comparison(monkeypatch):
+    random = np.random.default_rng(0)
+    points, centres = random.normal(size=(100_000, 2)), random.normal(size=(5, 2))
+    block = kmeans._boxed(pa.table([np.arange(len(points)), *points.T], ["draw", "x", "y"]))
+    compared, one_by_one = [], kmeans._tally_points
+    monkeypatch.setattr(
+        kmeans, "_tally_points", lambda x, at: compared.append(x.shape[1]) or one_by_one(x, at)
+    )
+    nearest = brute_force.squared_distances(points, centres).argmin(axis=1)
+    lifted = np.c_[points, np.ones(len(points)), (points**2).sum(axis=1)]
+    expected = [lifted[nearest == centre].sum(axis=0) for centre in range(len(centres))]
+    assert np.allclose(kmeans._tally(block, centres), expected, rtol=1e-10)
+    assert sum(compared) < len(points) / 4
+
+
 def test_missing_values_are_refused_with_their_count(spark):
     rows = table(
         spark,
