@@ -55,6 +55,14 @@ def test_seeds_are_distinct_points_whatever_the_partitioning(spark):
     assert np.array_equal(*found) and len(np.unique(found[0].reshape(-1, 2), axis=0)) > 25
 
 
+def test_skipping_points_that_cannot_win_changes_no_seed(spark, monkeypatch):
+    rows = spark.range(100_000).selectExpr("id", "tan(id) as x", "cos(3 * id) as y")
+    with kmeans.Points(rows, "id") as points:
+        found = points.seeds(3)
+        monkeypatch.setattr(kmeans, "_least_luck", lambda x, _: np.zeros(len(x), np.uint64))
+        assert np.array_equal(found, points.seeds(3))
+
+
 def test_boxes_give_exact_sums_and_spare_most_points_a_comparison(monkeypatch):
     random = np.random.default_rng(0)
     points, centres = random.normal(size=(100_000, 2)), random.normal(size=(5, 2))
