@@ -9,7 +9,7 @@ from cohortlab.operators import requests as request_schema
 from cohortlab.sources import releases, schemas
 from cohortlab.sources.geography import read_countries
 from cohortlab.sources.tables import read_path, write_table, write_tables
-from cohortlab.workspace import concurrently, materialise
+from cohortlab.workspace import concurrently, materialise, store
 
 ALL_MODELS = "/predict"
 SELF_MADE = "/predict/self-made"
@@ -54,12 +54,18 @@ def prepare(
         spark,
         lambda: releases.load(spark, release, with_segments=endpoint not in (SELF_MADE, WORTH)),
         lambda: read_countries(spark, countries),
-        lambda: materialise(read_validated(spark, requests, endpoint)),
+        lambda: _stored(read_validated(spark, requests, endpoint)),
     )
     write_table(request_schema.rejected(validated), output, "rejected")
     return loaded, request_features(request_schema.accepted(validated), places, loaded.encoder)
 
 
+def _stored(validated: DataFrame) -> DataFrame:
+    """Store verdicts and values. Only a rejected request still needs its body."""
+    body = F.when(~F.col("is_valid"), F.col("body"))
+    return store(validated.withColumn("body", body), "requests")
+
+
 def run(
     spark: SparkSession,
     release: str,

@@ -2,8 +2,9 @@
 
 import json
 
+from cohortlab.jobs import score
 from cohortlab.operators import requests
-from tests.support import rows_of, table
+from tests.support import physical_plan, rows_of, table
 
 GOOD = {"finalWorth": 5.2, "age": 52, "category": "Astrology", "country": "Atlantis", "gender": "M"}
 
@@ -60,3 +61,12 @@ def test_a_rejected_request_keeps_its_body_and_shows_no_values(spark):
     validated = validate(spark, [body(age=0)])
     assert rows_of(validated.select(*requests.VALUES)) == [(None,) * 5]
     assert rows_of(requests.rejected(validated)) == [(body(age=0), "age")]
+
+
+def test_only_rejected_bodies_are_stored_and_scoring_reads_none(spark):
+    validated = validate(spark, [body(), body(age=0), None])
+    stored = score._stored(validated)
+    assert rows_of(stored.select("body").dropna()) == [(body(age=0),)]
+    for part in (requests.accepted, requests.rejected):
+        assert rows_of(part(stored)) == rows_of(part(validated))
+    assert "body" not in physical_plan(requests.accepted(stored))
