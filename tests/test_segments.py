@@ -1,6 +1,7 @@
 """Scaling, k-means, the choice of k and principal components."""
 
 import math
+import pickle
 
 import numpy as np
 import pandas as pd
@@ -208,3 +209,26 @@ def test_components_and_scatter_agree_with_a_singular_value_decomposition(
         )
     scatter = modelling.segment_scatter(spark, small_data).toPandas().sort_values("record_id")
     assert np.allclose(scatter[["pc1", "pc2"]], scaled.to_numpy() @ axes.T)
+
+
+def test_a_box_is_opened_once_for_all_the_starts_that_divide_it(monkeypatch):
+    random = np.random.default_rng(0)
+    points = random.integers(-20, 20, (30_000, 3)) / 4
+    candidates = [points[random.integers(len(points), size=k)] for k in [1, 2, 3, 4] * 10]
+    block = kmeans._boxed(pa.table([np.arange(len(points)), *points.T], ["draw", *"xyz"]))
+    opened, lift = [], kmeans._lifted
+    monkeypatch.setattr(kmeans, "_lifted", lambda x: opened.append(x.shape[1]) or lift(x))
+    lifted, expected = np.c_[points, np.ones(len(points)), (points**2).sum(axis=1)], []
+    for centres in candidates:
+        nearest = brute_force.squared_distances(points, centres).argmin(axis=1)
+        expected += [lifted[nearest == centre].sum(axis=0) for centre in range(len(centres))]
+    assert np.array_equal(kmeans._tally(block, *candidates), expected)
+    assert sum(opened) <= len(points)
+
+
+def test_axes_with_few_values_are_cached_in_few_bytes_and_come_back_whole():
+    random = np.random.default_rng(0)
+    axes = np.vstack([random.integers(50, size=(6, 20_000)) / 7, random.normal(size=20_000)])
+    block = kmeans._boxed(pa.table([np.arange(axes.shape[1]), *axes], ["draw", *"abcdefg"]))
+    assert len(pickle.dumps(block)) < axes.nbytes / 2
+    assert np.array_equal(kmeans._axes(block), axes[:, block["draws"]])
