@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from cohortlab.models import boosting, cells
 from cohortlab.models.settings import PATIENCE, Settings
+from cohortlab.models.trees import LEAF, NODE
 from cohortlab.operators.features import ModelInputs
 
 FEATURES = ("a", "b", "c")
@@ -61,3 +62,26 @@ def test_no_trees_are_grown_long_after_patience_has_run_out(spark):
         context.setLocalProperty("spark.jobGroup.id", None)
     assert len(found.trees) == 1
     assert len(context.statusTracker().getJobIdsForGroup("patience")) < 4 * PATIENCE
+
+
+@pytest.mark.parametrize(("target", "size"), [(1.0, 2), (0.0625, 8), (-1.0, 8), (2.0**40, 8)])
+def test_counts_are_cached_in_few_bytes_and_other_sums_stay_whole(spark, target, size):
+    rows = spark.range(900).selectExpr("id % 3 * 1D as c", f"{target}D as _target")
+    blocks = cells.gather(rows, ["c"], [np.array([0.5, 1.5])]).collect()
+    assert {(x["n_rows"].itemsize, x["target_sum"].itemsize) for x in blocks} == {(2, size)}
+    assert [total for x in blocks for total in x["target_sum"]] == [300 * target] * 3
+
+
+@pytest.mark.parametrize(("n_cells", "n_counts"), [(500, 3), (40_000, 2)])
+def test_one_count_serves_two_features_of_a_large_block(monkeypatch, n_cells, n_counts):
+    random = np.random.default_rng(0)
+    bins = random.integers(cells.BINS, size=(3, n_cells), dtype=np.uint8)
+    amount, ones = random.integers(-9, 9, n_cells) / 4, np.ones(n_cells)
+    stump = np.array([(0, 20, 1, 2, 0, 0), *[(LEAF, 0, LEAF, LEAF, 0, 0)] * 2], NODE)
+    sides = bins[0] >= 20, bins[0] < 20
+    expected = [[[np.bincount(x[at], amount[at], cells.BINS) for x in bins]] for at in sides]
+    counts, count = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *x: counts.append(x) or count(*x))
+    block = cells.Cells(cells.BINS, bins, ones, amount, None, ones)
+    assert np.array_equal(block.histograms(stump, [2, 1], [amount]), expected)
+    assert len(counts) == n_counts
