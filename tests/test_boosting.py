@@ -56,6 +56,18 @@ def test_a_value_at_the_threshold_goes_right():
     assert list(model.margins(np.array([[0.99, 1.0, np.inf, -np.inf]]))) == [9.5, 12.5, 12.5, 9.5]
 
 
+@pytest.mark.parametrize("n_splits", [0, 1, 7, 31, 32, 200])
+def test_small_trees_are_applied_to_whole_columns_with_the_same_margins(monkeypatch, n_splits):
+    random = np.random.default_rng(n_splits)
+    splits = [(n % 3, random.integers(5), 2 * n + 2, 2 * n + 1, 0, 1) for n in range(n_splits)]
+    leaves = [(-1, 0.0, -1, -1, value, 1) for value in random.normal(size=n_splits + 1)]
+    model = TreeEnsemble.from_nodes(FEATURES, 0.5, [splits + leaves])
+    rows = random.choice([*range(5), np.inf, -np.inf, np.nan], (500, 3))
+    if n_splits < 32:
+        monkeypatch.delattr("cohortlab.models.trees._by_paths")
+    assert list(model.margins(rows.T)) == [brute_force.margin(model, row) for row in rows]
+
+
 @pytest.mark.parametrize("root", [(0, 1.0, 0, 2, 0, 1), (0, 1.0, 1, 3, 0, 1), (1, 1.0, 1, 2, 0, 1)])
 def test_nodes_that_form_no_tree_are_refused(root):
     with pytest.raises(ValueError, match="do not form a tree"):
